@@ -6,10 +6,13 @@ contrast and punctuation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickertone.functions.text import occurrences
+from tickertone.functions.text import occurrences, split_words
 from tickertone.functions.values import bind
 
 # The published strengths of the heuristics.
@@ -26,55 +29,68 @@ MANY_QUESTIONS_EMPHASIS = 0.96
 NORMALIZATION = 15
 LABEL_LIMIT = 0.05
 
-SCORE_PLACES = 4
-POINTS_PER_UNIT = 10**SCORE_PLACES
+# Scores have four decimal places.
+POINTS_PER_UNIT = 10_000
 
 # Sums this close to zero are words that cancel; means this close to a limit are on it.
 CANCELLED = 1e-9
 ON_LIMIT = 1e-12
 
 
-def compound_score(text: Column, words: Column, tokens: Column, entries: Column) -> Column:
-    """Score ``text`` from three parallel arrays; null text gives null.
+class Rules(NamedTuple):
+    """How to ``split`` a text into words, and how to ``score`` it.
 
-    ``words`` holds its words as written, ``tokens`` the same in lower case, and ``entries`` each
-    token's ``(valence, boost, negates)`` from the lexicon, null for a token that it lacks.
+    ``score`` takes the text and three parallel arrays: its words as written, the same as lower-case
+    tokens, and each token's ``(valence, boost, negates)`` from the lexicon, null if it has none.
     """
-    mixed_case = text.rlike(r"\p{IsLowercase}")
-    contrast_at = F.array_position(tokens, CONTRAST_WORD) - 1
+
+    split: Callable[[Column], Column]
+    score: Callable[[Column, Column, Column, Column], Column]
+
+
+def compound_score(text: Column, words: Column, tokens: Column, entries: Column) -> Column:
+    """The score by the five heuristics; null text gives null."""
 
     def total(style: Column) -> Column:
         def value(entry: Column, place: Column) -> Column:
             stressed = stress(entry["valence"], words[place], style["mixed_case"])
-            weight = contrast_weight(place, style["contrast_at"])
-            modified = _modify(stressed, entries, place)
-            return F.when(entry["valence"].isNotNull(), modified * weight).otherwise(0.0)
+            weighted = _modify(stressed, entries, place) * contrast_weight(place, style["but_at"])
+            return F.when(entry["valence"].isNotNull(), weighted).otherwise(0.0)
 
         return array_sum(F.transform(entries, value))
 
-    style = F.struct(mixed_case.alias("mixed_case"), contrast_at.alias("contrast_at"))
-    return normalize(bind(style, total), text)
+    return normalize(bind(text_style(text, tokens), total), text)
+
+
+CORE_RULES = Rules(split_words, compound_score)
 
 
 def _modify(valence: Column, entries: Column, place: Column) -> Column:
     """Apply the boosters and negators among the three words before ``place``, nearest first."""
-    reach = [
-        F.struct(F.lit(distance).alias("distance"), F.lit(decay).alias("decay"))
-        for distance, decay in enumerate(BOOSTER_DECAY, start=1)
-    ]
 
-    def step(value: Column, back: Column) -> Column:
-        earlier = F.get(entries, place - back["distance"])
-        boost = F.coalesce(earlier["boost"], F.lit(0.0))
-        boosted = value + F.signum(value) * boost * back["decay"]
-        return F.when(earlier["negates"], value * NEGATION_FACTOR).otherwise(boosted)
+    def step(value: Column, gap: Column) -> Column:
+        earlier = F.get(entries, place - gap - 1)
+        boost = F.coalesce(earlier["boost"], F.lit(0.0)) * F.lit(list(BOOSTER_DECAY))[gap]
+        return (
+            F.when(earlier.isNull(), value)
+            .when(earlier["negates"], value * NEGATION_FACTOR)
+            .otherwise(value + F.signum(value) * boost)
+        )
+
+    return F.aggregate(F.lit(list(range(len(BOOSTER_DECAY)))), valence, step)
 
-    return F.aggregate(F.array(*reach), valence, step)
+
+def text_style(text: Column, tokens: Column) -> Column:
+    """Whether a text is in ``mixed_case``, and ``but_at``, the place of its first "but" or -1."""
+    return F.struct(
+        text.rlike(r"\p{IsLowercase}").alias("mixed_case"),
+        (F.array_position(tokens, CONTRAST_WORD) - 1).cast("int").alias("but_at"),
+    )
 
 
 def array_sum(values: Column) -> Column:
-    """The sum of an array of doubles, from left to right."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    """The sum of an array of doubles that are mostly zero, from left to right."""
+    return F.aggregate(F.array_remove(values, 0.0), F.lit(0.0), lambda total, value: total + value)
 
 
 def is_capitals(word: Column) -> Column:
@@ -88,11 +104,11 @@ def stress(value: Column, word: Column, mixed_case: Column) -> Column:
     return value + F.signum(value) * shift
 
 
-def contrast_weight(place: Column, contrast_at: Column) -> Column:
-    """What comes after "but" outweighs what came before; ``contrast_at`` is -1 without one."""
+def contrast_weight(place: Column, but_at: Column) -> Column:
+    """What comes after "but" outweighs what came before; ``but_at`` is -1 without one."""
     return (
-        F.when((contrast_at < 0) | (place == contrast_at), 1.0)
-        .when(place < contrast_at, BEFORE_CONTRAST)
+        F.when((but_at < 0) | (place == but_at), 1.0)
+        .when(place < but_at, BEFORE_CONTRAST)
         .otherwise(AFTER_CONTRAST)
     )
 
@@ -112,7 +128,7 @@ def normalize(total: Column, text: Column) -> Column:
         return F.when(F.abs(plain) <= CANCELLED, 0.0).otherwise(emphatic)
 
     def squeeze(value: Column) -> Column:
-        return F.round(value / F.sqrt(value * value + NORMALIZATION), SCORE_PLACES)
+        return score_points(value / F.sqrt(value * value + NORMALIZATION)) / POINTS_PER_UNIT
 
     return bind(bind(total, emphasize), squeeze)
 

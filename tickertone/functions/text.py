@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# In Java patterns, \s, \p{Punct} and \p{Alnum} cover ASCII only.
-WORD = r"[^\s\p{Punct}](?:\S*[^\s\p{Punct}])?"
+# Spelled out, a character class is one table lookup for Java, several times faster than \p{Punct}.
+_MARKS = re.escape(string.punctuation)
+_BREAKS = r"\t\n\x0B\f\r"
+
+# White space other than a blank, or a run of punctuation that starts or ends a word.
+WORD_EDGE = (
+    rf"[{_MARKS}{_BREAKS}]"
+    rf"(?:(?<=\s)|(?<!\S[{_MARKS}])[{_MARKS}]*+|(?<![{_MARKS}]{{2}})[{_MARKS}]*+(?!\S))"
+)
+
+# In Java patterns, \p{Alnum} and \s cover ASCII only.
 CASHTAG = r"(?<!\p{Alnum})\$([\p{Alnum}.]*\p{Alnum})"
 SYMBOL = r"\p{Alnum}(?:[\p{Alnum}.]*\p{Alnum})?"
 
 
-def words(text: Column) -> Column:
+def split_words(text: Column) -> Column:
     """The pieces between ASCII white space, without their outer ASCII punctuation."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    return F.array_remove(F.split(F.regexp_replace(text, WORD_EDGE, " "), " "), "")
 
 
 def lower_each(texts: Column) -> Column:
@@ -47,4 +57,5 @@ def is_english(lang: Column) -> Column:
 
 def occurrences(text: Column, mark: str) -> Column:
     """How often the ASCII character ``mark`` occurs in ``text``."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+    count = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(mark)))
+    return F.when(text.contains(mark), count).otherwise(0)

@@ -36,6 +36,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once.
 
     Spark repeats an expression wherever it is mentioned, and inside an array function once per
-    element, which would make the work on a long text quadratic.
+    element, which would make the work on a long text quadratic. A fold over no elements hands its
+    start value straight to its last step, and is the cheapest way to give a value a name.
     """
-    return F.transform(F.array(value), use)[0]
+    return F.aggregate(F.array(), value, lambda start, _: start, use)

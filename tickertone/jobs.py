@@ -91,6 +91,7 @@ from tickertone.plans.sentiment.scores import (
     daily_sentiment,
     daily_sentiment_leaders,
     lexicon_coverage,
+    sentiment_full_rules,
     sentiment_label,
     sentiment_score,
 )
@@ -156,6 +157,7 @@ __all__ = [
     "select_then_backtest",
     "sentiment_ablation",
     "sentiment_as_of_close",
+    "sentiment_full_rules",
     "sentiment_join",
     "sentiment_label",
     "sentiment_return_correlation",

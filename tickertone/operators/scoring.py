@@ -8,15 +8,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.sentiment import compound_score
-from tickertone.functions.text import lower_each, words
+from tickertone.functions.sentiment import CORE_RULES, Rules
+from tickertone.functions.text import lower_each, split_words
 from tickertone.functions.values import bind
 
 MAX_INLINE_TOKENS = 50_000
 ENTRY_TYPE = "struct<valence: double, boost: double, negates: boolean>"
 
-Rules = Callable[[Column, Column, Column, Column], Column]
-
 
 class Scorer:
     """Adds sentiment scores to DataFrames. Build it once per lexicon and use it for many.
@@ -28,7 +26,7 @@ class Scorer:
     def __init__(
         self,
         lexicon: DataFrame,
-        rules: Rules = compound_score,
+        rules: Rules = CORE_RULES,
         max_inline_tokens: int = MAX_INLINE_TOKENS,
     ) -> None:
         kind, weight = F.col("kind"), F.col("weight")
@@ -63,9 +61,9 @@ class Scorer:
             raise ValueError("This lexicon is too large for a stream; score inside foreachBatch")
         keyed = frame.withColumn("_digest", F.sha2(content, 256))
         texts = keyed.select("_digest", content.alias("text")).distinct()
-        tokens = F.explode(F.array_distinct(lower_each(words(F.col("text"))))).alias("token")
+        tokens = F.array_distinct(lower_each(self._rules.split(F.col("text"))))
         own_entries = (
-            texts.select("_digest", tokens)
+            texts.select("_digest", F.explode(tokens).alias("token"))
             .join(self._entries, "token")
             .groupBy("_digest")
             .agg(F.map_from_entries(F.collect_list(F.struct("token", "entry"))).alias("entries"))
@@ -79,11 +77,11 @@ class Scorer:
         def from_words(written: Column) -> Column:
             def from_tokens(tokens: Column) -> Column:
                 entries = F.transform(tokens, entry_of)
-                return bind(entries, lambda found: self._rules(text, written, tokens, found))
+                return bind(entries, lambda found: self._rules.score(text, written, tokens, found))
 
             return bind(lower_each(written), from_tokens)
 
-        return bind(words(text), from_words)
+        return bind(self._rules.split(text), from_words)
 
 
 def _inline_buckets(entries: DataFrame, max_tokens: int) -> Column | None:
@@ -103,7 +101,7 @@ def _inline_buckets(entries: DataFrame, max_tokens: int) -> Column | None:
 def token_usage(headlines: DataFrame, lexicon: DataFrame) -> DataFrame:
     """For each token of the headlines or the lexicon: its kind, uses, items and tickers."""
     items = headlines.select("item_id", "ticker", "headline").distinct()
-    tokens = items.select("ticker", lower_each(words(F.col("headline"))).alias("tokens"))
+    tokens = items.select("ticker", lower_each(split_words(F.col("headline"))).alias("tokens"))
     # Listing an item's distinct tokens behind all its tokens counts both without shuffling item ids.
     listed = tokens.select(
         "ticker",

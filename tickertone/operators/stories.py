@@ -69,7 +69,8 @@ def with_same_day_mood(
     have known it. ``mood_as_of_close`` has neither flaw.
     """
     mood = daily.select("ticker", F.col("news_date").alias("trade_date"), *columns)
-    return bars.join(mood, list(BAR_KEY), "left")
+    # Both sides grow with the data and come partitioned by this key, so neither is broadcast.
+    return bars.join(mood.hint("merge"), list(BAR_KEY), "left")
 
 
 def known_stories(headlines: DataFrame) -> DataFrame:

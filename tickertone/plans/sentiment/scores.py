@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickertone.functions.informal import INFORMAL_RULES
 from tickertone.functions.sentiment import mood_label
-from tickertone.operators.scoring import token_usage
+from tickertone.operators.scoring import Scorer, token_usage
 from tickertone.plans.inputs import load_daily_mood, load_scorer, on_watchlist
 from tickertone.schemas import NEWS_DAY_KEY
 from tickertone.sources.landing import read_table
@@ -25,6 +26,13 @@ def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("label", mood_label(F.col("sentiment")))
 
 
+def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every collected headline, also heeding emoji, emoticons, idioms and set negations."""
+    items = read_table(spark, data_dir, "headlines").select("item_id", "headline").distinct()
+    scorer = Scorer(read_table(spark, data_dir, "lexicon"), INFORMAL_RULES)
+    return scorer.score(items).drop("headline")
+
+
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the scores of each ticker's distinct stories per UTC day."""
     days = load_daily_mood(spark, data_dir)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickertone.session import task_count
 from tickertone.sources.tables import StoredTable
 
 # State that no watermark trims has to live on disk, and be checkpointed by its changes alone.
@@ -33,14 +34,16 @@ def upsert_into(stream: DataFrame, table: StoredTable) -> DataStreamWriter:
 
 def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
     """Add each row exactly once to a Parquet folder."""
-    return stream.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}/_progress")
+    writer = stream.writeStream.format("parquet")
+    return writer.options(path=path, checkpointLocation=f"{path}/_progress")
 
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query with those ``STATE_SETTINGS`` that the session does not choose itself."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    """Start a query with suitable state settings, where the session does not choose its own."""
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         return writer.start()
     finally:
