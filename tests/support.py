@@ -4,22 +4,40 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickertone.definitions import definition
 from tickertone.schemas import LANDED_SCHEMAS
+from tickertone.sources.tables import StoredTable
 
 TOLERANCE = 1e-9
 
+LEXICON = [
+    ("good", "valence", 2.0),
+    ("bad", "valence", -2.5),
+    ("poor", "valence", -2.0),
+    ("éclat", "valence", 1.75),
+    ("write-off", "valence", -1.5),
+    ("unused", "valence", 1.0),
+    ("very", "booster", 0.293),
+    ("barely", "booster", -0.293),
+    ("not", "negator", -0.74),
+    ("never", "negator", -0.74),
+    ("without", "negator", -0.74),
+    ("don't", "negator", -0.74),
+]
+
 
 def sample_dir(name: str) -> str:
     """A folder of sample tables."""
@@ -75,8 +93,8 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in LANDED_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(name)
         return connection.sql(query).to_arrow_table()
 
 
@@ -114,6 +132,39 @@ def assert_same(
     assert len(found) == len(wanted)
 
 
+@contextmanager
+def stopping_at(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped when it writes to ``table`` after that many finished writes."""
+    write, finished = StoredTable._write, []
+
+    def write_or_stop(self: StoredTable, rows: DataFrame, change: str) -> None:
+        if self.path.endswith(f"/{table}"):
+            if len(finished) == after:
+                raise RuntimeError("stopped on purpose")
+            finished.append(change)
+        write(self, rows, change)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+        patch.setattr(StoredTable, "_write", write_or_stop)
+        yield
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def _column_types(table: pa.Table) -> list[tuple]:
     return [(field.name, field.type.id) for field in table.schema]
 
