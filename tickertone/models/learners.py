@@ -23,6 +23,7 @@ BINS = 32
 NO_SPLIT = BINS - 1
 RUNNING_SUM = np.triu(np.ones((BINS, BINS)))
 LEAF_PENALTY = 1.0
+ROWS_PER_BLOCK = 256
 
 BATCH_SIZE = 16
 DROPOUT = 0.2
@@ -52,14 +53,19 @@ def probability(settings: Settings, weights: Weights, inputs: np.ndarray) -> np.
         return np.full(len(inputs), weights["constant"])
     if isinstance(settings, Network):
         return _activations(list(weights.values()), inputs)[-1].ravel().astype(float)
-    cells = _cells(inputs, weights["cuts"])
+    blocks = np.array_split(_cells(inputs, weights["cuts"]), len(inputs) // ROWS_PER_BLOCK + 1)
+    votes = np.concatenate([_votes(weights, settings.max_depth, cells) for cells in blocks])
+    return votes / settings.n_trees if isinstance(settings, Forest) else _sigmoid(votes)
+
+
+def _votes(weights: Weights, depth: int, cells: np.ndarray) -> np.ndarray:
+    """Each row's leaf values, summed over all trees."""
     n_trees, n_leaves = weights["leaves"].shape
     roots = np.arange(n_trees)[:, None] * n_leaves
-    node = np.ones((n_trees, len(inputs)), np.intp)
-    for _ in range(settings.max_depth):
+    node = np.ones((n_trees, len(cells)), np.intp)
+    for _ in range(depth):
         node = _descend(node, weights["splits"].take(roots + node), cells)
-    votes = weights["leaves"].take(roots + node - n_leaves).sum(0)
-    return votes / n_trees if isinstance(settings, Forest) else _sigmoid(votes)
+    return weights["leaves"].take(roots + node - n_leaves).sum(0)
 
 
 def _boosted_trees(

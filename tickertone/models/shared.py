@@ -51,7 +51,7 @@ MODEL_CLASSES = {
 
 @dataclass(frozen=True)
 class SharedModel:
-    """A fitted model. Without training rows it has no classifier and predicts nothing."""
+    """A fitted model. Without training rows it has no classifier and gives even odds."""
 
     settings: Settings
     columns: tuple[str, ...]
@@ -88,12 +88,12 @@ class SharedModel:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to the rows that the model has inputs for."""
-        if self.classifier is None:
-            scored = features.limit(0).withColumn("probability", F.lit(0.0))
-        else:
-            vectors = self._with_inputs(features).withColumn("features", array_to_vector("inputs"))
-            chance = vector_to_array("probability")[1].alias("probability")
-            scored = self.classifier.transform(vectors).select(*features.columns, chance)
+        samples = self._with_inputs(features)
+        chance = F.lit(0.5)
+        if self.classifier is not None:
+            samples = self.classifier.transform(samples.withColumn("features", array_to_vector("inputs")))
+            chance = vector_to_array("probability")[1]
+        scored = samples.select(*features.columns, chance.alias("probability"))
         return scored.withColumn("prediction", predicts_up(F.col("probability")))
 
     def save(self, spark: SparkSession, folder: str) -> None:

@@ -69,7 +69,7 @@ class BarStore:
         """All stored bars of the tickers in a batch; ``affected`` marks those from its first day on."""
         usable = price_bars.where(is_usable_bar())
         touched = usable.groupBy("ticker").agg(F.min("trade_date").alias("since"))
-        bars = self.bars.read().drop(*DOWNLOAD_ORDER).join(touched, "ticker")
+        bars = followed(self.bars.read(), touched).drop(*DOWNLOAD_ORDER).join(touched, "ticker")
         return bars.withColumn("affected", F.col("trade_date") >= F.col("since")).drop("since")
 
 
@@ -100,9 +100,12 @@ class StoryStore:
         seen = self.copies.read().where(same_days)
         self.copies.append(copies.distinct().join(seen, "item_id", "left_anti"))
 
-        counted = first_copies(self.copies.read().where(same_days), ["item_id"])
+        def touched(stories: DataFrame) -> DataFrame:
+            return stories.join(copies.select(*STORY_KEY).distinct(), list(STORY_KEY), "left_semi")
+
+        counted = touched(first_copies(self.copies.read().where(same_days), ["item_id"]))
+        stored = touched(self.stories.read().where(same_days))
         # Copies are only ever added, so a story has changed exactly if its count has.
-        stored = self.stories.read().where(same_days)
         changed = counted.join(stored, [*STORY_KEY, "n_copies"], "left_anti")
         self.stories.upsert(self.scorer.score(changed).select("*", news_date()))
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickertone.models.settings import FAMILIES, Settings
 from tickertone.models.shared import SharedModel
 from tickertone.operators.features import build_features
-from tickertone.operators.relational import distinct_days
+from tickertone.operators.relational import distinct_days, followed
 from tickertone.operators.signals import (
     SCORING_ORDER,
     daily_hit_rates,
@@ -99,7 +99,8 @@ def forecasts_writer(
 
     def update(batch: DataFrame) -> None:
         store.merge(batch)
-        forecasts = model.predict(build_features(store.histories(batch), moods))
+        own_moods = followed(moods, batch.select("ticker").distinct())
+        forecasts = model.predict(build_features(store.histories(batch), own_moods))
         table.upsert(forecasts.where(F.col("affected") & (F.col("trade_date") >= live_from)))
 
     return each_batch(price_bars, update, f"{table.path}/_progress")
