@@ -250,7 +250,7 @@ def test_search_scores_equal_fits_made_one_by_one(spark, market_dir, features, n
         settings = as_boosting({setting: result[setting] for setting in grid})
         trains = (rows.trade_date < day(20 * (result.fold + 1))).to_numpy()
         tests = (rows.trade_date < day(20 * (result.fold + 2))).to_numpy() & ~trains
-        weights = learners.fit(settings, inputs[trains], target[trains])
+        [weights] = learners.fit(settings, [(inputs[trains], target[trains])])
         right = (learners.probability(settings, weights, inputs[tests]) > 0.5) == target[tests]
         assert (result.n_train, result.n_test, result.accuracy) == (trains.sum(), tests.sum(), right.mean())
 

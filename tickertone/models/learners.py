@@ -1,4 +1,4 @@
-"""Small NumPy learners for one bounded group of rows inside a Spark task.
+"""Small NumPy learners for bounded groups of rows inside a Spark task.
 
 MLlib fits one model at a time with hundreds of cluster-wide passes. That suits a shared model, but
 not thousands of small ones, which is what per-ticker training and the searches need.
@@ -9,15 +9,16 @@ node 1 as the root, and its leaf values. A split is a cell; its feature's higher
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
 from tickertone.models.settings import Boosting, Forest, Network, Settings
 
 Weights = dict[str, np.ndarray]
-Tree = tuple[np.ndarray, np.ndarray]
+Group = tuple[np.ndarray, np.ndarray]
 
 BINS = 32
 NO_SPLIT = BINS - 1
@@ -25,6 +26,13 @@ RUNNING_SUM = np.triu(np.ones((BINS, BINS)))
 LEAF_PENALTY = 1.0
 ROWS_PER_BLOCK = 256
 
+# Small trees cost little but the overhead of each NumPy call, so this many share those calls.
+GROWN_TOGETHER = 16
+
+# A row count and a sum of responses, each as fine as these allow, together fill one double.
+MAX_ROWS = 2**18
+RESPONSE_STEPS = 2**16
+
 BATCH_SIZE = 16
 DROPOUT = 0.2
 
@@ -32,19 +40,24 @@ DROPOUT = 0.2
 ADAM = (1e-3, 0.9, 0.999, 1e-8)
 
 
-def fit(settings: Settings, inputs: np.ndarray, target: np.ndarray) -> Weights:
-    """Fit a classifier of a 0/1 target. If only one value occurs, that is the whole model."""
-    if np.isnan(inputs).any():
-        raise ValueError("The inputs hold missing values")
-    if len(np.unique(target)) < 2:
-        return {"constant": np.array(float(target.any()))}
-    random = np.random.default_rng(settings.seed)
-    if isinstance(settings, Network):
-        return _fit_network(settings, inputs, target, random)
-    cuts = np.sort(inputs, axis=0)[np.arange(1, BINS) * (len(inputs) - 1) // BINS].T
-    trees = _boosted_trees if isinstance(settings, Boosting) else _forest_trees
-    splits, leaves = zip(*trees(settings, _cells(inputs, cuts), target, random))
-    return {"cuts": cuts, "splits": np.array(splits, np.int16), "leaves": np.array(leaves)}
+def fit(settings: Settings, groups: Sequence[Group]) -> list[Weights]:
+    """Fit a classifier to each group's inputs and 0/1 target; no group affects another's result.
+
+    If only one target value occurs in a group, that is its whole model.
+    """
+    if any(np.isnan(inputs).any() or len(inputs) >= MAX_ROWS for inputs, _ in groups):
+        raise ValueError(f"A group must have no missing inputs and fewer than {MAX_ROWS} rows")
+    is_mixed = [target.any() and not target.all() for _, target in groups]
+    learnable = list(itertools.compress(groups, is_mixed))
+    if isinstance(settings, Boosting):
+        fitted = _fit_boosting(settings, learnable)
+    else:
+        fit_one = _fit_forest if isinstance(settings, Forest) else _fit_network
+        fitted = (fit_one(settings, *group) for group in learnable)
+    return [
+        next(fitted) if mixed else {"constant": np.array(float(target.any()))}
+        for (_, target), mixed in zip(groups, is_mixed)
+    ]
 
 
 def probability(settings: Settings, weights: Weights, inputs: np.ndarray) -> np.ndarray:
@@ -68,32 +81,47 @@ def _votes(weights: Weights, depth: int, cells: np.ndarray) -> np.ndarray:
     return weights["leaves"].take(roots + node - n_leaves).sum(0)
 
 
-def _boosted_trees(
-    settings: Boosting, cells: np.ndarray, target: np.ndarray, random: np.random.Generator
-) -> Iterator[Tree]:
+def _fit_boosting(settings: Boosting, groups: Sequence[Group]) -> Iterator[Weights]:
     """Friedman's stochastic gradient boosting: fit a tree to the residuals, then a Newton step."""
-    n_tried = math.ceil(settings.feature_share * cells.shape[1])
-    margin = np.zeros(len(target))
-    for _ in range(settings.n_trees):
-        drawn = random.random(len(target)) < settings.row_share
+    cuts = [_cuts(inputs) for inputs, _ in groups]
+    cells = np.concatenate([_cells(inputs, own) for (inputs, _), own in zip(groups, cuts)])
+    target = np.concatenate([own for _, own in groups])
+    group = np.repeat(np.arange(len(groups)), [len(own) for _, own in groups])
+    place = np.arange(len(group)) - np.searchsorted(group, group)
+    margin, trees = np.zeros(len(target)), []
+    for number in range(settings.n_trees):
+        random = np.random.default_rng([settings.seed, number])
+        tried = random.permutation(cells.shape[1]) < settings.feature_share * cells.shape[1]
+        drawn = random.random(place.max() + 1)[place] < settings.row_share
         chance = _sigmoid(margin)
-        splits, leaf = _grow(settings, cells, target - chance, drawn, n_tried, random)
-        slope = np.bincount(leaf, drawn * (target - chance), len(splits))
-        curvature = np.bincount(leaf, drawn * chance * (1 - chance), len(splits))
+        splits, leaf = _grow(settings, cells, target - chance, drawn, group, lambda _: tried)
+        slope = np.bincount(leaf, drawn * (target - chance), splits.size)
+        curvature = np.bincount(leaf, drawn * chance * (1 - chance), splits.size)
         leaves = settings.learning_rate * slope / (curvature + LEAF_PENALTY)
         margin += leaves[leaf]
-        yield splits, leaves
+        trees.append((splits, leaves.reshape(splits.shape)))
+    splits, leaves = (np.stack(part, axis=1) for part in zip(*trees))
+    for number in range(len(groups)):
+        yield {"cuts": cuts[number], "splits": splits[number], "leaves": leaves[number]}
 
 
-def _forest_trees(
-    settings: Forest, cells: np.ndarray, target: np.ndarray, random: np.random.Generator
-) -> Iterator[Tree]:
-    n_rows, n_features = cells.shape
-    for _ in range(settings.n_trees):
-        drawn = np.bincount(random.integers(n_rows, size=n_rows), minlength=n_rows)
-        splits, leaf = _grow(settings, cells, target, drawn, math.ceil(n_features**0.5), random)
-        sizes = np.maximum(np.bincount(leaf, drawn, len(splits)), 1)
-        yield splits, np.bincount(leaf, drawn * target, len(splits)) / sizes
+def _fit_forest(settings: Forest, inputs: np.ndarray, target: np.ndarray) -> Weights:
+    random, (n_rows, n_features) = np.random.default_rng(settings.seed), inputs.shape
+    cuts, trees = _cuts(inputs), []
+    cells = _cells(inputs, cuts)
+
+    def tried(n_nodes: int) -> np.ndarray:
+        return random.random((n_nodes, n_features)).argsort(1) < n_features**0.5
+
+    bootstraps = random.multinomial(n_rows, np.full(n_rows, 1 / n_rows), settings.n_trees)
+    for draws in np.array_split(bootstraps, math.ceil(settings.n_trees / GROWN_TOGETHER)):
+        tree, row = draws.nonzero()
+        drawn = draws[tree, row]
+        splits, leaf = _grow(settings, cells[row], target[row], drawn, tree, tried)
+        ups, sizes = (np.bincount(leaf, counts, splits.size) for counts in (drawn * target[row], drawn))
+        trees.append((splits, (ups / np.maximum(sizes, 1)).reshape(splits.shape)))
+    splits, leaves = map(np.concatenate, zip(*trees))
+    return {"cuts": cuts, "splits": splits, "leaves": leaves}
 
 
 def _grow(
@@ -101,33 +129,34 @@ def _grow(
     cells: np.ndarray,
     response: np.ndarray,
     drawn: np.ndarray,
-    n_tried: int,
-    random: np.random.Generator,
+    tree: np.ndarray,
+    tried: Callable[[int], np.ndarray],
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Grow a least-squares tree in which each row counts ``drawn`` times: its splits and row leaves.
+    """Grow least-squares trees side by side, and return their splits and each row's leaf.
 
-    One histogram carries both statistics of a split: a row's mass is 1 plus its response shrunk so
-    far that the whole part of any sum is the row count. Of two siblings only the smaller is
-    counted, as the other is the rest of their parent.
+    A row counts ``drawn`` times in its ``tree``; ``tried(n)`` marks the features open to n nodes.
+    One histogram carries both statistics of a split: a row's mass is 1 plus its response, shrunk and
+    rounded so that all sums are exact and their whole part is the row count. Of two siblings only
+    the smaller is counted, as the other is the rest of their parent.
     """
-    mass = drawn * (1 + response / 2 ** (len(response).bit_length() + 1))
-    splits = np.full(2**settings.max_depth, NO_SPLIT)
-    node = np.ones(len(response), np.intp)
-    growing = np.array([1])
+    n_trees, depth = tree[-1] + 1, settings.max_depth
+    mass = drawn * (1 + np.rint(response * RESPONSE_STEPS) / (2 * RESPONSE_STEPS * MAX_ROWS))
+    splits = np.full(n_trees << depth, NO_SPLIT)
+    node, growing = n_trees + tree, n_trees + np.arange(n_trees)
     left = _left_masses(cells, mass, node, growing)
-    for levels_below in reversed(range(settings.max_depth)):
-        best = _best_splits(left, settings.min_leaf_rows, n_tried, random)
+    for levels_below in reversed(range(depth)):
+        best = _best_splits(left, settings.min_leaf_rows, tried(len(growing)))
         splits[growing] = best
         node = _descend(node, splits.take(node), cells)
         parents = np.flatnonzero(best != NO_SPLIT)
         if not levels_below or not len(parents):
             break
-        right_is_smaller = 2 * left[parents, best[parents]] > left[parents, -1]
-        smaller = 2 * growing[parents] + right_is_smaller
+        smaller = 2 * growing[parents] + (2 * left[parents, best[parents]] > left[parents, -1])
         counted = _left_masses(cells, mass, node, smaller)
         growing = np.concatenate([smaller, smaller ^ 1])
         left = np.concatenate([counted, left[parents] - counted])
-    return splits, (node << levels_below) - len(splits)
+    levels = np.split(splits.astype(np.int16), n_trees << np.arange(depth))
+    return np.hstack([level.reshape(n_trees, -1) for level in levels]), (node << levels_below) - len(splits)
 
 
 def _left_masses(
@@ -145,20 +174,20 @@ def _left_masses(
     return (masses.reshape(-1, BINS) @ RUNNING_SUM).reshape(-1, width)
 
 
-def _best_splits(
-    left: np.ndarray, min_rows: int, n_tried: int, random: np.random.Generator
-) -> np.ndarray:
-    n_left = np.rint(left)
-    sum_left = left - n_left
+def _best_splits(left: np.ndarray, min_rows: int, tried: np.ndarray) -> np.ndarray:
+    counts = np.rint(left)
+    n_left, sum_left = counts.astype(np.float32), (left - counts).astype(np.float32)
     n_right = n_left[:, -1:] - n_left
-    excess = sum_left - n_left * (sum_left[:, -1:] / np.maximum(n_left[:, -1:], 1))
-    gain = excess**2 / np.where(np.minimum(n_left, n_right) >= min_rows, n_left * n_right, np.inf)
-    by_feature = gain.reshape(len(gain), -1, BINS)
-    if n_tried < by_feature.shape[1]:
-        by_feature[random.random(by_feature.shape[:2]).argsort(1) >= n_tried] = 0
+    gain = sum_left - n_left * (sum_left[:, -1:] / np.maximum(n_left[:, -1:], 1))
+    gain *= gain / np.maximum(n_left * n_right, 1)
+    gain *= (np.minimum(n_left, n_right) >= min_rows) & tried.repeat(BINS, axis=-1)
     return np.where(gain.max(1) > 0, gain.argmax(1), NO_SPLIT)
 
 
+def _cuts(inputs: np.ndarray) -> np.ndarray:
+    return np.sort(inputs, axis=0)[np.arange(1, BINS) * (len(inputs) - 1) // BINS].T
+
+
 def _cells(inputs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     bins = [np.searchsorted(edges, values) for edges, values in zip(cuts, inputs.T)]
     return np.column_stack(bins) + np.arange(len(cuts)) * BINS
@@ -169,10 +198,9 @@ def _descend(node: np.ndarray, split: np.ndarray, cells: np.ndarray) -> np.ndarr
     return 2 * node + (cells.take(row_starts + split // BINS) > split)
 
 
-def _fit_network(
-    settings: Network, inputs: np.ndarray, target: np.ndarray, random: np.random.Generator
-) -> Weights:
+def _fit_network(settings: Network, inputs: np.ndarray, target: np.ndarray) -> Weights:
     """Two ReLU layers with dropout on the first, by Adam. A layer's last row is its bias."""
+    random = np.random.default_rng(settings.seed)
     sizes = [inputs.shape[1], settings.first_layer, settings.second_layer, 1]
     layers = [
         random.normal(0, (2 / (n_in + n_out)) ** 0.5, (n_in + 1, n_out)).astype(np.float32)

@@ -140,14 +140,14 @@ def _cross_validate(
 
     def score_lane(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("trade_date", "ascending"), ("ticker", "ascending")])
-        inputs, target = input_matrix(rows), rows["target"].to_numpy()
+        inputs, target = input_matrix(rows["inputs"]), rows["target"].to_numpy()
         own_settings = costliest_first[rows["lane"][0].as_py() % lanes :: lanes]
         scores = []
         for fold, test_from, test_until in periods:
             start = pc.sum(pc.less(rows["trade_date"], test_from)).as_py()
             end = pc.sum(pc.less_equal(rows["trade_date"], test_until)).as_py()
             for setting_no, setting in own_settings:
-                weights = learners.fit(setting, inputs[:start], target[:start])
+                [weights] = learners.fit(setting, [(inputs[:start], target[:start])])
                 calls = learners.probability(setting, weights, inputs[start:end]) > UP_THRESHOLD
                 n_right = int((calls == target[start:end]).sum())
                 scores.append((setting_no, fold, start, end - start, n_right))
