@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.operators.features import feature_array
 from tickertone.schemas import FEATURES, TICKER_KEY, require_columns
 
 STATISTICS = ("means", "deviations")
@@ -46,14 +47,18 @@ def apply_scaler(features: DataFrame, scaler: DataFrame) -> DataFrame:
 
     Only series that the scaler knows are kept.
     """
-    columns = feature_order(scaler)
+    columns, keys = feature_order(scaler), scaler_keys(scaler)
     require_columns(features, columns, "the features")
-    scaled = [
-        F.expr(
-            f"if(deviations.`{name}` > {CONSTANT_TOLERANCE} * greatest(1, abs(means.`{name}`)),"
-            f" (`{name}` - means.`{name}`) / deviations.`{name}`, 0)"
-        )
-        for name in columns
-    ]
-    joined = features.join(scaler, scaler_keys(scaler))
-    return joined.withColumn("scaled", F.array(*scaled)).drop(*STATISTICS)
+    factors = F.zip_with(F.array("means.*"), F.array("deviations.*"), _factor)
+    steps = scaler.select(*keys, F.array("means.*").alias("_shift"), factors.alias("_factor"))
+
+    def standardized(value: Column, place: Column) -> Column:
+        return (value - F.col("_shift")[place]) * F.col("_factor")[place]
+
+    scaled = F.transform(feature_array(columns), standardized)
+    return features.join(steps, keys).withColumn("scaled", scaled).drop("_shift", "_factor")
+
+
+def _factor(mean: Column, deviation: Column) -> Column:
+    varies = deviation > CONSTANT_TOLERANCE * F.greatest(F.abs(mean), F.lit(1.0))
+    return F.when(varies, 1 / deviation).otherwise(0.0)
