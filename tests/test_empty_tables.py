@@ -5,13 +5,15 @@ import pytest
 from tests.support import assert_same, defined, land
 from tickertone import definitions, jobs
 
+NEED_MORE_ARGUMENTS = {"backtest_winners", "run_ticker"}
+
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", [name for name in jobs.__all__ if name != "run_ticker"])
+@pytest.mark.parametrize("name", sorted(set(jobs.__all__) - NEED_MORE_ARGUMENTS))
 def test_empty_tables(spark, empty_dir, name):
     expected = defined(empty_dir, name) if name in definitions.FILES else []
     assert_same(getattr(jobs, name)(spark, empty_dir), expected)

@@ -117,6 +117,11 @@ def test_auto_select_saves_winners_that_reproduce_their_scores(spark, market_dir
         calls = winners[winners.ticker == ticker].tail(own.n_scored[own.score.idxmax()])
         assert (calls.prediction == calls.target).mean() == approx(own.score.max())
 
+    held = winners.groupby("ticker").prediction.shift(fill_value=0)
+    runs = (1 + held * winners.returns).groupby([winners.ticker, winners.model_type])
+    expected = [(*run, len(growth), growth.prod() - 1) for run, growth in runs]
+    assert_same(jobs.backtest_winners(spark, market_dir, str(tmp_path)), expected)
+
 
 def test_an_unknown_model_type_is_refused(spark, market_dir):
     with pytest.raises(ValueError, match="Unknown model type 'svm'"):

@@ -50,6 +50,11 @@ def test_a_ticker_filter_and_the_needed_columns_reach_both_scans(spark):
         assert "open_price" not in scan and "provider" not in scan
 
 
+def test_daily_leaders_are_trimmed_before_their_shuffle(spark):
+    plan = plan_of(jobs.daily_sentiment_leaders(spark, sample_dir("sf0.001")))
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+
+
 def test_requests_for_one_ticker_are_spread_over_tasks(spark, tmp_path):
     requests = [(n, "HOT", day(0), day(50), None, None, at("2025-09-01")) for n in range(2_000)]
     data_dir = land(tmp_path, run_requests=requests, price_bars=bar_rows("HOT", [1.0] * 50))

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.awkward import TABLES
-from tests.support import arrow_table, assert_same, defined, stopping_at
+from tests.support import arrow_table, assert_same, defined, land, stopping_at
 from tickertone import jobs
 
 STREAMED_TABLES = {
@@ -50,6 +50,12 @@ def test_a_stop_in_the_middle_of_a_batch(spark, awkward_dir, tmp_path, name, tab
     assert not spark.streams.active
 
 
+def test_a_single_file_that_has_grown_is_taken_up_again(spark, awkward_dir, tmp_path):
+    for rows in (TABLES["price_bars"][::2], TABLES["price_bars"]):
+        stored = jobs.price_upsert(spark, land(tmp_path / "data", price_bars=rows), f"{tmp_path}/out")
+    assert_same(stored, defined(awkward_dir, "price_upsert"))
+
+
 def test_unreadable_responses_are_quarantined_once(spark, awkward_dir, tmp_path):
     jobs.stream_news_ingest(spark, awkward_dir, str(tmp_path))
     assert_same(

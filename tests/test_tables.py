@@ -2,7 +2,6 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_same, frame
-from tickertone.sources import tables
 from tickertone.sources.tables import StoredTable
 
 COLUMNS = "name string, amount int"
@@ -33,8 +32,8 @@ def test_an_unfinished_write_is_never_read_and_never_in_the_way(spark, table, tm
     assert_same(table.read(), [("a", 1), ("b", 2)])
 
 
-def test_many_versions_are_folded_into_one(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LIVE_VERSIONS", 2)
+def test_many_versions_are_folded_into_one(spark, table):
+    table.compact_after = 2
     for amount, name in enumerate("aba"):
         table.upsert(frame(spark, [(name, amount)], COLUMNS))
     assert all("change=replace" in path for path in table.read().inputFiles())

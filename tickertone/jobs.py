@@ -10,21 +10,14 @@ from tickertone.plans.backtests.logged import (
     signal_accuracy,
     threshold_sweep,
 )
-from tickertone.plans.backtests.rules import (
-    indicator_strategy_backtest,
-    sentiment_strategy_backtest,
-)
+from tickertone.plans.backtests.rules import indicator_strategy_backtest, sentiment_strategy_backtest
 from tickertone.plans.backtests.trained import (
     backtest_sequence_model,
     backtest_tree_model,
+    backtest_winners,
     walk_forward_backtest,
 )
-from tickertone.plans.features.datasets import (
-    chrono_split,
-    sequence_windows,
-    standardize,
-    time_series_folds,
-)
+from tickertone.plans.features.datasets import chrono_split, sequence_windows, standardize, time_series_folds
 from tickertone.plans.features.table import (
     approx_feature_quantiles,
     drop_incomplete,
@@ -54,6 +47,7 @@ from tickertone.plans.news.archive import (
     approx_story_counts,
     news_coverage,
     news_date_range,
+    news_dedup,
     news_store_merge,
     provider_comparison,
 )
@@ -70,17 +64,8 @@ from tickertone.plans.news.feeds import (
 )
 from tickertone.plans.news.matching import approx_top_cashtags, cashtag_match, news_ticker_match
 from tickertone.plans.prices.downloads import price_load, price_validate
-from tickertone.plans.prices.history import (
-    price_history_audit,
-    price_reshape,
-    price_scan,
-    price_upsert,
-)
-from tickertone.plans.prices.indicators import (
-    bollinger_bands,
-    indicator_screen,
-    technical_indicators,
-)
+from tickertone.plans.prices.history import price_history_audit, price_reshape, price_scan, price_upsert
+from tickertone.plans.prices.indicators import bollinger_bands, indicator_screen, technical_indicators
 from tickertone.plans.sentiment.effects import (
     returns_by_sentiment_label,
     sentiment_as_of_close,
@@ -96,11 +81,7 @@ from tickertone.plans.sentiment.scores import (
     sentiment_score,
 )
 from tickertone.streaming.forecasts import stream_predict, stream_signal_accuracy
-from tickertone.streaming.news import (
-    stream_cashtag_windows,
-    stream_daily_sentiment,
-    stream_news_ingest,
-)
+from tickertone.streaming.news import stream_cashtag_windows, stream_daily_sentiment, stream_news_ingest
 from tickertone.streaming.prices import stream_indicators, stream_sentiment_join
 
 __all__ = [
@@ -112,6 +93,7 @@ __all__ = [
     "backtest_sequence_model",
     "backtest_signals",
     "backtest_tree_model",
+    "backtest_winners",
     "best_model",
     "bollinger_bands",
     "cashtag_match",
@@ -134,6 +116,7 @@ __all__ = [
     "news_counts",
     "news_coverage",
     "news_date_range",
+    "news_dedup",
     "news_finnhub",
     "news_newsapi",
     "news_store_merge",

@@ -91,7 +91,7 @@ def sentiment_ablation(
 def feature_importance(
     spark: SparkSession, data_dir: str, settings: Settings = FAMILIES["forest"]
 ) -> DataFrame:
-    """Rank the features by their share of a forest's impurity reduction."""
+    """Rank the features by their share of a forest's impurity reduction, averaged over its trees."""
     forest = SharedModel.fit(settings, stored_features(spark, data_dir))
     shares = forest.classifier.featureImportances.toArray().tolist() if forest.n_rows else []
     ranked = sorted(zip(FEATURES, shares), key=lambda pair: -pair[1])

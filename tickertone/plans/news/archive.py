@@ -9,7 +9,7 @@ from tickertone.functions.sentiment import points_mean, score_points
 from tickertone.functions.times import is_weekend
 from tickertone.operators.bars import bar_keys
 from tickertone.operators.stores import StoryStore
-from tickertone.operators.stories import distinct_stories, is_story, news_date, news_in_ranges
+from tickertone.operators.stories import distinct_stories, first_copies, is_story, news_date, news_in_ranges
 from tickertone.plans.inputs import load_price_rows, load_requests, load_scorer
 from tickertone.schemas import BAR_KEY, RANGE_KEY, STORY_KEY
 from tickertone.session import job_folder
@@ -20,6 +20,12 @@ from tickertone.streaming.runner import drain, each_batch
 SKETCH_BITS = 14
 
 
+def news_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the archive's distinct stories with their first copy and how often they were collected."""
+    copies = read_table(spark, data_dir, "headlines").where(is_story()).drop("fetched_at").distinct()
+    return first_copies(copies, ["item_id"])
+
+
 def news_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the collected headlines, batch by batch, into a stored table of distinct stories.
 

@@ -1,11 +1,3 @@
--- The stored table after all batches: each story with its first copy and its number of copies.
--- uses: story_copies, scored_stories
-SELECT ticker, published_at, headline, item_id, provider,
-       count(DISTINCT item_id) OVER story AS n_copies, sentiment
-FROM story_copies JOIN scored_stories USING (ticker, published_at, headline)
-WINDOW story AS (PARTITION BY ticker, published_at, headline)
-QUALIFY row_number() OVER (
-    story
-    ORDER BY list_position(['yahoo', 'newsapi', 'finnhub', 'benzinga', 'twitter'], provider)
-                 NULLS LAST,
-             item_id) = 1
+-- The stored table after all batches: the distinct stories, scored.
+-- uses: news_dedup, scored_stories
+SELECT news_dedup.*, sentiment FROM news_dedup JOIN scored_stories USING (ticker, published_at, headline)

@@ -26,6 +26,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file was last changed, in epoch milliseconds."""
+    file_system, location = _open(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``folder``, that match a glob pattern."""
     escaped = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)

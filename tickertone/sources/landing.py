@@ -46,23 +46,23 @@ def stream_table(
     """Read a landed table as a stream that works off its backlog in about ``batches`` steps.
 
     A folder is streamed in place, so files that land later are picked up as well. A single file
-    cannot arrive in parts; it is cut into files under ``work_dir`` the first time.
+    cannot arrive in parts; it is delivered to an inbox under ``work_dir``, and again if it changes.
     """
     folder = table_path(data_dir, name)
     if not files.is_folder(spark, folder):
-        archive = read_table(spark, data_dir, name)
-        folder = _cut_into_files(archive, f"{work_dir}/inbox/{name}", batches)
+        folder = f"{work_dir}/inbox/{name}"
+        _deliver_in_parts(spark, data_dir, name, folder, batches)
     schema = LANDED_SCHEMAS[name]
     backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
     per_batch = min(math.ceil(backlog / batches) or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
 
 
-def _cut_into_files(archive: DataFrame, inbox: str, parts: int) -> str:
-    spark = archive.sparkSession
-    folder = files.newest_version(spark, inbox)
-    if folder is None:
-        folder = files.next_version(spark, inbox)
+def _deliver_in_parts(spark: SparkSession, data_dir: str, name: str, inbox: str, parts: int) -> None:
+    """Copy a table's rows unchanged. A stop may deliver them twice, which no job minds."""
+    receipt = f"{inbox}/_delivered-{files.modified_at(spark, table_path(data_dir, name))}"
+    if not files.exists(spark, receipt):
+        archive = read_table(spark, data_dir, name)
         rows_per_file = math.ceil(archive.count() / parts)
-        archive.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return folder
+        archive.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
+        files.write_text(spark, receipt, "")

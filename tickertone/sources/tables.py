@@ -11,8 +11,6 @@ from pyspark.sql.types import StructType
 
 from tickertone.sources import files
 
-MAX_LIVE_VERSIONS = 32
-
 
 @dataclass
 class StoredTable:
@@ -32,6 +30,7 @@ class StoredTable:
     key: Sequence[str]
     schema: StructType | str | None = None
     sort_by: str | None = None
+    compact_after: int = 32
 
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
@@ -79,7 +78,7 @@ class StoredTable:
         self.append(self.unknown(rows).select(*rows.columns))
 
     def compact(self) -> None:
-        """Fold all versions into one. This also happens by itself once there are many."""
+        """Fold all versions into one. This also happens by itself beyond ``compact_after`` of them."""
         order = [self.sort_by, *self.key] if self.sort_by else self.key
         self.replace(self.read().repartitionByRange(*order))
 
@@ -90,7 +89,7 @@ class StoredTable:
             rows = rows.sortWithinPartitions(self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{files.next_version(self.spark, self.path)}/change={change}")
-        if len(self._live_versions()) > MAX_LIVE_VERSIONS:
+        if len(self._live_versions()) > self.compact_after:
             self.compact()
 
     def _live_versions(self) -> list[str]:
