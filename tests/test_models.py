@@ -11,7 +11,7 @@ from tests.market import LENGTHS
 from tests.support import assert_same, day, defined, rows_of, stopping_at
 from tickertone import jobs
 from tickertone.functions.series import hit_rate
-from tickertone.models import learners
+from tickertone.models import cohorts, learners
 from tickertone.models.per_series import SeriesModels
 from tickertone.models.search import GBT_GRID, GBT_LEAF_GRID, as_boosting, draw_settings, random_search
 from tickertone.models.selection import predict_with_winners, scored_rows
@@ -35,6 +35,11 @@ def features(spark, market_dir):
     return stored_features(spark, market_dir)
 
 
+@pytest.fixture
+def several_cohorts(monkeypatch):
+    monkeypatch.setattr(cohorts, "ROWS_PER_COHORT", 100)
+
+
 def in_order(result):
     table = result.toArrow().to_pandas().sort_values(list(BAR_KEY), ignore_index=True)
     assert not table.isna().any().any()
@@ -58,9 +63,12 @@ def check_trades(trades):
     assert trades.cumulative_return.tolist() == approx(compounded.tolist())
 
 
-@pytest.mark.parametrize("family", ["gbt", "gbt_leaf", "forest"])
-def test_trees_learn_the_signal_and_survive_a_reload(spark, market_dir, features, tmp_path, family):
-    report = getattr(jobs, f"train_{family}")(spark, market_dir, str(tmp_path), SMALL[family])
+@pytest.mark.parametrize(
+    ("family", "options"), [("gbt", {}), ("gbt", {"one_model": True}), ("gbt_leaf", {}), ("forest", {})]
+)
+@pytest.mark.usefixtures("several_cohorts")
+def test_trees_learn_the_signal_and_survive_a_reload(spark, market_dir, features, tmp_path, family, options):
+    report = getattr(jobs, f"train_{family}")(spark, market_dir, str(tmp_path), SMALL[family], **options)
     assert check_report(in_order(report), LENGTHS) > 0.85
     reordered = features.select(*reversed(features.columns)).drop("target")
     reloaded = SharedModel.load(spark, f"{tmp_path}/{family}").predict(reordered)
@@ -260,15 +268,18 @@ def test_search_scores_equal_fits_made_one_by_one(spark, market_dir, features, n
         assert (result.n_train, result.n_test, result.accuracy) == (trains.sum(), tests.sum(), right.mean())
 
 
-def test_search_over_several_cohorts_uses_every_row_and_refits_the_best(features, tmp_path):
+@pytest.mark.usefixtures("several_cohorts")
+def test_search_over_several_cohorts_uses_every_row_and_refits_the_best(spark, features, tmp_path):
     grid = {"n_trees": (10,), "learning_rate": (0.0, 0.1)}
-    search = random_search(features, grid, str(tmp_path), rows_per_cohort=100)
+    search = random_search(features, grid, str(tmp_path))
     folds = search.folds.toArrow().to_pandas()
     assert set(folds.n_test) == {4 * 20}
     means = folds.groupby("setting_no").accuracy.transform("mean")
     assert folds.mean_accuracy.tolist() == approx(means.tolist())
     assert folds[folds.is_best].learning_rate.tolist() == [search.best["learning_rate"]] * 5 == [0.1] * 5
-    refitted = in_order(search.predict(features))
+    model = SharedModel.load(spark, f"{tmp_path}/best_model")
+    assert (model.settings, model.classifier.n_cohorts) == (as_boosting(search.best), 6)
+    refitted = in_order(model.predict(features))
     assert len(refitted) == sum(LENGTHS.values())
     assert (refitted.prediction == refitted.target).mean() > 0.85
 

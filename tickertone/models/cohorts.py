@@ -1,0 +1,82 @@
+"""Boosted trees for cohorts of tickers.
+
+Boosting is sequential: one model for the whole table costs a cluster-wide pass for every level of
+every tree. Dealing the tickers by hash into cohorts of bounded size, each with its own model, costs
+one shuffle instead, and still pools enough rows to learn from. Every row is trained on.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickertone.models import learners
+from tickertone.models.groups import input_matrix, pack, score_groups, single_precision, spread_groups
+from tickertone.models.settings import Settings
+from tickertone.schemas import BAR_KEY
+from tickertone.session import materialize, task_count
+
+ROWS_PER_COHORT = 20_000
+
+
+@dataclass(frozen=True)
+class CohortClassifier:
+    """A table of one fitted model per cohort."""
+
+    settings: Settings
+    models: DataFrame
+    n_cohorts: int
+
+    @classmethod
+    def fit(cls, settings: Settings, samples: DataFrame, n_cohorts: int) -> CohortClassifier:
+        """Learn each cohort's ``target`` from its ``inputs``."""
+
+        def fit_cohort(rows: pa.Table) -> pa.Table:
+            _, inputs, target = in_date_order(rows)
+            [weights] = learners.fit(settings, [(inputs, target)])
+            return pa.table({"cohort": rows["cohort"][:1], "weights": [pack(weights)]})
+
+        models = (
+            with_cohort(samples.select(*BAR_KEY, "inputs", "target"), n_cohorts)
+            .repartitionById(min(n_cohorts, task_count(samples.sparkSession)), "cohort")
+            .groupBy("cohort")
+            .applyInArrow(fit_cohort, "cohort int, weights binary")
+            .withColumn("n_cohorts", F.lit(n_cohorts))
+        )
+        return cls(settings, materialize(models, "cohort_models"), n_cohorts)
+
+    def score(self, samples: DataFrame) -> DataFrame:
+        """Add the ``probability`` that each sample gets from its ticker's cohort."""
+        cohorts = spread_groups(with_cohort(samples, self.n_cohorts), ["cohort"])
+        return score_groups(self.settings, cohorts, self.models, ["cohort"])
+
+    def save(self, path: str) -> None:
+        """Write the models to a new folder."""
+        self.models.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, settings: Settings) -> CohortClassifier:
+        """Read saved models."""
+        models = spark.read.parquet(path)
+        return cls(settings, models, models.select("n_cohorts").first()[0])
+
+
+def cohort_count(n_rows: int) -> int:
+    """How many cohorts that many rows need."""
+    return max(1, math.ceil(n_rows / ROWS_PER_COHORT))
+
+
+def with_cohort(samples: DataFrame, n_cohorts: int) -> DataFrame:
+    """Add each sample's ``cohort``."""
+    return single_precision(samples).withColumn("cohort", F.pmod(F.hash("ticker"), F.lit(n_cohorts)))
+
+
+def in_date_order(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A cohort's dates, inputs and targets, in an order that does not depend on the shuffle."""
+    rows = rows.sort_by([("trade_date", "ascending"), ("ticker", "ascending")])
+    return rows["trade_date"].to_numpy(), input_matrix(rows["inputs"]), rows["target"].to_numpy()

@@ -1,9 +1,9 @@
 """Random search over boosting settings on expanding, time-ordered folds.
 
 A search is 125 fits of up to 400 trees. As cluster-wide fits, those would be well over 100,000
-passes over the data. Instead the tickers are dealt into cohorts of bounded size, one shuffle brings
-each cohort to its tasks, and all fits run there. A setting's accuracy on a fold pools the test
-rows of all cohorts, so every row takes part and one setting wins for all tickers.
+passes over the data. Instead one shuffle brings each cohort of tickers to its tasks, and all its fits
+run there. A setting's accuracy on a fold pools the test rows of all cohorts, so every row takes part
+and one setting wins for all tickers.
 """
 
 from __future__ import annotations
@@ -16,14 +16,14 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.series import UP_THRESHOLD, whole
 from tickertone.models import learners
-from tickertone.models.per_series import SeriesModels, input_matrix
+from tickertone.models.cohorts import cohort_count, in_date_order, with_cohort
 from tickertone.models.settings import SEED, Boosting
+from tickertone.models.shared import SharedModel
 from tickertone.operators.features import feature_array
 from tickertone.operators.relational import distinct_days
 from tickertone.operators.splits import Fold, expanding_folds
@@ -33,6 +33,7 @@ from tickertone.sources.tables import StoredTable
 
 Grid = Mapping[str, Sequence[float]]
 
+# The values from which the two searches draw their settings.
 GBT_GRID: Grid = {
     "n_trees": (100, 200, 400),
     "max_depth": (3, 5, 7, 9),
@@ -54,18 +55,11 @@ TASKS_PER_CORE = 4
 
 @dataclass(frozen=True)
 class SearchResult:
-    """All fold results, and the best setting with its refitted models; both None without folds."""
+    """All fold results, and the best setting with its refitted model; both None without folds."""
 
     folds: DataFrame
-    best: dict | None
-    models: SeriesModels | None
-    n_cohorts: int
-
-    def predict(self, features: DataFrame) -> DataFrame:
-        """Score rows with the refitted model of their ticker's cohort."""
-        if self.models is None:
-            raise ValueError("The search had too few dates to fit a model")
-        return self.models.predict(with_cohort(features, self.n_cohorts)).drop("cohort")
+    best: dict | None = None
+    model: SharedModel | None = None
 
 
 def draw_settings(grid: Grid, n_settings: int = N_SETTINGS, seed: int = SEED) -> list[dict]:
@@ -82,26 +76,14 @@ def as_boosting(point: Mapping, seed: int = SEED) -> Boosting:
     return Boosting(**values, seed=seed)
 
 
-def with_cohort(features: DataFrame, n_cohorts: int) -> DataFrame:
-    """Add the ``cohort`` of tickers that share a model."""
-    return features.withColumn("cohort", F.pmod(F.xxhash64("ticker"), F.lit(n_cohorts)))
-
-
 def random_search(
-    features: DataFrame,
-    grid: Grid,
-    folder: str,
-    n_settings: int = N_SETTINGS,
-    seed: int = SEED,
-    rows_per_cohort: int = ROWS_PER_COHORT,
+    features: DataFrame, grid: Grid, folder: str, n_settings: int = N_SETTINGS, seed: int = SEED
 ) -> SearchResult:
-    """Score the drawn settings on all folds, refit the best on all rows and save it in ``folder``."""
+    """Store the drawn settings' ``fold_results`` in ``folder``, and the ``best_model`` on all rows."""
     spark = features.sparkSession
     points = draw_settings(grid, n_settings, seed)
     settings = [as_boosting(point, seed) for point in points]
-    n_cohorts = max(1, math.ceil(features.count() / rows_per_cohort))
-    cohorts = with_cohort(features, n_cohorts)
-    scores = _cross_validate(cohorts, n_cohorts, settings, expanding_folds(distinct_days(features)))
+    scores = _cross_validate(features, settings, expanding_folds(distinct_days(features)))
 
     fields = ", ".join(f"{name}: {'int' if type(grid[name][0]) is int else 'double'}" for name in grid)
     point = F.from_json(F.lit(json.dumps(points)), f"array<struct<{fields}>>")[F.col("setting_no") - 1]
@@ -112,40 +94,34 @@ def random_search(
         .withColumn("mean_accuracy", F.avg("accuracy").over(all_folds))
     )
 
-    top = results.orderBy(F.desc("mean_accuracy"), "setting_no").limit(1)
-    winner = top.first()
+    winner = results.orderBy(F.desc("mean_accuracy"), "setting_no").first()
     if winner is None:
-        return SearchResult(results.withColumn("is_best", F.lit(False)), None, None, n_cohorts)
-    models = SeriesModels(spark, f"{folder}/models", settings[winner.setting_no - 1], ["cohort"])
-    models.fit(cohorts)
-    StoredTable(spark, f"{folder}/best_setting", ["setting_no"]).replace(
-        top.select("setting_no", *grid, "mean_accuracy", F.lit(n_cohorts).alias("n_cohorts"))
-    )
+        return SearchResult(results.withColumn("is_best", F.lit(False)))
+    model = SharedModel.fit(settings[winner.setting_no - 1], features, scale=False)
+    model.save(spark, f"{folder}/best_model")
     marked = results.withColumn("is_best", F.col("setting_no") == winner.setting_no)
-    return SearchResult(marked, points[winner.setting_no - 1], models, n_cohorts)
+    return SearchResult(marked, points[winner.setting_no - 1], model)
 
 
-def _cross_validate(
-    cohorts: DataFrame, n_cohorts: int, settings: Sequence[Boosting], folds: Sequence[Fold]
-) -> DataFrame:
+def _cross_validate(features: DataFrame, settings: Sequence[Boosting], folds: Sequence[Fold]) -> DataFrame:
     """Each setting's row counts and accuracy on each fold.
 
     With too few cohorts to occupy the cluster, each is copied to several lanes that divide the
     settings between them.
     """
-    wanted_tasks = TASKS_PER_CORE * task_count(cohorts.sparkSession)
+    n_cohorts = cohort_count(features.count())
+    wanted_tasks = TASKS_PER_CORE * task_count(features.sparkSession)
     lanes = min(len(settings), math.ceil(wanted_tasks / n_cohorts))
-    costliest_first = sorted(enumerate(settings, 1), key=lambda n: -n[1].n_trees * n[1].max_depth**2)
+    costliest_first = sorted(enumerate(settings, 1), key=lambda n: -n[1].n_trees * n[1].max_depth ** 2)
     periods = [tuple(fold) for fold in folds]
+    counts = ("setting_no", "fold", "n_train", "n_test", "n_right")
 
     def score_lane(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("trade_date", "ascending"), ("ticker", "ascending")])
-        inputs, target = input_matrix(rows["inputs"]), rows["target"].to_numpy()
-        own_settings = costliest_first[rows["lane"][0].as_py() % lanes :: lanes]
+        dates, inputs, target = in_date_order(rows)
+        own_settings = costliest_first[rows["lane"][0].as_py() // n_cohorts :: lanes]
         scores = []
         for fold, test_from, test_until in periods:
-            start = pc.sum(pc.less(rows["trade_date"], test_from)).as_py()
-            end = pc.sum(pc.less_equal(rows["trade_date"], test_until)).as_py()
+            start, end = (dates < test_from).sum(), (dates <= test_until).sum()
             for setting_no, setting in own_settings:
                 [weights] = learners.fit(setting, [(inputs[:start], target[:start])])
                 calls = learners.probability(setting, weights, inputs[start:end]) > UP_THRESHOLD
@@ -153,13 +129,11 @@ def _cross_validate(
                 scores.append((setting_no, fold, start, end - start, n_right))
         return pa.table(dict(zip(counts, zip(*scores))))
 
-    counts = ("setting_no", "fold", "n_train", "n_test", "n_right")
-    first_lane = F.col("cohort") * lanes
-    lane = F.explode(F.sequence(first_lane, first_lane + lanes - 1).cast("array<int>"))
-    inputs = feature_array().cast("array<float>").alias("inputs")
+    samples = features.where(F.lit(bool(folds))).select(*BAR_KEY, feature_array().alias("inputs"), "target")
+    own_lanes = F.sequence(F.col("cohort"), F.lit(n_cohorts * lanes - 1), F.lit(n_cohorts))
     return (
-        cohorts.where(F.lit(bool(folds)))
-        .select(*BAR_KEY, inputs, "target", lane.alias("lane"))
+        with_cohort(samples, n_cohorts)
+        .withColumn("lane", F.explode(own_lanes))
         .repartitionById(min(n_cohorts * lanes, 2 * wanted_tasks), "lane")
         .groupBy("lane")
         .applyInArrow(score_lane, ", ".join(f"{name} bigint" for name in counts))

@@ -9,6 +9,9 @@ from typing import ClassVar
 SEED = 42
 AUTO = "auto"
 
+# The probability that a model gives when it had no rows to learn from.
+EVEN_ODDS = 0.5
+
 
 @dataclass(frozen=True)
 class Boosting:
@@ -40,7 +43,7 @@ class Network:
     """A network over the ``lookback`` bars before a row.
 
     It is feed-forward over the flattened window, standing in for a recurrent first layer, which
-    MLlib does not have.
+    MLlib does not have. In MLlib an epoch is one L-BFGS step over all samples.
     """
 
     lookback: int = 10

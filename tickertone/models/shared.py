@@ -1,11 +1,11 @@
-"""One MLlib classifier for all tickers, saved together with its scaler and feature order."""
+"""A classifier that tickers share, saved together with their scalers and the feature order."""
 
 from __future__ import annotations
 
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.series import predicts_up
+from tickertone.models.cohorts import CohortClassifier, cohort_count
 from tickertone.models.samples import Roles, rows_where, with_inputs
 from tickertone.models.settings import (
+    EVEN_ODDS,
     Boosting,
     Forest,
     Network,
@@ -56,7 +58,7 @@ class SharedModel:
     settings: Settings
     columns: tuple[str, ...]
     scaler: DataFrame | None
-    classifier: Model | None
+    classifier: Model | CohortClassifier | None
     n_rows: int
 
     @classmethod
@@ -67,9 +69,12 @@ class SharedModel:
         roles: Roles | None = None,
         columns: Sequence[str] = FEATURES,
         scale: bool = True,
+        one_model: bool = False,
     ) -> SharedModel:
         """Learn ``target`` from ``columns``, standardized per ticker.
 
+        Forests and networks are one MLlib model for all tickers. Boosted trees are so only with
+        ``one_model``, which is far slower than the default of one for each cohort of tickers.
         Without ``scale``, trees see the raw values and can also predict tickers that are new to them.
         """
         if settings.lookback and not scale:
@@ -79,21 +84,19 @@ class SharedModel:
         if scale:
             scaler = materialize(fit_scaler(rows_where(features, roles.fits_scaler), columns), "scaler")
         unfitted = cls(settings, tuple(columns), scaler, None, 0)
-        samples = unfitted._with_inputs(features.withColumn("trains", roles.fits_model))
-        vectors, n_rows = training_vectors(samples.where("trains"), "inputs")
+        samples = unfitted._with_inputs(features.withColumn("trains", roles.fits_model)).where("trains")
+        n_rows = samples.count()
         if not n_rows:
             return unfitted
-        classifier = _estimator(settings, len(columns)).fit(vectors)
-        return cls(settings, tuple(columns), scaler, classifier, n_rows)
+        if isinstance(settings, Boosting) and not one_model:
+            classifier = CohortClassifier.fit(settings, samples, cohort_count(n_rows))
+        else:
+            classifier = _estimator(settings, len(columns)).fit(training_vectors(samples, n_rows))
+        return replace(unfitted, classifier=classifier, n_rows=n_rows)
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to the rows that the model has inputs for."""
-        samples = self._with_inputs(features)
-        chance = F.lit(0.5)
-        if self.classifier is not None:
-            samples = self.classifier.transform(samples.withColumn("features", array_to_vector("inputs")))
-            chance = vector_to_array("probability")[1]
-        scored = samples.select(*features.columns, chance.alias("probability"))
+        scored = self._score(self._with_inputs(features)).select(*features.columns, "probability")
         return scored.withColumn("prediction", predicts_up(F.col("probability")))
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -103,6 +106,7 @@ class SharedModel:
             "settings": describe(self.settings),
             "features": self.columns,
             "scaled": self.scaler is not None,
+            "in_cohorts": isinstance(self.classifier, CohortClassifier),
             "n_rows": self.n_rows,
         }
         files.write_text(spark, f"{version}/model.json", json.dumps(manifest, indent=2))
@@ -133,7 +137,11 @@ class SharedModel:
         manifest = json.loads(files.read_text(spark, part("model.json")))
         settings, n_rows = from_description(manifest["settings"]), manifest["n_rows"]
         scaler = spark.read.parquet(part("scaler")) if manifest["scaled"] else None
-        classifier = MODEL_CLASSES[type(settings)].load(part("classifier")) if n_rows else None
+        classifier = None
+        if manifest["in_cohorts"]:
+            classifier = CohortClassifier.load(spark, part("classifier"), settings)
+        elif n_rows:
+            classifier = MODEL_CLASSES[type(settings)].load(part("classifier"))
         return cls(settings, tuple(manifest["features"]), scaler, classifier, n_rows)
 
     def _with_inputs(self, features: DataFrame) -> DataFrame:
@@ -142,25 +150,32 @@ class SharedModel:
         require_columns(features, self.columns, "the features")
         return features.withColumn("inputs", feature_array(self.columns))
 
+    def _score(self, samples: DataFrame) -> DataFrame:
+        if self.classifier is None:
+            return samples.withColumn("probability", F.lit(EVEN_ODDS))
+        if isinstance(self.classifier, CohortClassifier):
+            return self.classifier.score(samples)
+        scored = self.classifier.transform(samples.withColumn("features", array_to_vector("inputs")))
+        return scored.withColumn("probability", vector_to_array("probability")[1])
+
 
-def training_vectors(samples: DataFrame, inputs: str) -> tuple[DataFrame, int]:
-    """The samples as MLlib's ``features`` and ``label``, and their number.
+def training_vectors(samples: DataFrame, n_rows: int) -> DataFrame:
+    """That many samples' ``inputs`` and ``target`` as MLlib's ``features`` and ``label``.
 
     MLlib seeds its sampling by partition, so the rows get a fixed layout to make a fit repeatable.
-    It also passes over them hundreds of times, so they are checkpointed: a lost executor then costs
+    It also passes over them again and again, so they are checkpointed: a lost executor then costs
     one reread instead of the whole feature computation.
     """
     spark = samples.sparkSession
-    n_rows = samples.count()
     busy_cores = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     tasks = max(1, busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
     laid_out = samples.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
     vectors = laid_out.select(
-        array_to_vector(inputs).alias("features"),
+        array_to_vector("inputs").alias("features"),
         F.col("target").cast("double").alias("label", metadata=TWO_CLASSES),
     )
     shared_folder(spark)
-    return vectors.checkpoint(), n_rows
+    return vectors.checkpoint()
 
 
 def _estimator(settings: Settings, n_features: int) -> Estimator:

@@ -13,13 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickertone.functions.series import by_date, hit_rate
-from tickertone.models.samples import Roles, rows_where
+from tickertone.models.samples import Roles, rows_where, with_inputs
 from tickertone.models.selection import fit_shared, scored_rows, stack
 from tickertone.models.settings import FAMILIES, Forest, Settings
 from tickertone.models.shared import SharedModel, training_vectors
 from tickertone.operators.bars import is_usable_bar
 from tickertone.operators.relational import distinct_days
-from tickertone.operators.scaling import apply_scaler, fit_scaler
+from tickertone.operators.scaling import fit_scaler
 from tickertone.operators.splits import is_last_bar, trains_by_date
 from tickertone.plans.inputs import load_features, load_price_rows, stored_features
 from tickertone.schemas import FEATURES, SENTIMENT_FEATURES, SIGNAL_KEY
@@ -41,14 +41,14 @@ def holdout_select(
 ) -> DataFrame:
     """Train every family on the earlier dates, test all on the same later rows, and save the winner.
 
-    All candidates' predictions are stored as ``test_predictions``.
+    Each family is one MLlib model for all tickers. Their predictions are stored as ``test_predictions``.
     """
     folder = job_folder(spark, "holdout_select", out_dir)
     rows = _split_by_date(spark, data_dir)
     trains = F.col("trains")
     warm_up = max(settings.lookback for settings in families.values())
     roles = Roles(trains, trains, is_scored=~trains & (F.col("bar_no") > warm_up))
-    models = fit_shared(families, rows, roles)
+    models = fit_shared(families, rows, roles, one_model=True)
 
     tested = stack({name: scored_rows(model, rows, roles) for name, model in models.items()})
     predictions = StoredTable(spark, f"{folder}/test_predictions", SIGNAL_KEY).replace(
@@ -75,7 +75,7 @@ def sentiment_ablation(
     commoner_target = int(2 * n_up > n_train)
 
     def tested(columns: Sequence[str]) -> DataFrame:
-        model = SharedModel.fit(settings, rows, Roles.holdout(trains), columns)
+        model = SharedModel.fit(settings, rows, Roles.holdout(trains), columns, one_model=True)
         return model.predict(rows.where(~trains)).withColumn("n_features", F.lit(len(columns)))
 
     tests = in_parallel(spark, [partial(tested, columns) for columns in FEATURE_SETS.values()])
@@ -92,7 +92,7 @@ def feature_importance(
     spark: SparkSession, data_dir: str, settings: Settings = FAMILIES["forest"]
 ) -> DataFrame:
     """Rank the features by their share of a forest's impurity reduction, averaged over its trees."""
-    forest = SharedModel.fit(settings, stored_features(spark, data_dir))
+    forest = SharedModel.fit(settings, stored_features(spark, data_dir), one_model=True)
     shares = forest.classifier.featureImportances.toArray().tolist() if forest.n_rows else []
     ranked = sorted(zip(FEATURES, shares), key=lambda pair: -pair[1])
     rows = [(name, forest.n_rows, share, place) for place, (name, share) in enumerate(ranked, 1)]
@@ -106,8 +106,9 @@ def logistic_baseline(spark: SparkSession, data_dir: str, penalty: float = 0.005
     """
     features = stored_features(spark, data_dir)
     rows = []
-    if features.select("target").distinct().count() == 2:
-        vectors, n_rows = training_vectors(apply_scaler(features, fit_scaler(features)), "scaled")
+    n_rows, n_up = features.agg(F.count("*"), F.count_if(F.col("target") == 1)).first()
+    if 0 < n_up < n_rows:
+        vectors = training_vectors(with_inputs(features, fit_scaler(features), lookback=0), n_rows)
         solver = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-9, maxIter=500)
         model = solver.fit(vectors)
         terms = zip((*FEATURES, "intercept"), (*model.coefficients, model.intercept))

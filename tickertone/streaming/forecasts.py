@@ -79,7 +79,7 @@ def stream_predict(
     if "live_model" not in SharedModel.saved_in(spark, folder):
         features = build_features(load_bars(spark, data_dir), moods)
         earlier = materialize(features.where(F.col("trade_date") < live_from), "features")
-        SharedModel.fit(settings, earlier).save(spark, f"{folder}/live_model")
+        SharedModel.fit(settings, earlier, one_model=True).save(spark, f"{folder}/live_model")
     model = SharedModel.load(spark, f"{folder}/live_model")
     table = StoredTable(spark, f"{folder}/live_forecasts", BAR_KEY, FORECASTS_SCHEMA)
     arrivals = stream_table(spark, data_dir, "price_bars", folder)
