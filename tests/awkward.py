@@ -70,7 +70,7 @@ HEADLINES = [
 CSV_TEXTS = [
     "Date,Adj Close_AAA,Close_AAA,Volume_AAA\n2025-01-02,1.5,,12.9\n\n2025-01-02,1.5,,12.9\n2025-02-30,1,1,1",
     "Volume,Adj Close,Date,Adj Close_AAA,Date\r\n9223372036854775807,2,2025-08-29 00:00:00-04:00,3,x\r\n",
-    "Date,Adj Close,Volume\n2025-01-01,inf,9223372036854775808\n2025-08-30,1,1\n2025-01-03,NaN,1e3\n2025-01-04",
+    f"Date,Adj Close,Volume\n2025-01-01,inf,{2**63}\n2025-08-30,1,1\n2025-01-03,NaN,1e3\n2025-01-04",
     "Date,Adj Close_B_C,Adj Close_AAA,Open_B_C,Open_ZZZ\n2025-03-03,-,null,-4e-1,5\n2025-3-4,1,1,1,1\n,,",
     "Date,Adj Close_OTHER\n2025-01-02,1",
     "date,Adj Close\n2025-01-02,1",

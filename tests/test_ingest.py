@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 
 from tests.awkward import JANUARY_2
-from tests.support import assert_same, at, day, frame, rows_of
+from tests.support import assert_same, at, day, frame, rows_of, sample_dir
 from tickertone import jobs
+from tickertone.operators.bars import from_wide
+from tickertone.plans.inputs import load_bars, on_watchlist
 from tickertone.sources.news_feeds import delivered_items, feed_items
 from tickertone.sources.tables import StoredTable
 
@@ -70,3 +72,15 @@ def test_price_load_by_hand_and_again(spark, awkward_dir, tmp_path):
         rejects.select("file_id", "reason"),
         [(4, "no_price"), (5, "no_date"), (7, "no_date"), (8, "no_date"), (9, "empty"), (10, "empty")],
     )
+
+
+def test_the_wide_layout_turns_back_into_the_same_bars(spark, awkward_dir):
+    wide = jobs.price_reshape(spark, awkward_dir)
+    assert_same(from_wide(wide), on_watchlist(load_bars(spark, awkward_dir), awkward_dir))
+
+
+def test_a_long_watchlist_is_dealt_out_over_narrow_rows_without_loss(spark):
+    data_dir = sample_dir("sf0.01")
+    wide = jobs.price_reshape(spark, data_dir, cells_per_row=10)
+    assert wide.selectExpr("max(size(cells))").first()[0] <= 20
+    assert_same(from_wide(wide), on_watchlist(load_bars(spark, data_dir), data_dir))

@@ -247,6 +247,15 @@ def test_one_tickers_failure_stops_no_other_and_is_retried(spark, features, tmp_
     assert models.failures().isEmpty()
 
 
+def test_only_series_whose_rows_changed_are_fitted_again(spark, features, tmp_path):
+    models = SeriesModels(spark, str(tmp_path), SMALL["gbt"])
+    models.fit(features.where((F.col("ticker") != "BBB") | (F.col("trade_date") < day(100))))
+    assert_same(models.pending(features), features.where("ticker = 'BBB'"))
+    models.fit(features)
+    assert models.pending(features).isEmpty()
+    assert models.fitted().count() == len(LENGTHS)
+
+
 @pytest.mark.parametrize("grid", [GBT_GRID, GBT_LEAF_GRID])
 def test_drawn_settings_are_distinct_and_repeatable(grid):
     assert len({as_boosting(point) for point in draw_settings(grid)}) == 25

@@ -6,7 +6,7 @@ import numpy as np
 from pytest import approx
 
 from tests.market import LENGTHS
-from tests.support import assert_same, day, defined, stopping_at
+from tests.support import assert_same, defined, stopping_at
 from tickertone import jobs
 from tickertone.__main__ import build_parser, main
 from tickertone.models.settings import FAMILIES

@@ -49,7 +49,6 @@ GBT_LEAF_GRID: Grid = {
 }
 
 N_SETTINGS = 25
-ROWS_PER_COHORT = 20_000
 TASKS_PER_CORE = 4
 
 

@@ -35,7 +35,7 @@ from tickertone.models.settings import (
 from tickertone.operators.features import feature_array
 from tickertone.operators.scaling import fit_scaler
 from tickertone.schemas import BAR_KEY, FEATURES, require_columns
-from tickertone.session import materialize, shared_folder
+from tickertone.session import checkpointed, materialize
 from tickertone.sources import files
 
 MIN_ROWS_PER_TASK = 10_000
@@ -174,8 +174,7 @@ def training_vectors(samples: DataFrame, n_rows: int) -> DataFrame:
         array_to_vector("inputs").alias("features"),
         F.col("target").cast("double").alias("label", metadata=TWO_CLASSES),
     )
-    shared_folder(spark)
-    return vectors.checkpoint()
+    return checkpointed(vectors)
 
 
 def _estimator(settings: Settings, n_features: int) -> Estimator:

@@ -45,6 +45,28 @@ def first_copies(copies: DataFrame, order: Sequence[str]) -> DataFrame:
     return stories.select(*STORY_KEY, "first.*", "n_copies").drop("rank")
 
 
+def provider_counts(items: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Count distinct ``feed_items`` in six rows per followed ticker: one per provider, and ``all``."""
+    groups = {name: [name] for name in PROVIDERS} | {"all": list(PROVIDERS)}
+
+    def counted(providers: list[str]) -> Column:
+        theirs = F.col("provider").isin(providers)
+        # Every response has exactly one row at position 0, or at -1 if it has no items.
+        return F.struct(
+            F.count_if(theirs & (F.col("pos") <= 0)).alias("n_responses"),
+            F.count_if(theirs & F.col("delivered")).alias("n_articles"),
+        )
+
+    counts = items.groupBy("ticker").agg(F.array(*map(counted, groups.values())).alias("counts"))
+    return (
+        watchlist.join(counts, "ticker", "left")
+        .select("ticker", "counts", F.posexplode(F.lit(list(groups))).alias("place", "provider"))
+        .withColumn("counts", F.get("counts", "place"))
+        .select("ticker", "provider", "counts.*")
+        .fillna(0)
+    )
+
+
 def daily_mood(scored: DataFrame) -> DataFrame:
     """Per ticker and UTC day, the number of scored stories, their mean and how many lean each way.
 

@@ -1 +1 @@
-"""Jobs that judge forecasts and rules by what trading on them would have earned."""
+"""Jobs that rate forecasts and rules by what trading on them would have earned."""

@@ -12,9 +12,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators.stories import first_copies
+from tickertone.operators.stories import first_copies, provider_counts
 from tickertone.plans.inputs import load_scorer
-from tickertone.schemas import DEFAULT_END, DEFAULT_START, PROVIDERS, STORY_KEY
+from tickertone.schemas import DEFAULT_END, DEFAULT_START, STORY_KEY
 from tickertone.session import job_folder
 from tickertone.sources.landing import read_table
 from tickertone.sources.news_feeds import (
@@ -124,28 +124,3 @@ def news_counts(
     items = feed_items(read_table(spark, data_dir, "news_responses"), start, end)
     once = items.select(*ITEM_KEY, "ticker", "provider", "delivered").distinct()
     return provider_counts(once, read_table(spark, data_dir, "watchlist"))
-
-
-def provider_counts(items: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Six rows per followed ticker, from distinct ``feed_items``: one per provider, and ``all``."""
-    # Every response has exactly one row at position 0, or at -1 if it has no items.
-    opens_response = F.col("pos") <= 0
-    groups = {**{name: [name] for name in PROVIDERS}, "all": list(PROVIDERS)}
-    counts = items.groupBy("ticker").agg(
-        F.array(
-            *[
-                F.struct(
-                    F.count_if(F.col("provider").isin(members) & opens_response).alias("n_responses"),
-                    F.count_if(F.col("provider").isin(members) & F.col("delivered")).alias("n_articles"),
-                )
-                for members in groups.values()
-            ]
-        ).alias("counts")
-    )
-    return (
-        watchlist.join(counts, "ticker", "left")
-        .select("ticker", "counts", F.posexplode(F.lit(list(groups))).alias("place", "provider"))
-        .withColumn("counts", F.get("counts", "place"))
-        .select("ticker", "provider", "counts.*")
-        .fillna(0)
-    )

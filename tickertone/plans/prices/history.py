@@ -42,7 +42,7 @@ def price_reshape(
 ) -> DataFrame:
     """Lay the followed tickers' bars out like a download: a row of cells per date and field.
 
-    A watchlist longer than ``cells_per_row`` is dealt out over several rows per date and field.
+    A watchlist longer than ``cells_per_row`` is dealt out over several rows of about that length.
     """
     sheets = math.ceil(read_table(spark, data_dir, "watchlist").count() / cells_per_row)
     return to_wide(on_watchlist(load_bars(spark, data_dir), data_dir), max(sheets, 1))

@@ -39,6 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Only a session that runs on a single machine may leave it unset and get a temporary folder.
+    Spark's own checkpoints go there too.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -51,6 +52,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Cut a frame's lineage in the shared folder, keeping its partitions and their row order."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
 def job_folder(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """Where a job keeps its tables and models: ``out_dir``, or else a new shared folder."""
     return out_dir or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,11 @@ ITEM_KEY = ("response_id", "pos")
 
 @dataclass(frozen=True)
 class Feed:
-    """The schema of one provider's responses, and which of their items count."""
+    """The schema of one provider's responses, and which of their items count.
+
+    The items are in ``items_field``, or are the whole response. Of a ``capped`` feed only the first
+    page counts. Of a ``filtered`` feed only items count that have a text and a time in range.
+    """
 
     items_field: str | None
     time_field: str
@@ -72,31 +77,8 @@ def feed_items(
     provider's answer: the stories, and for an unfiltered feed also items without a time or text.
     ``raw`` is the item's JSON, or the whole payload. A repeated response repeats its rows.
     """
-    provider, pos = F.col("provider"), F.col("pos")
-
-    def per_feed(rule: Callable[[Feed], Column | bool]) -> Column:
-        return F.coalesce(*[F.when(provider == name, rule(FEEDS[name])) for name in providers])
-
-    document = F.col("document")
-    response_fault = (
-        F.when(~provider.isin(*providers), "unknown_provider")
-        .when(F.col("payload").isNull() | (F.col("payload") == ""), "empty")
-        .when(F.try_variant_get(document, "$.read_to_end", "boolean").isNull(), "malformed")
-        .when(F.col("items").isNull(), "no_items")
-    )
-    parsed = _with_document(responses).withColumn("items", per_feed(lambda feed: feed.items(document)))
-    items = (
-        _evaluate_once(parsed, fault=response_fault)
-        .select("*", F.posexplode_outer(F.when(F.isnull("fault"), F.col("items"))).alias("pos", "item"))
-        .withColumn("fields", per_feed(lambda feed: feed.fields(F.col("item"))))
-    )
-    items = _evaluate_once(
-        items,
-        is_object=F.isnotnull("fields"),
-        published_at=_instant(F.col("fields.time"), per_feed(lambda feed: feed.epoch_times)),
-        headline=F.col("fields.text"),
-    )
-
+    per_feed = partial(_per_feed, providers)
+    pos = F.col("pos")
     filtered = per_feed(lambda feed: feed.filtered)
     over_cap = per_feed(lambda feed: feed.over_cap(pos, cap))
     in_range = F.col("published_at").between(utc_midnight(F.lit(start)), utc_midnight(F.lit(end)))
@@ -108,7 +90,7 @@ def feed_items(
         .when(F.isnull("published_at"), "bad_time")
         .when(filtered & ~in_range, "out_of_range")
     )
-    return items.select(
+    return _read_items(_read_responses(responses, providers), providers).select(
         "response_id",
         F.coalesce(pos, F.lit(WHOLE_RESPONSE)).alias("pos"),
         "ticker",
@@ -117,7 +99,7 @@ def feed_items(
         "headline",
         reason.alias("reason"),
         (F.col("is_object") & ~over_cap & (~filtered | reason.isNull())).alias("delivered"),
-        F.when(pos.isNull(), F.col("payload")).otherwise(F.to_json("item")).alias("raw"),
+        F.coalesce("faulty_payload", F.to_json("item")).alias("raw"),
     )
 
 
@@ -137,15 +119,48 @@ def rejected_items(items: DataFrame) -> DataFrame:
     return rejected.select(*ITEM_KEY, "ticker", "provider", "reason", "raw")
 
 
-def _with_document(responses: DataFrame) -> DataFrame:
-    """Parse each payload into ``document.body``.
+def _per_feed(providers: Sequence[str], rule: Callable[[Feed], Column | bool]) -> Column:
+    """What ``rule`` gives for each row's own provider."""
+    return F.coalesce(*[F.when(F.col("provider") == name, rule(FEEDS[name])) for name in providers])
+
+
+def _read_responses(responses: DataFrame, providers: Sequence[str]) -> DataFrame:
+    """Each response's ``items``, or else its ``fault`` and its ``faulty_payload``.
 
     The parser stops after the first JSON value, so a field placed behind the payload tells
     whether junk followed it. A key that occurs twice is legal JSON, which Spark has to be told.
     """
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.concat(F.lit('{"body":'), "payload", F.lit(',"read_to_end":true}'))
-    return responses.withColumn("document", F.try_parse_json(wrapped))
+    document = F.col("document")
+    parsed = responses.withColumn("document", F.try_parse_json(wrapped)).withColumn(
+        "items", _per_feed(providers, lambda feed: feed.items(document))
+    )
+    fault = (
+        F.when(~F.col("provider").isin(*providers), "unknown_provider")
+        .when(F.col("payload").isNull() | (F.col("payload") == ""), "empty")
+        .when(F.try_variant_get(document, "$.read_to_end", "boolean").isNull(), "malformed")
+        .when(F.col("items").isNull(), "no_items")
+    )
+    return _evaluate_once(parsed, fault=fault).withColumns(
+        {
+            "items": F.when(F.isnull("fault"), F.col("items")),
+            "faulty_payload": F.when(F.isnotnull("fault"), F.col("payload")),
+        }
+    )
+
+
+def _read_items(responses: DataFrame, providers: Sequence[str]) -> DataFrame:
+    """One row per item, with its time and text; a response without items keeps one, at a null ``pos``."""
+    items = responses.select("*", F.posexplode_outer("items").alias("pos", "item")).withColumn(
+        "fields", _per_feed(providers, lambda feed: feed.fields(F.col("item")))
+    )
+    return _evaluate_once(
+        items,
+        is_object=F.isnotnull("fields"),
+        published_at=_instant(F.col("fields.time"), _per_feed(providers, lambda feed: feed.epoch_times)),
+        headline=F.col("fields.text"),
+    )
 
 
 def _instant(time: Column, is_epoch: Column) -> Column:
