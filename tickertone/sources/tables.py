@@ -22,7 +22,8 @@ class StoredTable:
     before the newest ``change=replace`` are no longer read. One job writes a table at a time.
 
     ``schema`` is enforced on writes and lets a table be read before its first one. Files are
-    sorted by ``sort_by``, so that filters on that column skip most of the data.
+    sorted by ``sort_by``, so that filters on that column skip most of the data. The column names
+    ``version`` and ``change`` are reserved.
     """
 
     spark: SparkSession
