@@ -101,7 +101,7 @@ TIMES = [
 PAYLOADS = [
     ("yahoo", [*JUNK, *[{"providerPublishTime": t, "title": "good"} for t in EPOCHS + BAD_EPOCHS]]),
     ("yahoo", [{"providerPublishTime": JANUARY_2 + n, "title": " "} for n in range(103)]),
-    ("finnhub", [None, *[{"datetime": JANUARY_2, "headline": "good" * (n % 3)} for n in range(101)]]),
+    ("finnhub", [None, *[{"datetime": JANUARY_2, "headline": "good" * (n % 4)} for n in range(101)]]),
     ("newsapi", {"articles": [*JUNK, *[{"publishedAt": t, "title": "good"} for t in TIMES]]}),
     ("benzinga", {"articles": [{"created": t, "title": "éclat \U0001f525"} for t in TIMES]}),
     ("benzinga", {"articles": [{"created": TIMES[3], "channel": {"title": "nested"}, "Title": "x"}]}),
