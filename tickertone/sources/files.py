@@ -14,6 +14,12 @@ def _open(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """The URI that Spark would resolve ``path`` to, for readers that do not know its default file system."""
+    file_system, location = _open(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _open(spark, path)
