@@ -11,19 +11,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertone.llm.arrays import expand
+from tickertone.llm.arrays import expand, portions
 from tickertone.llm.cutting_stock import MAX_CLASSES, cutting_plan, length_classes
 from tickertone.llm.frames import utf8
-from tickertone.llm.texts import text_portions
-from tickertone.llm.tokenizing import id_encoder
+from tickertone.llm.tokenizing import ID_BYTES, id_encoder
 from tickertone.session import materialize
 
 CAPACITY = 4096
-ID_BYTES = 4
+TEXT_BYTES_AT_ONCE = 6 << 20
 RANK_SALTS = 1024
 PIECE = "start long, length long, ids binary, doc_tokens long"
 
@@ -45,10 +45,10 @@ def token_pieces(
     load, end = id_encoder(docs.sparkSession, vocabulary), _id_bytes(end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load()
+        encoder = load()
         for batch in batches:
-            for rows, texts in text_portions(batch[1]):
-                encoded = [ids + end for ids in encode(texts)]
+            for rows in portions(pc.binary_length(batch[1]).to_numpy(), TEXT_BYTES_AT_ONCE):
+                encoded = [ids + end for ids in encoder.encode(batch[1][rows]).to_pylist()]
                 totals = np.array([len(ids) // ID_BYTES for ids in encoded])
                 doc, number = expand(np.zeros_like(totals), -(-totals // capacity))
                 starts, step = number * capacity, ID_BYTES * capacity

@@ -5,19 +5,25 @@ from __future__ import annotations
 import base64
 import json
 import os
-from collections.abc import Callable
+import string
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tickertone.llm.arrays import offsets_of
-from tickertone.llm.texts import word_runs
 
-MAX_REMEMBERED_WORDS = 600_000
-WORDS_AT_ONCE = 4096
+ID_BYTES = 4
+MAX_REMEMBERED_WORDS = 2_000_000
+
+# What most words consist of: the letters of ASCII and Latin-1, and at most one mark after them.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = ".,;:!?"
 
 # The split pattern of GPT-2 vocabularies. The part with {256} changes no match; it takes long runs
 # of white space in strides, where the plain pattern would overflow the matcher's stack.
@@ -41,7 +47,6 @@ WORDWISE_SPLITS = [
     {"type": "Split", "pattern": {"Regex": WORD_END_PATTERN}, "behavior": "Removed", "invert": True},
 ]
 
-EncodeIds = Callable[[list[bytes]], list[bytes]]
 EncodeSpans = Callable[[bytes], tuple[np.ndarray, np.ndarray]]
 
 
@@ -50,35 +55,86 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def id_encoder(spark: SparkSession, path: str) -> Callable[[], EncodeIds]:
-    """A loader, to call in a task, of a function from texts to their ids as little-endian 32-bit numbers.
+class IdEncoder:
+    """Gives exactly the ids of a ``tokenizers`` file, without special tokens, as little-endian 32-bit numbers.
+
+    Where the file's settings show that no token depends on anything beyond its word, each distinct word
+    is encoded only once, and a word of plain letters goes straight to the tokenizer's model.
+    """
 
-    ``path`` is a ``tokenizers`` file, and no special tokens are added. Where the file's settings
-    show that no token depends on anything beyond its word, each distinct word is encoded only once.
+    def __init__(self, settings: str) -> None:
+        self.tokenizer = _whole_text_tokenizer(settings)
+        self.wordwise = is_wordwise(json.loads(settings))
+        self.known_words = self.known_ids = pa.array([], pa.binary())
+
+        # Ask the tokenizer how its model spells each letter, and which marks it parts from a word.
+        spelled = {sign: "".join(self._pieces(sign)) for sign in LETTERS + MARKS}
+        a = spelled["a"]
+        letters = [sign for sign in LETTERS if self._pieces(f"a{sign}a") == [a + spelled[sign] + a]]
+        marks = [mark for mark in MARKS if self._pieces(f"a{mark}") == [a, spelled[mark]]]
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        usable = letters and marks and not any(set(content) <= set(spelled) for content in added)
+        self.plain = f"^[{''.join(letters)}]+[{''.join(marks)}]?$" if usable else "$."
+        self.spelling = str.maketrans(spelled)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each UTF-8 text."""
+        if not self.wordwise:
+            return self._by_tokenizer(texts)
+        lists = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+        words = lists.flatten().dictionary_encode()
+        written = words.dictionary
+        plain = pc.match_substring_regex(written, self.plain)
+        stems = pc.if_else(plain, pc.ascii_rtrim(written, MARKS), written).view(pa.binary())
+        marks = pc.if_else(pc.equal(stems, written), b"", pc.binary_slice(written.view(pa.binary()), -1))
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        ids = self._remembered(parts.dictionary).take(parts.indices)
+        ids = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], b"")
+        return pc.binary_join(pa.ListArray.from_arrays(lists.offsets, ids.take(words.indices)), b"")
+
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which only those that are new get encoded."""
+        if len(self.known_words) > MAX_REMEMBERED_WORDS:
+            # Frequent words tend to come first, so they stay.
+            half = MAX_REMEMBERED_WORDS // 2
+            self.known_words, self.known_ids = self.known_words[:half], self.known_ids[:half]
+        asked = pc.index_in(self.known_words, words).fill_null(-1).to_numpy()
+        place = np.full(len(words), -1)
+        place[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = np.flatnonzero(place < 0)
+        plain = pc.match_substring_regex(words.take(new).view(pa.string()), self.plain).to_numpy(zero_copy_only=False)
+        ids = [self._by_model(words.take(new[plain])), self._by_tokenizer(words.take(new[~plain]))]
+        new = np.concatenate([new[plain], new[~plain]])
+        place[new] = len(self.known_words) + np.arange(len(new))
+        self.known_words = pa.concat_arrays([self.known_words, words.take(new)])
+        self.known_ids = pa.concat_arrays([self.known_ids, *ids])
+        return self.known_ids.take(place)
+
+    def _by_tokenizer(self, texts: pa.Array) -> pa.Array:
+        strings = (text.decode(errors="replace") for text in texts.to_numpy(zero_copy_only=False))
+        return _id_bytes(self.tokenizer.encode(text, add_special_tokens=False).ids for text in strings)
+
+    def _by_model(self, words: pa.Array) -> pa.Array:
+        spelled = b" ".join(words.to_numpy(zero_copy_only=False)).decode().translate(self.spelling).split()
+        return _id_bytes([token.id for token in tokens] for tokens in map(self.tokenizer.model.tokenize, spelled))
+
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+
+def id_encoder(spark: SparkSession, path: str) -> Callable[[], IdEncoder]:
+    """A function, to call in a task, that gives the ``IdEncoder`` of a ``tokenizers`` file.
+
+    A worker keeps its copy of a broadcast from task to task, and with it the encoder and what that remembers.
     """
-    settings = Path(path).read_text(encoding="utf-8")
-    shared, wordwise = spark.sparkContext.broadcast(settings), is_wordwise(json.loads(settings))
-
-    def load() -> EncodeIds:
-        tokenizer, remembered = _whole_text_tokenizer(shared.value), {}
-
-        def encode(texts: list[bytes]) -> list[bytes]:
-            strings = [text.decode(errors="replace") for text in texts]
-            encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-
-        def encode_words(words: list[bytes]) -> bytes:
-            if len(remembered) > MAX_REMEMBERED_WORDS:
-                remembered.clear()
-            new = list(set(words).difference(remembered))
-            for start in range(0, len(new), WORDS_AT_ONCE):
-                some = new[start : start + WORDS_AT_ONCE]
-                remembered.update(zip(some, encode(some)))
-            return b"".join(map(remembered.__getitem__, words))
-
-        if not wordwise:
-            return encode
-        return lambda texts: [b"".join(map(encode_words, word_runs(text))) for text in texts]
+    shared = spark.sparkContext.broadcast({"settings": Path(path).read_text(encoding="utf-8")})
+
+    def load() -> IdEncoder:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = IdEncoder(shared.value["settings"])
+        return shared.value["encoder"]
 
     return load
 
@@ -131,6 +187,15 @@ def is_wordwise(settings: dict) -> bool:
     )
 
 
+def _id_bytes(encodings: Iterable[list[int]]) -> pa.Array:
+    flat, ends = [], [0]
+    for ids in encodings:
+        flat += ids
+        ends.append(ID_BYTES * len(flat))
+    buffers = [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(np.array(flat, "<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, buffers)
+
+
 def _whole_text_tokenizer(settings: str) -> Tokenizer:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
