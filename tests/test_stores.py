@@ -3,10 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import HEADLINES, PRICE_BARS
-from tests.support import assert_same, defined, frame, stopping_at
-from tickertone.operators.stores import BarStore, FeatureStore, StoryStore
+from tests.support import assert_same, bar_rows, configured, day, defined, frame, stopping_at
+from tickertone.operators.bars import current_bars
+from tickertone.operators.features import build_features
+from tickertone.operators.stores import BarStore, FeatureStore, StoryStore, merge_totals
+from tickertone.sources.tables import StoredTable
 
 
 def dealt(spark, rows, table, parts, seed):
@@ -64,3 +68,35 @@ def test_features_after_a_stop_and_a_repeated_update(spark, scorer, awkward_dir,
     features = store.features.read()
     assert_same(features.drop("is_new"), defined(awkward_dir, "feature_table"))
     assert features.where("not is_new").count() == first_build.count()
+
+
+def test_a_one_day_batch_opens_only_recent_months_and_stays_exact(spark, scorer, tmp_path):
+    prices = [100 + 30 * random.Random(n).random() for n in range(220)]
+    steady, halted = bar_rows("STEADY", prices), bar_rows("HALTED", prices, 1000)
+    earlier = steady[:-1] + halted[:160] + halted[210:214]
+    latest = [steady[-1], halted[-1], bar_rows("NEW", prices, 2000)[-1]]
+    store, no_news = FeatureStore(spark, str(tmp_path), scorer), frame(spark, [], "headlines")
+    store.merge(frame(spark, earlier, "price_bars"), no_news)
+
+    # January to April are deliberately made unreadable while the batch is merged.
+    old_files = {path: path.read_bytes() for path in tmp_path.glob("*/*/*/month=20250[1-4]/*.parquet")}
+    assert len(old_files) >= 12
+    for path in old_files:
+        path.write_bytes(b"not Parquet at all")
+    store.merge(frame(spark, latest, "price_bars"), no_news)
+    for path, content in old_files.items():
+        path.write_bytes(content)
+
+    whole = build_features(current_bars(frame(spark, earlier + latest, "price_bars")))
+    assert_same(store.features.read().drop("is_new"), whole)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = store.series.bars.read_days([day(219)])._jdf.queryExecution().executedPlan().toString()
+    assert "= 202508)" in plan.partition("PartitionFilters: [")[2].partition("]")[0]
+
+
+def test_totals_take_in_a_repeated_batch_once(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), ["day"], "day date, n bigint, batch_no bigint", "day")
+    first, second = [(day(0), 1), (day(0), 2)], [(day(0), 10), (day(50), 20)]
+    for batch_no, rows in [(0, first), (1, second), (1, second)]:
+        merge_totals(table, frame(spark, rows, "day date, n bigint"), batch_no, F.sum("n").alias("n"))
+    assert_same(table.read(), [(day(0), 13, 1), (day(50), 20, 1)])

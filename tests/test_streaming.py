@@ -1,15 +1,24 @@
 """Streams end on the batch result, whatever the order of files and wherever they are stopped."""
 
+import os
 import random
+import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import TABLES
-from tests.support import arrow_table, assert_same, defined, land, stopping_at
+from tests.support import arrow_table, assert_same, day, defined, land, stopping_at
 from tickertone import jobs
+from tickertone.models.settings import Boosting
+from tickertone.models.shared import SharedModel
+from tickertone.operators.scoring import MAX_INLINE_TOKENS
+from tickertone.plans.inputs import stored_features
 
 STREAMED_TABLES = {
+    "price_upsert": ["price_bars"],
+    "news_store_merge": ["headlines"],
     "stream_news_ingest": ["news_responses"],
     "stream_daily_sentiment": ["headlines"],
     "stream_indicators": ["price_bars"],
@@ -19,14 +28,15 @@ STREAMED_TABLES = {
 }
 
 
-def land_file(data_dir, table, name, rows):
+def land_file(data_dir, table, name, rows, days_old=0):
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, table), folder / f"{name}.parquet")
+    os.utime(folder / f"{name}.parquet", (time.time() - days_old * 86_400,) * 2)
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_late_and_redelivered_rows_after_a_restart(spark, awkward_dir, tmp_path, name):
+def test_late_and_redelivered_rows_in_a_month_old_file_after_a_restart(spark, awkward_dir, tmp_path, name):
     data_dir, job = tmp_path / "data", getattr(jobs, name)
     shuffled = {table: random.Random(5).sample(rows, len(rows)) for table, rows in TABLES.items()}
     for table, rows in shuffled.items():
@@ -34,10 +44,37 @@ def test_late_and_redelivered_rows_after_a_restart(spark, awkward_dir, tmp_path,
     job(spark, str(data_dir), f"{tmp_path}/out")
 
     for table in STREAMED_TABLES[name]:
-        land_file(data_dir, table, "second", shuffled[table][1::2] + shuffled[table][::4])
+        land_file(data_dir, table, "second", shuffled[table][1::2] + shuffled[table][::4], days_old=31)
     assert_same(job(spark, str(data_dir), f"{tmp_path}/out"), defined(awkward_dir, name))
 
 
+def test_forecasts_equal_the_saved_models_batch_run_after_a_stop_and_a_month_old_file(spark, tmp_path):
+    data_dir, bars = tmp_path / "data", TABLES["price_bars"]
+    for table, rows in (TABLES | {"price_bars": bars[::2]}).items():
+        land_file(data_dir, table, "first", rows)
+    arguments = (spark, str(data_dir), str(tmp_path), day(15), Boosting(n_trees=4))
+    jobs.stream_predict(*arguments)
+    land_file(data_dir, "price_bars", "second", bars[1::2], days_old=31)
+    with stopping_at("live_forecasts"):
+        jobs.stream_predict(*arguments)
+    forecasts = jobs.stream_predict(*arguments)
+
+    live = stored_features(spark, str(data_dir)).where(F.col("trade_date") >= day(15))
+    batch_run = SharedModel.load(spark, f"{tmp_path}/live_model").predict(live)
+    assert_same(forecasts, batch_run.select(*forecasts.columns), 0)
+    assert len(list(tmp_path.glob("live_model/version=*"))) == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_news_ingest", "stream_daily_sentiment", "stream_sentiment_join", "stream_cashtag_windows"]
+)
+def test_a_lexicon_too_large_to_inline(spark, awkward_dir, tmp_path, name):
+    filler = [(f"filler{n}", "valence", 1.0) for n in range(MAX_INLINE_TOKENS)]
+    for table, rows in (TABLES | {"lexicon": filler + TABLES["lexicon"]}).items():
+        land_file(tmp_path, table, "all", rows)
+    assert_same(getattr(jobs, name)(spark, str(tmp_path)), defined(awkward_dir, name))
+
+
 @pytest.mark.parametrize(
     ("name", "table"),
     [("stream_daily_sentiment", "live_daily_sentiment"), ("stream_indicators", "live_indicators")],

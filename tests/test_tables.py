@@ -1,7 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_same, frame
+from tests.support import arrow_table, assert_same, day, frame
 from tickertone.sources.tables import StoredTable
 
 COLUMNS = "name string, amount int"
@@ -40,6 +40,19 @@ def test_many_versions_are_folded_into_one(spark, table):
     assert_same(table.read(), [("a", 2), ("b", 1)])
 
 
+def test_compaction_leaves_untouched_months_alone(spark, tmp_path):
+    columns = "day date, amount int"
+    table = StoredTable(spark, str(tmp_path), ["day"], columns, dated_by="day", compact_after=2)
+    table.append(frame(spark, [(day(0), 0), (day(40), 0), (day(41), 0)], columns))
+    for amount in (1, 2):
+        table.upsert(frame(spark, [(day(40), amount)], columns))
+    assert [path.name for path in tmp_path.glob("*/change=compact/month=*")] == ["month=202502"]
+    assert_same(table.read(), [(day(0), 0), (day(40), 2), (day(41), 0)])
+    table.upsert(frame(spark, [(day(0), 3), (day(41), 3)], columns))
+    assert_same(table.read_days([day(0), day(40)]), [(day(0), 3), (day(40), 2)])
+    assert_same(table.read_since(day(41)), [(day(41), 3)])
+
+
 def test_reading_a_missing_table_without_a_schema_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="No table"):
         StoredTable(spark, f"{tmp_path}/nothing", ["name"]).read()

@@ -21,7 +21,9 @@ from tickertone.models.settings import Settings
 from tickertone.schemas import BAR_KEY
 from tickertone.session import materialize, task_count
 
-ROWS_PER_COHORT = 20_000
+ROWS_PER_MODEL = 20_000
+# Cohorts are dealt by hash and so vary in size. This leaves them room below the learner's limit.
+MAX_ROWS_PER_MODEL = learners.MAX_ROWS // 2
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,11 @@ class CohortClassifier:
         return cls(settings, models, models.select("n_cohorts").first()[0])
 
 
-def cohort_count(n_rows: int) -> int:
+def cohort_count(n_rows: int, rows_per_model: int) -> int:
     """How many cohorts that many rows need."""
-    return max(1, math.ceil(n_rows / ROWS_PER_COHORT))
+    if not 0 < rows_per_model <= MAX_ROWS_PER_MODEL:
+        raise ValueError(f"rows_per_model must be at most {MAX_ROWS_PER_MODEL}, or 0 for one model")
+    return max(1, math.ceil(n_rows / rows_per_model))
 
 
 def with_cohort(samples: DataFrame, n_cohorts: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.models import learners
-from tickertone.models.settings import EVEN_ODDS, Settings
+from tickertone.models.settings import Settings
 from tickertone.session import task_count
 
 
@@ -30,8 +30,10 @@ def score_groups(settings: Settings, samples: DataFrame, models: DataFrame, keys
     """Replace each sample's ``inputs`` by the ``probability`` that its group's ``weights`` give."""
 
     def score(rows: pa.Table, model: pa.Table) -> pa.Table:
-        chances = np.full(rows.num_rows, EVEN_ODDS)
-        if rows.num_rows and model.num_rows:
+        chances = np.empty(0)
+        if rows.num_rows:
+            if not model.num_rows:
+                raise LookupError(f"No model has been fitted for {rows.select(list(keys))[:1].to_pylist()[0]}")
             weights = dict(np.load(io.BytesIO(model["weights"][0].as_py()), allow_pickle=False))
             chances = learners.probability(settings, weights, input_matrix(rows["inputs"]))
         return rows.drop_columns("inputs").append_column("probability", pa.array(chances))

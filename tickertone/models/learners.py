@@ -33,7 +33,6 @@ GROWN_TOGETHER = 16
 MAX_ROWS = 2**18
 RESPONSE_STEPS = 2**16
 
-BATCH_SIZE = 16
 DROPOUT = 0.2
 
 # Adam's step size, decay rates and guard, as published by Kingma and Ba (2015).
@@ -50,7 +49,7 @@ def fit(settings: Settings, groups: Sequence[Group]) -> list[Weights]:
     is_mixed = [target.any() and not target.all() for _, target in groups]
     learnable = list(itertools.compress(groups, is_mixed))
     if isinstance(settings, Boosting):
-        fitted = _fit_boosting(settings, learnable)
+        fitted = boost(settings, [(*binned(inputs), target) for inputs, target in learnable])
     else:
         fit_one = _fit_forest if isinstance(settings, Forest) else _fit_network
         fitted = (fit_one(settings, *group) for group in learnable)
@@ -81,12 +80,11 @@ def _votes(weights: Weights, depth: int, cells: np.ndarray) -> np.ndarray:
     return weights["leaves"].take(roots + node - n_leaves).sum(0)
 
 
-def _fit_boosting(settings: Boosting, groups: Sequence[Group]) -> Iterator[Weights]:
-    """Friedman's stochastic gradient boosting: fit a tree to the residuals, then a Newton step."""
-    cuts = [_cuts(inputs) for inputs, _ in groups]
-    cells = np.concatenate([_cells(inputs, own) for (inputs, _), own in zip(groups, cuts)])
-    target = np.concatenate([own for _, own in groups])
-    group = np.repeat(np.arange(len(groups)), [len(own) for _, own in groups])
+def boost(settings: Boosting, groups: Sequence[tuple[np.ndarray, ...]]) -> Iterator[Weights]:
+    """Friedman's stochastic gradient boosting, on each group's ``binned`` inputs and its target."""
+    cuts, cells, targets = zip(*groups)
+    cells, target = np.concatenate(cells), np.concatenate(targets)
+    group = np.repeat(np.arange(len(groups)), [len(own) for own in targets])
     place = np.arange(len(group)) - np.searchsorted(group, group)
     margin, trees = np.zeros(len(target)), []
     for number in range(settings.n_trees):
@@ -107,8 +105,7 @@ def _fit_boosting(settings: Boosting, groups: Sequence[Group]) -> Iterator[Weigh
 
 def _fit_forest(settings: Forest, inputs: np.ndarray, target: np.ndarray) -> Weights:
     random, (n_rows, n_features) = np.random.default_rng(settings.seed), inputs.shape
-    cuts, trees = _cuts(inputs), []
-    cells = _cells(inputs, cuts)
+    (cuts, cells), trees = binned(inputs), []
 
     def tried(n_nodes: int) -> np.ndarray:
         return random.random((n_nodes, n_features)).argsort(1) < n_features**0.5
@@ -184,8 +181,10 @@ def _best_splits(left: np.ndarray, min_rows: int, tried: np.ndarray) -> np.ndarr
     return np.where(gain.max(1) > 0, gain.argmax(1), NO_SPLIT)
 
 
-def _cuts(inputs: np.ndarray) -> np.ndarray:
-    return np.sort(inputs, axis=0)[np.arange(1, BINS) * (len(inputs) - 1) // BINS].T
+def binned(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each feature's quantile cuts, and the cell of each value."""
+    cuts = np.sort(inputs, axis=0)[np.arange(1, BINS) * (len(inputs) - 1) // BINS].T
+    return cuts, _cells(inputs, cuts)
 
 
 def _cells(inputs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
@@ -209,7 +208,8 @@ def _fit_network(settings: Network, inputs: np.ndarray, target: np.ndarray) -> W
     moments = [np.zeros((2, *layer.shape), np.float32) for layer in layers]
     rate, decay, square_decay, guard = ADAM
     epochs = [random.permutation(len(target)) for _ in range(settings.epochs)]
-    batches = [order[at : at + BATCH_SIZE] for order in epochs for at in range(0, len(order), BATCH_SIZE)]
+    size = settings.batch_size
+    batches = [order[at : at + size] for order in epochs for at in range(0, len(order), size)]
     for step, rows in enumerate(batches, start=1):
         kept = (random.random((len(rows), sizes[1])) >= DROPOUT) / np.float32(1 - DROPOUT)
         values = _activations(layers, inputs[rows], kept)

@@ -43,11 +43,17 @@ class Network:
     """A network over the ``lookback`` bars before a row.
 
     It is feed-forward over the flattened window, standing in for a recurrent first layer, which
-    MLlib does not have. In MLlib an epoch is one L-BFGS step over all samples.
+    MLlib does not have. There are two forms with the same layers:
+
+    - One series' own network has ReLU units and dropout. Adam updates it after every ``batch_size`` samples.
+    - A network for all tickers is MLlib's, with sigmoid units. An epoch likewise makes one update per
+      ``batch_size`` samples, but ``max_steps_per_epoch`` at most, as each is an L-BFGS step over all samples.
     """
 
     lookback: int = 10
     epochs: int = 10
+    batch_size: int = 16
+    max_steps_per_epoch: int = 6
     first_layer: int = 64
     second_layer: int = 32
     seed: int = SEED

@@ -20,8 +20,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.series import predicts_up
-from tickertone.models.cohorts import CohortClassifier, cohort_count
+from tickertone.functions.series import by_date, predicts_up
+from tickertone.models.cohorts import ROWS_PER_MODEL, CohortClassifier, cohort_count
 from tickertone.models.samples import Roles, rows_where, with_inputs
 from tickertone.models.settings import (
     EVEN_ODDS,
@@ -38,8 +38,13 @@ from tickertone.schemas import BAR_KEY, FEATURES, require_columns
 from tickertone.session import checkpointed, materialize
 from tickertone.sources import files
 
+# The ``rows_per_model`` that asks for a single model, and the usual bound on the rows of a boosted one.
+ONE_MODEL = 0
+MAX_TRAINING_ROWS = 2_000_000
+
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 250_000
+SMALL_TASKS = 8
 
 # Tells MLlib that there are two classes even if the training rows hold only one.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -60,6 +65,7 @@ class SharedModel:
     scaler: DataFrame | None
     classifier: Model | CohortClassifier | None
     n_rows: int
+    rows_per_model: int = ONE_MODEL
 
     @classmethod
     def fit(
@@ -69,12 +75,14 @@ class SharedModel:
         roles: Roles | None = None,
         columns: Sequence[str] = FEATURES,
         scale: bool = True,
-        one_model: bool = False,
+        rows_per_model: int = ROWS_PER_MODEL,
+        max_rows: int | None = None,
     ) -> SharedModel:
         """Learn ``target`` from ``columns``, standardized per ticker.
 
-        Forests and networks are one MLlib model for all tickers. Boosted trees are so only with
-        ``one_model``, which is far slower than the default of one for each cohort of tickers.
+        Forests and networks are one MLlib model for all tickers. Boosted trees are one model for each
+        cohort of tickers with about ``rows_per_model`` rows, or with ``ONE_MODEL``, far more slowly, one for all.
+        Beyond any ``max_rows``, about that many rows are drawn by hash; the scaler still sees them all.
         Without ``scale``, trees see the raw values and can also predict tickers that are new to them.
         """
         if settings.lookback and not scale:
@@ -85,13 +93,18 @@ class SharedModel:
             scaler = materialize(fit_scaler(rows_where(features, roles.fits_scaler), columns), "scaler")
         unfitted = cls(settings, tuple(columns), scaler, None, 0)
         samples = unfitted._with_inputs(features.withColumn("trains", roles.fits_model)).where("trains")
-        n_rows = samples.count()
+        has_inputs = F.row_number().over(by_date()) > settings.lookback if settings.lookback else F.lit(True)
+        training_keys = rows_where(features, roles.fits_model & has_inputs).select(*BAR_KEY)
+        n_rows = training_keys.count()
+        if max_rows and n_rows > max_rows:
+            drawn = F.pmod(F.xxhash64(F.lit(settings.seed), *BAR_KEY), F.lit(n_rows)) < max_rows
+            samples, n_rows = samples.where(drawn), training_keys.where(drawn).count()
         if not n_rows:
             return unfitted
-        if isinstance(settings, Boosting) and not one_model:
-            classifier = CohortClassifier.fit(settings, samples, cohort_count(n_rows))
-        else:
-            classifier = _estimator(settings, len(columns)).fit(training_vectors(samples, n_rows))
+        if isinstance(settings, Boosting) and rows_per_model != ONE_MODEL:
+            cohorts = CohortClassifier.fit(settings, samples, cohort_count(n_rows, rows_per_model))
+            return replace(unfitted, classifier=cohorts, n_rows=n_rows, rows_per_model=rows_per_model)
+        classifier = _estimator(settings, len(columns), n_rows).fit(training_vectors(samples, n_rows))
         return replace(unfitted, classifier=classifier, n_rows=n_rows)
 
     def predict(self, features: DataFrame) -> DataFrame:
@@ -106,7 +119,7 @@ class SharedModel:
             "settings": describe(self.settings),
             "features": self.columns,
             "scaled": self.scaler is not None,
-            "in_cohorts": isinstance(self.classifier, CohortClassifier),
+            "rows_per_model": self.rows_per_model,
             "n_rows": self.n_rows,
         }
         files.write_text(spark, f"{version}/model.json", json.dumps(manifest, indent=2))
@@ -138,11 +151,11 @@ class SharedModel:
         settings, n_rows = from_description(manifest["settings"]), manifest["n_rows"]
         scaler = spark.read.parquet(part("scaler")) if manifest["scaled"] else None
         classifier = None
-        if manifest["in_cohorts"]:
+        if manifest["rows_per_model"] != ONE_MODEL:
             classifier = CohortClassifier.load(spark, part("classifier"), settings)
         elif n_rows:
             classifier = MODEL_CLASSES[type(settings)].load(part("classifier"))
-        return cls(settings, tuple(manifest["features"]), scaler, classifier, n_rows)
+        return cls(settings, tuple(manifest["features"]), scaler, classifier, n_rows, manifest["rows_per_model"])
 
     def _with_inputs(self, features: DataFrame) -> DataFrame:
         if self.scaler is not None:
@@ -166,10 +179,7 @@ def training_vectors(samples: DataFrame, n_rows: int) -> DataFrame:
     It also passes over them again and again, so they are checkpointed: a lost executor then costs
     one reread instead of the whole feature computation.
     """
-    spark = samples.sparkSession
-    busy_cores = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    tasks = max(1, busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    laid_out = samples.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    laid_out = samples.repartition(training_tasks(n_rows), *BAR_KEY).sortWithinPartitions(*BAR_KEY)
     vectors = laid_out.select(
         array_to_vector("inputs").alias("features"),
         F.col("target").cast("double").alias("label", metadata=TWO_CLASSES),
@@ -177,10 +187,16 @@ def training_vectors(samples: DataFrame, n_rows: int) -> DataFrame:
     return checkpointed(vectors)
 
 
-def _estimator(settings: Settings, n_features: int) -> Estimator:
+def training_tasks(n_rows: int) -> int:
+    """The partitions for a fit. They depend on the rows alone, so a seed gives one model on any cluster."""
+    return max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), SMALL_TASKS), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
+def _estimator(settings: Settings, n_features: int, n_rows: int) -> Estimator:
     if isinstance(settings, Network):
         layers = [settings.lookback * n_features, settings.first_layer, settings.second_layer, 2]
-        return MultilayerPerceptronClassifier(layers=layers, maxIter=settings.epochs, seed=settings.seed)
+        steps = settings.epochs * min(math.ceil(n_rows / settings.batch_size), settings.max_steps_per_epoch)
+        return MultilayerPerceptronClassifier(layers=layers, maxIter=steps, seed=settings.seed)
     tree = {
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf_rows,

@@ -25,6 +25,9 @@ def with_ema(
     of all changes so far, each times ``d ** (age + 1)``. That is a running sum once each change is
     divided by ``d ** place``. Such weights would overflow on a long series, so the sum restarts
     every ``EMA_BLOCK`` bars and what the earlier blocks ended on is carried in. No history is cut.
+
+    Bars that are the later part of a series may bring a ``known_ema_<span>``. The average then goes on
+    from its value on the first bar, unless that is null.
     """
     if min(spans) < 2:
         raise ValueError("An exponential average needs a span of at least 2")
@@ -48,13 +51,19 @@ def with_ema(
         carried = F.aggregate(block_ends, F.lit(0.0), lambda old, end: old * decay**EMA_BLOCK + end)
         return F.col(price) - gap - carried * F.pow(decay, offset + 1)
 
+    def inherited(span: int) -> Column | float:
+        if f"known_ema_{span}" not in bars.columns:
+            return 0.0
+        lead = F.first(F.col(f"known_ema_{span}") - F.col(price)).over(so_far(series))
+        return F.coalesce(lead, F.lit(0.0)) * F.pow(decays[span], F.col("_block") * EMA_BLOCK + offset)
+
     steps = {
         "_block": F.floor(place / EMA_BLOCK),
         "_offset": place % EMA_BLOCK,
         "_step": F.coalesce(price_change(F.col(price), series), F.lit(0.0)),
     }
     gaps = {f"_gap_{span}": gap_in_block(decay) for span, decay in decays.items()}
-    averages = {f"ema_{span}": average(F.col(f"_gap_{span}"), decays[span]) for span in spans}
+    averages = {f"ema_{span}": average(F.col(f"_gap_{span}"), decays[span]) + inherited(span) for span in spans}
     return bars.withColumns(steps).withColumns(gaps).withColumns(averages).drop(*steps, *gaps)
 
 

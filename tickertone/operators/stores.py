@@ -9,12 +9,15 @@ job, and neither the order of batches nor a repeated one changes the result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickertone.functions.series import by_date
 from tickertone.operators.bars import DOWNLOAD_ORDER, is_usable_bar, usable_downloads
 from tickertone.operators.features import build_features
+from tickertone.operators.indicators import with_ema
 from tickertone.operators.relational import distinct_days, followed, latest
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.stories import (
@@ -25,7 +28,7 @@ from tickertone.operators.stories import (
     news_date,
 )
 from tickertone.schemas import BAR_KEY, FEATURES, LANDED_SCHEMAS, NEWS_DAY_KEY, STORY_KEY
-from tickertone.session import in_parallel
+from tickertone.session import in_parallel, materialize
 from tickertone.sources.tables import StoredTable
 
 BARS_SCHEMA = (
@@ -34,16 +37,41 @@ BARS_SCHEMA = (
 )
 DATED_STORY = "news_date date, ticker string, published_at timestamp, headline string"
 DATED_STORY_KEY = ("news_date", *STORY_KEY)
+FEATURE_FIELDS = ", ".join(f"{name} {'bigint' if name == 'volume' else 'double'}" for name in FEATURES)
+
+# The spans of all exponential averages in use, and the bars that the longest window, the RSI's, covers.
+EMA_SPANS = (3, 5, 10, 12, 26)
+WARM_UP_BARS = 15
 
 
 def merge_latest(table: StoredTable, rows: DataFrame, order: Sequence[str]) -> None:
     """Store each key's last row by ``order``, unless the stored one is at least as late."""
-    stored = table.read().where(F.col("trade_date").isin(distinct_days(rows)))
+    stored = table.read_days(distinct_days(rows))
     stored_order = stored.select(*table.key, F.struct(*order).alias("stored"))
     compared = latest(rows, table.key, order).join(stored_order, list(table.key), "left")
     table.upsert(compared.where(F.isnull("stored") | (F.struct(*order) > F.col("stored"))))
 
 
+def merge_totals(table: StoredTable, rows: DataFrame, batch_no: int, *totals: Column) -> None:
+    """Fold a numbered batch into the stored ``totals`` of its keys, which are aggregates such as sums.
+
+    Each stored row notes its last ``batch_no``, so a batch that comes again after a stop adds nothing.
+    """
+    partial = materialize(rows.groupBy(*table.key).agg(*totals), "batch_totals")
+    stored = table.read_days(distinct_days(partial, table.dated_by)).join(partial, list(table.key), "left_semi")
+    merged = (
+        partial.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*table.key)
+        .agg(*totals, F.max("batch_no").alias("batch_no"))
+    )
+    table.upsert(merged.where(~F.col("batch_no").eqNullSafe(batch_no)).withColumn("batch_no", F.lit(batch_no)))
+
+
+def first_day(rows: DataFrame, column: str = "trade_date") -> date:
+    """The earliest date in a column; without rows, one after all others."""
+    return rows.agg(F.min(column)).first()[0] or date.max
+
+
 class BarStore:
     """The newest usable download of each bar, and a quarantine of the unusable ones."""
 
@@ -65,12 +93,57 @@ class BarStore:
             ],
         )
 
-    def histories(self, price_bars: DataFrame) -> DataFrame:
-        """All stored bars of the tickers in a batch; ``affected`` marks those from its first day on."""
-        usable = price_bars.where(is_usable_bar())
-        touched = usable.groupBy("ticker").agg(F.min("trade_date").alias("since"))
-        bars = followed(self.bars.read(), touched).drop(*DOWNLOAD_ORDER).join(touched, "ticker")
-        return bars.withColumn("affected", F.col("trade_date") >= F.col("since")).drop("since")
+
+class SeriesStore(BarStore):
+    """Bars with what it takes to carry on their indicators without reading their whole history.
+
+    That is each bar's exponential averages, and each ticker's number of bars per month, which tells how
+    far back the windows reach, whatever gaps the series has.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        averages = ", ".join(["ticker string, trade_date date", *(f"ema_{span} double" for span in EMA_SPANS)])
+        months = "ticker string, first_day date, n_bars bigint"
+        self.averages = StoredTable(spark, f"{folder}/averages", BAR_KEY, averages, "trade_date")
+        self.calendar = StoredTable(spark, f"{folder}/calendar", ["ticker", "first_day"], months)
+
+    def advance(self, changes: DataFrame) -> DataFrame:
+        """Bring averages and counts up to date after a merge, and return the bars needed to recompute the rest.
+
+        ``changes`` has the tickers and trade dates that changed. The result has each such ticker's bars
+        from its first change on, marked as ``affected``, and at least ``WARM_UP_BARS`` before, if there are
+        as many. The earlier ones have their ``known_ema_<span>``.
+        """
+        touched = changes.groupBy("ticker").agg(F.min("trade_date").alias("since"))
+        reach = materialize(self._with_start(touched), "reach")
+        start = first_day(reach, "start")
+
+        def within_reach(table: StoredTable) -> DataFrame:
+            rows = followed(table.read_since(start), reach).join(reach, "ticker").where("trade_date >= start")
+            return rows.withColumn("affected", F.col("trade_date") >= F.col("since")).drop("start", "since")
+
+        known = within_reach(self.averages).where("not affected")
+        known = known.select(*BAR_KEY, *(F.col(f"ema_{span}").alias(f"known_ema_{span}") for span in EMA_SPANS))
+        bars = materialize(within_reach(self.bars).drop(*DOWNLOAD_ORDER).join(known, list(BAR_KEY), "left"), "bars")
+        months = bars.groupBy("ticker", F.trunc("trade_date", "month").alias("first_day"))
+        in_parallel(
+            self.spark,
+            [
+                lambda: self.averages.upsert(with_ema(bars, EMA_SPANS).where("affected")),
+                lambda: self.calendar.upsert(months.agg(F.count("*").alias("n_bars"))),
+            ],
+        )
+        return bars
+
+    def _with_start(self, touched: DataFrame) -> DataFrame:
+        """Add the first day of the latest month from which each ticker has enough bars before ``since``."""
+        own_month = F.trunc("since", "month")
+        earlier = self.calendar.read().join(touched, "ticker").where(F.col("first_day") < own_month)
+        in_between = F.sum("n_bars").over(Window.partitionBy("ticker").orderBy(F.desc("first_day"))) - F.col("n_bars")
+        needed = earlier.withColumn("in_between", in_between).where(F.col("in_between") < WARM_UP_BARS)
+        starts = needed.groupBy("ticker").agg(F.min("first_day").alias("start"))
+        return touched.join(starts, "ticker", "left").withColumn("start", F.coalesce("start", own_month))
 
 
 class StoryStore:
@@ -96,15 +169,15 @@ class StoryStore:
         )
 
     def _merge_copies(self, copies: DataFrame) -> None:
-        same_days = F.col("news_date").isin(distinct_days(copies, "news_date"))
-        seen = self.copies.read().where(same_days)
+        days = distinct_days(copies, "news_date")
+        seen = self.copies.read_days(days)
         self.copies.append(copies.distinct().join(seen, "item_id", "left_anti"))
 
         def touched(stories: DataFrame) -> DataFrame:
             return stories.join(copies.select(*STORY_KEY).distinct(), list(STORY_KEY), "left_semi")
 
-        counted = touched(first_copies(self.copies.read().where(same_days), ["item_id"]))
-        stored = touched(self.stories.read().where(same_days))
+        counted = touched(first_copies(self.copies.read_days(days), ["item_id"]))
+        stored = touched(self.stories.read_days(days))
         # Copies are only ever added, so a story has changed exactly if its count has.
         changed = counted.join(stored, [*STORY_KEY, "n_copies"], "left_anti")
         self.stories.upsert(self.scorer.score(changed).select("*", news_date()))
@@ -119,12 +192,13 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer) -> None:
         story = f"{DATED_STORY}, sentiment double"
         mood = "ticker string, news_date date, sentiment_avg double"
+        features = f"ticker string, trade_date date, {FEATURE_FIELDS}, target int, is_new boolean"
         self.spark = spark
         self.scorer = scorer
-        self.bars = BarStore(spark, folder).bars
+        self.series = SeriesStore(spark, folder)
         self.stories = StoredTable(spark, f"{folder}/stories", DATED_STORY_KEY, story, "news_date")
-        self.moods = StoredTable(spark, f"{folder}/daily_moods", NEWS_DAY_KEY, mood)
-        self.features = StoredTable(spark, f"{folder}/features", BAR_KEY)
+        self.moods = StoredTable(spark, f"{folder}/daily_moods", NEWS_DAY_KEY, mood, "news_date")
+        self.features = StoredTable(spark, f"{folder}/features", BAR_KEY, features, "trade_date")
 
     def merge(self, price_bars: DataFrame, headlines: DataFrame) -> None:
         """Take in new prices and news. The first call builds the table, later ones correct it."""
@@ -132,34 +206,37 @@ class FeatureStore:
         in_parallel(
             self.spark,
             [
-                lambda: merge_latest(self.bars, downloads, DOWNLOAD_ORDER),
+                lambda: merge_latest(self.series.bars, downloads, DOWNLOAD_ORDER),
                 lambda: self._merge_news(headlines),
             ],
         )
+        news_days = headlines.where(is_story()).select("ticker", news_date())
+        bars = self.series.advance(downloads.select(*BAR_KEY).union(news_days))
+        start = first_day(bars)
+        moods = followed(self.moods.read_since(start), bars.select("ticker").distinct())
+        features = build_features(bars, moods)
         if self.features.exists():
-            news = headlines.where(is_story())
-            self._correct(downloads.select("ticker").union(news.select("ticker")).distinct())
+            self._correct(features, self.features.read_since(start))
         else:
-            features = build_features(self.bars.read().drop(*DOWNLOAD_ORDER), self.moods.read())
             self.features.replace(features.withColumn("is_new", F.lit(False)))
 
     def _merge_news(self, headlines: DataFrame) -> None:
         touched = headlines.where(is_story()).select("ticker", news_date())
-        same_days = F.col("news_date").isin(distinct_days(touched, "news_date"))
-        known = self.stories.read().where(same_days)
+        days = distinct_days(touched, "news_date")
+        known = self.stories.read_days(days)
         fresh = distinct_stories(headlines).join(known, list(STORY_KEY), "left_anti")
         self.stories.append(self.scorer.score(fresh).select("*", news_date()))
 
-        moods = daily_mood(self.stories.read().where(same_days))
+        moods = daily_mood(self.stories.read_days(days))
         self.moods.upsert(moods.join(touched.distinct(), list(NEWS_DAY_KEY), "left_semi"))
 
-    def _correct(self, tickers: DataFrame) -> None:
-        """Recompute whole series, as exponential averages never forget, but store only changes."""
+    def _correct(self, features: DataFrame, stored: DataFrame) -> None:
+        """Store the rows that have changed. The bar before an affected one may have a new target."""
         values = F.struct(*FEATURES, "target")
-        bars, moods = followed(self.bars.read(), tickers), followed(self.moods.read(), tickers)
-        stored = followed(self.features.read(), tickers)
-        compared = build_features(bars, moods).join(
-            stored.select(*BAR_KEY, values.alias("stored"), "is_new"), list(BAR_KEY), "left"
+        suspect = F.col("affected") | F.lead("affected", 1, False).over(by_date())
+        compared = (
+            features.withColumn("suspect", suspect)
+            .where("suspect")
+            .join(stored.select(*BAR_KEY, values.alias("stored"), "is_new"), list(BAR_KEY), "left")
         )
-        changed = compared.where(~values.eqNullSafe(F.col("stored")))
-        self.features.upsert(changed.select(*stored.columns).fillna(True, subset=["is_new"]))
+        self.features.upsert(compared.where(~values.eqNullSafe(F.col("stored"))).fillna(True, subset=["is_new"]))

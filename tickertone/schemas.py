@@ -39,6 +39,12 @@ LANDED_SCHEMAS = {
         "request_id bigint, ticker string, start_date date, end_date date, model_type string,"
         " backtest boolean, requested_at timestamp"
     ),
+    "informal_lexicon": "token string, kind string, weight double",
+    "emoji_names": "emoji string, description string",
+    "forum_headlines": (
+        "thread_id bigint, ticker string, published_at timestamp, headline string, fetched_at timestamp"
+    ),
+    "labelled_headlines": "label_id bigint, headline string, label string, labelled_at timestamp",
 }
 
 TICKER_KEY = ("ticker",)

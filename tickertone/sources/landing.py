@@ -1,6 +1,7 @@
 """Read the landed input tables against their declared schemas, at rest or as streams.
 
-A data folder holds ``<table>.parquet`` for each table, as one file or as a folder of files.
+A data folder holds ``<table>.parquet`` for each table, as one file or as a folder of files. Where
+that is absent, batch jobs take a table that another job has stored in the folder under the same name.
 """
 
 from __future__ import annotations
@@ -9,13 +10,18 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickertone.schemas import LANDED_SCHEMAS, require_columns
 from tickertone.sources import files
+from tickertone.sources.tables import StoredTable
 
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
+# By default Spark ignores files a week older than the newest one, which backfills often are.
+ANY_FILE_AGE = "1000000d"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a landed table lies."""
@@ -23,8 +29,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    """Whether the table has been landed at all."""
-    return files.exists(spark, table_path(data_dir, name))
+    """Whether the table has been landed or stored at all."""
+    return files.exists(spark, table_path(data_dir, name)) or stored_input(spark, data_dir, name).exists()
+
+
+def stored_input(spark: SparkSession, folder: str, name: str) -> StoredTable:
+    """A table that a job keeps for other jobs to read in place of a landed one. Its first column is its key."""
+    return StoredTable(spark, f"{folder}/{name}", LANDED_SCHEMAS[name].split()[:1])
 
 
 def read_table(
@@ -34,7 +45,9 @@ def read_table(
 
     A column that the files lack reads as null, unless it is ``required``: then it is an error.
     """
-    path = table_path(data_dir, name)
+    path, stored = table_path(data_dir, name), stored_input(spark, data_dir, name)
+    if not files.exists(spark, path) and stored.exists():
+        return stored.read().to(StructType.fromDDL(LANDED_SCHEMAS[name]))
     if required:
         require_columns(spark.read.parquet(path), required, name)
     return spark.read.schema(LANDED_SCHEMAS[name]).parquet(path)
@@ -55,7 +68,8 @@ def stream_table(
     schema = LANDED_SCHEMAS[name]
     backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
     per_batch = min(math.ceil(backlog / batches) or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(folder)
 
 
 def _deliver_in_parts(spark: SparkSession, data_dir: str, name: str, inbox: str, parts: int) -> None:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.sources import files
 
+# The one partition of a table that is not dated.
+UNDATED = 0
+
 
 @dataclass
 class StoredTable:
@@ -21,16 +26,17 @@ class StoredTable:
     own rows, and readers never lose their files. Nothing is overwritten or deleted; versions
     before the newest ``change=replace`` are no longer read. One job writes a table at a time.
 
-    ``schema`` is enforced on writes and lets a table be read before its first one. Files are
-    sorted by ``sort_by``, so that filters on that column skip most of the data. The column names
-    ``version`` and ``change`` are reserved.
+    ``schema`` is enforced on writes and lets a table be read before its first one. A table that is
+    ``dated_by`` a date, which its key must determine, is partitioned by month and sorted by that date.
+    Reading some days then opens only their months, and each month is compacted on its own. The column
+    names ``version``, ``change`` and ``month`` are reserved.
     """
 
     spark: SparkSession
     path: str
     key: Sequence[str]
     schema: StructType | str | None = None
-    sort_by: str | None = None
+    dated_by: str | None = None
     compact_after: int = 32
 
     def __post_init__(self) -> None:
@@ -39,21 +45,22 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_versions())
+        return bool(self._finished_versions())
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the Parquet scan."""
-        versions = self._live_versions()
-        if not versions:
-            return self._empty()
-        reader = self.spark.read.option("basePath", self.path)
-        if self.schema:
-            reader = reader.schema(self.schema)
-        rows = reader.parquet(*[f"{self.path}/{version}" for version in versions])
-        if any(version.endswith("upsert") for version in versions[1:]):
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("version", "change", "_age")
+        return self._read(F.lit(True))
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The current rows of these days."""
+        days = list(days)
+        rows = self._read(F.col("month").isin(sorted({100 * day.year + day.month for day in days})))
+        return rows.where(F.col(self.dated_by).isin(days))
+
+    def read_since(self, first: date) -> DataFrame:
+        """The current rows from a day on."""
+        rows = self._read(F.col("month") >= 100 * first.year + first.month)
+        return rows.where(F.col(self.dated_by) >= first)
 
     def unknown(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
@@ -78,27 +85,63 @@ class StoredTable:
         """Store those of ``rows`` that are not stored yet, so that a rerun adds nothing."""
         self.append(self.unknown(rows).select(*rows.columns))
 
-    def compact(self) -> None:
-        """Fold all versions into one. This also happens by itself beyond ``compact_after`` of them."""
-        order = [self.sort_by, *self.key] if self.sort_by else self.key
-        self.replace(self.read().repartitionByRange(*order))
+    def _read(self, wanted: Column) -> DataFrame:
+        """The current rows of the months that are ``wanted``."""
+        live = self._live_versions()
+        versions = sorted(set().union(*live.values()))
+        if not versions:
+            return self._empty()
+        reader = self.spark.read.option("basePath", self.path)
+        if self.schema:
+            reader = reader.schema(self.schema)
+        rows = reader.parquet(*[f"{self.path}/{version}" for version in versions]).where(wanted)
+        if folded := {month: own[0] for month, own in live.items() if own[0].endswith("compact")}:
+            numbers = [int(files.VERSION.match(version)[1]) for version in folded.values()]
+            first_live = F.try_element_at(F.map_from_arrays(F.lit(list(folded)), F.lit(numbers)), "month")
+            rows = rows.where(F.col("version") >= F.coalesce(first_live, F.lit(0)))
+        if any(version.endswith("upsert") for own in live.values() for version in own[1:]):
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
+            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        return rows.drop("version", "change", "month", "_age")
 
     def _write(self, rows: DataFrame, change: str) -> None:
         self.schema = self.schema or rows.schema.toNullable()
         rows = rows.select(*self.schema.names).to(self.schema.toNullable())
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(self.sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = rows.write
+        if self.dated_by:
+            rows = rows.withColumn("month", 100 * F.year(self.dated_by) + F.month(self.dated_by))
+            writer = rows.sortWithinPartitions("month", self.dated_by).write.partitionBy("month")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{files.next_version(self.spark, self.path)}/change={change}")
-        if len(self._live_versions()) > self.compact_after:
-            self.compact()
+        self._compact([month for month, own in self._live_versions().items() if len(own) > self.compact_after])
 
-    def _live_versions(self) -> list[str]:
+    def _compact(self, months: list[int]) -> None:
+        """Fold the versions of each of these months into one."""
+        if months and self.dated_by:
+            rows = self._read(F.col("month").isin(months))
+            self._write(rows.repartitionByRange(self.dated_by, *self.key), "compact")
+        elif months:
+            self.replace(self.read().repartitionByRange(*self.key))
+
+    def _finished_versions(self) -> list[str]:
         markers = files.find(self.spark, self.path, "version=*/change=*/_SUCCESS")
         finished = [marker.removesuffix("/_SUCCESS") for marker in markers]
         replaced = [at for at, version in enumerate(finished) if version.endswith("replace")]
         return finished[max(replaced, default=0) :]
 
+    def _live_versions(self) -> dict[int, list[str]]:
+        """For each month, as in 202501, the versions that hold its rows, oldest first."""
+        finished = self._finished_versions()
+        if not self.dated_by:
+            return {UNDATED: finished} if finished else {}
+        live, finished = defaultdict(list), set(finished)
+        for folder in files.find(self.spark, self.path, "version=*/change=*/month=*"):
+            version, month = folder.split("/month=")
+            if version in finished:
+                earlier = [] if version.endswith("compact") else live[int(month)]
+                live[int(month)] = [*earlier, version]
+        return live
+
     def _empty(self) -> DataFrame:
         if not self.schema:
             raise FileNotFoundError(f"No table has been written to {self.path}")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickertone.models.settings import FAMILIES, Settings
-from tickertone.models.shared import SharedModel
+from tickertone.models.shared import MAX_TRAINING_ROWS, ONE_MODEL, SharedModel
+from tickertone.operators.bars import is_usable_bar
 from tickertone.operators.features import build_features
 from tickertone.operators.relational import distinct_days, followed
 from tickertone.operators.signals import (
@@ -19,9 +20,9 @@ from tickertone.operators.signals import (
     outcomes,
     valid_signals,
 )
-from tickertone.operators.stores import BarStore, merge_latest
+from tickertone.operators.stores import SeriesStore, first_day, merge_latest
 from tickertone.plans.inputs import load_bars, load_closes, load_daily_mood
-from tickertone.schemas import BAR_KEY, LANDED_SCHEMAS, SIGNAL_KEY
+from tickertone.schemas import BAR_KEY, LANDED_SCHEMAS, NEWS_DAY_KEY, SIGNAL_KEY
 from tickertone.session import job_folder, materialize
 from tickertone.sources.landing import stream_table
 from tickertone.sources.tables import StoredTable
@@ -57,7 +58,7 @@ def hit_rates_writer(
     def update(batch: DataFrame) -> None:
         signals = valid_signals(batch)
         merge_latest(standing, signals, SCORING_ORDER)
-        touched = standing.read().where(F.col("trade_date").isin(distinct_days(signals)))
+        touched = standing.read_days(distinct_days(signals))
         table.upsert(daily_hit_rates(grade_signals(touched, bar_outcomes)))
 
     return each_batch(model_signals, update, f"{table.path}/_progress")
@@ -69,38 +70,43 @@ def stream_predict(
     out_dir: str | None = None,
     live_from: date = date(2025, 7, 1),
     settings: Settings = FAMILIES["gbt"],
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Keep a forecast for every bar from ``live_from`` on, correcting it when its history changes.
 
-    Unless ``out_dir`` already holds a ``live_model``, one is first trained on the earlier bars.
+    Unless ``out_dir`` already holds a ``live_model``, one is first trained on the earlier bars. If there
+    are more than ``max_training_rows``, about that many are drawn by hash over all tickers and dates.
     """
     folder = job_folder(spark, "stream_predict", out_dir)
-    moods = materialize(load_daily_mood(spark, data_dir), "daily_moods")
+    moods = StoredTable(spark, job_folder(spark, "daily_moods"), NEWS_DAY_KEY, dated_by="news_date")
+    moods.replace(load_daily_mood(spark, data_dir))
     if "live_model" not in SharedModel.saved_in(spark, folder):
-        features = build_features(load_bars(spark, data_dir), moods)
+        features = build_features(load_bars(spark, data_dir), moods.read())
         earlier = materialize(features.where(F.col("trade_date") < live_from), "features")
-        SharedModel.fit(settings, earlier, one_model=True).save(spark, f"{folder}/live_model")
+        fitted = SharedModel.fit(settings, earlier, rows_per_model=ONE_MODEL, max_rows=max_training_rows)
+        fitted.save(spark, f"{folder}/live_model")
     model = SharedModel.load(spark, f"{folder}/live_model")
     table = StoredTable(spark, f"{folder}/live_forecasts", BAR_KEY, FORECASTS_SCHEMA)
     arrivals = stream_table(spark, data_dir, "price_bars", folder)
-    drain(spark, forecasts_writer(arrivals, moods, model, live_from, BarStore(spark, folder), table))
+    drain(spark, forecasts_writer(arrivals, moods, model, live_from, SeriesStore(spark, folder), table))
     return table.read()
 
 
 def forecasts_writer(
     price_bars: DataFrame,
-    moods: DataFrame,
+    moods: StoredTable,
     model: SharedModel,
     live_from: date,
-    store: BarStore,
+    store: SeriesStore,
     table: StoredTable,
 ) -> DataStreamWriter:
     """Merge each batch into ``store`` and score the bars whose features it can have changed."""
 
     def update(batch: DataFrame) -> None:
         store.merge(batch)
-        own_moods = followed(moods, batch.select("ticker").distinct())
-        forecasts = model.predict(build_features(store.histories(batch), own_moods))
+        bars = store.advance(batch.where(is_usable_bar()))
+        own_moods = followed(moods.read_since(first_day(bars)), batch.select("ticker").distinct())
+        forecasts = model.predict(build_features(bars, own_moods))
         table.upsert(forecasts.where(F.col("affected") & (F.col("trade_date") >= live_from)))
 
     return each_batch(price_bars, update, f"{table.path}/_progress")

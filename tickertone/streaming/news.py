@@ -1,23 +1,30 @@
-"""Streaming jobs over provider responses, headlines and posts."""
+"""Streaming jobs over provider responses, headlines and posts.
+
+The stream's state only drops repeats. Texts are scored batch by batch, so a lexicon may have any size.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.functions.sentiment import mean_score
+from tickertone.functions.sentiment import points_mean, score_points
+from tickertone.functions.times import utc_day
 from tickertone.operators.matching import tagged_posts, watched_symbols
-from tickertone.operators.scoring import Scorer
-from tickertone.operators.stories import daily_mood, distinct_stories
+from tickertone.operators.stores import DATED_STORY, DATED_STORY_KEY, merge_totals
+from tickertone.operators.stories import daily_mood, is_story, news_date, unseen_stories
 from tickertone.plans.inputs import load_scorer
-from tickertone.schemas import DEFAULT_END, DEFAULT_START, NEWS_DAY_KEY, STORY_KEY
+from tickertone.schemas import DEFAULT_END, DEFAULT_START, NEWS_DAY_KEY
 from tickertone.session import job_folder
 from tickertone.sources.landing import read_table, stream_table
 from tickertone.sources.news_feeds import WHOLE_RESPONSE, feed_items, rejected_items, story_items
 from tickertone.sources.tables import StoredTable
-from tickertone.streaming.runner import append_to, drain, upsert_into
+from tickertone.streaming.runner import append_to, drain, each_numbered_batch
+
+DAY_TOTALS = "ticker string, news_date date, n_stories bigint, points bigint, batch_no bigint"
+WINDOW_TOTALS = "day date, ticker string, window_start timestamp, n_posts bigint, points bigint, batch_no bigint"
 
 
 def stream_news_ingest(
@@ -33,14 +40,19 @@ def stream_news_ingest(
     """
     folder = job_folder(spark, "stream_news_ingest", out_dir)
     items = feed_items(stream_table(spark, data_dir, "news_responses", folder), start, end)
-    feed = load_scorer(spark, data_dir).score(story_items(items).select(*STORY_KEY).distinct())
+    scorer = load_scorer(spark, data_dir)
+    feed = StoredTable(spark, f"{folder}/live_feed", DATED_STORY_KEY, f"{DATED_STORY}, sentiment double", "news_date")
+
+    def update(stories: DataFrame, _: int) -> None:
+        feed.upsert(scorer.score(stories).select("*", news_date()))
+
     unreadable = rejected_items(items).where(F.col("pos") == WHOLE_RESPONSE)
     drain(
         spark,
-        append_to(feed, f"{folder}/live_feed"),
+        each_numbered_batch(unseen_stories(story_items(items)), update, feed),
         append_to(unreadable.dropDuplicates(["response_id"]), f"{folder}/unreadable_responses"),
     )
-    return spark.read.schema(feed.schema).parquet(f"{folder}/live_feed")
+    return feed.read().drop("news_date")
 
 
 def stream_daily_sentiment(
@@ -48,12 +60,15 @@ def stream_daily_sentiment(
 ) -> DataFrame:
     """Keep each ticker's daily mood current; a late story corrects its own day, a repeated one none."""
     folder = job_folder(spark, "stream_daily_sentiment", out_dir)
-    stories = distinct_stories(stream_table(spark, data_dir, "headlines", folder))
-    moods = daily_mood(load_scorer(spark, data_dir).score(stories))
-    days = moods.select(*NEWS_DAY_KEY, "n_stories", "sentiment_avg")
-    table = StoredTable(spark, f"{folder}/live_daily_sentiment", NEWS_DAY_KEY, days.schema)
-    drain(spark, upsert_into(days, table))
-    return table.read()
+    scorer = load_scorer(spark, data_dir)
+    table = StoredTable(spark, f"{folder}/live_daily_sentiment", NEWS_DAY_KEY, DAY_TOTALS, "news_date")
+
+    def update(stories: DataFrame, batch_no: int) -> None:
+        merge_totals(table, daily_mood(scorer.score(stories)), batch_no, *sums_of("n_stories", "points"))
+
+    arrivals = stream_table(spark, data_dir, "headlines", folder).where(is_story())
+    drain(spark, each_numbered_batch(unseen_stories(arrivals), update, table))
+    return table.read().select(*NEWS_DAY_KEY, "n_stories", stored_mean("n_stories"))
 
 
 def stream_cashtag_windows(
@@ -65,28 +80,39 @@ def stream_cashtag_windows(
 ) -> DataFrame:
     """Track the number and mood of posts about each followed ticker over sliding windows."""
     folder = job_folder(spark, "stream_cashtag_windows", out_dir)
-    posts = stream_table(spark, data_dir, "social_posts", folder)
-    watchlist = read_table(spark, data_dir, "watchlist")
-    windows = cashtag_windows(posts, watchlist, load_scorer(spark, data_dir), length, slide)
-    key = ["ticker", "window_start"]
-    table = StoredTable(spark, f"{folder}/live_cashtag_windows", key, windows.schema)
-    drain(spark, upsert_into(windows, table))
-    return table.read()
+    scorer, watchlist = load_scorer(spark, data_dir), read_table(spark, data_dir, "watchlist")
+    key = ["day", "ticker", "window_start"]
+    table = StoredTable(spark, f"{folder}/live_cashtag_windows", key, WINDOW_TOTALS, "day")
 
+    def update(posts: DataFrame, batch_no: int) -> None:
+        windows = cashtag_windows(scorer.score(posts, "body"), watchlist, length, slide)
+        dated = windows.withColumn("day", utc_day(F.col("window_start")))
+        merge_totals(table, dated, batch_no, *sums_of("n_posts", "points"))
 
-def cashtag_windows(
-    posts: DataFrame, watchlist: DataFrame, scorer: Scorer, length: str, slide: str
-) -> DataFrame:
-    """Per followed ticker and window, its distinct posts and their mean score.
+    arrivals = tagged_posts(stream_table(spark, data_dir, "social_posts", folder)).where(F.isnotnull("created_at"))
+    drain(spark, each_numbered_batch(arrivals.dropDuplicates(["post_id"]), update, table))
+    return table.read().select("ticker", "window_start", "n_posts", stored_mean("n_posts"))
+
+
+def cashtag_windows(scored_posts: DataFrame, watchlist: DataFrame, length: str, slide: str) -> DataFrame:
+    """Per followed ticker and window, the number of distinct ``tagged_posts`` and their scores' ``points``.
 
     The watchlist is joined last, when a much-tagged symbol is down to one row per window.
     """
-    dated = tagged_posts(posts).where(F.isnotnull("created_at")).dropDuplicates(["post_id"])
     return (
-        scorer.score(dated, "body")
-        .withColumn("symbol", F.explode(F.array_distinct("symbols")))
+        scored_posts.withColumn("symbol", F.explode(F.array_distinct("symbols")))
         .groupBy("symbol", F.window("created_at", length, slide))
-        .agg(F.count("*").alias("n_posts"), mean_score(F.col("sentiment")).alias("sentiment_avg"))
+        .agg(F.count("*").alias("n_posts"), F.sum(score_points(F.col("sentiment"))).alias("points"))
         .join(watched_symbols(watchlist), "symbol")
-        .select("ticker", F.col("window.start").alias("window_start"), "n_posts", "sentiment_avg")
+        .select("ticker", F.col("window.start").alias("window_start"), "n_posts", "points")
     )
+
+
+def sums_of(*names: str) -> list[Column]:
+    """Aggregates that sum these columns under their own names."""
+    return [F.sum(name).alias(name) for name in names]
+
+
+def stored_mean(count: str) -> Column:
+    """The ``sentiment_avg`` of stored totals, 0 without texts."""
+    return F.coalesce(points_mean(F.col("points"), F.col(count)), F.lit(0.0)).alias("sentiment_avg")

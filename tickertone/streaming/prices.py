@@ -6,40 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickertone.functions.sentiment import points_mean, score_points
+from tickertone.functions.sentiment import score_points
 from tickertone.operators.bars import DOWNLOAD_ORDER, is_usable_bar
 from tickertone.operators.indicators import with_indicators
-from tickertone.operators.scoring import Scorer
-from tickertone.operators.stores import BarStore
-from tickertone.operators.stories import distinct_stories, news_date
+from tickertone.operators.stores import SeriesStore, merge_totals
+from tickertone.operators.stories import is_story, news_date, unseen_stories
 from tickertone.plans.inputs import load_scorer
 from tickertone.schemas import BAR_KEY
 from tickertone.session import job_folder
 from tickertone.sources.landing import stream_table
 from tickertone.sources.tables import StoredTable
-from tickertone.streaming.runner import drain, each_batch, upsert_into
+from tickertone.streaming.news import stored_mean, sums_of
+from tickertone.streaming.runner import drain, each_batch, each_numbered_batch
 
 INDICATORS_SCHEMA = (
     "ticker string, trade_date date, adj_close double, sma_3 double, sma_5 double, ema_3 double,"
     " ema_5 double, rsi_7 double, macd double"
 )
+PRICED_DAY_TOTALS = (
+    "ticker string, trade_date date, bar struct<fetched_at: timestamp, bar_id: bigint, adj_close: double>,"
+    " n_stories bigint, points bigint, batch_no bigint"
+)
 
 
 def stream_indicators(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep averages, RSI and MACD current; a late or restated bar corrects all rows from its day on."""
     folder = job_folder(spark, "stream_indicators", out_dir)
-    table = StoredTable(spark, f"{folder}/live_indicators", BAR_KEY, INDICATORS_SCHEMA)
+    table = StoredTable(spark, f"{folder}/live_indicators", BAR_KEY, INDICATORS_SCHEMA, "trade_date")
     arrivals = stream_table(spark, data_dir, "price_bars", folder)
-    drain(spark, indicators_writer(arrivals, BarStore(spark, folder), table))
+    drain(spark, indicators_writer(arrivals, SeriesStore(spark, folder), table))
     return table.read()
 
 
-def indicators_writer(price_bars: DataFrame, store: BarStore, table: StoredTable) -> DataStreamWriter:
+def indicators_writer(price_bars: DataFrame, store: SeriesStore, table: StoredTable) -> DataStreamWriter:
     """Merge each batch into ``store`` and rewrite the indicators that it can have changed."""
 
     def update(batch: DataFrame) -> None:
         store.merge(batch)
-        table.upsert(with_indicators(store.histories(batch)).where("affected"))
+        table.upsert(with_indicators(store.advance(batch.where(is_usable_bar()))).where("affected"))
 
     return each_batch(price_bars, update, f"{table.path}/_progress")
 
@@ -47,36 +51,25 @@ def indicators_writer(price_bars: DataFrame, store: BarStore, table: StoredTable
 def stream_sentiment_join(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep every bar beside the news of its day, whichever of the two arrives first."""
-    folder = job_folder(spark, "stream_sentiment_join", out_dir)
-    days = priced_news_days(
-        stream_table(spark, data_dir, "price_bars", folder),
-        stream_table(spark, data_dir, "headlines", folder),
-        load_scorer(spark, data_dir),
-    )
-    table = StoredTable(spark, f"{folder}/live_sentiment_join", BAR_KEY, days.schema)
-    drain(spark, upsert_into(days, table))
-    return table.read()
-
-
-def priced_news_days(price_bars: DataFrame, headlines: DataFrame, scorer: Scorer) -> DataFrame:
-    """Each current bar with the number and mean score of its day's stories.
+    """Keep every bar beside the news of its day, whichever of the two arrives first.
 
     A join of two streams can neither revise a row nor wait without limit. So both sides feed one
-    aggregate per ticker and day, whose state is a single row however many stories the day has.
+    stored row per ticker and day, which holds the newest bar and the totals of the stories.
     """
-    bar = F.struct(*DOWNLOAD_ORDER, "adj_close").alias("bar")
-    prices = price_bars.where(is_usable_bar()).select(*BAR_KEY, bar)
-    news = scorer.score(distinct_stories(headlines)).select(
-        "ticker", news_date().alias("trade_date"), score_points(F.col("sentiment")).alias("points")
-    )
-    days = (
-        prices.unionByName(news, allowMissingColumns=True)
-        .groupBy(*BAR_KEY)
-        .agg(
-            F.max("bar")["adj_close"].alias("adj_close"),
-            F.count("points").alias("n_stories"),
-            points_mean(F.sum("points"), F.count("points")).alias("sentiment_avg"),
-        )
+    folder = job_folder(spark, "stream_sentiment_join", out_dir)
+    scorer = load_scorer(spark, data_dir)
+    table = StoredTable(spark, f"{folder}/live_sentiment_join", BAR_KEY, PRICED_DAY_TOTALS, "trade_date")
+
+    def update(arrived: DataFrame, batch_no: int) -> None:
+        shares = {"n_stories": F.isnotnull("headline").cast("bigint"), "points": score_points(F.col("sentiment"))}
+        rows = scorer.score(arrived, fill=False).withColumns(shares)
+        merge_totals(table, rows, batch_no, F.max("bar").alias("bar"), *sums_of(*shares))
+
+    bars = stream_table(spark, data_dir, "price_bars", folder).where(is_usable_bar())
+    stories = unseen_stories(stream_table(spark, data_dir, "headlines", folder).where(is_story()))
+    arrivals = bars.select(*BAR_KEY, F.struct(*DOWNLOAD_ORDER, "adj_close").alias("bar")).unionByName(
+        stories.select("ticker", news_date().alias("trade_date"), "headline"), allowMissingColumns=True
     )
-    return days.where(F.isnotnull("adj_close")).fillna(0, subset=["sentiment_avg"])
+    drain(spark, each_numbered_batch(arrivals, update, table))
+    priced = table.read().where(F.isnotnull("bar"))
+    return priced.select(*BAR_KEY, "bar.adj_close", "n_stories", stored_mean("n_stories"))

@@ -27,9 +27,21 @@ def each_batch(
     return writer.foreachBatch(lambda batch, _: apply(batch))
 
 
-def upsert_into(stream: DataFrame, table: StoredTable) -> DataStreamWriter:
-    """Keep ``table`` equal to a streaming aggregate by storing the groups that each batch changes."""
-    return each_batch(stream, table.upsert, f"{table.path}/_progress")
+def each_numbered_batch(
+    stream: DataFrame, apply: Callable[[DataFrame, int], None], table: StoredTable
+) -> DataStreamWriter:
+    """Pass each batch of a stateful stream, with its number, to a function that updates ``table``.
+
+    The batch is cached, so that using it twice does not load the state twice.
+    """
+
+    def apply_cached(batch: DataFrame, number: int) -> None:
+        try:
+            apply(batch.persist(), number)
+        finally:
+            batch.unpersist()
+
+    return stream.writeStream.option("checkpointLocation", f"{table.path}/_progress").foreachBatch(apply_cached)
 
 
 def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
