@@ -10,12 +10,13 @@ WITH elements AS (
                WHEN 'yahoo' THEN '$.providerPublishTime' WHEN 'newsapi' THEN '$.publishedAt'
                WHEN 'finnhub' THEN '$.datetime' WHEN 'benzinga' THEN '$.created'
                ELSE '$.created_at' END) AS stamp,
-           json_extract_string(item, CASE provider
+           json_extract(item, CASE provider
                WHEN 'finnhub' THEN '$.headline' WHEN 'twitter' THEN '$.text'
-               ELSE '$.title' END) AS headline
+               ELSE '$.title' END) AS wording
     FROM elements
 ), dated AS (
     SELECT *,
+           CASE WHEN json_type(wording) = 'VARCHAR' THEN json_extract_string(wording, '$') END AS headline,
            json_extract_string(stamp, '$') AS written,
            CASE WHEN provider IN ('yahoo', 'finnhub') THEN
                     CASE WHEN regexp_full_match(CAST(stamp AS VARCHAR), '-?\d+')

@@ -20,6 +20,7 @@ from tickertone.schemas import DEFAULT_END, DEFAULT_START, PROVIDERS
 PAGE_SIZE = 100
 WHOLE_RESPONSE = -1
 ITEM_KEY = ("response_id", "pos")
+DUPLICATE_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
 
 @dataclass(frozen=True)
@@ -40,13 +41,13 @@ class Feed:
 
     def items(self, document: Column) -> Column:
         """The response's array of items, or null if it has none where one is expected."""
-        path = f"$.body.{self.items_field}" if self.items_field else "$.body"
+        path = f"$[0].{self.items_field}" if self.items_field else "$[0]"
         return F.try_variant_get(document, path, "array<variant>")
 
     def fields(self, item: Column) -> Column:
         """An item's ``time`` and ``text``, or null if it is no object."""
-        schema = f"struct<{self.time_field}: variant, {self.text_field}: string>"
-        return F.try_variant_get(item, "$", schema).cast("struct<time: variant, text: string>")
+        schema = f"struct<{self.time_field}: variant, {self.text_field}: variant>"
+        return F.try_variant_get(item, "$", schema).cast("struct<time: variant, text: variant>")
 
     def over_cap(self, pos: Column, cap: int) -> Column:
         """Whether the item at ``pos`` lies beyond the page that was asked for."""
@@ -127,11 +128,15 @@ def _per_feed(providers: Sequence[str], rule: Callable[[Feed], Column | bool]) -
 def _read_responses(responses: DataFrame, providers: Sequence[str]) -> DataFrame:
     """Each response's ``items``, or else its ``fault`` and its ``faulty_payload``.
 
-    The parser stops after the first JSON value, so a field placed behind the payload tells
-    whether junk followed it. A key that occurs twice is legal JSON, which Spark has to be told.
+    The parser stops after the first JSON value. So the payload is parsed as the first element of an
+    array whose second must be its own hash, which fails if anything precedes or follows the value.
+    A key that occurs twice is legal JSON. Spark accepts that only by a session setting, which is
+    turned on unless the caller has set it.
     """
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    wrapped = F.concat(F.lit('{"body":'), "payload", F.lit(',"read_to_end":true}'))
+    if responses.sparkSession.conf.get(DUPLICATE_KEYS_SETTING, None) is None:
+        responses.sparkSession.conf.set(DUPLICATE_KEYS_SETTING, "true")
+    end_marker = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit("["), "payload", F.lit(","), end_marker, F.lit("]"))
     document = F.col("document")
     parsed = responses.withColumn("document", F.try_parse_json(wrapped)).withColumn(
         "items", _per_feed(providers, lambda feed: feed.items(document))
@@ -139,7 +144,7 @@ def _read_responses(responses: DataFrame, providers: Sequence[str]) -> DataFrame
     fault = (
         F.when(~F.col("provider").isin(*providers), "unknown_provider")
         .when(F.col("payload").isNull() | (F.col("payload") == ""), "empty")
-        .when(F.try_variant_get(document, "$.read_to_end", "boolean").isNull(), "malformed")
+        .when(~F.try_variant_get(document, "$[1]", "string").eqNullSafe(end_marker), "malformed")
         .when(F.col("items").isNull(), "no_items")
     )
     return _evaluate_once(parsed, fault=fault).withColumns(
@@ -159,15 +164,18 @@ def _read_items(responses: DataFrame, providers: Sequence[str]) -> DataFrame:
         items,
         is_object=F.isnotnull("fields"),
         published_at=_instant(F.col("fields.time"), _per_feed(providers, lambda feed: feed.epoch_times)),
-        headline=F.col("fields.text"),
+        headline=F.when(_is_string(F.col("fields.text")), F.col("fields.text").try_cast("string")),
     )
 
 
 def _instant(time: Column, is_epoch: Column) -> Column:
     is_integer = F.schema_of_variant(time).rlike(r"^(BIGINT|DECIMAL\(\d+,0\))$")
     from_epoch = F.when(is_integer, from_epoch_seconds(time.try_cast("double")))
-    from_text = F.when(F.schema_of_variant(time) == "STRING", parse_time(time.try_cast("string")))
-    return F.when(is_epoch, from_epoch).otherwise(from_text)
+    return F.when(is_epoch, from_epoch).when(_is_string(time), parse_time(time.try_cast("string")))
+
+
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
 
 
 def _evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
