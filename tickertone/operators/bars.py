@@ -44,14 +44,12 @@ def bars_in_ranges(ranges: DataFrame, bars: DataFrame) -> DataFrame:
     return join_history(ranges, bars, (day >= F.col("start_date")) & (day < F.col("end_date")))
 
 
-def to_wide(bars: DataFrame, sheets: int = 1) -> DataFrame:
+def to_wide(bars: DataFrame, *parts: Column) -> DataFrame:
     """One row per date and field, with a ``FIELD_TICKER`` cell for each ticker, in ticker order.
 
-    With several ``sheets``, the tickers are dealt out by hash over that many rows per date and
-    field, which keeps the rows small however many tickers there are.
+    Any ``parts`` become further key columns, which split a date's tickers over several rows.
     """
-    sheet = F.pmod(F.xxhash64("ticker"), F.lit(sheets)).alias("sheet")
-    days = bars.groupBy("trade_date", sheet).agg(
+    days = bars.groupBy("trade_date", *parts).agg(
         F.sort_array(F.collect_list(F.struct("ticker", *BAR_VALUES))).alias("bars")
     )
 
@@ -62,7 +60,7 @@ def to_wide(bars: DataFrame, sheets: int = 1) -> DataFrame:
 
         return F.struct(F.lit(field).alias("field"), F.transform("bars", cell).alias("cells"))
 
-    return days.select("trade_date", F.inline(F.array(*[row(*pair) for pair in FIELDS.items()])))
+    return days.select("*", F.inline(F.array(*[row(*pair) for pair in FIELDS.items()]))).drop("bars")
 
 
 def from_wide(wide: DataFrame) -> DataFrame:

@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.operators.bars import audit_history, bars_in_ranges, to_wide
 from tickertone.operators.stores import BarStore
 from tickertone.plans.inputs import load_bars, load_price_rows, load_requests, on_watchlist
 from tickertone.schemas import BAR_KEY, BAR_VALUES, RANGE_KEY
 from tickertone.session import job_folder
-from tickertone.sources.landing import read_table, stream_table
+from tickertone.sources.landing import stream_table
 from tickertone.streaming.runner import drain, each_batch
 
-MAX_CELLS_PER_ROW = 200_000
-
 
 def price_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the landed price rows, batch by batch, into a stored table of current bars.
@@ -37,15 +34,21 @@ def price_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.select("request_id", *BAR_KEY, *BAR_VALUES)
 
 
-def price_reshape(
-    spark: SparkSession, data_dir: str, cells_per_row: int = MAX_CELLS_PER_ROW
-) -> DataFrame:
+def price_reshape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the followed tickers' bars out like a download: a row of cells per date and field.
 
-    A watchlist longer than ``cells_per_row`` is dealt out over several rows of about that length.
+    A row grows with the watchlist. For millions of tickers, use ``price_sheets``.
+    """
+    return to_wide(on_watchlist(load_bars(spark, data_dir), data_dir))
+
+
+def price_sheets(spark: SparkSession, data_dir: str, sheets: int = 64) -> DataFrame:
+    """Lay the followed tickers' bars out wide on several sheets, so that no row holds all tickers.
+
+    A ticker's ``sheet`` depends only on its name and the number of sheets.
     """
-    sheets = math.ceil(read_table(spark, data_dir, "watchlist").count() / cells_per_row)
-    return to_wide(on_watchlist(load_bars(spark, data_dir), data_dir), max(sheets, 1))
+    sheet = F.pmod(F.hash("ticker"), F.lit(sheets)).alias("sheet")
+    return to_wide(on_watchlist(load_bars(spark, data_dir), data_dir), sheet)
 
 
 def price_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
