@@ -5,7 +5,7 @@ import pytest
 from tests.support import assert_same, defined, land
 from tickertone import definitions, jobs
 
-NEED_MORE_ARGUMENTS = {"backtest_winners", "run_ticker"}
+NEED_MORE_ARGUMENTS = {"run_ticker"}
 
 
 @pytest.fixture(scope="module")

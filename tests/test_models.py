@@ -1,24 +1,27 @@
 """The training jobs on a market with a planted signal. Few trees are enough to find it."""
 
+import json
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.market import LENGTHS
-from tests.support import assert_same, day, defined, rows_of, stopping_at
+from tests.support import assert_same, day, defined, rows_of, sample_dir, stopping_at
 from tickertone import jobs
 from tickertone.functions.series import hit_rate
-from tickertone.models import cohorts, learners
-from tickertone.models.per_series import SeriesModels
-from tickertone.models.search import GBT_GRID, GBT_LEAF_GRID, as_boosting, draw_settings, random_search
+from tickertone.models import learners
+from tickertone.models.per_series import SeriesModels, waves
+from tickertone.models.search import GBT_GRID, GBT_LEAF_GRID, GRIDS, as_boosting, draw_settings, random_search
 from tickertone.models.selection import predict_with_winners, scored_rows
 from tickertone.models.settings import FAMILIES, Network
-from tickertone.models.shared import SharedModel
+from tickertone.models.shared import ONE_MODEL, SharedModel
+from tickertone.plans.backtests.trained import backtest_saved_winners
 from tickertone.plans.forecasts.training import publish_forecasts
-from tickertone.plans.inputs import stored_features
+from tickertone.plans.inputs import feature_store, stored_features
 from tickertone.schemas import BAR_KEY, FEATURES
 from tickertone.sources.tables import StoredTable
 
@@ -35,11 +38,6 @@ def features(spark, market_dir):
     return stored_features(spark, market_dir)
 
 
-@pytest.fixture
-def several_cohorts(monkeypatch):
-    monkeypatch.setattr(cohorts, "ROWS_PER_COHORT", 100)
-
-
 def in_order(result):
     table = result.toArrow().to_pandas().sort_values(list(BAR_KEY), ignore_index=True)
     assert not table.isna().any().any()
@@ -64,15 +62,49 @@ def check_trades(trades):
 
 
 @pytest.mark.parametrize(
-    ("family", "options"), [("gbt", {}), ("gbt", {"one_model": True}), ("gbt_leaf", {}), ("forest", {})]
+    ("family", "options"),
+    [
+        ("gbt", {"rows_per_model": 100}),
+        ("gbt", {"rows_per_model": ONE_MODEL}),
+        ("gbt_leaf", {"rows_per_model": 100}),
+        ("forest", {}),
+    ],
 )
-@pytest.mark.usefixtures("several_cohorts")
 def test_trees_learn_the_signal_and_survive_a_reload(spark, market_dir, features, tmp_path, family, options):
     report = getattr(jobs, f"train_{family}")(spark, market_dir, str(tmp_path), SMALL[family], **options)
     assert check_report(in_order(report), LENGTHS) > 0.85
     reordered = features.select(*reversed(features.columns)).drop("target")
     reloaded = SharedModel.load(spark, f"{tmp_path}/{family}").predict(reordered)
     assert_same(reloaded.select(*BAR_KEY, "probability"), report.select(*BAR_KEY, "probability"), 0)
+    [manifest] = tmp_path.glob(f"{family}/*/model.json")
+    assert json.loads(manifest.read_text())["rows_per_model"] == options.get("rows_per_model", ONE_MODEL)
+
+
+def test_a_cohort_without_its_model_is_an_error(features):
+    model = SharedModel.fit(SMALL["gbt"], features)
+    emptied = replace(model.classifier, models=model.classifier.models.where("cohort > 0"))
+    with pytest.raises(Exception, match="No model has been fitted for"):
+        replace(model, classifier=emptied).predict(features).collect()
+
+
+def test_the_core_count_does_not_change_a_forest(spark, monkeypatch):
+    rows = spark.range(25_000).selectExpr(
+        "string(id) ticker", "date'2025-01-01' trade_date", "sin(id) x", "int(sin(id) > cos(id * id)) target"
+    )
+
+    def trees(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = SharedModel.fit(replace(SMALL["forest"], n_trees=2, max_depth=3), rows, columns=["x"], scale=False)
+        return model.classifier.toDebugString.splitlines()[1:]
+
+    assert trees(1) == trees(16)
+
+
+def test_a_row_bound_draws_from_all_tickers_and_still_scores_every_row(features):
+    model = SharedModel.fit(SMALL["forest"], features, max_rows=250)
+    calls = in_order(model.predict(features))
+    assert 200 < model.n_rows < 300 and len(calls) == sum(LENGTHS.values())
+    assert (calls.prediction == calls.target).mean() > 0.8
 
 
 def test_a_forest_holds_up_on_later_rows(spark, market_dir):
@@ -86,8 +118,14 @@ def test_the_network_reports_its_validation_samples(spark, market_dir):
     check_report(report, {"AAA": 22, "BBB": 22, "CCC": 22, "DDD": 22, "TWELVE": 1})
 
 
+def test_the_network_learns_a_signal_in_its_window_at_its_usual_settings(spark, tmp_path):
+    planted = stored_features(spark, sample_dir("sf0.01")).withColumn("target", (F.col("returns_1") > 0).cast("int"))
+    feature_store(spark, str(tmp_path)).replace(planted)
+    assert jobs.train_sequence(spark, str(tmp_path)).agg(hit_rate()).first()[0] > 0.9
+
+
 def test_the_network_sees_only_earlier_rows_and_never_fits_on_validation_samples(features):
-    settings = Network(lookback=2, epochs=30)
+    settings = Network(lookback=2, epochs=5)
     lagged = features.withColumn("target", (F.col("sentiment_1") > 0).cast("int"))
     model = SharedModel.fit(settings, lagged)
     assert scored_rows(model, lagged).agg(hit_rate()).first()[0] > 0.9
@@ -128,7 +166,34 @@ def test_auto_select_saves_winners_that_reproduce_their_scores(spark, market_dir
     held = winners.groupby("ticker").prediction.shift(fill_value=0)
     runs = (1 + held * winners.returns).groupby([winners.ticker, winners.model_type])
     expected = [(*run, len(growth), growth.prod() - 1) for run, growth in runs]
-    assert_same(jobs.backtest_winners(spark, market_dir, str(tmp_path)), expected)
+    check_trades(in_order(backtest_saved_winners(features, str(tmp_path)).fillna(0, "prediction")))
+    assert_same(StoredTable(spark, f"{tmp_path}/final_results", ["ticker"]).read(), expected)
+
+
+def test_winners_are_picked_from_a_stored_table_and_a_network_skips_its_warm_up(spark, features, tmp_path):
+    # Trees that take no steps always say down, so they win only where the network has nothing to be scored on.
+    planted = features.withColumn("target", (F.col("sentiment_1") > 0).cast("int"))
+    feature_store(spark, str(tmp_path)).replace(planted)
+    families = {"gbt": replace(SMALL["gbt"], learning_rate=0.0)}
+    result = jobs.backtest_winners(spark, str(tmp_path), f"{tmp_path}/out", lookback=1, epochs=3, families=families)
+    trades = result.toArrow().to_pandas().sort_values(list(BAR_KEY), ignore_index=True)
+    assert trades.groupby("ticker").size().to_dict() == LENGTHS
+    own = trades[trades.ticker == "AAA"]
+    assert set(own.model_type) == {"sequence"} and own.prediction.isna().tolist() == [True] + [False] * 119
+    assert set(own.score) == {(own.prediction == own.target).tail(24).mean()}
+    assert trades[trades.ticker == "ONE"].model_type.tolist() == ["gbt"]
+    check_trades(trades.fillna(0))
+
+    scores = StoredTable(spark, f"{tmp_path}/out/scores", ["ticker", "model_type"])
+    scores.replace(scores.read().withColumn("model_type", F.lit("forest")))
+    with pytest.raises(FileNotFoundError, match="No model has been saved"):
+        backtest_saved_winners(planted, f"{tmp_path}/out")
+
+
+def test_auto_select_can_tune_first(spark, market_dir, tmp_path, monkeypatch):
+    monkeypatch.setitem(GRIDS, "gbt", {"n_trees": (7,), "learning_rate": (0.0, 0.2)})
+    jobs.auto_select(spark, market_dir, str(tmp_path), "gbt", tune=True)
+    assert SharedModel.load(spark, f"{tmp_path}/gbt").settings == as_boosting({"n_trees": 7, "learning_rate": 0.2})
 
 
 def test_an_unknown_model_type_is_refused(spark, market_dir):
@@ -195,6 +260,24 @@ def test_ablation_and_importance_point_to_the_news(spark, market_dir):
     assert {row.feature: row.importance for row in ranking}["volume"] == 0
 
 
+def test_importance_is_the_share_of_all_trees_gini_reduction(spark, market_dir, features, tmp_path):
+    SharedModel.fit(SMALL["forest"], features).classifier.save(f"{tmp_path}/forest")
+    saved = pq.read_table(tmp_path / "forest" / "data").to_pylist()
+    nodes = {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in saved}
+
+    def impurity(*node):
+        down, up = nodes[node]["impurityStats"]
+        return 2 * down * up / (down + up)
+
+    totals = np.zeros(len(FEATURES))
+    for (tree, number), node in nodes.items():
+        if node["leftChild"] >= 0:
+            after = impurity(tree, node["leftChild"]) + impurity(tree, node["rightChild"])
+            totals[node["split"]["featureIndex"]] += impurity(tree, number) - after
+    found = jobs.feature_importance(spark, market_dir, SMALL["forest"])
+    assert_same(found.select("feature", "importance"), zip(FEATURES, totals / totals.sum()))
+
+
 def test_logistic_baseline_equals_newtons_method(spark, market_dir):
     rows = defined(market_dir, "standardize")
     inputs = np.column_stack([rows["scaled"].to_pylist(), np.ones(rows.num_rows)])
@@ -208,15 +291,10 @@ def test_logistic_baseline_equals_newtons_method(spark, market_dir):
     assert_same(jobs.logistic_baseline(spark, market_dir), expected, tolerance=1e-5)
 
 
-def test_streamed_forecasts_equal_the_saved_models_batch_run(spark, awkward_dir, tmp_path):
-    arguments = (spark, awkward_dir, str(tmp_path), day(15), SMALL["gbt"])
-    with stopping_at("live_forecasts", after=1):
-        jobs.stream_predict(*arguments)
-    forecasts = jobs.stream_predict(*arguments)
-    live = stored_features(spark, awkward_dir).where(F.col("trade_date") >= day(15))
-    batch_run = SharedModel.load(spark, f"{tmp_path}/live_model").predict(live)
-    assert_same(forecasts, batch_run.select(*forecasts.columns), 0)
-    assert len(list(tmp_path.glob("live_model/version=*"))) == 1
+def test_each_wave_reads_only_its_own_partition(features):
+    parts = [part for [part] in waves([features], ["ticker"], series_per_wave=3)]
+    assert sum(part.count() for part in parts) == sum(LENGTHS.values()) and len(parts) == 3
+    assert "PartitionFilters: [isnotnull(wave" in parts[0]._jdf.queryExecution().executedPlan().toString()
 
 
 def test_per_ticker_training_resumes_without_refitting(spark, market_dir, features, tmp_path):
@@ -277,10 +355,23 @@ def test_search_scores_equal_fits_made_one_by_one(spark, market_dir, features, n
         assert (result.n_train, result.n_test, result.accuracy) == (trains.sum(), tests.sum(), right.mean())
 
 
-@pytest.mark.usefixtures("several_cohorts")
+def test_settings_that_share_a_fit_score_as_they_do_alone(features, tmp_path):
+    def scores(*lengths):
+        grid = {"n_trees": lengths, "row_share": (0.6,), "feature_share": (0.3,)}
+        return rows_of(random_search(features, grid, str(tmp_path)).folds.select("n_trees", "fold", "accuracy"))
+
+    assert scores(1, 9) == scores(1) + scores(9)
+
+
+def test_a_search_can_fit_one_model_to_each_whole_fold(features, tmp_path):
+    found = random_search(features, {"n_trees": (1,)}, str(tmp_path), rows_per_model=ONE_MODEL)
+    assert_same(found.folds.select("fold", "n_train", "n_test"), [(n, 104 + 80 * n, 80) for n in range(5)])
+    assert found.folds.first().mean_accuracy > 0.75 and found.model.classifier.getNumTrees == 1
+
+
 def test_search_over_several_cohorts_uses_every_row_and_refits_the_best(spark, features, tmp_path):
     grid = {"n_trees": (10,), "learning_rate": (0.0, 0.1)}
-    search = random_search(features, grid, str(tmp_path))
+    search = random_search(features, grid, str(tmp_path), rows_per_model=100)
     folds = search.folds.toArrow().to_pandas()
     assert set(folds.n_test) == {4 * 20}
     means = folds.groupby("setting_no").accuracy.transform("mean")

@@ -5,8 +5,8 @@ from dataclasses import replace
 import numpy as np
 from pytest import approx
 
-from tests.market import LENGTHS
-from tests.support import assert_same, defined, stopping_at
+from tests.market import LENGTHS, TABLES
+from tests.support import assert_same, bar_rows, defined, land, stopping_at
 from tickertone import jobs
 from tickertone.__main__ import build_parser, main
 from tickertone.models.settings import FAMILIES
@@ -35,6 +35,14 @@ def test_every_followed_ticker_gets_its_best_model_and_a_backtest(spark, market_
     assert_same(counts, defined(market_dir, "news_counts"))
 
 
+def test_a_winning_network_trades_from_the_end_of_its_warm_up(spark, tmp_path):
+    # Prices alternate, and the rival trees take no steps. The calls on bars 10, 12, ... 58 each earn 1%.
+    data_dir = land(tmp_path, **TABLES | {"price_bars": bar_rows("AAA", [100.0, 101.0] * 30)})
+    families = {"gbt": replace(FAMILIES["gbt"], n_trees=1, learning_rate=0.0), "sequence": FAMILIES["sequence"]}
+    result = jobs.end_to_end(spark, data_dir, tickers=["AAA"], families=families)
+    assert_same(result.select("chosen_model", "score", "cumulative_return"), [("sequence", 1.0, 1.01**25 - 1)])
+
+
 def test_named_tickers_count_repeated_and_empty_items(spark, awkward_dir):
     families = {"forest": replace(FAMILIES["forest"], n_trees=5)}
     results = jobs.end_to_end(spark, awkward_dir, tickers=["AAA", "VOID", "IDLE"], families=families)

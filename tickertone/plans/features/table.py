@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.times import utc_midnight
-from tickertone.operators.features import complete_rows
+from tickertone.operators.bars import is_usable_bar
+from tickertone.operators.features import build_features, complete_rows
+from tickertone.operators.relational import latest
 from tickertone.operators.stores import FeatureStore
-from tickertone.plans.inputs import load_features, load_price_rows, load_scorer
-from tickertone.schemas import BAR_KEY, FEATURES
+from tickertone.operators.stories import daily_mood
+from tickertone.plans.inputs import feature_store, load_features, load_price_rows, load_scorer
+from tickertone.plans.prices.downloads import price_load
+from tickertone.schemas import BAR_KEY, BAR_VALUES, DEFAULT_END, DEFAULT_START, FEATURES
 from tickertone.session import job_folder
-from tickertone.sources.landing import read_table
-from tickertone.sources.tables import StoredTable
+from tickertone.sources.landing import read_table, stored_input
+from tickertone.sources.news_feeds import delivered_items, feed_items
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -24,10 +28,37 @@ QUANTILE_ACCURACY = 4_000
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store one model-ready row per bar: 19 features, missing ones as 0, and the next direction."""
+    """Store one model-ready row per bar: 19 features, missing ones as 0, and the next direction.
+
+    Model jobs that are given ``out_dir`` as their data folder read this table instead of building it again.
+    """
     features = load_features(spark, data_dir)
-    folder = job_folder(spark, "feature_table", out_dir)
-    return StoredTable(spark, f"{folder}/feature_table", BAR_KEY).replace(features)
+    return feature_store(spark, job_folder(spark, "feature_table", out_dir)).replace(features)
+
+
+def download_features(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    start: date = DEFAULT_START,
+    end: date = DEFAULT_END,
+) -> DataFrame:
+    """Take price downloads and provider responses all the way to a stored feature table.
+
+    A bar is the last line with a positive adjusted close in the newest download of its ticker and day.
+    Every dated item of the five feeds counts, repeats included. The job stores ``rejected_downloads``,
+    ``price_bars`` and ``feature_table``, so indicator, model and backtest jobs can read its ``out_dir``.
+    """
+    folder = job_folder(spark, "download_features", out_dir)
+    lines = price_load(spark, data_dir, folder, start, end).where(is_usable_bar())
+    fetched = read_table(spark, data_dir, "price_files").select("file_id", "fetched_at")
+    newest = latest(lines.join(fetched, "file_id"), BAR_KEY, ("fetched_at", "file_id", "line_no"))
+    bars = stored_input(spark, folder, "price_bars").replace(newest.withColumn("bar_id", F.xxhash64(*BAR_KEY)))
+
+    items = delivered_items(feed_items(read_table(spark, data_dir, "news_responses"), start, end))
+    news = load_scorer(spark, data_dir).score(items.where(F.isnotnull("published_at")).distinct())
+    features = build_features(bars.select(*BAR_KEY, "file_id", *BAR_VALUES), daily_mood(news))
+    return feature_store(spark, folder).replace(features)
 
 
 def feature_refresh(

@@ -16,12 +16,11 @@ from tickertone.functions.series import by_date, hit_rate
 from tickertone.models.samples import Roles, rows_where, with_inputs
 from tickertone.models.selection import fit_shared, scored_rows, stack
 from tickertone.models.settings import FAMILIES, Forest, Settings
-from tickertone.models.shared import SharedModel, training_vectors
-from tickertone.operators.bars import is_usable_bar
+from tickertone.models.shared import MAX_TRAINING_ROWS, ONE_MODEL, SharedModel, training_vectors
 from tickertone.operators.relational import distinct_days
 from tickertone.operators.scaling import fit_scaler
 from tickertone.operators.splits import is_last_bar, trains_by_date
-from tickertone.plans.inputs import load_features, load_price_rows, stored_features
+from tickertone.plans.inputs import stored_features
 from tickertone.schemas import FEATURES, SENTIMENT_FEATURES, SIGNAL_KEY
 from tickertone.session import in_parallel, job_folder, materialize
 from tickertone.sources.tables import StoredTable
@@ -38,17 +37,20 @@ def holdout_select(
     data_dir: str,
     out_dir: str | None = None,
     families: Mapping[str, Settings] = FAMILIES,
+    max_training_rows: int = MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Train every family on the earlier dates, test all on the same later rows, and save the winner.
 
     Each family is one MLlib model for all tickers. Their predictions are stored as ``test_predictions``.
+    Boosting passes over its rows once per level of every tree. So beyond ``max_training_rows``, about that
+    many are drawn by hash over all tickers and training dates. Every test row is always scored.
     """
     folder = job_folder(spark, "holdout_select", out_dir)
     rows = _split_by_date(spark, data_dir)
     trains = F.col("trains")
     warm_up = max(settings.lookback for settings in families.values())
     roles = Roles(trains, trains, is_scored=~trains & (F.col("bar_no") > warm_up))
-    models = fit_shared(families, rows, roles, one_model=True)
+    models = fit_shared(families, rows, roles=roles, rows_per_model=ONE_MODEL, max_rows=max_training_rows)
 
     tested = stack({name: scored_rows(model, rows, roles) for name, model in models.items()})
     predictions = StoredTable(spark, f"{folder}/test_predictions", SIGNAL_KEY).replace(
@@ -75,7 +77,7 @@ def sentiment_ablation(
     commoner_target = int(2 * n_up > n_train)
 
     def tested(columns: Sequence[str]) -> DataFrame:
-        model = SharedModel.fit(settings, rows, Roles.holdout(trains), columns, one_model=True)
+        model = SharedModel.fit(settings, rows, Roles.holdout(trains), columns, rows_per_model=ONE_MODEL)
         return model.predict(rows.where(~trains)).withColumn("n_features", F.lit(len(columns)))
 
     tests = in_parallel(spark, [partial(tested, columns) for columns in FEATURE_SETS.values()])
@@ -89,11 +91,12 @@ def sentiment_ablation(
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, settings: Settings = FAMILIES["forest"]
+    spark: SparkSession, data_dir: str, settings: Forest = FAMILIES["forest"]
 ) -> DataFrame:
-    """Rank the features by their share of a forest's impurity reduction, averaged over its trees."""
-    forest = SharedModel.fit(settings, stored_features(spark, data_dir), one_model=True)
-    shares = forest.classifier.featureImportances.toArray().tolist() if forest.n_rows else []
+    """Rank the features by their share of a forest's total impurity reduction."""
+    forest = SharedModel.fit(settings, stored_features(spark, data_dir), rows_per_model=ONE_MODEL)
+    gains = _impurity_reductions(spark, forest) if forest.n_rows else []
+    shares = [gain / (sum(gains) or 1) for gain in gains]
     ranked = sorted(zip(FEATURES, shares), key=lambda pair: -pair[1])
     rows = [(name, forest.n_rows, share, place) for place, (name, share) in enumerate(ranked, 1)]
     return _report(spark, rows, "feature string, n_rows bigint, importance double, place int")
@@ -116,10 +119,24 @@ def logistic_baseline(spark: SparkSession, data_dir: str, penalty: float = 0.005
     return _report(spark, rows, "term string, coefficient double, n_rows bigint")
 
 
+def _impurity_reductions(spark: SparkSession, trees: SharedModel) -> list[float]:
+    """For each feature, the gain times the rows of every node that splits on it, summed over all trees.
+
+    MLlib's own measure gives each tree the same weight, and shows the nodes only in a saved model.
+    """
+    folder = job_folder(spark, "tree_nodes")
+    trees.classifier.save(folder)
+    splits = spark.read.parquet(f"{folder}/data").select("nodeData.*").where("leftChild >= 0")
+    n_rows = F.aggregate("impurityStats", F.lit(0.0), lambda total, of_class: total + of_class)
+    gains = dict(splits.groupBy("split.featureIndex").agg(F.sum(F.col("gain") * n_rows)).collect())
+    return [gains.get(number, 0.0) for number in range(len(trees.columns))]
+
+
 def _split_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows with a known outcome, for tickers that start on a date that ``trains``."""
-    trains = trains_by_date(distinct_days(load_price_rows(spark, data_dir).where(is_usable_bar())))
-    features = load_features(spark, data_dir).withColumns(
+    features = stored_features(spark, data_dir)
+    trains = trains_by_date(distinct_days(features))
+    features = features.withColumns(
         {"trains": trains, "bar_no": F.row_number().over(by_date())}
     )
     starts_in_training = F.first("trains").over(by_date())

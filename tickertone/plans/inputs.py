@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.informal import informal_rules
 from tickertone.models.settings import AUTO
 from tickertone.operators.bars import current_bars
 from tickertone.operators.features import build_features
@@ -14,9 +15,13 @@ from tickertone.operators.relational import followed
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.signals import current_signals, grade_signals, outcomes
 from tickertone.operators.stories import daily_mood, distinct_stories
-from tickertone.schemas import BAR_VALUES, DEFAULT_END, DEFAULT_START
+from tickertone.schemas import BAR_KEY, BAR_VALUES, DEFAULT_END, DEFAULT_START
 from tickertone.session import materialize
 from tickertone.sources.landing import has_table, read_table
+from tickertone.sources.tables import StoredTable
+
+# Unicode defines fewer than 6,000 emoji, counting all their variants.
+MAX_EMOJI = 20_000
 
 
 def load_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +44,23 @@ def load_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return Scorer(read_table(spark, data_dir, "lexicon"))
 
 
+def load_informal_scorer(spark: SparkSession, data_dir: str) -> Scorer:
+    """A scorer with the rules for informal text.
+
+    Where they are landed, ``informal_lexicon`` extends and overrides the lexicon, and ``emoji_names``
+    describes the emoji.
+    """
+    lexicon, emoji = read_table(spark, data_dir, "lexicon"), []
+    if has_table(spark, data_dir, "informal_lexicon"):
+        informal = read_table(spark, data_dir, "informal_lexicon")
+        lexicon = informal.unionByName(lexicon.join(informal, "token", "left_anti"))
+    if has_table(spark, data_dir, "emoji_names"):
+        emoji = read_table(spark, data_dir, "emoji_names").where(F.col("emoji") != "").take(MAX_EMOJI + 1)
+    if len(emoji) > MAX_EMOJI:
+        raise ValueError("emoji_names has far more rows than there are emoji")
+    return Scorer(lexicon, informal_rules(dict(emoji)))
+
+
 def load_daily_mood(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mood of each ticker's archived stories per day."""
     stories = distinct_stories(read_table(spark, data_dir, "headlines"))
@@ -51,8 +73,16 @@ def load_features(spark: SparkSession, data_dir: str, fill: bool = True) -> Data
     return build_features(load_bars(spark, data_dir), daily, fill)
 
 
+def feature_store(spark: SparkSession, folder: str) -> StoredTable:
+    """Where jobs keep the feature table in a folder."""
+    return StoredTable(spark, f"{folder}/feature_table", BAR_KEY)
+
+
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature rows, computed once for a job that passes over them several times."""
+    """The feature table that a job has stored in the data folder, or else one computed once for this job."""
+    table = feature_store(spark, data_dir)
+    if table.exists():
+        return table.read().drop("file_id")
     return materialize(load_features(spark, data_dir), "features")
 
 
