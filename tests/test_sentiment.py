@@ -3,11 +3,12 @@ import math
 import pytest
 
 from tests.awkward import TEXTS
-from tests.support import LEXICON, assert_same, defined, frame, rows_of, sample_dir
+from tests.support import LEXICON, assert_same, at, day, defined, frame, land, rows_of, sample_dir
 from tickertone import jobs
-from tickertone.functions.informal import INFORMAL_RULES
+from tickertone.functions.informal import informal_rules
 from tickertone.functions.sentiment import CORE_RULES
 from tickertone.operators.scoring import Scorer
+from tickertone.plans.sentiment.classifier import classify_headlines
 from tickertone.sources.lexicons import read_valence_file
 
 # Made-up headlines with the sum of their word values.
@@ -59,14 +60,68 @@ def check_sums(spark, scorer, sums):
     assert_same(scorer.score(texts), expected)
 
 
-@pytest.mark.parametrize("rules", [CORE_RULES, INFORMAL_RULES], ids=["core", "informal"])
+@pytest.mark.parametrize("rules", [CORE_RULES, informal_rules()], ids=["core", "informal"])
 def test_hand_worked_scores(spark, rules):
     check_sums(spark, Scorer(frame(spark, LEXICON, "lexicon"), rules), SUMS)
 
 
 def test_special_cases_of_informal_text(spark):
     lexicon = LEXICON + [(token, "valence", value) for token, value in INFORMAL_VALENCES.items()]
-    check_sums(spark, Scorer(frame(spark, lexicon, "lexicon"), INFORMAL_RULES), INFORMAL_SUMS)
+    check_sums(spark, Scorer(frame(spark, lexicon, "lexicon"), informal_rules()), INFORMAL_SUMS)
+
+
+@pytest.mark.parametrize("max_inline_tokens", [100, 3])
+def test_listed_emoji_phrases_and_negation_factors(spark, max_inline_tokens):
+    valences = {"fire": -1.0, "on fire": 2.0, "fire sale": -2.0, "dead cat": -0.5, "dead cat bounce": -1.5}
+    modifiers = [("hardly", "negator", -0.5), ("not only", "negator", 1.0), ("least", "negator", -0.74)]
+    lexicon = [*LEXICON, *modifiers, *((token, "valence", value) for token, value in valences.items())]
+    emoji = {"❤": "good", "❤\u200d🔥": "on fire", "#\u20e3": "very", "🚫": "not"}
+    sums = {
+        "shares❤": 2.0,
+        "🚫❤\u200d🔥": -1.48,
+        "#\u20e3❤ #1": 2.293,
+        "🔥 is not listed": 0.0,
+        "a Dead cat bounce": -1.5,
+        "a dead cat": -0.5,
+        "on fire sale": 2.0,
+        "fire sale, fire": -3.0,
+        "it is ON FIRE": 2.733,
+        "hardly good": -1.0,
+        "not only good": 2.0,
+        "least good": -1.48,
+    }
+    check_sums(spark, Scorer(frame(spark, lexicon, "lexicon"), informal_rules(emoji), max_inline_tokens), sums)
+
+
+def test_forum_titles_are_scored_with_the_informal_tables(spark, tmp_path):
+    noon = at("2025-01-01 12:00")
+    titles = [(n, "AAA", noon, title, noon) for n, title in enumerate(["up🚀", "up🚀", "meeting", None])]
+    tables = {"informal_lexicon": [("good", "valence", 1.0)], "emoji_names": [("🚀", "good start")]}
+    data_dir = land(tmp_path, lexicon=LEXICON, forum_headlines=titles, **tables)
+    assert_same(jobs.forum_sentiment(spark, data_dir), [("AAA", day(0), 2, 0.125, 1, 0)])
+
+
+def test_the_classifier_beats_guessing_on_later_labels_and_survives_a_reload(spark, tmp_path):
+    data_dir = sample_dir("sf0.01")
+    result = jobs.train_headline_classifier(spark, data_dir, str(tmp_path)).toArrow().to_pandas()
+    verdicts = spark.read.parquet(f"{data_dir}/labelled_headlines.parquet").toArrow().to_pandas().dropna()
+    examples = verdicts[verdicts.label.isin(["negative", "neutral", "positive"]) & (verdicts.headline != "")]
+    training = examples[examples.labelled_at < at("2025-07-01")]
+    tests = result[result.source == "test"]
+    assert sorted(tests.item_id) == sorted(set(examples.label_id[~examples.headline.isin(training.headline)]))
+    assert (result.source == "news").sum() == defined(data_dir, "sentiment_score").num_rows
+    assert (result.p_negative + result.p_neutral + result.p_positive - 1).abs().max() < 1e-9
+
+    accuracy = (tests.prediction == tests.label).mean()
+    assert accuracy > (tests.label == training.label.mode()[0]).mean() + 0.2
+    report = spark.read.parquet(f"{tmp_path}/test_accuracy").where("label = 'all'")
+    assert_same(report.select("n_test", "accuracy"), [(len(tests), accuracy)])
+
+    first = tests.iloc[0]
+    texts = [(0, examples.headline[examples.label_id == first.item_id].iloc[0]), (1, None), (2, "")]
+    again = classify_headlines(frame(spark, texts, "n int, headline string"), f"{tmp_path}/headline_classifier")
+    wanted = [(0, first.prediction, first.p_neutral), (1, "neutral", 1.0), (2, "neutral", 1.0)]
+    assert_same(again.select("n", "prediction", "p_neutral"), wanted)
 
 
 def test_informal_rules_score_every_item_and_mostly_agree_on_plain_headlines(spark):

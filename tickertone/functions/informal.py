@@ -1,8 +1,9 @@
 """The five sentiment heuristics together with their special cases for informal text.
 
-Emoji count as the words of their Unicode name, and emoticons keep their punctuation, so both score
-as far as the lexicon lists them. Idioms override a word's own valence, and set phrases such as
-"never so", "without doubt" and "at least" do not negate.
+Emoji count as the words that describe them, and emoticons keep their punctuation, so both score as
+far as the lexicon lists them. A phrase of up to three words that it lists counts as one word, and each
+negator has its own factor. Besides, a few common idioms override a word's own valence, and set phrases
+such as "never so", "without doubt" and "at least" do not negate.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import json
 import string
 import unicodedata
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,17 +53,34 @@ NEVER_SO_FACTOR = 1.25
 
 # The Unicode blocks of pictographs, as first and last code point.
 EMOJI_BLOCKS = ((0x2600, 0x27BF), (0x1F300, 0x1F6FF), (0x1F900, 0x1FAFF))
-EMOJI = "[" + "".join(f"{chr(first)}-{chr(last)}" for first, last in EMOJI_BLOCKS) + "]"
 
+PHRASE_WORDS = 3
 
-def spell_out_emoji(text: Column) -> Column:
-    """``text`` with each emoji replaced by its name."""
-    pictographs = [chr(code) for first, last in EMOJI_BLOCKS for code in range(first, last + 1)]
-    names = _lookup({sign: unicodedata.name(sign, "").lower() for sign in pictographs}, "string")
-    pieces = F.split(text, f"(?<={EMOJI})|(?={EMOJI})")
-    spelled = F.transform(pieces, lambda piece: F.coalesce(names(piece), piece))
-    has_emoji = (F.octet_length(text) > F.length(text)) & text.rlike(EMOJI)
-    return F.when(has_emoji, F.array_join(spelled, " ")).otherwise(text)
+
+def informal_rules(emoji: Mapping[str, str] | None = None) -> Rules:
+    """The rules, with these descriptions of emoji, or else with the Unicode names of the pictographs."""
+    pictographs = (chr(code) for first, last in EMOJI_BLOCKS for code in range(first, last + 1))
+    names = emoji or {sign: unicodedata.name(sign, "").lower() for sign in pictographs}
+    return Rules(lambda text: split_informal(spell_out_emoji(text, names)), informal_score, PHRASE_WORDS)
+
+
+def spell_out_emoji(text: Column, names: Mapping[str, str]) -> Column:
+    """``text`` with each listed emoji, the longest one where several begin alike, replaced by its name."""
+
+    def escaped(signs: Iterable[str]) -> str:
+        return "".join(rf"\x{{{ord(sign):X}}}" for sign in signs)
+
+    longest_first = sorted(filter(None, names), key=len, reverse=True)
+    # Looking ahead spares plain letters the trial of every emoji.
+    may_begin = rf"(?=[\P{{ASCII}}{escaped({sign[0] for sign in longest_first if sign[0].isascii()})}])"
+    apart = F.regexp_replace(text, f"{may_begin}(?:{'|'.join(map(escaped, longest_first))})", " $0 ")
+    name_of = _lookup(names, "string")
+
+    def spelled(spaced: Column) -> Column:
+        pieces = F.transform(F.split(spaced, " "), lambda piece: F.coalesce(name_of(piece), piece))
+        return F.when(spaced == text, text).otherwise(F.array_join(pieces, " "))
+
+    return bind(apart, spelled)
 
 
 def split_informal(text: Column) -> Column:
@@ -72,7 +90,7 @@ def split_informal(text: Column) -> Column:
         bare = F.btrim(piece, F.lit(string.punctuation))
         return bind(bare, lambda letters: F.when(F.length(letters) > 2, letters).otherwise(piece))
 
-    return F.transform(F.array_remove(F.split(spell_out_emoji(text), r"(?U)\s"), ""), word)
+    return F.transform(F.array_remove(F.split(text, r"(?U)\s"), ""), word)
 
 
 def informal_score(text: Column, words: Column, tokens: Column, entries: Column) -> Column:
@@ -91,9 +109,6 @@ def informal_score(text: Column, words: Column, tokens: Column, entries: Column)
     return normalize(bind(style, total), text)
 
 
-INFORMAL_RULES = Rules(split_informal, informal_score)
-
-
 def _in_context(
     words: Column, tokens: Column, entries: Column, place: Column, mixed_case: Column
 ) -> Column:
@@ -119,17 +134,18 @@ def _in_context(
             F.when(entry["valence"].isNotNull(), 1.0)
             .when((earlier == "never") & F.arrays_overlap(between, F.lit(["so", "this"])), NEVER_SO_FACTOR)
             .when((earlier == "without") & F.array_contains(between, "doubt"), 1.0)
-            .when(entry["negates"] | earlier.contains("n't"), NEGATION_FACTOR)
+            .when(entry["negates"], entry["factor"])
+            .when(earlier.contains("n't"), NEGATION_FACTOR)
             .otherwise(1.0)
         )
         return (value + F.signum(value) * boost) * factor
 
-    def is_plain_no(offset: int) -> Column:
-        """A "no" that the lexicon lists as a negator is left to the general rule."""
-        return (token(offset) == "no") & ~F.get(entries, place + offset)["negates"].eqNullSafe(True)
+    def is_plain(word: str, offset: int) -> Column:
+        """A word that the lexicon lists as a negator is left to the general rule."""
+        return (token(offset) == word) & ~F.get(entries, place + offset)["negates"].eqNullSafe(True)
 
-    after_no = is_plain_no(-1) | is_plain_no(-2) | (is_plain_no(-3) & token(-1).isin("or", "nor"))
-    after_least = (token(-1) == "least") & ~token(-2).isin("at", "very").eqNullSafe(True)
+    after_no = is_plain("no", -1) | is_plain("no", -2) | (is_plain("no", -3) & token(-1).isin("or", "nor"))
+    after_least = is_plain("least", -1) & ~token(-2).isin("at", "very").eqNullSafe(True)
     only_modifies = phrase(0, 1).isin(*HEDGES) | (
         (token(0) == "no") & F.get(entries, place + 1)["valence"].isNotNull()
     )

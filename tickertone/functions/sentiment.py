@@ -41,11 +41,13 @@ class Rules(NamedTuple):
     """How to ``split`` a text into words, and how to ``score`` it.
 
     ``score`` takes the text and three parallel arrays: its words as written, the same as lower-case
-    tokens, and each token's ``(valence, boost, negates)`` from the lexicon, null if it has none.
+    tokens, and each token's ``(valence, boost, negates, factor)`` from the lexicon, null if it has none.
+    Up to ``phrase_words`` words that the lexicon lists together count as one word.
     """
 
     split: Callable[[Column], Column]
     score: Callable[[Column, Column, Column, Column], Column]
+    phrase_words: int = 1
 
 
 def compound_score(text: Column, words: Column, tokens: Column, entries: Column) -> Column:
@@ -152,8 +154,3 @@ def score_points(score: Column) -> Column:
 def points_mean(points: Column, count: Column) -> Column:
     """The mean of ``count`` scores that add up to ``points``; null if there are none."""
     return F.try_divide(points, count * POINTS_PER_UNIT)
-
-
-def mean_score(score: Column) -> Column:
-    """Aggregate: the mean of scores that are never null, the same in any order of rows."""
-    return points_mean(F.sum(score_points(score)), F.count("*"))

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickertone.functions.values import bind
+
 # Spelled out, a character class is one table lookup for Java, several times faster than \p{Punct}.
 _MARKS = re.escape(string.punctuation)
 _BREAKS = r"\t\n\x0B\f\r"
@@ -33,6 +36,33 @@ def lower_each(texts: Column) -> Column:
     return F.transform(texts, lambda text: F.lower(text))
 
 
+def phrase_at(words: Column, place: Column, size: Column | int) -> Column:
+    """The ``size`` words from ``place`` on, joined by spaces; null if there are fewer."""
+    return F.when(place + size <= F.size(words), F.array_join(F.slice(words, place + 1, size), " "))
+
+
+def join_phrases(words: Column, is_listed: Callable[[Column], Column], max_words: int) -> Column:
+    """Make one word of each listed lower-case phrase. Of two that overlap, the earlier, then longer one wins."""
+
+    def longest(_: Column, place: Column) -> Column:
+        sizes = range(max_words, 1, -1)
+        return F.coalesce(*[F.when(is_listed(F.lower(phrase_at(words, place, n))), n) for n in sizes], F.lit(1))
+
+    def is_covered(sizes: Column, place: Column) -> Column:
+        return F.greatest(F.lit(False), *[F.get(sizes, place - back) > back for back in range(1, max_words)])
+
+    def without_overlaps(sizes: Column) -> Column:
+        return F.transform(sizes, lambda size, place: F.when(is_covered(sizes, place), 1).otherwise(size))
+
+    def joined(sizes: Column) -> Column:
+        def word(size: Column, place: Column) -> Column:
+            return F.when(~is_covered(sizes, place), phrase_at(words, place, size))
+
+        return F.array_compact(F.transform(sizes, word))
+
+    return bind(bind(F.transform(words, longest), without_overlaps), joined)
+
+
 def cashtags(text: Column) -> Column:
     """What follows each free-standing ``$``: ``($zqvt.)`` gives ``zqvt``, ``US$12`` nothing."""
     return F.regexp_extract_all(text, F.lit(CASHTAG), 1)

@@ -9,18 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.sentiment import CORE_RULES, Rules
-from tickertone.functions.text import lower_each, split_words
+from tickertone.functions.text import join_phrases, lower_each, phrase_at, split_words
 from tickertone.functions.values import bind
 
 MAX_INLINE_TOKENS = 50_000
-ENTRY_TYPE = "struct<valence: double, boost: double, negates: boolean>"
+ENTRY_TYPE = "struct<valence: double, boost: double, negates: boolean, factor: double>"
 
 
 class Scorer:
     """Adds sentiment scores to DataFrames. Build it once per lexicon and use it for many.
 
     A lexicon of up to ``max_inline_tokens`` entries travels inside the plan, so that scoring is a
-    plain projection with no shuffle and works on streams. A larger one is joined to the words.
+    plain projection with no shuffle. A larger one is joined to the words, with the same result.
+    Score a stream batch by batch.
     """
 
     def __init__(
@@ -34,6 +35,7 @@ class Scorer:
             F.when(kind == "valence", weight).alias("valence"),
             F.when(kind == "booster", weight).alias("boost"),
             (kind == "negator").alias("negates"),
+            F.when(kind == "negator", weight).alias("factor"),
         )
         self._rules = rules
         self._entries = lexicon.select("token", entry.alias("entry"))
@@ -57,11 +59,9 @@ class Scorer:
 
         Common words and much-copied texts skew these joins; adaptive execution splits them.
         """
-        if frame.isStreaming:
-            raise ValueError("This lexicon is too large for a stream; score inside foreachBatch")
         keyed = frame.withColumn("_digest", F.sha2(content, 256))
         texts = keyed.select("_digest", content.alias("text")).distinct()
-        tokens = F.array_distinct(lower_each(self._rules.split(F.col("text"))))
+        tokens = F.array_distinct(bind(lower_each(self._rules.split(F.col("text"))), self._with_phrases))
         own_entries = (
             texts.select("_digest", F.explode(tokens).alias("token"))
             .join(self._entries, "token")
@@ -73,6 +73,14 @@ class Scorer:
         kept = [name for name in frame.columns if name != "sentiment"]
         return keyed.drop("sentiment").join(scores, "_digest", "left").select(*kept, "sentiment")
 
+    def _with_phrases(self, tokens: Column) -> Column:
+        """All that a text may look up."""
+
+        def phrases(size: int) -> Column:
+            return F.transform(tokens, lambda _, place: phrase_at(tokens, place, size))
+
+        return F.concat(tokens, *map(phrases, range(2, self._rules.phrase_words + 1)))
+
     def _apply_rules(self, text: Column, entry_of: Callable[[Column], Column]) -> Column:
         def from_words(written: Column) -> Column:
             def from_tokens(tokens: Column) -> Column:
@@ -81,7 +89,11 @@ class Scorer:
 
             return bind(lower_each(written), from_tokens)
 
-        return bind(self._rules.split(text), from_words)
+        def with_phrases(written: Column) -> Column:
+            return join_phrases(written, lambda phrase: entry_of(phrase).isNotNull(), self._rules.phrase_words)
+
+        words = self._rules.split(text)
+        return bind(bind(words, with_phrases) if self._rules.phrase_words > 1 else words, from_words)
 
 
 def _inline_buckets(entries: DataFrame, max_tokens: int) -> Column | None:

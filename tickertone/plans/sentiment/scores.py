@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.informal import INFORMAL_RULES
 from tickertone.functions.sentiment import mood_label
-from tickertone.operators.scoring import Scorer, token_usage
-from tickertone.plans.inputs import load_daily_mood, load_scorer, on_watchlist
+from tickertone.operators.scoring import token_usage
+from tickertone.operators.stories import daily_mood, distinct_stories
+from tickertone.plans.inputs import load_daily_mood, load_informal_scorer, load_scorer, on_watchlist
 from tickertone.schemas import NEWS_DAY_KEY
 from tickertone.sources.landing import read_table
 
@@ -29,8 +29,14 @@ def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every collected headline, also heeding emoji, emoticons, idioms and set negations."""
     items = read_table(spark, data_dir, "headlines").select("item_id", "headline").distinct()
-    scorer = Scorer(read_table(spark, data_dir, "lexicon"), INFORMAL_RULES)
-    return scorer.score(items).drop("headline")
+    return load_informal_scorer(spark, data_dir).score(items).drop("headline")
+
+
+def forum_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average the scores of each ticker's distinct message-board titles per UTC day, by the informal rules."""
+    titles = distinct_stories(read_table(spark, data_dir, "forum_headlines"))
+    days = daily_mood(load_informal_scorer(spark, data_dir).score(titles))
+    return days.select(*NEWS_DAY_KEY, "n_stories", "sentiment_avg", "n_positive", "n_negative")
 
 
 def daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
