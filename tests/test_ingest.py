@@ -6,11 +6,11 @@ from datetime import date
 import pytest
 
 from tests.awkward import JANUARY_2
-from tests.support import assert_same, at, day, frame, rows_of, sample_dir
+from tests.support import assert_same, at, bar_rows, day, defined, frame, land, rows_of, sample_dir
 from tickertone import jobs
 from tickertone.operators.bars import from_wide
 from tickertone.plans.inputs import load_bars, on_watchlist
-from tickertone.sources.news_feeds import delivered_items, feed_items
+from tickertone.sources.news_feeds import FEEDS, delivered_items, feed_items
 from tickertone.sources.tables import StoredTable
 
 
@@ -32,6 +32,24 @@ def test_a_repeated_key_keeps_its_last_value(spark):
     assert_same(delivered_items(items_of(spark, "yahoo", payload)).select("headline"), [("b",)])
 
 
+def test_a_payload_with_anything_after_its_value_is_malformed(spark):
+    # Deliberately broken payloads that would be whole inside an object or an array.
+    endings = [',"k":1', ",1", "]", ',"end"]', " x"]
+    payloads = [
+        (provider, json.dumps({feed.items_field: [{}]} if feed.items_field else [{}]) + ending)
+        for provider, feed in FEEDS.items()
+        for ending in endings
+    ] + [("yahoo", '"error","code":500')]
+    responses = [(n, "AAA", *pair, at("2025-09-01")) for n, pair in enumerate(payloads)]
+    items = feed_items(frame(spark, responses, "news_responses"))
+    assert_same(items.select("pos", "reason"), [(-1, "malformed")] * len(payloads))
+
+
+def test_only_a_string_is_a_headline(spark):
+    payload = json.dumps([{"providerPublishTime": JANUARY_2, "title": title} for title in ({"t": "x"}, [1], 7, "7")])
+    assert_same(delivered_items(items_of(spark, "yahoo", payload)).select("pos", "headline"), [(3, "7")])
+
+
 def test_the_cap_counts_invalid_items(spark):
     payload = json.dumps([{"datetime": JANUARY_2, "headline": text} for text in ("", "b", "c")])
     assert_same(delivered_items(items_of(spark, "finnhub", payload, cap=2)).select("headline"), [("b",)])
@@ -79,8 +97,50 @@ def test_the_wide_layout_turns_back_into_the_same_bars(spark, awkward_dir):
     assert_same(from_wide(wide), on_watchlist(load_bars(spark, awkward_dir), awkward_dir))
 
 
-def test_a_long_watchlist_is_dealt_out_over_narrow_rows_without_loss(spark):
+def test_the_wide_layout_has_one_row_per_date_and_field_for_any_watchlist(spark, tmp_path):
+    bars = [row for n in range(20) for row in bar_rows(f"T{n}", [1.0, 2.0], 2 * n)]
+    data_dir = land(tmp_path, price_bars=bars, watchlist=[(f"T{n}", None) for n in range(200_001)])
+    assert_same(jobs.price_reshape(spark, data_dir).selectExpr("size(cells)"), [(20,)] * 12)
+
+
+def test_sheets_are_narrow_keyed_and_lose_nothing(spark):
     data_dir = sample_dir("sf0.01")
-    wide = jobs.price_reshape(spark, data_dir, cells_per_row=10)
-    assert wide.selectExpr("max(size(cells))").first()[0] <= 20
+    wide = jobs.price_sheets(spark, data_dir, sheets=4)
+    assert wide.selectExpr("max(size(cells)) <= 20 and count(*) = count(distinct trade_date, sheet, field)").first()[0]
     assert_same(from_wide(wide), on_watchlist(load_bars(spark, data_dir), data_dir))
+
+
+def test_downloads_become_features_and_bars_that_other_jobs_read(spark, tmp_path):
+    early, late = at("2025-02-01"), at("2025-03-01")
+    files = [
+        (9, "AAA", "Date,Adj Close_AAA,Adj Close_BBB\n2025-01-02,8,5\n2025-01-03,1,\n2025-01-06,5,", early),
+        (1, "AAA", "Date,Adj Close\n2025-01-03,9\n2025-01-03,10\n2025-01-06,0", late),
+        (2, "AAA", "Open\n1", late),
+    ]
+    posts = [{"created_at": "2025-01-02T10:00:00Z", "text": text} for text in ("good", "good", None, "")]
+    response = (1, "AAA", "twitter", json.dumps({"data": [*posts, {"text": "bad"}]}), late)
+    lexicon = [("good", "valence", 1.0), ("bad", "valence", -1.0)]
+    data_dir = land(tmp_path / "data", price_files=files, news_responses=[response] * 2, lexicon=lexicon)
+    for _ in range(2):
+        features = jobs.download_features(spark, data_dir, f"{tmp_path}/out")
+        assert_same(
+            features.select("ticker", "trade_date", "file_id", "adj_close", "returns", "sentiment_1", "target"),
+            [
+                ("AAA", day(1), 9, 8.0, 0.0, 0.0, 1),
+                ("AAA", day(2), 1, 10.0, 0.25, 0.125, 0),
+                ("AAA", day(5), 9, 5.0, -0.5, 0.0, 0),
+                ("BBB", day(1), 9, 5.0, 0.0, 0.0, 0),
+            ],
+        )
+    indicators = jobs.technical_indicators(spark, f"{tmp_path}/out").where("ticker = 'AAA'")
+    assert_same(indicators.select("trade_date", "ema_3"), [(day(1), 8.0), (day(2), 9.0), (day(5), 7.0)])
+    assert spark.read.parquet(f"{tmp_path}/out/rejected_downloads").count() == 1
+
+
+def test_the_archive_feed_stands_in_for_landed_headlines(spark, awkward_dir, tmp_path):
+    jobs.archive_news_feed(spark, awkward_dir, str(tmp_path))
+    spark.read.parquet(f"{awkward_dir}/lexicon.parquet").write.parquet(f"{tmp_path}/lexicon.parquet")
+    feed = defined(awkward_dir, "archive_news_feed").to_pandas()
+    days = feed.groupby(["ticker", feed.published_at.dt.date]).sentiment
+    wanted = [(*key, len(scores), scores.mean()) for key, scores in days]
+    assert_same(jobs.daily_sentiment(spark, str(tmp_path)).drop("n_positive", "n_negative"), wanted)

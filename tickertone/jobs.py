@@ -20,6 +20,7 @@ from tickertone.plans.backtests.trained import (
 from tickertone.plans.features.datasets import chrono_split, sequence_windows, standardize, time_series_folds
 from tickertone.plans.features.table import (
     approx_feature_quantiles,
+    download_features,
     drop_incomplete,
     feature_refresh,
     feature_table,
@@ -62,10 +63,11 @@ from tickertone.plans.news.feeds import (
     news_yahoo,
     response_rejects,
 )
-from tickertone.plans.news.matching import approx_top_cashtags, cashtag_match, news_ticker_match
+from tickertone.plans.news.matching import approx_top_cashtags, archive_news_feed, cashtag_match, news_ticker_match
 from tickertone.plans.prices.downloads import price_load, price_validate
-from tickertone.plans.prices.history import price_history_audit, price_reshape, price_scan, price_upsert
+from tickertone.plans.prices.history import price_history_audit, price_reshape, price_scan, price_sheets, price_upsert
 from tickertone.plans.prices.indicators import bollinger_bands, indicator_screen, technical_indicators
+from tickertone.plans.sentiment.classifier import train_headline_classifier
 from tickertone.plans.sentiment.effects import (
     returns_by_sentiment_label,
     sentiment_as_of_close,
@@ -75,6 +77,7 @@ from tickertone.plans.sentiment.effects import (
 from tickertone.plans.sentiment.scores import (
     daily_sentiment,
     daily_sentiment_leaders,
+    forum_sentiment,
     lexicon_coverage,
     sentiment_full_rules,
     sentiment_label,
@@ -88,6 +91,7 @@ __all__ = [
     "approx_feature_quantiles",
     "approx_story_counts",
     "approx_top_cashtags",
+    "archive_news_feed",
     "auto_select",
     "backtest_risk_report",
     "backtest_sequence_model",
@@ -101,12 +105,14 @@ __all__ = [
     "combined_news",
     "daily_sentiment",
     "daily_sentiment_leaders",
+    "download_features",
     "drop_incomplete",
     "end_to_end",
     "equity_curve",
     "feature_importance",
     "feature_refresh",
     "feature_table",
+    "forum_sentiment",
     "holdout_select",
     "indicator_screen",
     "indicator_strategy_backtest",
@@ -130,6 +136,7 @@ __all__ = [
     "price_load",
     "price_reshape",
     "price_scan",
+    "price_sheets",
     "price_upsert",
     "price_validate",
     "provider_comparison",
@@ -163,6 +170,7 @@ __all__ = [
     "train_forest_holdout",
     "train_gbt",
     "train_gbt_leaf",
+    "train_headline_classifier",
     "train_per_ticker",
     "train_sequence",
     "tune_gbt",

@@ -25,25 +25,25 @@ def tagged_posts(posts: DataFrame) -> DataFrame:
     return wanted.withColumn("symbols", F.transform(cashtags(F.col("body")), lambda tag: F.upper(tag)))
 
 
-def cashtag_mentions(posts: DataFrame) -> DataFrame:
-    """One row per post and ``symbol`` that it tags, with ``n_mentions``."""
+def cashtag_mentions(posts: DataFrame, *details: str) -> DataFrame:
+    """One row per post and ``symbol`` that it tags, with ``n_mentions`` and any ``details``."""
     return (
         tagged_posts(posts)
-        .select("post_id", "created_at", "symbols")
+        .select("post_id", "created_at", *details, "symbols")
         .dropDuplicates(["post_id"])
-        .select("post_id", "created_at", F.explode("symbols").alias("symbol"))
-        .groupBy("post_id", "created_at", "symbol")
+        .select("post_id", "created_at", *details, F.explode("symbols").alias("symbol"))
+        .groupBy("post_id", "created_at", *details, "symbol")
         .agg(F.count("*").cast("int").alias("n_mentions"))
     )
 
 
-def match_posts(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
+def match_posts(posts: DataFrame, watchlist: DataFrame, *details: str) -> DataFrame:
     """One row per post and followed ticker whose cashtag it holds, in any ASCII case."""
-    matches = cashtag_mentions(posts).join(watched_symbols(watchlist), "symbol")
-    return matches.select("post_id", "ticker", "created_at", "n_mentions")
+    matches = cashtag_mentions(posts, *details).join(watched_symbols(watchlist), "symbol")
+    return matches.select("post_id", "ticker", "created_at", "n_mentions", *details)
 
 
-def match_articles(articles: DataFrame, watchlist: DataFrame) -> DataFrame:
+def match_articles(articles: DataFrame, watchlist: DataFrame, *details: str) -> DataFrame:
     """One row per article and followed ticker that it is tagged with or names in an English title."""
 
     def clues(names: Column, is_tag: bool) -> Column:
@@ -55,9 +55,9 @@ def match_articles(articles: DataFrame, watchlist: DataFrame) -> DataFrame:
     keywords = F.when(is_english(F.col("lang")), symbol_words(F.col("title")))
     all_clues = F.concat(clues(F.col("symbols"), is_tag=True), clues(keywords, is_tag=False))
     return (
-        articles.select("article_id", "published_at", F.inline(all_clues))
+        articles.select("article_id", "published_at", *details, F.inline(all_clues))
         .withColumn("symbol", ascii_upper(F.trim("name")))
         .join(watched_symbols(watchlist), "symbol")
-        .groupBy("article_id", "ticker", "published_at")
+        .groupBy("article_id", "ticker", "published_at", *details)
         .agg(F.bool_or("is_tag").alias("by_symbol"), F.bool_or(~F.col("is_tag")).alias("by_keyword"))
     )

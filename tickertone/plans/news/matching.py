@@ -14,7 +14,11 @@ from tickertone.operators.matching import (
     match_posts,
     watched_symbols,
 )
-from tickertone.sources.landing import read_table
+from tickertone.operators.stories import is_story
+from tickertone.plans.inputs import load_scorer
+from tickertone.schemas import STORY_KEY
+from tickertone.session import job_folder
+from tickertone.sources.landing import read_table, stored_input
 
 
 def cashtag_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +33,29 @@ def news_ticker_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_articles(articles, read_table(spark, data_dir, "watchlist"))
 
 
+def archive_news_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the archived articles and posts that match followed tickers as one feed of distinct, scored stories.
+
+    A story is credited to its first copy: an article before a post, then the lowest id. The feed is stored
+    as ``headlines``, so the sentiment and feature jobs read it in a folder that has no landed headlines.
+    """
+    watchlist = read_table(spark, data_dir, "watchlist")
+    articles = match_articles(read_table(spark, data_dir, "wire_articles"), watchlist, "title", "fetched_at")
+    posts = match_posts(read_table(spark, data_dir, "social_posts"), watchlist, "body", "fetched_at")
+    origin = ("source", "source_id", "fetched_at")
+    copies = (
+        articles.select("ticker", "published_at", "title", F.lit("wire"), "article_id", "fetched_at")
+        .union(posts.select("ticker", "created_at", "body", F.lit("social"), "post_id", "fetched_at"))
+        .toDF(*STORY_KEY, *origin)
+    )
+    first = F.min(F.struct((F.col("source") != "wire").alias("is_post"), *origin)).alias("first")
+    stories = copies.where(is_story()).groupBy(*STORY_KEY).agg(first).select(*STORY_KEY, "first.*")
+    items = stories.drop("is_post").withColumns({"item_id": F.xxhash64(*STORY_KEY), "provider": F.col("source")})
+    table = stored_input(spark, job_folder(spark, "archive_news_feed", out_dir), "headlines")
+    feed = table.replace(load_scorer(spark, data_dir).score(items))
+    return feed.select(*STORY_KEY, "source", "source_id", "sentiment")
+
+
 def approx_top_cashtags(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Find each month's most tagged symbols, as candidates for the watchlist.
 
