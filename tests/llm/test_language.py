@@ -54,9 +54,10 @@ def test_the_posterior_is_the_product_of_the_hints_and_the_smoothed_prior(spark)
     def shared_labels(one, other):
         return max(n for n in range(4) if not n or one and other and one.split(".")[-n:] == other.split(".")[-n:])
 
-    votes = np.array(
-        [[18 ** (code == name) * (14 / 3) ** f"{host}".endswith(f".{name}") for name in languages] for code, host in rows]
-    )
+    def odds(code, host):
+        return [18 ** (code == name) * (14 / 3) ** f"{host}".endswith(f".{name}") for name in languages]
+
+    votes = np.array([odds(*row) for row in rows])
     votes /= votes.sum(axis=1, keepdims=True)
     for n, (_, host) in enumerate(rows):
         prior = np.full(3, 1 / 3)
@@ -85,7 +86,7 @@ def test_without_labels_everything_is_undetermined(spark):
 
 def test_markup(spark):
     pages = {
-        '<HTML data-lang="xx" Lang = "DE-at"><nav>menu</nav><p>eins&amp;zwei<script>"</p>"</script>': ("de", "eins zwei"),
+        '<HTML data-lang="xx" Lang = "DE-at"><nav>x</nav>eins&amp;zwei<script>"</p>"</script>': ("de", "eins zwei"),
         "<html><meta content='fr, en' http-equiv=Content-Language>un <!-- <b> --> 1 < 2": ("fr", "un 1 < 2"),
         '<html><p lang="es">uno<style>never closed': (None, "uno"),
     }

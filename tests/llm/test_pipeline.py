@@ -28,7 +28,10 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypatc
         41: clean[20] + " w1",
         50: f"{prose(50, 40)} {ITEM} {prose(51, 40)}",
     }
-    rows = [(n, text, "en" if n != 5 else None, "web" if n != 6 else None, None, "mine", "too") for n, text in texts.items()]
+    rows = [
+        (n, text, "en" if n != 5 else None, "web" if n != 6 else None, None, "mine", "too")
+        for n, text in texts.items()
+    ]
     data_dir, out_dir = land(tmp_path / "in", [*rows, rows[0]]), str(tmp_path / "out")
     packed = corpus_pipeline.run(spark, data_dir, out_dir)
 

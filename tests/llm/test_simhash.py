@@ -34,7 +34,8 @@ def fingerprint_of(text):
 
 def groups_of(prints, distance):
     pairs = combinations(range(len(prints)), 2)
-    return smallest_reachable(range(len(prints)), [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance])
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
+    return smallest_reachable(range(len(prints)), links)
 
 
 def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):

@@ -53,7 +53,8 @@ def test_the_index_gives_what_trying_every_rule_gives(spark, max_broadcast_bytes
         for n, subject in enumerate(subjects)
     ]
     pages = frame(spark, [(n, f"http://{subject}") for n, subject in enumerate(subjects)], URLS)
-    judged = judge_urls(pages, wildcard_rules(frame(spark, patterns, PATTERNS)), max_broadcast_bytes=max_broadcast_bytes)
+    rules = wildcard_rules(frame(spark, patterns, PATTERNS))
+    judged = judge_urls(pages, rules, max_broadcast_bytes=max_broadcast_bytes)
     assert_same(judged.select("page_id", "verdict", "rule"), wanted)
 
 

@@ -69,9 +69,8 @@ def test_records_are_standard_gzip_members_and_revisits_hold_no_payload(spark, t
 def test_chunks_carry_running_digests_and_can_be_written_again(spark, tmp_path):
     payload = bytes(range(256))
     source = tmp_path / "plain.warc"
-    source.write_bytes(
-        b"WARC/1.0\r\nWARC-Record-ID: <a>\r\nNote: folded\r\n line\r\ncontent-length: 256\r\n\r\n" + payload + b"\r\n\r\n"
-    )
+    head = b"WARC/1.0\r\nWARC-Record-ID: <a>\r\nNote: folded\r\n line\r\ncontent-length: 256\r\n\r\n"
+    source.write_bytes(head + payload + b"\r\n\r\n")
     listing = frame(spark, [(source.as_uri(),), (source.as_uri(),), (None,)], "archive string")
     copy = write_archives(read_archives(listing, chunk_bytes=7), str(tmp_path / "copy"))
     columns = ["chunk_number", "is_last", "data", "bytes_so_far", "digest_so_far", "headers.note"]

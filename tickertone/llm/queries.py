@@ -22,13 +22,6 @@ from tickertone.llm.warc_files import read_archives, write_archives
 from tickertone.session import job_folder
 from tickertone.sources.landing import table_path
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "pages": "page_id long, url string, html string",
-    "benchmark": "item_id long, text string",
-    "embeddings": "vec_id long, embedding array<float>, label int",
-}
-
 SITES = [
     ("net", "/", BLOCK),
     ("example.net", "/en/", ALLOW),
@@ -42,7 +35,7 @@ FOLDS = 10
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables in ``CORPUS_SCHEMAS``, with the types and any further columns that it has."""
+    """Read ``documents``, ``pages``, ``benchmark`` or ``embeddings``, with all the columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

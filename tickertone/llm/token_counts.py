@@ -89,7 +89,9 @@ def _section(name: Column, skip: int, length: Column) -> Column:
     return F.struct(name.alias("name"), F.lit(skip).alias("skip"), length.alias("length"))
 
 
-def _attribute(spans: list[tuple[np.ndarray, np.ndarray]], n_chars: np.ndarray, layouts: pa.Array, rule: str) -> pa.Array:
+def _attribute(
+    spans: list[tuple[np.ndarray, np.ndarray]], n_chars: np.ndarray, layouts: pa.Array, rule: str
+) -> pa.Array:
     """The counts of several texts, which are laid end to end so that one join serves them all."""
     count, bases = len(spans), offsets_of(n_chars)
     n_sections = pc.list_value_length(layouts).fill_null(0).to_numpy()

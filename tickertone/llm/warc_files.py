@@ -146,14 +146,15 @@ def _read_record(stream: io.BufferedIOBase, archive: str, chunk_bytes: int) -> I
     length = _content_length(headers)
     is_http = headers.get("content-type", "").lower().startswith("application/http")
     http_head = _read_head(stream, min(length, MAX_HEAD_BYTES)) if is_http else b""
-    record = {"archive": archive, "record_id": headers.get("warc-record-id"), "headers": headers, "http_head": http_head}
+    record_id = headers.get("warc-record-id")
+    record = {"archive": archive, "record_id": record_id, "headers": headers, "http_head": http_head}
 
     total, done, digest = length - len(http_head), 0, hashlib.sha256()
     for number in count():
         wanted = min(chunk_bytes, total - done)
         data = stream.read(wanted)
         if len(data) < wanted:
-            raise EOFError(f"it ends inside {record['record_id']}")
+            raise EOFError(f"it ends inside {record_id}")
         digest.update(data)
         done += wanted
         progress = {"is_last": done == total, "bytes_so_far": done, "digest_so_far": digest.hexdigest()}
