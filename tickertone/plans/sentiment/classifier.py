@@ -105,7 +105,8 @@ def classify_headlines(headlines: DataFrame, model_folder: str) -> DataFrame:
     scored = PipelineModel.load(version).transform(headlines.withColumn("_text", F.coalesce("headline", F.lit(""))))
     certain = F.lit([float(label == "neutral") for label in LABELS])
     chances = F.col("_chances")
-    return scored.withColumn("_chances", F.when(F.col("_text") == "", certain).otherwise(vector_to_array(chances))).select(
+    scored = scored.withColumn("_chances", F.when(F.col("_text") == "", certain).otherwise(vector_to_array(chances)))
+    return scored.select(
         *headlines.columns,
         *(chances[place].alias(f"p_{label}") for place, label in enumerate(LABELS)),
         F.get(F.lit(list(LABELS)), F.array_position(chances, F.array_max(chances)) - 1).alias("prediction"),

@@ -21,6 +21,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Scoring and windows do much work per byte, so even small shuffles should keep all cores busy.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Merges, streams and model jobs run the same plans again and again, so keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
