@@ -7,7 +7,7 @@ from tests.support import frame, rows_of, sample_dir
 from tickertone.llm.addresses import host_domain, host_name, host_suffix
 from tickertone.llm.language import TextProfiles, identify_languages, keep_languages, train_profiles
 from tickertone.llm.markup import declared_language, page_words
-from tickertone.llm.queries import page_languages, read_corpus
+from tickertone.llm.queries import corpus_languages, read_corpus
 
 
 @pytest.fixture(scope="module")
@@ -27,7 +27,9 @@ def test_held_out_documents_are_identified(documents, profiles):
 
 
 def test_the_wording_of_sample_pages_agrees_with_their_markup(spark):
-    pages = page_languages(spark, sample_dir("sf0.001")).toPandas()
+    found = corpus_languages(spark, sample_dir("sf0.001")).toPandas()
+    pages = found[found.page_id.notna()]
+    assert found.doc_id.nunique() == read_corpus(spark, sample_dir("sf0.001"), "documents").count()
     assert len(pages) == read_corpus(spark, sample_dir("sf0.001"), "pages").count()
     assert (pages.text_language == pages.declared_language).mean() > 0.9
     assert (pages.language == pages.declared_language).mean() > 0.9

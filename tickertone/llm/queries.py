@@ -39,13 +39,24 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identify each page's language from its wording, markup and address, learning from the labelled documents."""
-    profiles = train_profiles(read_corpus(spark, data_dir, "documents"))
-    pages = read_corpus(spark, data_dir, "pages")
-    return identify_languages(
-        pages, profiles, "page_id", page_words("html"), declared_language("html"), host_name("url")
+def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identify the language of every document and every page, learning from the documents' labels.
+
+    A row has either a ``doc_id`` or a ``page_id``. A page brings its markup and its address as evidence, and a
+    document only its source, which stands for a host. A document's own label is no evidence.
+    """
+    docs, pages = read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "pages")
+    from_pages = pages.select(
+        "page_id",
+        page_words("html").alias("text"),
+        declared_language("html").alias("declared"),
+        host_name("url").alias("host"),
     )
+    from_docs = docs.select("doc_id", "text", F.col("source").alias("host"))
+    rows = from_docs.unionByName(from_pages, allowMissingColumns=True)
+    key = F.struct("doc_id", "page_id").alias("ids")
+    found = identify_languages(rows, train_profiles(docs), key, declared="declared", host="host")
+    return found.select("ids.*", "*").drop("ids")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
