@@ -26,6 +26,11 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce(text.cast("binary"), F.lit(b""))
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form that Spark will not take apart at its dots."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def spare_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's own columns has."""
     taken = {column.lower() for column in frame.columns}

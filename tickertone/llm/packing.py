@@ -7,6 +7,7 @@ the plan that comes back is assigned to the pieces by their rank among those of
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tickertone.llm.arrays import expand, portions
 from tickertone.llm.cutting_stock import MAX_CLASSES, cutting_plan, length_classes
-from tickertone.llm.frames import utf8
+from tickertone.llm.frames import quoted, utf8
 from tickertone.llm.tokenizing import ID_BYTES, id_encoder
 from tickertone.session import materialize
 
@@ -71,15 +72,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, max_classes: int =
     """
     stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     sizes, demand = length_classes(_histogram(stored, capacity), max_classes)
-    class_of_length = pa.table({"length": np.arange(capacity + 1)})
-    class_of_length = class_of_length.append_column("class", [np.searchsorted(sizes, np.arange(capacity + 1))])
+    lengths = np.arange(capacity + 1)
+    class_of_length = pa.table({"length": lengths, "class": np.searchsorted(sizes, lengths)})
     slots = _slots(cutting_plan(sizes, demand, capacity))
 
     def bounded(table: pa.Table) -> DataFrame:
         """Both tables depend on the capacity and the number of classes alone."""
         return F.broadcast(pieces.sparkSession.createDataFrame(table))
 
-    rows = stored.select("length", F.xxhash64("*").alias("draw"), F.struct("*").alias("piece"))
+    hashable = [quoted(name) for name, kind in stored.dtypes if not re.search("map<|variant", kind)]
+    rows = stored.select("length", F.xxhash64(*hashable).alias("draw"), F.struct("*").alias("piece"))
     ranked = _with_rank(rows.join(bounded(class_of_length), "length"))
     placed = (
         ranked.join(bounded(slots), "class")
