@@ -25,9 +25,10 @@ FIXED_POINT = 2**24
 
 
 class Cells(NamedTuple):
-    """Unit centroids, and how many of its nearest cells each vector visits."""
+    """Unit centroids, their mean number of members, and how many of its nearest cells each vector visits."""
 
     centroids: np.ndarray
+    mean_size: int
     n_visits: int
 
 
@@ -44,7 +45,7 @@ def fit_cells(vectors: DataFrame, threshold: float, target_recall: float) -> Cel
     """
     count, width = vectors.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
     if not count:
-        return Cells(np.ones((1, 1)), 1)
+        return Cells(np.ones((1, 1)), 0, 1)
     n_cells = max(1, min(CELLS_PER_ROOT * math.isqrt(count), MAX_CENTROID_VALUES // width))
     drawn = vectors.where(hash_fraction("digest") < max(MIN_SAMPLE, SAMPLE_PER_CELL * n_cells) / count)
     sample = materialize(drawn.select("digest", "vector"), "vector-sample")
@@ -52,10 +53,11 @@ def fit_cells(vectors: DataFrame, threshold: float, target_recall: float) -> Cel
     centroids = directions(seeds["vector"], width)
     for _ in range(ITERATIONS):
         centroids = _recentred(sample, centroids)
-    if target_recall >= 1:
-        return Cells(centroids, len(centroids))
-    met = np.cumsum(_visits_needed(sample, centroids, threshold))
-    return Cells(centroids, int(np.searchsorted(met, target_recall * met[-1])) + 1)
+    n_visits = len(centroids)
+    if target_recall < 1:
+        met = np.cumsum(_visits_needed(sample, centroids, threshold))
+        n_visits = int(np.searchsorted(met, target_recall * met[-1])) + 1
+    return Cells(centroids, count // len(centroids), n_visits)
 
 
 def nearest_cells(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:

@@ -14,14 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import as_lists, flat_lists
-from tickertone.llm.cells import directions, fit_cells, nearest_cells, rescaled
+from tickertone.llm.cells import Cells, directions, fit_cells, nearest_cells, rescaled
 from tickertone.llm.components import Stars, connected_components
 from tickertone.llm.frames import lookup
 from tickertone.llm.tiles import meet_in_cells
 from tickertone.session import materialize
 
 BLOCK_ROWS = 2048
-SLAB_ROWS = 256
+MAX_BLOCK_VALUES = 2**23
+PRODUCTS_AT_ONCE = 2**19
 FINDINGS = "node long, digest long, n_links long, root long"
 
 
@@ -41,15 +42,21 @@ def embedding_groups(
     the smallest id reachable, and the row with that id is kept.
 
     Copies are merged before the search and always link to each other, repeated rows included. Crowded
-    cells are compared in blocks of ``block_rows``. A vector that is null, empty or zero, or that holds a
-    null or non-finite number, links with nothing; nor do vectors of different lengths link. A row with
-    a null id links with nothing, has a null group and is kept.
+    cells are compared in blocks of twice the mean cell, but of ``block_rows`` at least and of
+    ``MAX_BLOCK_VALUES`` numbers at most.
+
+    A vector that is null, empty or zero, or that holds a null or non-finite number, links with nothing; nor
+    do vectors of different lengths link. A row with a null id links with nothing, has a null group and is kept.
     """
     rows = _identified(embeddings, id_col, vector_col)
     merged = rows.where(F.col("vector").isNotNull()).groupBy("identity", "vector")
     distinct = merged.agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     vectors = materialize(distinct.withColumn("digest", F.col("identity.digest")), "distinct-vectors")
-    placed = materialize(_with_visits(vectors, threshold, target_recall), "placed-vectors")
+    cells = fit_cells(vectors, threshold, target_recall)
+    placed = materialize(_with_visits(vectors, cells), "placed-vectors")
+
+    def block(usual_rows: int, least_rows: int) -> int:
+        return min(max(2 * usual_rows, least_rows), MAX_BLOCK_VALUES // cells.centroids.shape[1] + 1)
 
     def compare(members: pa.Table, visitors: pa.Table) -> pa.Table:
         return _compare(members, visitors, threshold)
@@ -59,8 +66,8 @@ def embedding_groups(
         return placed.withColumn("visit", visit).withColumns({"cell": cell, "spread": F.col("digest")})
 
     members, visitors = in_cells(F.col("visits")[0]), in_cells(F.explode("visits"))
-    found = meet_in_cells(members, visitors, compare, FINDINGS, block_rows, 2 * block_rows)
-    findings = materialize(found, "vector-links")
+    blocks = block(cells.mean_size, block_rows), block(cells.mean_size * cells.n_visits, 2 * block_rows)
+    findings = materialize(meet_in_cells(members, visitors, compare, FINDINGS, *blocks), "vector-links")
     degrees = findings.groupBy("node", "digest").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(findings.where(F.col("root") < F.col("node")).select("node", "root"))
     labels = (
@@ -117,15 +124,14 @@ def _identified(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFram
     return rows.withColumn("identity", F.struct(*hashes))
 
 
-def _with_visits(vectors: DataFrame, threshold: float, target_recall: float) -> DataFrame:
+def _with_visits(vectors: DataFrame, cells: Cells) -> DataFrame:
     """Add the cells that each vector ``visits``, its own first."""
-    centroids, n_visits = fit_cells(vectors, threshold, target_recall)
-    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
+    shared, n_visits = vectors.sparkSession.sparkContext.broadcast(cells.centroids), cells.n_visits
 
     @F.arrow_udf("array<long>")
     def visits(batch: pa.Array) -> pa.Array:
-        cells = nearest_cells(directions(batch, shared.value.shape[1]), shared.value, n_visits)
-        return as_lists(cells.ravel(), np.repeat(np.arange(len(batch)), n_visits), len(batch))
+        nearest = nearest_cells(directions(batch, shared.value.shape[1]), shared.value, n_visits)
+        return as_lists(nearest.ravel(), np.repeat(np.arange(len(batch)), n_visits), len(batch))
 
     return vectors.select("node", "digest", "copies", "vector", visits("vector").alias("visits"))
 
@@ -138,8 +144,9 @@ def _linked(members: pa.Table, visitors: pa.Table, threshold: float) -> Iterator
         rescaled(flat_lists(side["vector"])[0].reshape(len(side), -1).astype(float)) for side in (members, visitors)
     )
     host_norms, guest_norms = np.linalg.norm(hosts, axis=1), np.linalg.norm(guests, axis=1)
-    for start in range(0, len(guests), SLAB_ROWS):
-        slab = slice(start, start + SLAB_ROWS)
+    slab_rows = PRODUCTS_AT_ONCE // len(hosts) + 1
+    for start in range(0, len(guests), slab_rows):
+        slab = slice(start, start + slab_rows)
         yield slab, guests[slab] @ hosts.T / np.outer(guest_norms[slab], host_norms) >= threshold
 
 
