@@ -44,6 +44,20 @@ def test_links_just_above_the_threshold_are_mostly_found_and_none_below_it(spark
     assert link_recall(vectors, groups) == pytest.approx(n_links[:2500:50].mean())
 
 
+@pytest.mark.parametrize("shape", ["tight crowd", "loose crowd", "few directions"])
+def test_recall_holds_where_links_are_dense(spark, shape):
+    draw = np.random.default_rng(2)
+    points = draw.normal(size=(3000, 64))
+    if shape == "few directions":
+        points = points[:, :4] @ draw.normal(size=(4, 64))
+    else:
+        points[:1000] = points[-1] + points[:1000] * (0.05 if shape == "tight crowd" else 0.28)
+    true_links = (unit(points) @ unit(points).T >= 0.9).sum(axis=1) - 1
+    found = np.array([row[1] for row in sorted(rows_of(embedding_groups(frame(spark, enumerate(points), VECTORS))))])
+    assert (found <= true_links).all()
+    assert found.sum() > 0.97 * true_links.sum() > 50_000
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.llm.arrays import expand, flat_lists, mix
+from tickertone.llm.arrays import expand, flat_lists, mix, scale
 from tickertone.llm.frames import hash_fraction, summed
 from tickertone.session import materialize
 
@@ -37,7 +37,8 @@ def fit_cells(vectors: DataFrame, threshold: float, target_recall: float) -> Cel
 
     There are about twice the square root of the rows as cells, with ``MAX_CENTROID_VALUES`` numbers
     in all at most, which bounds their broadcast. They are fitted by distributed passes over a hash
-    sample of about ``SAMPLE_PER_CELL`` rows per cell, and no fewer than ``MIN_SAMPLE``.
+    sample of about ``SAMPLE_PER_CELL`` rows per cell, and no fewer than ``MIN_SAMPLE``. Of centroids that are
+    near-duplicates themselves only one stays, so a large group of near copies is not scattered over many cells.
 
     Each sampled vector is then given a made-up neighbour at just the ``threshold``, the hardest
     kind of link. Vectors visit the fewest cells that bring ``target_recall`` of these pairs together.
@@ -53,6 +54,7 @@ def fit_cells(vectors: DataFrame, threshold: float, target_recall: float) -> Cel
     centroids = directions(seeds["vector"], width)
     for _ in range(ITERATIONS):
         centroids = _recentred(sample, centroids)
+    centroids = _apart(centroids, threshold)
     n_visits = len(centroids)
     if target_recall < 1:
         met = np.cumsum(_visits_needed(sample, centroids, threshold))
@@ -108,6 +110,12 @@ def _recentred(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
     return np.where(sums.any(axis=1, keepdims=True), _unit(sums.astype(float)), centroids)
 
 
+def _apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
+    """The centroids that no earlier one is similar to."""
+    first_similar = [(slab @ centroids.T >= threshold - 1e-9).argmax(axis=1) for slab in _slabs(centroids, centroids)]
+    return centroids[np.concatenate(first_similar) == np.arange(len(centroids))]
+
+
 def _visits_needed(sample: DataFrame, centroids: np.ndarray, threshold: float) -> np.ndarray:
     """How many made-up pairs first meet with 1, 2, 3 and more visits."""
     shared = sample.sparkSession.sparkContext.broadcast(centroids)
@@ -120,6 +128,9 @@ def _visits_needed(sample: DataFrame, centroids: np.ndarray, threshold: float) -
         points = directions(batch["vector"], width)
         digests = batch["digest"].to_numpy().view(np.uint64)
         noise = mix(digests[:, None] + np.arange(width, dtype=np.uint64)) / 2.0**64 - 0.5
+        # Real neighbours may differ only in the directions in which the data vary, so half the pairs do.
+        one, other = (shared.value[scale(mix(digests, seed), len(shared.value))] for seed in (1, 2))
+        noise = np.where(digests[:, None] & 1, noise, one - other)
         aside = _unit(noise - (noise * points).sum(axis=1, keepdims=True) * points)
         # Both ends step away from the sampled vector, which lies unusually deep in the cell that it shaped.
         along, across = math.sqrt((1 + threshold) / 2) * points, math.sqrt((1 - threshold) / 2) * aside
