@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, TEXTS, extras_survive, numbered, plan_of, prose, with_extras
 from tests.support import frame, rows_of
-from tickertone.llm.token_counts import LAYOUT, RULES, count_tokens, joined_fields, line_sections
+from tickertone.llm.token_counts import LAYOUT, RULES, count_tokens, joined_fields, prose_sections
 from tickertone.llm.tokenizing import vocabulary_path
 
 RANKS, SETTINGS = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
@@ -54,11 +54,11 @@ def test_attribution_equals_brute_force(spark, tokenizer, vocabulary, rule):
     assert "Exchange" not in plan_of(counted)
 
 
-def test_lines_cover_every_token_of_long_and_odd_texts(spark, tokenizer):
+def test_sections_cover_every_token_of_long_and_odd_texts(spark, tokenizer):
     long_text = "\n".join(prose(seed, 2500) for seed in range(100))
     rows = [*enumerate([*ODD_TEXTS, long_text]), (None, "twice\n\n"), (None, "twice\n\n")]
     docs = with_extras(frame(spark, rows, TEXTS), "token_counts", "sections")
-    counted = count_tokens(docs, vocabulary_path(RANKS), line_sections("text"))
+    counted = count_tokens(docs, vocabulary_path(RANKS), prose_sections("text"))
     results = counted.collect()
     assert len(results) == len(rows) and extras_survive(counted, "token_counts")
     for row in results:
@@ -67,6 +67,13 @@ def test_lines_cover_every_token_of_long_and_odd_texts(spark, tokenizer):
         assert "".join(text[section.start : section.stop] for section in row.sections) == text
 
 
+def test_the_space_after_the_lead_goes_with_the_next_word(spark):
+    docs = numbered(spark, ["One two. Three. Four\nFive"])
+    row = count_tokens(docs, vocabulary_path(RANKS), prose_sections("text")).first()
+    wanted = [("lead", 0, 9, 3, 0), ("paragraph", 9, 21, 4, 1), ("paragraph", 21, 25, 1, 0)]
+    assert list(map(tuple, row.sections)) == wanted
+
+
 def test_a_huge_run_of_white_space_and_broken_bytes_are_counted(spark):
     # The second text is deliberately not UTF-8.
     docs = frame(spark, [(0, b" " * 1_500_000 + b"a"), (1, b"\xff")], "doc_id long, bytes binary")
@@ -82,6 +89,6 @@ def test_fields_share_a_token_across_their_border(spark):
 
 
 def test_an_empty_table_and_an_unknown_rule(spark):
-    assert count_tokens(numbered(spark, []), vocabulary_path(RANKS), line_sections("text")).collect() == []
+    assert count_tokens(numbered(spark, []), vocabulary_path(RANKS), prose_sections("text")).collect() == []
     with pytest.raises(ValueError, match="rule must be"):
-        count_tokens(numbered(spark, []), vocabulary_path(RANKS), line_sections("text"), rule="split")
+        count_tokens(numbered(spark, []), vocabulary_path(RANKS), prose_sections("text"), rule="split")

@@ -14,7 +14,7 @@ from tickertone.llm.lines import drop_common_lines
 from tickertone.llm.markup import declared_language, page_words
 from tickertone.llm.packing import pack_pieces, token_pieces
 from tickertone.llm.simhash import near_duplicate_groups
-from tickertone.llm.token_counts import count_tokens, line_sections
+from tickertone.llm.token_counts import count_tokens, prose_sections
 from tickertone.llm.tokenizing import vocabulary_path
 from tickertone.llm.url_filters import ALLOW, BLOCK, judge_urls, site_rules
 from tickertone.llm.warc import page_chunks, page_records
@@ -111,7 +111,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_token_counts(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Count each document's tokens, in all and for its lead and each of its paragraphs."""
     docs = read_corpus(spark, data_dir, "documents")
-    counted = count_tokens(docs, vocabulary_path(COUNTING_VOCABULARY, vocabulary_dir), line_sections("text"))
+    counted = count_tokens(docs, vocabulary_path(COUNTING_VOCABULARY, vocabulary_dir), prose_sections("text"))
     return counted.select("doc_id", "n_tokens", "n_crossing", "sections")
 
 

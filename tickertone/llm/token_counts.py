@@ -28,14 +28,14 @@ COUNTS = (
 )
 
 
-def line_sections(text: Column | str) -> Column:
-    """A layout in which the first line is the ``lead`` and each further one a ``paragraph``.
+def prose_sections(text: Column | str) -> Column:
+    """A layout of the first sentence as the ``lead``, and the rest of each line as a ``paragraph``.
 
-    A line feed belongs to the line that it ends.
+    The spaces or the line feed that end a section belong to it.
     """
-    lines = F.regexp_extract_all(text, F.lit(r"[^\n]*+\n|[^\n]++"), 0)
+    parts = F.regexp_extract_all(text, F.lit(r"\A[^\n]*?[.!?] ++|[^\n]*+\n|[^\n]++"), 0)
     return F.transform(
-        lines, lambda line, n: _section(F.when(n == 0, "lead").otherwise("paragraph"), 0, F.length(line))
+        parts, lambda part, n: _section(F.when(n == 0, "lead").otherwise("paragraph"), 0, F.length(part))
     )
 
 
