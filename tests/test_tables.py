@@ -47,7 +47,7 @@ def test_compaction_leaves_untouched_months_alone(spark, tmp_path):
     for amount in (1, 2):
         table.upsert(frame(spark, [(day(40), amount)], columns))
     assert [path.name for path in tmp_path.glob("*/change=compact/month=*")] == ["month=202502"]
-    assert_same(table.read(), [(day(0), 0), (day(40), 2), (day(41), 0)])
+    assert_same(StoredTable(spark, str(tmp_path), ["day"]).read(), [(day(0), 0), (day(40), 2), (day(41), 0)])
     table.upsert(frame(spark, [(day(0), 3), (day(41), 3)], columns))
     assert_same(table.read_days([day(0), day(40)]), [(day(0), 3), (day(40), 2)])
     assert_same(table.read_since(day(41)), [(day(41), 3)])

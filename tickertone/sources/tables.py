@@ -132,10 +132,11 @@ class StoredTable:
     def _live_versions(self) -> dict[int, list[str]]:
         """For each month, as in 202501, the versions that hold its rows, oldest first."""
         finished = self._finished_versions()
-        if not self.dated_by:
+        folders = files.find(self.spark, self.path, "version=*/change=*/month=*")
+        if not (folders or self.dated_by):
             return {UNDATED: finished} if finished else {}
         live, finished = defaultdict(list), set(finished)
-        for folder in files.find(self.spark, self.path, "version=*/change=*/month=*"):
+        for folder in folders:
             version, month = folder.split("/month=")
             if version in finished:
                 earlier = [] if version.endswith("compact") else live[int(month)]
