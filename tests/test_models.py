@@ -165,7 +165,7 @@ def test_auto_select_saves_winners_that_reproduce_their_scores(spark, market_dir
 
     held = winners.groupby("ticker").prediction.shift(fill_value=0)
     runs = (1 + held * winners.returns).groupby([winners.ticker, winners.model_type])
-    expected = [(*run, len(growth), growth.prod() - 1) for run, growth in runs]
+    expected = [(ticker, name, LENGTHS[ticker], growth.prod() - 1) for (ticker, name), growth in runs]
     check_trades(in_order(backtest_saved_winners(features, str(tmp_path)).fillna(0, "prediction")))
     assert_same(StoredTable(spark, f"{tmp_path}/final_results", ["ticker"]).read(), expected)
 
