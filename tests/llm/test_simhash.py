@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, prose, smallest_reachable, with_extras
-from tests.support import frame, rows_of
+from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, plan_of, prose, smallest_reachable, with_extras
+from tests.support import configured, frame, rows_of
 from tickertone.llm.pigeonhole import (
     allocate_thresholds,
     bit_correlations,
@@ -97,7 +97,9 @@ def test_one_row_of_each_group_stays_despite_odd_ids(spark):
     one, two = prose(1, 80), prose(2, 80)
     rows = [(4, one), (4, one), (9, one.upper()), (7, two), (None, two), (None, two), (2, None), (1, "")]
     docs = with_extras(frame(spark, rows, TEXTS), "row_key", "fingerprint", "component_id")
-    kept = drop_near_duplicates(docs)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = drop_near_duplicates(docs)
+        assert "Exchange" not in plan_of(kept).partition("LeftSemi")[0]
     extras = ("row_key", "fingerprint", "component_id", "a.b")
     assert kept.columns == docs.columns
     assert rows_of(kept) == [(*row, *extras) for row in [(1, ""), (4, one), (7, two), (None, two)]]

@@ -59,16 +59,17 @@ def drop_near_duplicates(
 
     Of rows with a null id, one stays for each distinct text.
     """
-    key, own_id = spare_name(docs, "row_key"), F.col("row_key.id")
+    key, own_id = [spare_name(docs, "id_hash"), spare_name(docs, "text_hash")], F.col("row_key.id")
     groups = _groups(docs, shingle_words, max_distance, id_col, text_col)
     leaders = (
         groups.where(own_id.eqNullSafe(F.col("component_id")))
         .groupBy(own_id.alias("id"), F.when(own_id.isNull(), F.col("row_key.text_hash")))
         .agg(F.min("row_key.text_hash").alias("text_hash"))
-        .select(F.struct("id", "text_hash").alias(key))
+        .select(F.xxhash64("id"), "text_hash")
     )
-    kept = docs.withColumn(key, row_key(id_col, text_col)).join(leaders, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # On plain columns, the join and the removal of repeats share one shuffle of the texts.
+    keyed = docs.withColumns(dict(zip(key, [F.xxhash64(id_col), F.xxhash64(text_col)])))
+    return keyed.join(leaders.toDF(*key), key, "left_semi").dropDuplicates(key).drop(*key)
 
 
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
