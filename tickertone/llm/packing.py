@@ -24,7 +24,7 @@ from tickertone.llm.tokenizing import ID_BYTES, id_encoder
 from tickertone.session import materialize
 
 CAPACITY = 4096
-TEXT_BYTES_AT_ONCE = 6 << 20
+TEXT_BYTES_AT_ONCE = 3 << 20
 RANK_SALTS = 1024
 PIECE = "start long, length long, ids binary, doc_tokens long"
 
@@ -56,6 +56,8 @@ def token_pieces(
                 pieces = [ids[at : at + step] for ids in encoded for at in range(0, len(ids), step)]
                 lengths = np.minimum(totals[doc] - starts, capacity)
                 yield pa.record_batch([batch[0][rows].take(doc), starts, lengths, pieces, totals[doc]], names)
+                # Arrow would keep its peak for good, in a worker that later stages use again.
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(id_col, utf8(text_col))
     schema = StructType([texts.schema[0], *StructType.fromDDL(PIECE)])
