@@ -110,6 +110,8 @@ class StoredTable:
         writer = rows.write
         if self.dated_by:
             rows = rows.withColumn("month", 100 * F.year(self.dated_by) + F.month(self.dated_by))
+            # Otherwise every task would write a small file to every month. A large month is split.
+            rows = rows if change == "compact" else rows.hint("rebalance", "month")
             writer = rows.sortWithinPartitions("month", self.dated_by).write.partitionBy("month")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{files.next_version(self.spark, self.path)}/change={change}")
