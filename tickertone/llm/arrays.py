@@ -24,6 +24,13 @@ def scale(hashes: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
     return ((hashes >> 32) * np.asarray(sizes).astype(np.uint64) >> 32).view(np.int64)
 
 
+def sorted_distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order, by sorting, which beats hashing when most of them differ."""
+    ordered, first = np.sort(values), np.ones(len(values), bool)
+    first[1:] = ordered[1:] != ordered[:-1]
+    return ordered[first]
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive runs of these sizes begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -59,6 +66,19 @@ def as_lists(values: np.ndarray | pa.Array, owners: np.ndarray, count: int) -> p
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the numbers from each offset to the next, which Spark moves faster than lists."""
+    buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int64)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def flat_blobs(blobs: pa.Array | pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the offsets that ``as_blobs`` was given."""
+    parts = blobs.to_numpy(zero_copy_only=False)
+    values = np.frombuffer(b"".join(parts), kind)
+    return values, offsets_of(list(map(len, parts))) // values.itemsize
+
+
 def as_structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Arrays of equal length as one array of structs."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -19,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 from tickertone.llm.arrays import as_lists, as_structs, flat_lists, mix, offsets_of, scale
 from tickertone.llm.bloom import build_filter, quantise, read_levels, typical_count
 from tickertone.llm.frames import spare_name, utf8
-from tickertone.llm.probing import MAX_BROADCAST_BYTES, Ask, Probe, ShardedArrays, with_probed
+from tickertone.llm.probing import MAX_BROADCAST_BYTES, Ask, Probe, ShardedArrays, ShortKeys, with_probed
 from tickertone.llm.texts import text_portions, word_runs
 from tickertone.session import materialize
 
@@ -83,14 +83,14 @@ def train_ngram_model(
     partials = texts.mapInArrow(lambda batches: _count(batches, order, n_shards), PARTIAL_COUNTS)
     shards = materialize(partials.groupBy("shard").applyInArrow(build, SHARD), "ngram-model")
     n_tokens, n_distinct = shards.agg(F.sum("n_tokens"), F.sum(F.size("counts"))).first()
-    return NgramModel(ShardedArrays(shards, n_shards, _read), order, min_count, n_tokens or 0, n_distinct or 0)
+    arrays = ShardedArrays(shards, n_shards, _read, ShortKeys(_is_ngram, _within_shard, _as_ngram))
+    return NgramModel(arrays, order, min_count, n_tokens or 0, n_distinct or 0)
 
 
 def score_texts(
     docs: DataFrame,
     model: NgramModel,
     smoothing: Smoothing = Smoothing(),
-    id_col: str = "doc_id",
     text_col: str = "text",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
@@ -103,11 +103,9 @@ def score_texts(
     order, min_count = model.order, model.min_count
     mass = model.n_tokens + smoothing.added * (model.n_distinct + 1)
 
-    def keys_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def keys_of(texts: list[bytes]) -> np.ndarray:
         tokens, sizes = _tokens(texts)
-        owners = np.repeat(np.arange(len(texts)), sizes)
-        longer = [(keys[whole], owners[whole]) for keys, whole in _ngrams(tokens, sizes, order)]
-        return tuple(map(np.concatenate, zip((tokens, owners), *longer)))
+        return np.concatenate([tokens, *(keys[whole] for keys, whole in _ngrams(tokens, sizes, order))])
 
     def score(texts: list[bytes], ask: Ask) -> pa.Array:
         tokens, sizes = _tokens(texts)
@@ -133,7 +131,7 @@ def score_texts(
 
     name = spare_name(docs, "scores")
     probe = Probe(keys_of, score, SCORES)
-    scored = with_probed(docs, name, model.arrays, probe, id_col, text_col, max_broadcast_bytes)
+    scored = with_probed(docs, name, model.arrays, probe, text_col, max_broadcast_bytes)
     fields = scored.schema[name].dataType.fieldNames()
     return scored.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
@@ -157,11 +155,20 @@ def _ngrams(tokens: np.ndarray, sizes: np.ndarray, order: int) -> Iterator[tuple
         yield keys, position >= length - 2
 
 
+def _is_ngram(keys: np.ndarray) -> np.ndarray:
+    return keys & IS_NGRAM == 1
+
+
 def _within_shard(ngrams: np.ndarray) -> np.ndarray:
     """32 bits tell a shard's n-grams apart far better than its filter does, and halve the shuffle."""
     return (ngrams >> 1).astype(np.int32)
 
 
+def _as_ngram(within_shard: np.ndarray) -> np.ndarray:
+    """A key that its shard takes for the n-gram with these 32 bits."""
+    return within_shard.astype(np.uint64) << 1 | IS_NGRAM
+
+
 def _count(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iterator[pa.RecordBatch]:
     held = []
     for batch in batches:
@@ -181,7 +188,7 @@ def _partial_counts(held: list[np.ndarray], n_shards: int) -> pa.RecordBatch:
     shard = scale(keys, n_shards)
     opens = np.append(True, shard[1:] != shard[:-1])
     row, n_rows = np.cumsum(opens, dtype=np.int32) - 1, int(opens.sum())
-    ngram, counts = keys & IS_NGRAM == 1, counts.astype(np.int32)
+    ngram, counts = _is_ngram(keys), counts.astype(np.int32)
     return pa.record_batch(
         {
             "shard": shard[opens],
@@ -214,7 +221,7 @@ def _build_shard(partials: pa.Table, min_count: int, bits_per_entry: int) -> pa.
 
 def _read(shards: pa.Table, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The exact count of each token and the level of each n-gram."""
-    values, ngram = np.zeros(len(keys), np.int64), keys & IS_NGRAM == 1
+    values, ngram = np.zeros(len(keys), np.int64), _is_ngram(keys)
     words, starts = flat_lists(shards["filter"])
     row, short_keys = rows[ngram], _within_shard(keys[ngram]).astype(np.uint64)
     values[ngram] = read_levels(words.view(np.uint64), starts[row], np.diff(starts)[row], short_keys)

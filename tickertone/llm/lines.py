@@ -63,7 +63,6 @@ def drop_common_lines(
     docs: DataFrame,
     min_documents: int = 10,
     index: LineIndex | None = None,
-    id_col: str = "doc_id",
     text_col: str = "text",
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
@@ -81,7 +80,9 @@ def drop_common_lines(
 
     def clean(texts: list[bytes], ask: Ask) -> pa.Array:
         lines, keys, filled, n_lines = _split(texts)
-        common = (filled & (ask(keys) >= min_documents)).tolist()
+        counts = np.zeros(len(keys), np.int64)
+        counts[filled] = ask(keys[filled])
+        common = (counts >= min_documents).tolist()
         starts = offsets_of(n_lines).tolist()
         kept = [[lines[n] for n in range(*span) if not common[n]] for span in zip(starts, starts[1:])]
         return as_structs(
@@ -91,8 +92,8 @@ def drop_common_lines(
         )
 
     name = spare_name(docs, "cleaned")
-    probe = Probe(_line_keys, clean, "text binary, n_lines long, n_dropped long")
-    cleaned = with_probed(docs, name, index.arrays, probe, id_col, text_col, max_broadcast_bytes)
+    probe = Probe(lambda texts: _line_keys(texts)[0], clean, "text binary, n_lines long, n_dropped long")
+    cleaned = with_probed(docs, name, index.arrays, probe, text_col, max_broadcast_bytes)
     result = F.col(name)
     columns = {text_col: result.text.cast("string"), "n_lines": result.n_lines, "n_dropped": result.n_dropped}
     return cleaned.withColumns(columns).drop(name)

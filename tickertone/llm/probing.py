@@ -1,33 +1,52 @@
 """Let documents probe compact arrays that are sharded by key.
 
 Arrays that fit a size bound are broadcast, and documents probe them where they lie. Larger arrays
-stay in their shards: the keys travel there, and the answers that are not zero travel back. Both
-ways give the same result.
+stay in their shards: each parcel of documents sends each shard one row with its distinct keys, and
+gets back just their values, in the same order. Both ways give the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tickertone.llm.arrays import as_lists, flat_lists, scale
-from tickertone.llm.frames import spare_name
+from tickertone.llm.arrays import as_blobs, as_lists, flat_blobs, scale, sorted_distinct
+from tickertone.llm.parcels import store_parcels, unpack
 from tickertone.llm.texts import map_texts
-from tickertone.llm.tiles import meet_in_cells
-from tickertone.session import materialize
 
 MAX_BROADCAST_BYTES = 128 << 20
-PROBES_AT_ONCE = 1_000_000
+# A shard answers at one time for about so much text, and for at most about so many parcels.
+TEXT_BYTES_PER_LANE = 16 << 20
+PARCELS_PER_LANE = 500_000
+REQUESTS = "shard long, parcel long, long_keys binary, short_keys binary"
+ANSWERS = "shard long, parcel long, long_values binary, short_values binary"
 
 Ask = Callable[[np.ndarray], np.ndarray]
 ReadShards = Callable[[pa.Table, np.ndarray, np.ndarray], np.ndarray]
 
 
+@dataclass(frozen=True)
+class ShortKeys:
+    """Keys that can travel as 32 bits, and whose values fit a byte.
+
+    ``among(keys)`` marks them, ``shorten`` makes them signed 32-bit numbers, and ``widen`` turns these
+    into keys that have the same values within their shard.
+    """
+
+    among: Callable[[np.ndarray], np.ndarray]
+    shorten: Callable[[np.ndarray], np.ndarray]
+    widen: Callable[[np.ndarray], np.ndarray]
+
+
+NO_SHORT_KEYS = ShortKeys(lambda keys: np.zeros(len(keys), bool), np.int32, np.uint64)
+
+
 @dataclass(frozen=True)
 class ShardedArrays:
     """A stored table with a row for each shard that has keys: ``shard``, ``n_bytes`` and its arrays.
@@ -39,6 +58,7 @@ class ShardedArrays:
     shards: DataFrame
     n_shards: int
     read: ReadShards
+    short_keys: ShortKeys = NO_SHORT_KEYS
 
     def n_bytes(self) -> int:
         """The size of all arrays."""
@@ -49,11 +69,11 @@ class ShardedArrays:
 class Probe:
     """What texts ask of the arrays, and what they make of the answers.
 
-    ``keys_of(texts)`` gives all the keys that the texts may ask for, and the number of each key's text.
+    ``keys_of(texts)`` gives all the keys that the texts may ask for, in any order and with repeats.
     ``compute(texts, ask)`` gives one value of the type ``returns`` per text.
     """
 
-    keys_of: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+    keys_of: Callable[[list[bytes]], np.ndarray]
     compute: Callable[[list[bytes], Ask], pa.Array]
     returns: str
 
@@ -82,13 +102,12 @@ def with_probed(
     name: str,
     arrays: ShardedArrays,
     probe: Probe,
-    id_col: str,
     text_col: str,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add the column ``name``, which ``probe`` computes from each text and the arrays."""
     if arrays.n_bytes() > max_broadcast_bytes:
-        return _with_routed(docs, name, arrays, probe, id_col, text_col)
+        return _with_routed(docs, name, arrays, probe, text_col)
     table = arrays.shards.toArrow().sort_by("shard").combine_chunks()
     shared = docs.sparkSession.sparkContext.broadcast(table)
     n_shards, read, compute = arrays.n_shards, arrays.read, probe.compute
@@ -114,44 +133,93 @@ def _asking(table: pa.Table, n_shards: int, read: ReadShards) -> Ask:
     return ask
 
 
-def _with_routed(
-    docs: DataFrame, name: str, arrays: ShardedArrays, probe: Probe, id_col: str, text_col: str
-) -> DataFrame:
-    """Send the keys to their shards. Answers name their keys, so rows may safely share a ticket."""
-    read, compute = arrays.read, probe.compute
-    ticket, found = spare_name(docs, "ticket"), spare_name(docs, "answers")
+def _with_routed(docs: DataFrame, name: str, arrays: ShardedArrays, probe: Probe, text_col: str) -> DataFrame:
+    """Send each parcel's keys to their shards, and compute its rows' results from the values that return."""
+    n_shards, short_keys = arrays.n_shards, arrays.short_keys
+
+    def keys_in(rows: pa.BinaryScalar) -> np.ndarray:
+        return sorted_distinct(np.concatenate([probe.keys_of(texts) for _, texts in unpack(rows)]))
+
+    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for parcel, rows in zip(batch["parcel"].to_pylist(), batch["rows"]):
+                yield _requests(parcel, keys_in(rows), n_shards, short_keys)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, answers in zip(batch["rows"], batch["answers"]):
+                ask = _recalling(keys_in(rows), answers.values, short_keys)
+                for portion, texts in unpack(rows):
+                    yield portion.append_column("result", probe.compute(texts, ask))
+
+    others = F.struct("*").withField(text_col, F.lit(False))
+    wrapped = docs.select(F.col(text_col).alias("text"), others.alias("row"))
+    parcels = store_parcels(wrapped)
+    answers = _answers(parcels.mapInArrow(request, REQUESTS), arrays, _lane_count(parcels, n_shards))
+    in_order = F.sort_array(F.collect_list(F.struct("shard", "long_values", "short_values")))
+    answered = parcels.join(answers.groupBy("parcel").agg(in_order.alias("answers")).hint("merge"), "parcel", "left")
+    schema = StructType([*wrapped.schema, StructField("result", StructType.fromDDL(probe.returns))])
+    finished = answered.select("rows", F.coalesce("answers", F.array()).alias("answers")).mapInArrow(finish, schema)
+    restored = finished.withColumn("row", F.col("row").withField(text_col, F.col("text")))
+    return restored.select("row.*", F.col("result").alias(name))
+
+
+def _requests(parcel: int, keys: np.ndarray, n_shards: int, short_keys: ShortKeys) -> pa.RecordBatch:
+    """One row for each shard that has any of these sorted keys."""
+    shard, short = scale(keys, n_shards), short_keys.among(keys)
+    shards = sorted_distinct(shard)
+    bounds = np.append(shards, n_shards)
+    return pa.record_batch(
+        {
+            "shard": shards,
+            "parcel": np.full(len(shards), parcel),
+            "long_keys": as_blobs(keys[~short], np.searchsorted(shard[~short], bounds)),
+            "short_keys": as_blobs(short_keys.shorten(keys[short]), np.searchsorted(shard[short], bounds)),
+        }
+    )
 
-    def answer(shard: pa.Table, probes: pa.Table) -> pa.Table:
-        values = np.zeros(len(probes), np.int64)
-        if len(shard) and len(probes):
-            values[:] = read(shard, np.zeros(len(probes), np.int64), probes["key"].to_numpy().view(np.uint64))
-        return probes.select(["ticket", "key"]).append_column("value", pa.array(values)).filter(values != 0)
 
-    def finish(texts: list[bytes], key_lists: pa.Array, value_lists: pa.Array) -> pa.Array:
-        known, first = np.unique(flat_lists(key_lists)[0].view(np.uint64), return_index=True)
-        values = np.append(flat_lists(value_lists)[0][first], 0)
+def _lane_count(parcels: DataFrame, n_shards: int) -> int:
+    """How many copies of each shard share its requests, so that a small model can serve a large corpus."""
+    n_parcels, n_bytes = parcels.agg(F.count("*"), F.sum("n_bytes")).first()
+    return max((n_bytes or 0) // (n_shards * TEXT_BYTES_PER_LANE), n_parcels // PARCELS_PER_LANE) + 1
 
-        def ask(keys: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(known, keys)
-            return np.where(np.append(known, np.uint64(0))[at] == keys, values[at], 0)
 
-        return compute(texts, ask)
+def _answers(requests: DataFrame, arrays: ShardedArrays, n_lanes: int) -> DataFrame:
+    """The values of each request's keys. A shard without a row answers with zeros."""
+    read, widen = arrays.read, arrays.short_keys.widen
 
-    asked = docs.select(
-        F.xxhash64(id_col, text_col).alias("ticket"), distinct_keys(probe.keys_of, text_col).alias("keys")
-    )
-    probes = materialize(asked, "probes").select("ticket", F.explode("keys").alias("key"))
-    answers = meet_in_cells(
-        arrays.shards.withColumns({"cell": F.col("shard"), "spread": F.lit(0)}),
-        probes.withColumns({"cell": shard_of("key", arrays.n_shards), "spread": F.xxhash64("ticket", "key")}),
-        answer,
-        "ticket long, key long, value long",
-        max_members=1,
-        max_visitors=PROBES_AT_ONCE,
-    )
-    per_ticket = answers.groupBy(F.col("ticket").alias(ticket)).agg(
-        F.collect_list(F.struct("key", "value")).alias(found)
-    )
-    answered = docs.join(per_ticket, F.xxhash64(id_col, text_col) == F.col(ticket), "left")
-    result = map_texts(lambda: finish, probe.returns, text_col, F.col(found)["key"], F.col(found)["value"])
-    return answered.withColumn(name, result).drop(ticket, found)
+    def answer(shard: pa.Table, asked: pa.Table) -> pa.Table:
+        def values(keys: np.ndarray) -> np.ndarray:
+            zeros = np.zeros(len(keys), np.int64)
+            return read(shard, zeros, keys) if len(shard) and len(keys) else zeros
+
+        long_keys, long_offsets = flat_blobs(asked["long_keys"], np.uint64)
+        short_keys, short_offsets = flat_blobs(asked["short_keys"], np.int32)
+        return pa.table(
+            {
+                "shard": asked["shard"],
+                "parcel": asked["parcel"],
+                "long_values": as_blobs(values(long_keys).astype(np.int64), long_offsets),
+                "short_values": as_blobs(values(widen(short_keys)).astype(np.uint8), short_offsets),
+            }
+        )
+
+    copies = arrays.shards.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+    spread = requests.withColumn("lane", F.pmod(F.hash("parcel"), F.lit(n_lanes)))
+    return copies.groupBy("shard", "lane").cogroup(spread.groupBy("shard", "lane")).applyInArrow(answer, ANSWERS)
+
+
+def _recalling(asked: np.ndarray, answers: pa.StructArray, short_keys: ShortKeys) -> Ask:
+    """Look up keys among the sorted ones that were asked. Shards are ranges, so their answers are in that order."""
+    values, short = np.zeros(len(asked), np.int64), short_keys.among(asked)
+    values[~short] = flat_blobs(answers.field("long_values"), np.int64)[0]
+    values[short] = flat_blobs(answers.field("short_values"), np.uint8)[0]
+
+    def ask(keys: np.ndarray) -> np.ndarray:
+        # A search for sorted keys stays in the processor's cache.
+        order, found = np.argsort(keys), np.empty(len(keys), np.int64)
+        found[order] = values[np.searchsorted(asked, keys[order])]
+        return found
+
+    return ask
