@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_TEXTS, TEXTS, extras_survive, numbered, plan_of, prose, with_extras
 from tests.support import assert_same, frame, rows_of, sample_dir
 from tickertone.llm.bloom import build_filter, quantise, read_levels
-from tickertone.llm.language_model import score_texts, train_ngram_model
+from tickertone.llm.language_model import FOLD, score_texts, train_ngram_model
 from tickertone.llm.queries import document_likelihoods
+from tickertone.llm.texts import WordSpans
 
 SENTENCE = "the quick brown fox jumps over the lazy dog"
 TRAINING = [*(prose(seed, 150, 60) for seed in range(30)), *ODD_TEXTS, *[SENTENCE] * 40]
@@ -56,6 +58,14 @@ def roomy_model(spark):
     return train_ngram_model(numbered(spark, TRAINING), bits_per_entry=2000)
 
 
+def test_words_share_a_hash_only_if_they_are_equal():
+    pieces = [b"", b"\0", b"a", b"\0" * 8, b"abcdefgh", b"abcdefgi", b"\xc3\xa9", b"x" * 64]
+    words = sorted({b"".join(parts) for parts in product(pieces, repeat=5)} - {b""})
+    hashes = WordSpans([b" ".join(words), b"", b"\t\r\n".join(words).upper()], FOLD).hashes()
+    assert len(set(hashes.tolist())) == len(words)
+    assert (hashes[: len(words)] == hashes[len(words) :]).all()
+
+
 def test_counts_are_quantised_by_doublings():
     assert quantise(np.array([0, 1, 2, 3, 4, 7, 8, 2**40]), 1).tolist() == [0, 1, 2, 2, 3, 3, 4, 41]
     assert quantise(np.array([1, 2, 3, 4, 8]), 2).tolist() == [0, 1, 1, 2, 3]

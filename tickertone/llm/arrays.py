@@ -31,6 +31,13 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[first]
 
 
+def shard_ranges(keys: np.ndarray, n_shards: int, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shards that have any of the sorted keys, and their offsets among the unmarked and the marked keys."""
+    shard = scale(keys, n_shards)
+    bounds = np.append(sorted_distinct(shard), n_shards)
+    return bounds[:-1], np.searchsorted(shard[~marked], bounds), np.searchsorted(shard[marked], bounds)
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """Where consecutive runs of these sizes begin, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -14,13 +14,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from tickertone.llm.arrays import as_lists, as_structs, flat_lists, mix, offsets_of, scale
+from tickertone.llm.arrays import as_blobs, as_structs, flat_blobs, flat_lists, mix, offsets_of, shard_ranges
 from tickertone.llm.bloom import build_filter, quantise, read_levels, typical_count
 from tickertone.llm.frames import spare_name, utf8
 from tickertone.llm.probing import MAX_BROADCAST_BYTES, Ask, Probe, ShardedArrays, ShortKeys, with_probed
-from tickertone.llm.texts import text_portions, word_runs
+from tickertone.llm.texts import WordSpans, text_portions
 from tickertone.session import materialize
 
 TEXT_BYTES_PER_SHARD = 8 << 20
@@ -29,11 +28,12 @@ KEYS_AT_ONCE = 2_000_000
 
 # The lowest bit of a key says whether it stands for a token (0) or for a longer n-gram (1).
 IS_NGRAM = np.uint64(1)
-END = np.array([xxh3_64_intdigest(b" end ")], np.uint64)
+END = np.uint64(0)
 
-PARTIAL_COUNTS = (
-    "shard long, tokens array<long>, token_counts array<int>, ngrams array<int>, ngram_counts array<int>"
-)
+# Lower-cases A to Z, and turns all ASCII white space into spaces.
+FOLD = bytes(32 if 9 <= code <= 13 else code for code in range(256)).lower()
+
+PARTIAL_COUNTS = "shard long, tokens binary, token_counts binary, ngrams binary, ngram_counts binary"
 SHARD = "shard long, n_bytes long, n_tokens long, tokens array<long>, counts array<long>, filter array<long>"
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 
@@ -138,12 +138,8 @@ def score_texts(
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The keys of all tokens in order, and each text's number of tokens."""
-    parts, sizes = [], []
-    for text in texts:
-        runs = [np.fromiter(map(xxh3_64_intdigest, run), np.uint64, len(run)) for run in word_runs(text.lower())]
-        parts += [*runs, END]
-        sizes.append(sum(map(len, runs)) + 1)
-    return np.concatenate(parts) & ~IS_NGRAM, np.array(sizes)
+    words = WordSpans(texts, FOLD)
+    return np.insert(words.hashes() & ~IS_NGRAM, words.first_of_text[1:], END), np.diff(words.first_of_text) + 1
 
 
 def _ngrams(tokens: np.ndarray, sizes: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -185,28 +181,27 @@ def _count(batches: Iterator[pa.RecordBatch], order: int, n_shards: int) -> Iter
 def _partial_counts(held: list[np.ndarray], n_shards: int) -> pa.RecordBatch:
     """One row for each shard that has any of these keys."""
     keys, counts = np.unique(np.concatenate(held), return_counts=True)
-    shard = scale(keys, n_shards)
-    opens = np.append(True, shard[1:] != shard[:-1])
-    row, n_rows = np.cumsum(opens, dtype=np.int32) - 1, int(opens.sum())
     ngram, counts = _is_ngram(keys), counts.astype(np.int32)
+    shards, token_offsets, ngram_offsets = shard_ranges(keys, n_shards, ngram)
     return pa.record_batch(
         {
-            "shard": shard[opens],
-            "tokens": as_lists(keys[~ngram].view(np.int64), row[~ngram], n_rows),
-            "token_counts": as_lists(counts[~ngram], row[~ngram], n_rows),
-            "ngrams": as_lists(_within_shard(keys[ngram]), row[ngram], n_rows),
-            "ngram_counts": as_lists(counts[ngram], row[ngram], n_rows),
+            "shard": shards,
+            "tokens": as_blobs(keys[~ngram], token_offsets),
+            "token_counts": as_blobs(counts[~ngram], token_offsets),
+            "ngrams": as_blobs(_within_shard(keys[ngram]), ngram_offsets),
+            "ngram_counts": as_blobs(counts[ngram], ngram_offsets),
         }
     )
 
 
 def _build_shard(partials: pa.Table, min_count: int, bits_per_entry: int) -> pa.Table:
-    def totals(keys: str, counts: str) -> tuple[np.ndarray, np.ndarray]:
-        distinct, place = np.unique(flat_lists(partials[keys])[0].astype(np.uint64), return_inverse=True)
-        return distinct, np.bincount(place, flat_lists(partials[counts])[0]).astype(np.int64)
+    def totals(keys: str, kind: type, counts: str) -> tuple[np.ndarray, np.ndarray]:
+        distinct, place = np.unique(flat_blobs(partials[keys], kind)[0], return_inverse=True)
+        sums = np.bincount(place, flat_blobs(partials[counts], np.int32)[0])
+        return distinct.astype(np.uint64), sums.astype(np.int64)
 
-    tokens, counts = totals("tokens", "token_counts")
-    ngrams, ngram_counts = totals("ngrams", "ngram_counts")
+    tokens, counts = totals("tokens", np.uint64, "token_counts")
+    ngrams, ngram_counts = totals("ngrams", np.int32, "ngram_counts")
     words = build_filter(ngrams, quantise(ngram_counts, min_count), bits_per_entry)
     row = {
         "shard": partials["shard"][0].as_py(),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from tickertone.llm.arrays import as_blobs, as_lists, flat_blobs, scale, sorted_distinct
+from tickertone.llm.arrays import as_blobs, as_lists, flat_blobs, scale, shard_ranges, sorted_distinct
 from tickertone.llm.parcels import store_parcels, unpack
 from tickertone.llm.texts import map_texts
 
@@ -166,15 +166,14 @@ def _with_routed(docs: DataFrame, name: str, arrays: ShardedArrays, probe: Probe
 
 def _requests(parcel: int, keys: np.ndarray, n_shards: int, short_keys: ShortKeys) -> pa.RecordBatch:
     """One row for each shard that has any of these sorted keys."""
-    shard, short = scale(keys, n_shards), short_keys.among(keys)
-    shards = sorted_distinct(shard)
-    bounds = np.append(shards, n_shards)
+    short = short_keys.among(keys)
+    shards, long_offsets, short_offsets = shard_ranges(keys, n_shards, short)
     return pa.record_batch(
         {
             "shard": shards,
             "parcel": np.full(len(shards), parcel),
-            "long_keys": as_blobs(keys[~short], np.searchsorted(shard[~short], bounds)),
-            "short_keys": as_blobs(short_keys.shorten(keys[short]), np.searchsorted(shard[short], bounds)),
+            "long_keys": as_blobs(keys[~short], long_offsets),
+            "short_keys": as_blobs(short_keys.shorten(keys[short]), short_offsets),
         }
     )
 

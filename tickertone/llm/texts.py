@@ -1,22 +1,57 @@
-"""Hand whole texts to Python in portions of bounded size."""
+"""Hand whole texts to Python in portions of bounded size, and find their words."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickertone.llm.arrays import portions
+from tickertone.llm.arrays import expand, mix, offsets_of, portions
 from tickertone.llm.frames import utf8
 
 PORTION_BYTES = 1 << 20
 WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
+class WordSpans:
+    """The words of several texts, numbered consecutively, without a Python object for any of them.
+
+    ``fold`` is a translation table for bytes that turns all that lies between words into spaces.
+    """
+
+    def __init__(self, texts: list[bytes], fold: bytes) -> None:
+        self.flat = b" ".join([b"", *texts, b" " * 8]).translate(fold)
+        inside = np.frombuffer(self.flat, np.uint8) != 32
+        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.first_of_text = np.searchsorted(self.starts, offsets_of([len(text) + 1 for text in texts]))
+        self._eight_bytes = np.ndarray(len(self.flat) - 7, "<u8", self.flat, strides=(1,))
+
+    def text_of(self, words: np.ndarray) -> np.ndarray:
+        """The number of the text that each word belongs to."""
+        return np.searchsorted(self.first_of_text, words, "right") - 1
+
+    def heads(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The first eight bytes of each span, or all of a shorter one, as a number."""
+        return self._eight_bytes[starts] << 8 * (8 - np.minimum(lengths, 8).view(np.uint64))
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole word, to which every eight bytes add a share that depends on their place."""
+        lengths = self.ends - self.starts
+        hashes = mix(mix(self.heads(self.starts, lengths)) + lengths.view(np.uint64))
+        longer = np.flatnonzero(lengths > 8)
+        owner, place = expand(np.ones_like(longer), (lengths[longer] + 7) // 8)
+        word = longer[owner]
+        pieces = self.heads(self.starts[word] + 8 * place, lengths[word] - 8 * place)
+        np.add.at(hashes, word, mix(mix(pieces) + place.view(np.uint64)))
+        return hashes
+
+
 def text_portions(texts: pa.Array) -> Iterator[tuple[slice, list[bytes]]]:
     """Consecutive whole texts, about a megabyte at a time, with their place in the array."""
     for rows in portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES):

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickertone.llm.arrays import expand, mix, offsets_of, portions, scale
+from tickertone.llm.arrays import expand, mix, portions, scale
+from tickertone.llm.texts import WordSpans
 
 MAX_BLOCK_WORDS = 3
 SLOTS_PER_PATTERN = 32
@@ -25,20 +26,11 @@ COMPARISONS_AT_ONCE = 100_000
 FOLD = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 
 
-class Words:
-    """The words of several texts, numbered consecutively."""
+class Words(WordSpans):
+    """The folded words of several texts, as the search reads them."""
 
     def __init__(self, texts: list[bytes]) -> None:
-        self.flat = b" ".join([b"", *texts, b" " * 8]).translate(FOLD)
-        inside = np.frombuffer(self.flat, np.uint8) != 32
-        edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-        self.starts, self.ends = edges[::2], edges[1::2]
-        self.first_of_text = np.searchsorted(self.starts, offsets_of([len(text) + 1 for text in texts]))
-        self._eight_bytes = np.ndarray(len(self.flat) - 7, "<u8", self.flat, strides=(1,))
-
-    def text_of(self, words: np.ndarray) -> np.ndarray:
-        """The number of the text that each word belongs to."""
-        return np.searchsorted(self.first_of_text, words, "right") - 1
+        super().__init__(texts, FOLD)
 
     def block_hashes(self, last: np.ndarray, size: int) -> np.ndarray:
         """Hash the ``size`` words up to each ``last`` by their lengths and first eight bytes."""
@@ -46,8 +38,7 @@ class Words:
         for back in range(size):
             starts = self.starts[last - back]
             lengths = (self.ends[last - back] - starts).astype(np.uint64)
-            heads = self._eight_bytes[starts] << 8 * (8 - np.minimum(lengths, 8))
-            hashes = mix(hashes + lengths ^ heads)
+            hashes = mix(hashes + lengths ^ self.heads(starts, lengths))
         return hashes
 
     def bucket_keys(self, last: np.ndarray, length: int) -> np.ndarray:
