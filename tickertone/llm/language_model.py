@@ -34,7 +34,11 @@ END = np.uint64(0)
 FOLD = bytes(32 if 9 <= code <= 13 else code for code in range(256)).lower()
 
 PARTIAL_COUNTS = "shard long, tokens binary, token_counts binary, ngrams binary, ngram_counts binary"
-SHARD = "shard long, n_bytes long, n_tokens long, tokens array<long>, counts array<long>, filter array<long>"
+# A shard's tokens have few distinct counts, so each token just has the code of its count among these.
+SHARD = (
+    "shard long, n_bytes long, n_tokens long,"
+    " tokens array<long>, codes array<short>, counts array<long>, filter array<long>"
+)
 SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -82,7 +86,7 @@ def train_ngram_model(
 
     partials = texts.mapInArrow(lambda batches: _count(batches, order, n_shards), PARTIAL_COUNTS)
     shards = materialize(partials.groupBy("shard").applyInArrow(build, SHARD), "ngram-model")
-    n_tokens, n_distinct = shards.agg(F.sum("n_tokens"), F.sum(F.size("counts"))).first()
+    n_tokens, n_distinct = shards.agg(F.sum("n_tokens"), F.sum(F.size("codes"))).first()
     arrays = ShardedArrays(shards, n_shards, _read, ShortKeys(_is_ngram, _within_shard, _as_ngram))
     return NgramModel(arrays, order, min_count, n_tokens or 0, n_distinct or 0)
 
@@ -203,12 +207,15 @@ def _build_shard(partials: pa.Table, min_count: int, bits_per_entry: int) -> pa.
     tokens, counts = totals("tokens", np.uint64, "token_counts")
     ngrams, ngram_counts = totals("ngrams", np.int32, "ngram_counts")
     words = build_filter(ngrams, quantise(ngram_counts, min_count), bits_per_entry)
+    distinct_counts, codes = np.unique(counts, return_inverse=True)
+    codes = pa.array(codes).cast(pa.int16(), safe=True).to_numpy()
     row = {
         "shard": partials["shard"][0].as_py(),
-        "n_bytes": tokens.nbytes + counts.nbytes + words.nbytes,
+        "n_bytes": tokens.nbytes + codes.nbytes + distinct_counts.nbytes + words.nbytes,
         "n_tokens": int(counts.sum()),
         "tokens": tokens.view(np.int64),
-        "counts": counts,
+        "codes": codes,
+        "counts": distinct_counts,
         "filter": words.view(np.int64),
     }
     return pa.Table.from_pylist([row])
@@ -221,8 +228,11 @@ def _read(shards: pa.Table, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
     row, short_keys = rows[ngram], _within_shard(keys[ngram]).astype(np.uint64)
     values[ngram] = read_levels(words.view(np.uint64), starts[row], np.diff(starts)[row], short_keys)
     # Shards are ranges of keys and come in order, so all their tokens together are sorted.
-    tokens, counts = flat_lists(shards["tokens"])[0].view(np.uint64), flat_lists(shards["counts"])[0]
+    tokens, codes = flat_lists(shards["tokens"])[0].view(np.uint64), flat_lists(shards["codes"])[0]
     if len(tokens):
-        at = np.searchsorted(tokens[:-1], keys[~ngram])
-        values[~ngram] = np.where(tokens[at] == keys[~ngram], counts[at], 0)
+        counts, first_count = flat_lists(shards["counts"])
+        asked = np.flatnonzero(~ngram)
+        at = np.searchsorted(tokens[:-1], keys[asked])
+        known = tokens[at] == keys[asked]
+        values[asked[known]] = counts[first_count[rows[asked[known]]] + codes[at[known]]]
     return values

@@ -108,8 +108,8 @@ def with_probed(
     """Add the column ``name``, which ``probe`` computes from each text and the arrays."""
     if arrays.n_bytes() > max_broadcast_bytes:
         return _with_routed(docs, name, arrays, probe, text_col)
-    table = arrays.shards.toArrow().sort_by("shard").combine_chunks()
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(_in_shard_order(arrays.shards.toArrow()))
+    pa.default_memory_pool().release_unused()
     n_shards, read, compute = arrays.n_shards, arrays.read, probe.compute
 
     def prepare() -> Callable[[list[bytes]], pa.Array]:
@@ -119,6 +119,12 @@ def with_probed(
     return docs.withColumn(name, map_texts(prepare, probe.returns, text_col))
 
 
+def _in_shard_order(table: pa.Table) -> pa.Table:
+    """The table sorted and in one piece. Slices cost nothing, so the arrays are copied only once."""
+    rows = [table.slice(row, 1) for row in np.argsort(table["shard"].to_numpy())]
+    return pa.concat_tables(rows or [table]).combine_chunks()
+
+
 def _asking(table: pa.Table, n_shards: int, read: ReadShards) -> Ask:
     """Look up keys in a table of all shards."""
     row_of = np.full(n_shards, -1, np.int32)
