@@ -5,12 +5,17 @@ from tests.support import assert_same, sample_dir
 from tickertone.llm import definitions, queries
 
 
+def unigram_likelihoods(spark, data_dir):
+    return queries.document_likelihoods(spark, data_dir).drop("score")
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
         pytest.param(queries.benchmark_overlap, definitions.BENCHMARK_OVERLAP, id="benchmark_overlap"),
         pytest.param(queries.common_line_removal, definitions.COMMON_LINE_REMOVAL, id="common_line_removal"),
         pytest.param(queries.url_verdicts, definitions.URL_VERDICTS, id="url_verdicts"),
+        pytest.param(unigram_likelihoods, definitions.UNIGRAM_LIKELIHOODS, id="unigram_likelihoods"),
     ],
 )
 def test_a_job_equals_its_sql(spark, job, sql):

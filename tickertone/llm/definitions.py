@@ -60,3 +60,24 @@ SELECT page_id, host, path, site || prefix AS rule, coalesce(verdict, 'allow') A
 FROM urls LEFT JOIN sites ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
 """
+
+# All of ``document_likelihoods`` but its ``score``, which depends on the filters. DuckDB has no CRC-32,
+# so it is worked out bit by bit from its polynomial, 3988292384.
+UNIGRAM_LIKELIHOODS = rf"""
+WITH docs AS (
+    SELECT doc_id, list_append(regexp_extract_all({LOWER_TEXT}, '[^\x20\x09-\x0D]+'), ' end ') AS tokens,
+           flatten([[(ord(digit) >> n) & 1 FOR n IN range(8)] FOR digit IN string_split(doc_id::VARCHAR, '')]) AS bits
+    FROM documents
+),
+folds AS (
+    SELECT doc_id, tokens,
+           list_reduce(bits, lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384), 4294967295) AS remainder
+    FROM docs
+),
+tokens AS (SELECT doc_id, xor(remainder, 4294967295) % 10 = 0 AS held_out, unnest(tokens) AS token FROM folds),
+counts AS (SELECT token, count(*) AS n FROM tokens WHERE NOT held_out GROUP BY token)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, (SELECT sum(n)::BIGINT FROM counts) AS train_tokens,
+       sum(log10((coalesce(n, 0) + 1e-1) / (SELECT sum(n) + 1e-1 * (count(*) + 1) FROM counts))) AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id, held_out
+"""
