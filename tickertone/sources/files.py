@@ -38,6 +38,15 @@ def modified_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getModificationTime()
 
 
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below ``path``, and their bytes. What does not exist has none."""
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location):
+        return 0, 0
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths, relative to ``folder``, that match a glob pattern."""
     escaped = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
