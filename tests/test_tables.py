@@ -50,6 +50,7 @@ def test_compaction_leaves_untouched_months_alone(spark, tmp_path):
     assert_same(StoredTable(spark, str(tmp_path), ["day"]).read(), [(day(0), 0), (day(40), 2), (day(41), 0)])
     table.upsert(frame(spark, [(day(0), 3), (day(41), 3)], columns))
     assert_same(table.read_days([day(0), day(40)]), [(day(0), 3), (day(40), 2)])
+    assert_same(table.read_days([]), [])
     assert_same(table.read_since(day(41)), [(day(41), 3)])
 
 

@@ -55,7 +55,9 @@ class StoredTable:
         """The current rows of these days."""
         days = list(days)
         rows = self._read(F.col("month").isin(sorted({100 * day.year + day.month for day in days})))
-        return rows.where(F.col(self.dated_by).isin(days))
+        # As one expression, since ``isin`` would make several calls to the JVM for each day.
+        listed = ", ".join(f"DATE '{day}'" for day in days)
+        return rows.where(f"`{self.dated_by}` IN ({listed})" if days else "false")
 
     def read_since(self, first: date) -> DataFrame:
         """The current rows from a day on."""
