@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from tickertone import jobs
 from tickertone.session import build_session
@@ -22,12 +23,12 @@ OPTION_TYPES = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job, whose options are the job's parameters."""
-    parser = argparse.ArgumentParser(prog="tickertone", description=__doc__)
+def build_parser(catalogue: ModuleType = jobs) -> argparse.ArgumentParser:
+    """A parser with one command per job that ``catalogue`` exports, whose options are the job's parameters."""
+    parser = argparse.ArgumentParser(prog=catalogue.__package__, description="Run one job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
+    for name in catalogue.__all__:
+        job = getattr(catalogue, name)
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         _add_parameters(command, job)
@@ -45,10 +46,10 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, catalogue: ModuleType = jobs) -> None:
     """Run the job that the arguments name, and save or show its result."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, save_to = getattr(jobs, arguments.pop("job")), arguments.pop("save_to")
+    arguments = vars(build_parser(catalogue).parse_args(argv))
+    job, save_to = getattr(catalogue, arguments.pop("job")), arguments.pop("save_to")
     result = job(build_session(), **arguments)
     if save_to:
         result.write.parquet(save_to)
