@@ -7,6 +7,8 @@ is a histogram, so the work here depends on the capacity and not on the size of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 MAX_CLASSES = 400
@@ -70,22 +72,24 @@ def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / basis.diagonal())
     amounts, prices = demand * inverse.diagonal(), inverse.sum(axis=0)
+    change = np.empty_like(inverse)
     for _ in range(MAX_PRICINGS):
-        columns = best_patterns(sizes, prices, capacity).astype(float)
-        least = max(amounts.sum() / _times(columns, prices).max(), sizes @ demand / capacity)
+        columns = best_patterns(sizes, prices, capacity)
+        worth_at = _appraiser(columns)
+        least = max(amounts.sum() / worth_at(prices).max(), sizes @ demand / capacity)
         if amounts.sum() <= least * (1 + RELATIVE_GAP):
             break
         for _ in range(len(sizes) // 4 + 1):
-            gains = _times(columns, prices) - 1
+            gains = worth_at(prices) - 1
             if gains.max() <= TOLERANCE:
                 break
             entering = columns[gains.argmax()]
-            direction = _times(inverse, entering)
+            direction = inverse[:, entering > 0] @ entering[entering > 0]
             shrinking = np.flatnonzero(direction > TOLERANCE)
             leaving = shrinking[np.argmin((amounts[shrinking] + TOLERANCE**2) / direction[shrinking])]
             step, row = amounts[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
             amounts, prices = np.maximum(amounts - step * direction, 0), prices - gains.max() * row
-            inverse -= np.outer(direction, row)
+            inverse -= np.einsum("i,j->ij", direction, row, out=change)
             basis[leaving], amounts[leaving], inverse[leaving] = entering, step, row
     return basis, amounts
 
@@ -113,6 +117,8 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return np.array(patterns)
 
 
-def _times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
-    """A product on one thread. At this size, waking the threads of BLAS costs more than the work."""
-    return np.einsum("ij,j->i", matrix, vector)
+def _appraiser(patterns: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from prices to each pattern's worth, which visits only the few sizes that a pattern holds."""
+    numbers, items = np.nonzero(patterns)
+    copies = patterns[numbers, items]
+    return lambda prices: np.bincount(numbers, copies * prices[items], len(patterns))
