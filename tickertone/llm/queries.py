@@ -20,8 +20,22 @@ from tickertone.llm.url_filters import ALLOW, BLOCK, judge_urls, site_rules
 from tickertone.llm.warc import page_chunks, page_records
 from tickertone.llm.warc_files import read_archives, write_archives
 from tickertone.session import job_folder
+from tickertone.sources.files import extent
 from tickertone.sources.landing import table_path
 
+__all__ = [
+    "corpus_languages",
+    "benchmark_overlap",
+    "archive_pages",
+    "document_likelihoods",
+    "common_line_removal",
+    "similar_documents",
+    "url_verdicts",
+    "section_token_counts",
+    "packed_documents",
+    "similar_embeddings",
+]
+
 SITES = [
     ("net", "/", BLOCK),
     ("example.net", "/en/", ALLOW),
@@ -33,19 +47,36 @@ PACKING_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 FOLDS = 10
 
+ROW_GROUP_BYTES = 128 << 20
+MIN_TASK_BYTES = 1 << 20
+MIN_SPEED_UP = 4
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``pages``, ``benchmark`` or ``embeddings``, with all the columns that it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table whose rows cost far more to work on than to move.
+
+    One task reads a whole Parquet row group. So a table with too few of them to keep a quarter of the
+    cores busy is dealt out over the cores first. All other tables are read where they lie.
+    """
+    table = read_corpus(spark, data_dir, name)
+    n_files, n_bytes = extent(spark, table_path(data_dir, name))
+    readers = max(n_files, n_bytes // ROW_GROUP_BYTES, 1)
+    tasks = min(spark.sparkContext.defaultParallelism, n_bytes // MIN_TASK_BYTES)
+    return table.repartition(tasks) if tasks >= MIN_SPEED_UP * readers else table
+
+
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify the language of every document and every page, learning from the documents' labels.
 
     A row has either a ``doc_id`` or a ``page_id``. A page brings its markup and its address as evidence, and a
     document only its source, which stands for a host. A document's own label is no evidence.
     """
-    docs, pages = read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "pages")
+    docs, pages = read_texts(spark, data_dir, "documents"), read_texts(spark, data_dir, "pages")
     from_pages = pages.select(
         "page_id",
         page_words("html").alias("text"),
@@ -61,7 +92,7 @@ def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many words of each document lie in ten-word passages of benchmark items, and of which."""
-    docs = read_corpus(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir, "documents")
     return with_contamination(docs, read_corpus(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
@@ -74,14 +105,14 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write all pages to WARC archives, with revisits for repeated payloads, and report what is read back."""
-    chunks = page_chunks(read_corpus(spark, data_dir, "pages"))
+    chunks = page_chunks(read_texts(spark, data_dir, "pages"))
     return page_records(read_archives(write_archives(chunks, job_folder(spark, "warc", out_dir))))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents with a trigram model of nine tenths of them, and mark the tenth that is held out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
-    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
     model = train_ngram_model(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     scored = score_texts(docs, model)
@@ -90,13 +121,13 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report what each document loses and keeps when lines found in ten or more documents are removed."""
-    cleaned = drop_common_lines(read_corpus(spark, data_dir, "documents"))
+    cleaned = drop_common_lines(read_texts(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its fingerprint and the group that links of up to two differing bits put it in."""
-    groups = near_duplicate_groups(read_corpus(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_texts(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -110,7 +141,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def section_token_counts(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Count each document's tokens, in all and for its lead and each of its paragraphs."""
-    docs = read_corpus(spark, data_dir, "documents")
+    docs = read_texts(spark, data_dir, "documents")
     counted = count_tokens(docs, vocabulary_path(COUNTING_VOCABULARY, vocabulary_dir), prose_sections("text"))
     return counted.select("doc_id", "n_tokens", "n_crossing", "sections")
 
@@ -123,7 +154,7 @@ def packing_manifest(docs: DataFrame, vocabulary_dir: str | None = None) -> Data
 
 def packed_documents(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list where each piece goes."""
-    return packing_manifest(read_corpus(spark, data_dir, "documents"), vocabulary_dir)
+    return packing_manifest(read_texts(spark, data_dir, "documents"), vocabulary_dir)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
