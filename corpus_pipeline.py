@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickertone.llm.decontamination import drop_contaminated
 from tickertone.llm.language import keep_languages, train_profiles
 from tickertone.llm.lines import drop_common_lines
-from tickertone.llm.queries import packing_manifest, read_corpus
+from tickertone.llm.queries import packing_manifest, read_corpus, read_texts
 from tickertone.llm.simhash import drop_near_duplicates
 from tickertone.session import job_folder
 from tickertone.sources.files import newest_version, next_version
@@ -72,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     ``out_dir`` again, the run goes on after the last stage that finished.
     """
     folder = job_folder(spark, "corpus", out_dir)
-    docs = read_corpus(spark, sf_dir, "documents")
+    docs = read_texts(spark, sf_dir, "documents")
     for name, stage in STAGES:
         path = newest_version(spark, f"{folder}/{name}")
         if path is None:
