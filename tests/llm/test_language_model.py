@@ -4,11 +4,12 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, TEXTS, extras_survive, numbered, plan_of, prose, with_extras
-from tests.support import assert_same, frame, rows_of, sample_dir
+from tests.support import arrow_table, assert_same, frame, rows_of, sample_dir
 from tickertone.llm.bloom import build_filter, quantise, read_levels
 from tickertone.llm.language_model import FOLD, score_texts, train_ngram_model
 from tickertone.llm.queries import document_likelihoods
@@ -23,10 +24,10 @@ def tokens_of(text):
     return [None, *(text or "").encode().lower().split(), None]
 
 
-def by_exact_counts(rows):
+def by_exact_counts(rows, training=TRAINING, min_count=2):
     counts = Counter(
         tuple(tokens[start : stop + 1])
-        for tokens in map(tokens_of, TRAINING)
+        for tokens in map(tokens_of, training)
         for stop in range(1, len(tokens))
         for start in range(max(stop - 2, 0), stop + 1)
     )
@@ -34,7 +35,7 @@ def by_exact_counts(rows):
     mass = sum(singles) + 0.1 * (len(singles) + 1)
 
     def stored(ngram):
-        if len(ngram) == 1 or counts[ngram] < 2:
+        if len(ngram) == 1 or counts[ngram] < min_count:
             return counts[ngram] * (len(ngram) == 1)
         lowest = 2 ** int(math.log2(counts[ngram]))
         return min(math.sqrt(lowest * (2 * lowest - 1)), stored(ngram[1:]), stored(ngram[:-1]))
@@ -104,6 +105,14 @@ def test_context_helps_on_held_out_documents(spark):
     assert base < score < 0
 
 
+def test_documents_are_scored_with_the_ngrams_seen_only_once(spark, tmp_path):
+    rows = list(enumerate([SENTENCE, "a lazy fox", "the brown dog", None, "", "over", SENTENCE]))
+    pq.write_table(arrow_table(rows, TEXTS), tmp_path / "documents.parquet")
+    scored = document_likelihoods(spark, str(tmp_path))
+    assert rows_of(scored.where("held_out").select("doc_id")) == [(6,)]
+    assert_same(scored.select(RESULT), by_exact_counts(rows, [text for _, text in rows[:6]], min_count=1), 1e-6)
+
+
 def test_empty_tables(spark):
     model = train_ngram_model(numbered(spark, []))
     assert rows_of(score_texts(numbered(spark, ["a b"]), model).select(RESULT)) == [(0, 3, 0, 0.0, 0.0)]

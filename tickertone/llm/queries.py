@@ -110,10 +110,13 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score all documents with a trigram model of nine tenths of them, and mark the tenth that is held out."""
+    """Score all documents with a trigram model of nine tenths of them, and mark the tenth that is held out.
+
+    The model holds every n-gram of its training documents, also those that are seen only once.
+    """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
     docs = read_texts(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    model = train_ngram_model(docs.where(~F.col("held_out")))
+    model = train_ngram_model(docs.where(~F.col("held_out")), min_count=1)
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     scored = score_texts(docs, model)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
