@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tickertone.llm.decontamination import drop_contaminated
 from tickertone.llm.language import keep_languages, train_profiles
 from tickertone.llm.lines import drop_common_lines
-from tickertone.llm.queries import packing_manifest, read_corpus, read_texts
+from tickertone.llm.queries import packed_pieces, read_corpus, read_texts
 from tickertone.llm.simhash import drop_near_duplicates
 from tickertone.session import job_folder
 from tickertone.sources.files import newest_version, next_version
@@ -52,8 +52,11 @@ def remove_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096. A null or empty text is just its end token."""
-    return packing_manifest(docs)
+    """Place every row's tokens in sequences of 4,096. A null or empty text is just its end token.
+
+    Each piece keeps its token ``ids`` beside its place, so ``padded_sequences`` needs nothing but this table.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [
@@ -66,7 +69,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run all stages on the documents, and return where each piece of the remaining ones is packed.
+    """Run all stages on the documents, and return the token ids and the place of each piece of the remaining ones.
 
     Each stage's result is written under ``out_dir`` and read again by the next. Given the same
     ``out_dir`` again, the run goes on after the last stage that finished.

@@ -1,9 +1,14 @@
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpus import prose
 from tests.support import arrow_table, rows_of
+from tickertone.llm.packing import padded_sequences
+from tickertone.llm.queries import END_ID, PACKING_VOCABULARY, packing_manifest
+from tickertone.llm.tokenizing import vocabulary_path
 from tickertone.sources.files import newest_version
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, n_lines string, rest string"
@@ -48,5 +53,20 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypatc
     assert rows_of(corpus_pipeline.run(spark, data_dir, out_dir)) == rows_of(packed)
 
 
+def test_the_stored_sequences_hold_every_token(spark, tmp_path):
+    texts = [prose(0, 60), prose(1, 90), prose(2, 5000)]
+    data_dir = land(tmp_path / "in", [(n, text, "en", "web", None, "", "") for n, text in enumerate(texts)])
+    packed = corpus_pipeline.run(spark, data_dir, str(tmp_path / "out"))
+
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in padded_sequences(packed, 0).collect()}
+    restored = [[] for _ in texts]
+    for piece in packed.orderBy("start").collect():
+        restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length].tolist()
+    encodings = Tokenizer.from_file(vocabulary_path(PACKING_VOCABULARY)).encode_batch(texts, add_special_tokens=False)
+    assert restored == [[*encoding.ids, END_ID] for encoding in encodings]
+    manifest = packing_manifest(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    assert rows_of(packed.drop("ids")) == rows_of(manifest)
+
+
 def test_an_empty_table_passes_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, land(tmp_path / "in", [])).collect() == []

@@ -8,7 +8,7 @@ the plan that comes back is assigned to the pieces by their rank among those of
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -65,12 +65,15 @@ def token_pieces(
     return texts.mapInArrow(cut, schema)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, max_classes: int = MAX_CLASSES) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = CAPACITY, max_classes: int = MAX_CLASSES, unhashed: Collection[str] = ()
+) -> DataFrame:
     """Add each piece's ``sequence_id``, from 0 without gaps, and its ``offset`` there, gapless from 0.
 
     All rows and columns stay; leave the ``ids`` out if you need only the places. A ``length`` that is
     null or outside 1 to ``capacity`` is an error. Pieces of a class are ranked by a hash of their row, so
     neighbours are unrelated and every run gives the same packing. Repeated rows each get their own place.
+    The columns in ``unhashed`` travel along without a say in the places.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     sizes, demand = length_classes(_histogram(stored, capacity), max_classes)
@@ -82,7 +85,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, max_classes: int =
         """Both tables depend on the capacity and the number of classes alone."""
         return F.broadcast(pieces.sparkSession.createDataFrame(table))
 
-    hashable = [quoted(name) for name, kind in stored.dtypes if not re.search("map<|variant", kind)]
+    hashable = [quoted(name) for name, kind in stored.drop(*unhashed).dtypes if not re.search("map<|variant", kind)]
     rows = stored.select("length", F.xxhash64(*hashable).alias("draw"), F.struct("*").alias("piece"))
     ranked = _with_rank(rows.join(bounded(class_of_length), "length"))
     placed = (

@@ -155,6 +155,13 @@ def packing_manifest(docs: DataFrame, vocabulary_dir: str | None = None) -> Data
     return pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
+def packed_pieces(docs: DataFrame, vocabulary_dir: str | None = None) -> DataFrame:
+    """The rows of ``packing_manifest`` with each piece's token ``ids``, ready for ``padded_sequences``."""
+    pieces = token_pieces(docs, vocabulary_path(PACKING_VOCABULARY, vocabulary_dir), END_ID)
+    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
+    return pack_pieces(summed, unhashed=["ids"])
+
+
 def packed_documents(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens, and list where each piece goes."""
     return packing_manifest(read_texts(spark, data_dir, "documents"), vocabulary_dir)
