@@ -97,6 +97,20 @@ def test_markup(spark):
     assert results == [*pages.values(), (None, None)]
 
 
+def test_an_unclosed_menu_or_footer_hides_no_wording(spark):
+    # These malformed pages are made up for the test.
+    pages = {
+        **{f"<div><{name} id=a>eins</div><p>zwei": "eins zwei" for name in ("nav", "ASIDE", "footer")},
+        "<div><nav>eins</div>zwei<nav>x</nav>drei": "eins zwei drei",
+        "<div><nav>eins</div>zwei<script>'</nav>'</script><!-- x": "eins zwei",
+        "<aside>x<aside>x</aside>x</ASIDE >eins": "eins",
+        "<nav>" + "<a>x</a>" * 50_000 + "</nav>eins": "eins",
+        "<nav>" * 100_000 + "eins": "eins",
+    }
+    found = numbered(spark, pages).select("doc_id", page_words("text"))
+    assert [" ".join(words.split()) for _, words in rows_of(found)] == list(pages.values())
+
+
 def test_host_levels(spark):
     urls = numbered(spark, ["https://me@WWW.Example.co.uk.:8080/a@b", "http://a.b.example.de?x", "no scheme"])
     host = host_name("text")

@@ -6,7 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Each alternative also ends at the end of the page, so unclosed elements cost no backtracking.
-ASIDES = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)(?=[\s>]).*?(?:</\1\s*>|\z)"
+CODE_AND_COMMENTS = r"(?is)<!--.*?(?:-->|\z)|<(script|style)(?=[\s>]).*?(?:</\1\s*>|\z)"
+# An aside goes only if it has its own end tag, and may hold one level of its own kind. The search gives up
+# at any further tag of that name, which keeps it linear on a page of unclosed ones.
+UP_TO_SAME_NAME = r"(?:[^<]++|<(?!/?\1[\s>]))*+"
+ASIDES = (
+    rf"(?i)<(nav|footer|aside)(?=[\s>]){UP_TO_SAME_NAME}"
+    rf"(?:<\1{UP_TO_SAME_NAME}</\1\s*>{UP_TO_SAME_NAME})*+</\1\s*>"
+)
 TAGS_AND_ENTITIES = r"<[a-zA-Z/!?][^<>]*+>|&#?\w++;"
 ROOT_LANGUAGE = r"""(?i)<html(?=\s)[^<>]*?\s(?:xml:)?lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
 META_LANGUAGE = (
@@ -16,8 +23,12 @@ META_LANGUAGE = (
 
 
 def page_words(html: Column | str) -> Column:
-    """A page's wording without markup, scripts, menus and footers, which say little about its language."""
-    return F.regexp_replace(F.regexp_replace(html, ASIDES, " "), TAGS_AND_ENTITIES, " ")
+    """A page's wording without markup, scripts, menus and footers, which say little about its language.
+
+    A ``nav``, ``aside`` or ``footer`` without an end tag loses just its tag, so the rest of the page still counts.
+    """
+    shown = F.regexp_replace(html, CODE_AND_COMMENTS, " ")
+    return F.regexp_replace(F.regexp_replace(shown, ASIDES, " "), TAGS_AND_ENTITIES, " ")
 
 
 def declared_language(html: Column | str) -> Column:
