@@ -14,6 +14,7 @@ from tests.support import assert_same, day, defined, rows_of, sample_dir, stoppi
 from tickertone import jobs
 from tickertone.functions.series import hit_rate
 from tickertone.models import learners
+from tickertone.models.cohorts import ROWS_PER_MODEL
 from tickertone.models.per_series import SeriesModels, waves
 from tickertone.models.search import GBT_GRID, GBT_LEAF_GRID, GRIDS, as_boosting, draw_settings, random_search
 from tickertone.models.selection import predict_with_winners, scored_rows
@@ -31,6 +32,7 @@ SMALL = {
     "forest": replace(FAMILIES["forest"], n_trees=20),
     "sequence": FAMILIES["sequence"],
 }
+STUMP = replace(FAMILIES["gbt"], n_trees=1, max_depth=1)
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +82,29 @@ def test_trees_learn_the_signal_and_survive_a_reload(spark, market_dir, features
     assert json.loads(manifest.read_text())["rows_per_model"] == options.get("rows_per_model", ONE_MODEL)
 
 
+@pytest.mark.parametrize(
+    ("name", "options"),
+    [
+        ("train_gbt", {"settings": STUMP}),
+        ("train_gbt_leaf", {"settings": STUMP}),
+        ("predict_next_day", {"settings": STUMP}),
+        ("backtest_tree_model", {"settings": STUMP}),
+        ("auto_select", {"families": {"gbt": STUMP}}),
+        ("backtest_winners", {"families": {"gbt": STUMP}, "lookback": 1, "epochs": 1}),
+        ("tune_gbt", {}),
+        ("tune_gbt_leaf", {}),
+    ],
+)
+def test_boosting_jobs_fit_one_model_for_all_tickers(spark, market_dir, tmp_path, monkeypatch, name, options):
+    for grid in ("GBT_GRID", "GBT_LEAF_GRID"):
+        monkeypatch.setattr(f"tickertone.plans.forecasts.training.{grid}", {"n_trees": (1,), "max_depth": (1,)})
+    getattr(jobs, name)(spark, market_dir, str(tmp_path), **options)
+    saved = [SharedModel.load(spark, str(manifest.parents[1])) for manifest in tmp_path.rglob("model.json")]
+    [model] = [model for model in saved if model.settings == STUMP]
+    assert model.rows_per_model == ONE_MODEL and model.classifier.getNumTrees == 1
+    assert model.n_rows == sum(LENGTHS.values()) - len(LENGTHS) * (name == "predict_next_day")
+
+
 def test_a_cohort_without_its_model_is_an_error(features):
     model = SharedModel.fit(SMALL["gbt"], features)
     emptied = replace(model.classifier, models=model.classifier.models.where("cohort > 0"))
@@ -342,7 +367,7 @@ def test_drawn_settings_are_distinct_and_repeatable(grid):
 
 @pytest.mark.parametrize(("name", "grid"), [("tune_gbt", GBT_GRID), ("tune_gbt_leaf", GBT_LEAF_GRID)])
 def test_search_scores_equal_fits_made_one_by_one(spark, market_dir, features, name, grid):
-    results = getattr(jobs, name)(spark, market_dir, n_settings=2).collect()
+    results = getattr(jobs, name)(spark, market_dir, n_settings=2, rows_per_model=ROWS_PER_MODEL).collect()
     rows = in_order(features).sort_values(["trade_date", "ticker"])
     inputs, target = rows[list(FEATURES)].to_numpy(np.float32), rows.target.to_numpy()
     assert len(results) == 10

@@ -58,7 +58,7 @@ MODEL_CLASSES = {
 
 @dataclass(frozen=True)
 class SharedModel:
-    """A fitted model. Without training rows it has no classifier and gives even odds."""
+    """A fitted model. Without training rows or boosting steps it has no classifier and gives even odds."""
 
     settings: Settings
     columns: tuple[str, ...]
@@ -104,6 +104,8 @@ class SharedModel:
         if isinstance(settings, Boosting) and rows_per_model != ONE_MODEL:
             cohorts = CohortClassifier.fit(settings, samples, cohort_count(n_rows, rows_per_model))
             return replace(unfitted, classifier=cohorts, n_rows=n_rows, rows_per_model=rows_per_model)
+        if _takes_no_steps(settings):
+            return replace(unfitted, n_rows=n_rows)
         classifier = _estimator(settings, len(columns), n_rows).fit(training_vectors(samples, n_rows))
         return replace(unfitted, classifier=classifier, n_rows=n_rows)
 
@@ -153,7 +155,7 @@ class SharedModel:
         classifier = None
         if manifest["rows_per_model"] != ONE_MODEL:
             classifier = CohortClassifier.load(spark, part("classifier"), settings)
-        elif n_rows:
+        elif n_rows and not _takes_no_steps(settings):
             classifier = MODEL_CLASSES[type(settings)].load(part("classifier"))
         return cls(settings, tuple(manifest["features"]), scaler, classifier, n_rows, manifest["rows_per_model"])
 
@@ -192,6 +194,11 @@ def training_tasks(n_rows: int) -> int:
     return max(1, min(math.ceil(n_rows / MIN_ROWS_PER_TASK), SMALL_TASKS), math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
+def _takes_no_steps(settings: Settings) -> bool:
+    """Boosting at a rate of 0 learns nothing from the features, and MLlib refuses to fit it."""
+    return isinstance(settings, Boosting) and settings.learning_rate == 0
+
+
 def _estimator(settings: Settings, n_features: int, n_rows: int) -> Estimator:
     if isinstance(settings, Network):
         layers = [settings.lookback * n_features, settings.first_layer, settings.second_layer, 2]
