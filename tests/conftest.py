@@ -5,6 +5,7 @@ import pytest
 from tests import awkward, market
 from tests.support import LEXICON, frame, land
 from tickertone.operators.scoring import Scorer
+from tickertone.plans.inputs import stored_features
 from tickertone.session import build_session
 
 
@@ -38,3 +39,9 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def market_dir(tmp_path_factory):
     return land(tmp_path_factory.mktemp("market"), **market.TABLES)
+
+
+@pytest.fixture(scope="session")
+def features(spark, market_dir):
+    """The feature table of the made-up market."""
+    return stored_features(spark, market_dir)

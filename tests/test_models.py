@@ -9,17 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.market import LENGTHS
-from tests.support import assert_same, day, defined, rows_of, sample_dir, stopping_at
+from tests.market import LENGTHS, TABLES
+from tests.support import assert_same, day, defined, frame, land, rows_of, sample_dir, stopping_at
 from tickertone import jobs
 from tickertone.functions.series import hit_rate
-from tickertone.models import learners
-from tickertone.models.cohorts import ROWS_PER_MODEL
+from tickertone.models.groups import score_groups
 from tickertone.models.per_series import SeriesModels, waves
-from tickertone.models.search import GBT_GRID, GBT_LEAF_GRID, GRIDS, as_boosting, draw_settings, random_search
+from tickertone.models.search import GRIDS, as_boosting
 from tickertone.models.selection import predict_with_winners, scored_rows
 from tickertone.models.settings import FAMILIES, Network
-from tickertone.models.shared import ONE_MODEL, SharedModel
+from tickertone.models.shared import SharedModel
 from tickertone.plans.backtests.trained import backtest_saved_winners
 from tickertone.plans.forecasts.training import publish_forecasts
 from tickertone.plans.inputs import feature_store, stored_features
@@ -35,11 +34,6 @@ SMALL = {
 STUMP = replace(FAMILIES["gbt"], n_trees=1, max_depth=1)
 
 
-@pytest.fixture(scope="module")
-def features(spark, market_dir):
-    return stored_features(spark, market_dir)
-
-
 def in_order(result):
     table = result.toArrow().to_pandas().sort_values(list(BAR_KEY), ignore_index=True)
     assert not table.isna().any().any()
@@ -66,20 +60,21 @@ def check_trades(trades):
 @pytest.mark.parametrize(
     ("family", "options"),
     [
-        ("gbt", {"rows_per_model": 100}),
-        ("gbt", {"rows_per_model": ONE_MODEL}),
-        ("gbt_leaf", {"rows_per_model": 100}),
+        ("gbt", {"rows_per_shard": 100}),
+        ("gbt", {}),
+        ("gbt_leaf", {"rows_per_shard": 100}),
+        ("gbt_leaf", {}),
         ("forest", {}),
     ],
 )
 def test_trees_learn_the_signal_and_survive_a_reload(spark, market_dir, features, tmp_path, family, options):
-    report = getattr(jobs, f"train_{family}")(spark, market_dir, str(tmp_path), SMALL[family], **options)
+    report = getattr(jobs, f"train_{family}")(spark, market_dir, str(tmp_path), replace(SMALL[family], **options))
     assert check_report(in_order(report), LENGTHS) > 0.85
     reordered = features.select(*reversed(features.columns)).drop("target")
     reloaded = SharedModel.load(spark, f"{tmp_path}/{family}").predict(reordered)
     assert_same(reloaded.select(*BAR_KEY, "probability"), report.select(*BAR_KEY, "probability"), 0)
     [manifest] = tmp_path.glob(f"{family}/*/model.json")
-    assert json.loads(manifest.read_text())["rows_per_model"] == options.get("rows_per_model", ONE_MODEL)
+    assert json.loads(manifest.read_text())["settings"].items() >= options.items()
 
 
 @pytest.mark.parametrize(
@@ -91,25 +86,33 @@ def test_trees_learn_the_signal_and_survive_a_reload(spark, market_dir, features
         ("backtest_tree_model", {"settings": STUMP}),
         ("auto_select", {"families": {"gbt": STUMP}}),
         ("backtest_winners", {"families": {"gbt": STUMP}, "lookback": 1, "epochs": 1}),
-        ("tune_gbt", {}),
-        ("tune_gbt_leaf", {}),
     ],
 )
-def test_boosting_jobs_fit_one_model_for_all_tickers(spark, market_dir, tmp_path, monkeypatch, name, options):
-    for grid in ("GBT_GRID", "GBT_LEAF_GRID"):
-        monkeypatch.setattr(f"tickertone.plans.forecasts.training.{grid}", {"n_trees": (1,), "max_depth": (1,)})
-    getattr(jobs, name)(spark, market_dir, str(tmp_path), **options)
-    saved = [SharedModel.load(spark, str(manifest.parents[1])) for manifest in tmp_path.rglob("model.json")]
-    [model] = [model for model in saved if model.settings == STUMP]
-    assert model.rows_per_model == ONE_MODEL and model.classifier.getNumTrees == 1
-    assert model.n_rows == sum(LENGTHS.values()) - len(LENGTHS) * (name == "predict_next_day")
-
-
-def test_a_cohort_without_its_model_is_an_error(features):
-    model = SharedModel.fit(SMALL["gbt"], features)
-    emptied = replace(model.classifier, models=model.classifier.models.where("cohort > 0"))
+def test_boosting_jobs_fit_one_model_on_all_rows_or_a_bounded_draw(spark, features, tmp_path, name, options):
+    data_dir = land(tmp_path / "data", watchlist=TABLES["watchlist"])
+    feature_store(spark, data_dir).replace(features)
+
+    def run(folder, **bound):
+        n_results = getattr(jobs, name)(spark, data_dir, str(folder), **options, **bound).count()
+        saved = [SharedModel.load(spark, str(manifest.parents[1])) for manifest in folder.rglob("model.json")]
+        [model] = [model for model in saved if model.settings == STUMP]
+        assert model.classifier.getNumTrees == 1
+        return model.n_rows, n_results
+
+    (n_rows, n_results), (n_drawn, n_bounded) = run(tmp_path / "all"), run(tmp_path / "some", max_training_rows=250)
+    assert n_rows == sum(LENGTHS.values()) - len(LENGTHS) * (name == "predict_next_day")
+    assert 200 < n_drawn < 300 and n_bounded == n_results > 0
+
+
+def test_a_group_without_its_model_is_an_error(spark):
+    samples = frame(spark, [("AAA", [1.0])], "ticker string, inputs array<float>")
     with pytest.raises(Exception, match="No model has been fitted for"):
-        replace(model, classifier=emptied).predict(features).collect()
+        score_groups(STUMP, samples, frame(spark, [], "ticker string, weights binary"), ["ticker"]).collect()
+
+
+def test_a_leaf_limit_is_never_ignored(features):
+    with pytest.raises(ValueError, match="cannot limit the leaves"):
+        SharedModel.fit(replace(STUMP, max_leaves=2), features, scale=False)
 
 
 def test_the_core_count_does_not_change_a_forest(spark, monkeypatch):
@@ -357,59 +360,3 @@ def test_only_series_whose_rows_changed_are_fitted_again(spark, features, tmp_pa
     models.fit(features)
     assert models.pending(features).isEmpty()
     assert models.fitted().count() == len(LENGTHS)
-
-
-@pytest.mark.parametrize("grid", [GBT_GRID, GBT_LEAF_GRID])
-def test_drawn_settings_are_distinct_and_repeatable(grid):
-    assert len({as_boosting(point) for point in draw_settings(grid)}) == 25
-    assert draw_settings(grid) == draw_settings(grid) != draw_settings(grid, seed=1)
-
-
-@pytest.mark.parametrize(("name", "grid"), [("tune_gbt", GBT_GRID), ("tune_gbt_leaf", GBT_LEAF_GRID)])
-def test_search_scores_equal_fits_made_one_by_one(spark, market_dir, features, name, grid):
-    results = getattr(jobs, name)(spark, market_dir, n_settings=2, rows_per_model=ROWS_PER_MODEL).collect()
-    rows = in_order(features).sort_values(["trade_date", "ticker"])
-    inputs, target = rows[list(FEATURES)].to_numpy(np.float32), rows.target.to_numpy()
-    assert len(results) == 10
-    for result in results:
-        settings = as_boosting({setting: result[setting] for setting in grid})
-        trains = (rows.trade_date < day(20 * (result.fold + 1))).to_numpy()
-        tests = (rows.trade_date < day(20 * (result.fold + 2))).to_numpy() & ~trains
-        [weights] = learners.fit(settings, [(inputs[trains], target[trains])])
-        right = (learners.probability(settings, weights, inputs[tests]) > 0.5) == target[tests]
-        assert (result.n_train, result.n_test, result.accuracy) == (trains.sum(), tests.sum(), right.mean())
-
-
-def test_settings_that_share_a_fit_score_as_they_do_alone(features, tmp_path):
-    def scores(*lengths):
-        grid = {"n_trees": lengths, "row_share": (0.6,), "feature_share": (0.3,)}
-        return rows_of(random_search(features, grid, str(tmp_path)).folds.select("n_trees", "fold", "accuracy"))
-
-    assert scores(1, 9) == scores(1) + scores(9)
-
-
-def test_a_search_can_fit_one_model_to_each_whole_fold(features, tmp_path):
-    found = random_search(features, {"n_trees": (1,)}, str(tmp_path), rows_per_model=ONE_MODEL)
-    assert_same(found.folds.select("fold", "n_train", "n_test"), [(n, 104 + 80 * n, 80) for n in range(5)])
-    assert found.folds.first().mean_accuracy > 0.75 and found.model.classifier.getNumTrees == 1
-
-
-def test_search_over_several_cohorts_uses_every_row_and_refits_the_best(spark, features, tmp_path):
-    grid = {"n_trees": (10,), "learning_rate": (0.0, 0.1)}
-    search = random_search(features, grid, str(tmp_path), rows_per_model=100)
-    folds = search.folds.toArrow().to_pandas()
-    assert set(folds.n_test) == {4 * 20}
-    means = folds.groupby("setting_no").accuracy.transform("mean")
-    assert folds.mean_accuracy.tolist() == approx(means.tolist())
-    assert folds[folds.is_best].learning_rate.tolist() == [search.best["learning_rate"]] * 5 == [0.1] * 5
-    model = SharedModel.load(spark, f"{tmp_path}/best_model")
-    assert (model.settings, model.classifier.n_cohorts) == (as_boosting(search.best), 6)
-    refitted = in_order(model.predict(features))
-    assert len(refitted) == sum(LENGTHS.values())
-    assert (refitted.prediction == refitted.target).mean() > 0.85
-
-
-def test_search_without_folds_has_no_rows(features, tmp_path):
-    search = random_search(features.where(F.col("trade_date") < day(5)), GBT_GRID, str(tmp_path))
-    assert search.folds.isEmpty()
-    assert search.best is None

@@ -1,4 +1,4 @@
-"""Bring groups of rows and their in-task models together; used per series and per cohort."""
+"""Bring rows and the models that score them inside tasks together."""
 
 from __future__ import annotations
 
@@ -8,13 +8,16 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.models import learners
 from tickertone.models.settings import Settings
 from tickertone.session import task_count
 
+# The order in which a fit sees its samples, so that it does not depend on a shuffle.
+SAMPLE_ORDER = ("trade_date", "ticker")
+
 
 def spread_groups(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle whole groups over enough tasks to occupy all cores, however few their bytes."""
@@ -34,8 +37,7 @@ def score_groups(settings: Settings, samples: DataFrame, models: DataFrame, keys
         if rows.num_rows:
             if not model.num_rows:
                 raise LookupError(f"No model has been fitted for {rows.select(list(keys))[:1].to_pylist()[0]}")
-            weights = dict(np.load(io.BytesIO(model["weights"][0].as_py()), allow_pickle=False))
-            chances = learners.probability(settings, weights, input_matrix(rows["inputs"]))
+            chances = learners.probability(settings, unpack(model["weights"][0].as_py()), input_matrix(rows["inputs"]))
         return rows.drop_columns("inputs").append_column("probability", pa.array(chances))
 
     # Both sides may stem from one table, and a cogroup cannot tell shared columns apart.
@@ -44,6 +46,15 @@ def score_groups(settings: Settings, samples: DataFrame, models: DataFrame, keys
     return samples.groupBy(*keys).cogroup(weights.groupBy(*keys)).applyInArrow(score, schema)
 
 
+def probability_of(settings: Settings, weights: learners.Weights, inputs: str = "inputs") -> Column:
+    """The probability that one model gives each row where it lies. The settings bound the model's size."""
+
+    def score(windows: pa.Array) -> pa.Array:
+        return pa.array(learners.probability(settings, weights, input_matrix(windows)))
+
+    return F.arrow_udf(score, "double")(F.col(inputs).cast("array<float>"))
+
+
 def input_matrix(inputs: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long arrays as one matrix."""
     return pc.list_flatten(inputs).to_numpy(zero_copy_only=False).reshape(len(inputs), -1)
@@ -54,3 +65,8 @@ def pack(weights: learners.Weights) -> bytes:
     buffer = io.BytesIO()
     np.savez_compressed(buffer, **weights)
     return buffer.getvalue()
+
+
+def unpack(packed: bytes) -> learners.Weights:
+    """The model that ``pack`` was given."""
+    return dict(np.load(io.BytesIO(packed), allow_pickle=False))

@@ -9,12 +9,15 @@ node 1 as the root, and its leaf values. A split is a cell; its feature's higher
 
 from __future__ import annotations
 
+import heapq
 import itertools
 import math
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 
+from tickertone.models import network
 from tickertone.models.settings import Boosting, Forest, Network, Settings
 
 Weights = dict[str, np.ndarray]
@@ -33,11 +36,6 @@ GROWN_TOGETHER = 16
 MAX_ROWS = 2**18
 RESPONSE_STEPS = 2**16
 
-DROPOUT = 0.2
-
-# Adam's step size, decay rates and guard, as published by Kingma and Ba (2015).
-ADAM = (1e-3, 0.9, 0.999, 1e-8)
-
 
 def fit(settings: Settings, groups: Sequence[Group]) -> list[Weights]:
     """Fit a classifier to each group's inputs and 0/1 target; no group affects another's result.
@@ -64,45 +62,67 @@ def probability(settings: Settings, weights: Weights, inputs: np.ndarray) -> np.
     if "constant" in weights:
         return np.full(len(inputs), weights["constant"])
     if isinstance(settings, Network):
-        return _activations(list(weights.values()), inputs)[-1].ravel().astype(float)
-    blocks = np.array_split(_cells(inputs, weights["cuts"]), len(inputs) // ROWS_PER_BLOCK + 1)
-    votes = np.concatenate([_votes(weights, settings.max_depth, cells) for cells in blocks])
-    return votes / settings.n_trees if isinstance(settings, Forest) else _sigmoid(votes)
+        return network.probability(replace(settings, recurrent=bool(weights["recurrent"])), weights["layers"], inputs)
+    total = votes(weights, cells_of(inputs, weights["cuts"]))
+    return total / settings.n_trees if isinstance(settings, Forest) else network.sigmoid(total)
 
 
-def _votes(weights: Weights, depth: int, cells: np.ndarray) -> np.ndarray:
+def votes(weights: Weights, cells: np.ndarray) -> np.ndarray:
     """Each row's leaf values, summed over all trees."""
-    n_trees, n_leaves = weights["leaves"].shape
+    blocks = np.array_split(cells, len(cells) // ROWS_PER_BLOCK + 1)
+    return np.concatenate([weights["leaves"].take(leaves_of(weights["splits"], block)).sum(0) for block in blocks])
+
+
+def leaves_of(splits: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """For each tree, the leaf of each row. Leaves are numbered through all trees."""
+    n_trees, n_leaves = splits.shape
     roots = np.arange(n_trees)[:, None] * n_leaves
     node = np.ones((n_trees, len(cells)), np.intp)
-    for _ in range(depth):
-        node = _descend(node, weights["splits"].take(roots + node), cells)
-    return weights["leaves"].take(roots + node - n_leaves).sum(0)
+    for _ in range(n_leaves.bit_length() - 1):
+        node = _descend(node, splits.take(roots + node), cells)
+    return roots + node - n_leaves
 
 
-def boost(settings: Boosting, groups: Sequence[tuple[np.ndarray, ...]]) -> Iterator[Weights]:
-    """Friedman's stochastic gradient boosting, on each group's ``binned`` inputs and its target."""
+def boost(
+    settings: Boosting,
+    groups: Sequence[tuple[np.ndarray, ...]],
+    margin: np.ndarray | float = 0.0,
+    numbers: range | None = None,
+) -> Iterator[Weights]:
+    """Friedman's stochastic gradient boosting, on each group's ``binned`` inputs and its target.
+
+    To go on from earlier trees, pass their ``votes`` as ``margin``, and the ``numbers`` of the trees to add.
+    """
     cuts, cells, targets = zip(*groups)
     cells, target = np.concatenate(cells), np.concatenate(targets)
     group = np.repeat(np.arange(len(groups)), [len(own) for own in targets])
     place = np.arange(len(group)) - np.searchsorted(group, group)
-    margin, trees = np.zeros(len(target)), []
-    for number in range(settings.n_trees):
+    can_exceed = settings.max_leaves and place.max() >= settings.max_leaves * settings.min_leaf_rows
+    max_leaves, trees = settings.max_leaves if can_exceed else None, []
+    for number in numbers or range(settings.n_trees):
         random = np.random.default_rng([settings.seed, number])
         tried = random.permutation(cells.shape[1]) < settings.feature_share * cells.shape[1]
         drawn = random.random(place.max() + 1)[place] < settings.row_share
-        chance = _sigmoid(margin)
-        splits, leaf = _grow(settings, cells, target - chance, drawn, group, lambda _: tried)
-        slope = np.bincount(leaf, drawn * (target - chance), splits.size)
-        curvature = np.bincount(leaf, drawn * chance * (1 - chance), splits.size)
-        leaves = settings.learning_rate * slope / (curvature + LEAF_PENALTY)
-        margin += leaves[leaf]
+        chance = network.sigmoid(margin)
+        splits, leaf = _grow(settings, cells, target - chance, drawn, group, lambda _: tried, max_leaves)
+        leaves = leaf_values(settings, *loss_sums(leaf, drawn * target, drawn * chance, splits.size))
+        margin = margin + leaves[leaf]
         trees.append((splits, leaves.reshape(splits.shape)))
     splits, leaves = (np.stack(part, axis=1) for part in zip(*trees))
     for number in range(len(groups)):
         yield {"cuts": cuts[number], "splits": splits[number], "leaves": leaves[number]}
 
 
+def loss_sums(leaf: np.ndarray, target: np.ndarray, chance: np.ndarray, n_leaves: int) -> list[np.ndarray]:
+    """The downward slope and the curvature of the log loss in each leaf."""
+    return [np.bincount(leaf, part, n_leaves) for part in (target - chance, chance * (1 - chance))]
+
+
+def leaf_values(settings: Boosting, slope: np.ndarray, curvature: np.ndarray, n_shards: int = 1) -> np.ndarray:
+    """A damped Newton step for each leaf. For the sums of several shards, it is a weighted mean of theirs."""
+    return settings.learning_rate * slope / (curvature + n_shards * LEAF_PENALTY)
+
+
 def _fit_forest(settings: Forest, inputs: np.ndarray, target: np.ndarray) -> Weights:
     random, (n_rows, n_features) = np.random.default_rng(settings.seed), inputs.shape
     (cuts, cells), trees = binned(inputs), []
@@ -128,22 +148,26 @@ def _grow(
     drawn: np.ndarray,
     tree: np.ndarray,
     tried: Callable[[int], np.ndarray],
+    max_leaves: int | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Grow least-squares trees side by side, and return their splits and each row's leaf.
 
     A row counts ``drawn`` times in its ``tree``; ``tried(n)`` marks the features open to n nodes.
     One histogram carries both statistics of a split: a row's mass is 1 plus its response, shrunk and
     rounded so that all sums are exact and their whole part is the row count. Of two siblings only
-    the smaller is counted, as the other is the rest of their parent.
+    the smaller is counted, as the other is the rest of their parent. With ``max_leaves``, each level
+    withdraws the splits that have fallen behind, which ends on the tree that best-first growth gives.
     """
     n_trees, depth = tree[-1] + 1, settings.max_depth
     mass = drawn * (1 + np.rint(response * RESPONSE_STEPS) / (2 * RESPONSE_STEPS * MAX_ROWS))
-    splits = np.full(n_trees << depth, NO_SPLIT)
+    splits, gains = np.full(n_trees << depth, NO_SPLIT), np.zeros(2 * n_trees << depth)
     node, growing = n_trees + tree, n_trees + np.arange(n_trees)
     left = _left_masses(cells, mass, node, growing)
     for levels_below in reversed(range(depth)):
-        best = _best_splits(left, settings.min_leaf_rows, tried(len(growing)))
-        splits[growing] = best
+        splits[growing], gains[growing] = _best_splits(left, settings.min_leaf_rows, tried(len(growing)))
+        if max_leaves and np.count_nonzero(gains) >= max_leaves:
+            splits[~_best_first(gains, n_trees, max_leaves)] = NO_SPLIT
+        best = splits[growing]
         node = _descend(node, splits.take(node), cells)
         parents = np.flatnonzero(best != NO_SPLIT)
         if not levels_below or not len(parents):
@@ -152,10 +176,27 @@ def _grow(
         counted = _left_masses(cells, mass, node, smaller)
         growing = np.concatenate([smaller, smaller ^ 1])
         left = np.concatenate([counted, left[parents] - counted])
+    if max_leaves:
+        node = n_trees + tree
+        for _ in range(depth - levels_below):
+            node = _descend(node, splits.take(node), cells)
     levels = np.split(splits.astype(np.int16), n_trees << np.arange(depth))
     return np.hstack([level.reshape(n_trees, -1) for level in levels]), (node << levels_below) - len(splits)
 
 
+def _best_first(gains: np.ndarray, n_trees: int, max_leaves: int) -> np.ndarray:
+    """Which nodes are split if each tree always splits its leaf that gains most, until it has ``max_leaves``."""
+    is_split = np.zeros(len(gains) // 2, bool)
+    for root in range(n_trees, 2 * n_trees):
+        leaves = [(-gains.item(root), root)]
+        while len(leaves) < max_leaves and leaves[0][0] < 0:
+            node = leaves[0][1]
+            is_split[node] = True
+            heapq.heapreplace(leaves, (-gains.item(2 * node), 2 * node))
+            heapq.heappush(leaves, (-gains.item(2 * node + 1), 2 * node + 1))
+    return is_split
+
+
 def _left_masses(
     cells: np.ndarray, mass: np.ndarray, node: np.ndarray, wanted: np.ndarray
 ) -> np.ndarray:
@@ -171,23 +212,26 @@ def _left_masses(
     return (masses.reshape(-1, BINS) @ RUNNING_SUM).reshape(-1, width)
 
 
-def _best_splits(left: np.ndarray, min_rows: int, tried: np.ndarray) -> np.ndarray:
+def _best_splits(left: np.ndarray, min_rows: int, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best split, and a gain that is in proportion to the squared error that it removes."""
     counts = np.rint(left)
     n_left, sum_left = counts.astype(np.float32), (left - counts).astype(np.float32)
     n_right = n_left[:, -1:] - n_left
     gain = sum_left - n_left * (sum_left[:, -1:] / np.maximum(n_left[:, -1:], 1))
     gain *= gain / np.maximum(n_left * n_right, 1)
     gain *= (np.minimum(n_left, n_right) >= min_rows) & tried.repeat(BINS, axis=-1)
-    return np.where(gain.max(1) > 0, gain.argmax(1), NO_SPLIT)
+    most = gain.max(1)
+    return np.where(most > 0, gain.argmax(1), NO_SPLIT), most * counts[:, -1]
 
 
 def binned(inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each feature's quantile cuts, and the cell of each value."""
-    cuts = np.sort(inputs, axis=0)[np.arange(1, BINS) * (len(inputs) - 1) // BINS].T
-    return cuts, _cells(inputs, cuts)
+    cuts = np.sort(inputs, axis=0)[(np.arange(1, BINS) * len(inputs) - 1) // BINS].T
+    return cuts, cells_of(inputs, cuts)
 
 
-def _cells(inputs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+def cells_of(inputs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The cell of each value, given its feature's cuts."""
     bins = [np.searchsorted(edges, values) for edges, values in zip(cuts, inputs.T)]
     return np.column_stack(bins) + np.arange(len(cuts)) * BINS
 
@@ -198,40 +242,7 @@ def _descend(node: np.ndarray, split: np.ndarray, cells: np.ndarray) -> np.ndarr
 
 
 def _fit_network(settings: Network, inputs: np.ndarray, target: np.ndarray) -> Weights:
-    """Two ReLU layers with dropout on the first, by Adam. A layer's last row is its bias."""
-    random = np.random.default_rng(settings.seed)
-    sizes = [inputs.shape[1], settings.first_layer, settings.second_layer, 1]
-    layers = [
-        random.normal(0, (2 / (n_in + n_out)) ** 0.5, (n_in + 1, n_out)).astype(np.float32)
-        for n_in, n_out in zip(sizes, sizes[1:])
-    ]
-    moments = [np.zeros((2, *layer.shape), np.float32) for layer in layers]
-    rate, decay, square_decay, guard = ADAM
-    epochs = [random.permutation(len(target)) for _ in range(settings.epochs)]
-    size = settings.batch_size
-    batches = [order[at : at + size] for order in epochs for at in range(0, len(order), size)]
-    for step, rows in enumerate(batches, start=1):
-        kept = (random.random((len(rows), sizes[1])) >= DROPOUT) / np.float32(1 - DROPOUT)
-        values = _activations(layers, inputs[rows], kept)
-        error = (values[-1] - target[rows, None].astype(np.float32)) / len(rows)
-        for depth in reversed(range(len(layers))):
-            gradient = np.vstack([values[depth].T @ error, error.sum(0)])
-            error = error @ layers[depth][:-1].T * (values[depth] > 0) * (kept if depth == 1 else 1)
-            mean, square = moments[depth]
-            mean += (1 - decay) * (gradient - mean)
-            square += (1 - square_decay) * (gradient**2 - square)
-            spread = np.sqrt(square / (1 - square_decay**step)) + guard
-            layers[depth] -= rate / (1 - decay**step) * mean / spread
-    return {f"layer_{depth}": layer for depth, layer in enumerate(layers)}
-
-
-def _activations(
-    layers: list[np.ndarray], inputs: np.ndarray, kept: np.ndarray | int = 1
-) -> list[np.ndarray]:
-    first = np.maximum(inputs @ layers[0][:-1] + layers[0][-1], 0) * kept
-    second = np.maximum(first @ layers[1][:-1] + layers[1][-1], 0)
-    return [inputs, first, second, _sigmoid(second @ layers[2][:-1] + layers[2][-1])]
-
-
-def _sigmoid(margin: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margin / 2)
+    state = network.initial_state(settings, inputs.shape[1])
+    for epoch in range(settings.epochs):
+        state = network.train_epoch(settings, state, inputs, target, epoch)
+    return {"layers": state[0], "recurrent": np.array(bool(settings.recurrent))}

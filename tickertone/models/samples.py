@@ -13,7 +13,7 @@ from tickertone.models.settings import Settings
 from tickertone.operators.features import with_history
 from tickertone.operators.scaling import apply_scaler, scaler_keys
 from tickertone.operators.splits import series_length, training_size
-from tickertone.schemas import TICKER_KEY
+from tickertone.schemas import BAR_KEY, TICKER_KEY
 
 
 class Roles(NamedTuple):
@@ -51,6 +51,11 @@ def rows_where(features: DataFrame, role: Column) -> DataFrame:
     return features.withColumn("_role", role).where("_role").drop("_role")
 
 
+def is_drawn(n_rows: Column | int, wanted: int, seed: int) -> Column:
+    """Whether a row is among about ``wanted`` of ``n_rows``, drawn by hash; all are if there are no more."""
+    return F.pmod(F.xxhash64(F.lit(seed), *BAR_KEY), F.lit(n_rows)) < wanted
+
+
 def with_inputs(features: DataFrame, scaler: DataFrame, lookback: int) -> DataFrame:
     """Add ``inputs``: the row's scaled features, or with a lookback those of the rows before it."""
     scaled = apply_scaler(features, scaler)

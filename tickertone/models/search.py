@@ -1,35 +1,22 @@
-"""Random search over boosting settings on expanding, time-ordered folds.
-
-A search is 125 fits of up to 400 trees. As cluster-wide fits, those would be well over 100,000
-passes over the data. Instead one shuffle brings each cohort of tickers to its tasks, and all its fits
-run there. A setting's accuracy on a fold pools the test rows of all cohorts, so every row takes part
-and one setting wins for all tickers. With ``rows_per_model=ONE_MODEL``, the cluster-wide fits are made.
-"""
+"""Random search over boosting settings on expanding, time-ordered folds."""
 
 from __future__ import annotations
 
 import itertools
 import json
-import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.series import UP_THRESHOLD, whole
-from tickertone.models import learners
-from tickertone.models.cohorts import ROWS_PER_MODEL, cohort_count, in_date_order, with_cohort
-from tickertone.models.settings import SEED, Boosting
-from tickertone.models.shared import ONE_MODEL, SharedModel
-from tickertone.operators.features import feature_array
+from tickertone.functions.series import whole
+from tickertone.models.settings import BOOSTING_SHARD_ROWS, SEED, Boosting
+from tickertone.models.shared import SharedModel
+from tickertone.models.validation import MAX_FOLD_ROWS, cross_validate
 from tickertone.operators.relational import distinct_days
-from tickertone.operators.splits import Fold, expanding_folds
-from tickertone.schemas import BAR_KEY
-from tickertone.session import in_parallel, task_count
+from tickertone.operators.splits import expanding_folds
 from tickertone.sources.tables import StoredTable
 
 Grid = Mapping[str, Sequence[float]]
@@ -51,14 +38,13 @@ GBT_LEAF_GRID: Grid = {
 GRIDS = {"gbt": GBT_GRID, "gbt_leaf": GBT_LEAF_GRID}
 
 N_SETTINGS = 25
-TASKS_PER_CORE = 4
-COUNTS = ("setting_no", "fold", "n_train", "n_test", "n_right")
-COUNTS_SCHEMA = ", ".join(f"{name} bigint" for name in COUNTS)
+# How deep a tree with a leaf limit may grow, unless the grid says otherwise.
+LEAF_WISE_DEPTH = 10
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """All fold results, and the best setting with its refitted model; both None without folds."""
+    """All fold results, and the best setting with any refitted model; both None without folds."""
 
     folds: DataFrame
     best: dict | None = None
@@ -72,11 +58,9 @@ def draw_settings(grid: Grid, n_settings: int = N_SETTINGS, seed: int = SEED) ->
 
 
 def as_boosting(point: Mapping, seed: int = SEED) -> Boosting:
-    """A grid point as settings; a leaf limit becomes the smallest depth with that many leaves."""
-    values = dict(point)
-    if "max_leaves" in values:
-        values["max_depth"] = math.ceil(math.log2(values.pop("max_leaves")))
-    return Boosting(**values, seed=seed)
+    """A grid point as settings. They are boosted in rounds, so a refit grows the kind of trees that were tested."""
+    depth = {"max_depth": LEAF_WISE_DEPTH} if "max_leaves" in point else {}
+    return Boosting(**{**depth, **point}, seed=seed, rows_per_shard=BOOSTING_SHARD_ROWS)
 
 
 def random_search(
@@ -85,22 +69,31 @@ def random_search(
     folder: str,
     n_settings: int = N_SETTINGS,
     seed: int = SEED,
-    rows_per_model: int = ROWS_PER_MODEL,
+    max_training_rows: int = MAX_FOLD_ROWS,
 ) -> SearchResult:
-    """Store the drawn settings' ``fold_results`` in ``folder``, and the ``best_model`` on all rows."""
-    spark = features.sparkSession
-    points = draw_settings(grid, n_settings, seed)
+    """Do as ``compare_settings``, then refit the best on all rows and save it in ``folder`` as ``best_model``."""
+    found = compare_settings(features, grid, folder, n_settings, seed, max_training_rows)
+    if found.best is None:
+        return found
+    model = SharedModel.fit(as_boosting(found.best, seed), features, scale=False)
+    model.save(features.sparkSession, f"{folder}/best_model")
+    return replace(found, model=model)
+
+
+def compare_settings(
+    features: DataFrame,
+    grid: Grid,
+    folder: str,
+    n_settings: int = N_SETTINGS,
+    seed: int = SEED,
+    max_training_rows: int = MAX_FOLD_ROWS,
+) -> SearchResult:
+    """Draw settings, ``cross_validate`` them, and store their ``fold_results`` in ``folder``."""
+    if n_settings < 1:
+        raise ValueError("A search needs at least one setting")
+    spark, points = features.sparkSession, draw_settings(grid, n_settings, seed)
     settings = [as_boosting(point, seed) for point in points]
-    folds = expanding_folds(distinct_days(features))
-    if rows_per_model == ONE_MODEL:
-        counts = _count_with_one_model(features, settings, folds)
-    else:
-        counts = _count_in_cohorts(features, settings, folds, rows_per_model)
-    scores = counts.groupBy(F.col("setting_no").cast("int"), F.col("fold").cast("int")).agg(
-        F.sum("n_train").alias("n_train"),
-        F.sum("n_test").alias("n_test"),
-        (F.sum("n_right") / F.sum("n_test")).alias("accuracy"),
-    )
+    scores = cross_validate(features, settings, expanding_folds(distinct_days(features)), folder, max_training_rows)
 
     fields = ", ".join(f"{name}: {'int' if type(grid[name][0]) is int else 'double'}" for name in grid)
     point = F.from_json(F.lit(json.dumps(points)), f"array<struct<{fields}>>")[F.col("setting_no") - 1]
@@ -114,75 +107,5 @@ def random_search(
     winner = results.orderBy(F.desc("mean_accuracy"), "setting_no").first()
     if winner is None:
         return SearchResult(results.withColumn("is_best", F.lit(False)))
-    model = SharedModel.fit(settings[winner.setting_no - 1], features, scale=False, rows_per_model=rows_per_model)
-    model.save(spark, f"{folder}/best_model")
     marked = results.withColumn("is_best", F.col("setting_no") == winner.setting_no)
-    return SearchResult(marked, points[winner.setting_no - 1], model)
-
-
-def _count_with_one_model(features: DataFrame, settings: Sequence[Boosting], folds: Sequence[Fold]) -> DataFrame:
-    """The ``COUNTS`` of each setting and fold, from one model for the whole fold."""
-
-    def count(setting_no: int, number: int) -> tuple:
-        fold, setting = folds[number], settings[setting_no - 1]
-        model = SharedModel.fit(setting, features.where(fold.trains()), scale=False, rows_per_model=ONE_MODEL)
-        calls = model.predict(features.where(fold.tests()))
-        n_test, n_right = calls.agg(F.count("*"), F.count_if(F.col("prediction") == F.col("target"))).first()
-        return setting_no, number, model.n_rows, n_test, n_right
-
-    spark, counts = features.sparkSession, []
-    for setting_no in range(1, len(settings) + 1):
-        counts += in_parallel(spark, [partial(count, setting_no, number) for number in range(len(folds))])
-    return spark.createDataFrame(counts, COUNTS_SCHEMA)
-
-
-def _count_in_cohorts(
-    features: DataFrame, settings: Sequence[Boosting], folds: Sequence[Fold], rows_per_model: int
-) -> DataFrame:
-    """The ``COUNTS`` of each setting, fold and cohort.
-
-    Settings that differ only in their number of trees share one fit, which is scored at each length.
-    With too few cohorts to occupy the cluster, each is copied to several lanes that divide the fits
-    between them. A lane bins each fold once.
-    """
-    kin: dict[Boosting, dict[int, int]] = {}
-    for setting_no, setting in enumerate(settings, 1):
-        kin.setdefault(replace(setting, n_trees=0), {})[setting_no] = setting.n_trees
-    fits = [(replace(base, n_trees=max(lengths.values())), lengths) for base, lengths in kin.items()]
-    fits.sort(key=lambda fit: -fit[0].n_trees * fit[0].max_depth ** 2)
-
-    n_cohorts = cohort_count(features.count(), rows_per_model)
-    wanted_tasks = TASKS_PER_CORE * task_count(features.sparkSession)
-    lanes = min(len(fits), math.ceil(wanted_tasks / n_cohorts))
-    periods = [tuple(fold) for fold in folds]
-
-    def score_lane(rows: pa.Table) -> pa.Table:
-        dates, inputs, target = in_date_order(rows)
-        scores = []
-        for fold, test_from, test_until in periods:
-            start, end = (dates < test_from).sum(), (dates <= test_until).sum()
-            known, outcomes = inputs[:start], target[:start]
-            bins = learners.binned(known) if 0 < outcomes.sum() < start else None
-            for setting, lengths in fits[rows["lane"][0].as_py() // n_cohorts :: lanes]:
-                fitted = learners.boost(setting, [(*bins, outcomes)]) if bins else None
-                [weights] = fitted or learners.fit(setting, [(known, outcomes)])
-                for setting_no, n_trees in lengths.items():
-                    chances = learners.probability(setting, _first_trees(weights, n_trees), inputs[start:end])
-                    n_right = int(((chances > UP_THRESHOLD) == target[start:end]).sum())
-                    scores.append((setting_no, fold, start, end - start, n_right))
-        return pa.table(dict(zip(COUNTS, zip(*scores))))
-
-    samples = features.where(F.lit(bool(folds))).select(*BAR_KEY, feature_array().alias("inputs"), "target")
-    own_lanes = F.sequence(F.col("cohort"), F.lit(n_cohorts * lanes - 1), F.lit(n_cohorts))
-    return (
-        with_cohort(samples, n_cohorts)
-        .withColumn("lane", F.explode(own_lanes))
-        .repartitionById(min(n_cohorts * lanes, 2 * wanted_tasks), "lane")
-        .groupBy("lane")
-        .applyInArrow(score_lane, COUNTS_SCHEMA)
-    )
-
-
-def _first_trees(weights: learners.Weights, n_trees: int) -> learners.Weights:
-    """Each tree has its own seed, so the start of a longer fit is exactly the shorter fit."""
-    return {name: part[:n_trees] if name in ("splits", "leaves") else part for name, part in weights.items()}
+    return SearchResult(marked, points[winner.setting_no - 1])

@@ -12,10 +12,19 @@ AUTO = "auto"
 # The probability that a model gives when it had no rows to learn from.
 EVEN_ODDS = 0.5
 
+BOOSTING_SHARD_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Boosting:
-    """Boosted trees that minimise log loss."""
+    """Boosted trees that minimise log loss.
+
+    With ``max_leaves``, a tree always splits the leaf that gains most until it has that many, within ``max_depth``.
+
+    A model for all tickers is MLlib's, which passes over the rows for every level of every tree and has no
+    leaf limit. With ``rows_per_shard`` it is instead boosted in a few rounds: each round's splits are chosen on
+    about that many rows, and its leaf values are fitted on all.
+    """
 
     n_trees: int = 200
     max_depth: int = 3
@@ -24,6 +33,8 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     seed: int = SEED
+    max_leaves: int | None = None
+    rows_per_shard: int | None = None
     lookback: ClassVar[int] = 0
 
 
@@ -40,22 +51,22 @@ class Forest:
 
 @dataclass(frozen=True)
 class Network:
-    """A network over the ``lookback`` bars before a row.
+    """A network over the ``lookback`` bars before a row: a first layer, dropout, a ReLU layer and a sigmoid unit.
 
-    It is feed-forward over the flattened window, standing in for a recurrent first layer, which
-    MLlib does not have. There are two forms with the same layers:
+    The first layer is an LSTM if ``recurrent``, and else a ReLU layer over the flattened window. Left at None, a
+    network for all tickers is recurrent and one series' own is not, as that gets only some dozens of updates.
 
-    - One series' own network has ReLU units and dropout. Adam updates it after every ``batch_size`` samples.
-    - A network for all tickers is MLlib's, with sigmoid units. An epoch likewise makes one update per
-      ``batch_size`` samples, but ``max_steps_per_epoch`` at most, as each is an L-BFGS step over all samples.
+    Adam updates it after every ``batch_size`` samples. A network for all tickers makes each epoch's updates in
+    shards of about ``rows_per_shard`` samples side by side, and goes on from their average.
     """
 
     lookback: int = 10
     epochs: int = 10
     batch_size: int = 16
-    max_steps_per_epoch: int = 6
+    rows_per_shard: int = 5_000
     first_layer: int = 64
     second_layer: int = 32
+    recurrent: bool | None = None
     seed: int = SEED
 
 
@@ -63,7 +74,7 @@ Settings = Boosting | Forest | Network
 
 FAMILIES: Mapping[str, Settings] = {
     "gbt": Boosting(),
-    "gbt_leaf": Boosting(max_depth=5, min_leaf_rows=20),
+    "gbt_leaf": Boosting(max_depth=8, min_leaf_rows=20, max_leaves=31, rows_per_shard=BOOSTING_SHARD_ROWS),
     "forest": Forest(),
     "sequence": Network(),
 }

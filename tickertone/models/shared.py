@@ -11,8 +11,6 @@ from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
-    MultilayerPerceptronClassificationModel,
-    MultilayerPerceptronClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
@@ -21,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.series import by_date, predicts_up
-from tickertone.models.cohorts import ROWS_PER_MODEL, CohortClassifier, cohort_count
-from tickertone.models.samples import Roles, rows_where, with_inputs
+from tickertone.models.groups import pack, probability_of, unpack
+from tickertone.models.learners import Weights
+from tickertone.models.samples import Roles, is_drawn, rows_where, with_inputs
 from tickertone.models.settings import (
     EVEN_ODDS,
     Boosting,
@@ -32,14 +31,14 @@ from tickertone.models.settings import (
     describe,
     from_description,
 )
+from tickertone.models.shards import Shards, boost_in_rounds, train_network
 from tickertone.operators.features import feature_array
 from tickertone.operators.scaling import fit_scaler
 from tickertone.schemas import BAR_KEY, FEATURES, require_columns
 from tickertone.session import checkpointed, materialize
 from tickertone.sources import files
 
-# The ``rows_per_model`` that asks for a single model, and the usual bound on the rows of a boosted one.
-ONE_MODEL = 0
+# The usual bound on the rows of a model that takes hundreds of passes over them.
 MAX_TRAINING_ROWS = 2_000_000
 
 MIN_ROWS_PER_TASK = 10_000
@@ -49,11 +48,7 @@ SMALL_TASKS = 8
 # Tells MLlib that there are two classes even if the training rows hold only one.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-MODEL_CLASSES = {
-    Boosting: GBTClassificationModel,
-    Forest: RandomForestClassificationModel,
-    Network: MultilayerPerceptronClassificationModel,
-}
+MODEL_CLASSES = {Boosting: GBTClassificationModel, Forest: RandomForestClassificationModel}
 
 
 @dataclass(frozen=True)
@@ -63,9 +58,8 @@ class SharedModel:
     settings: Settings
     columns: tuple[str, ...]
     scaler: DataFrame | None
-    classifier: Model | CohortClassifier | None
+    classifier: Model | Weights | None
     n_rows: int
-    rows_per_model: int = ONE_MODEL
 
     @classmethod
     def fit(
@@ -75,13 +69,10 @@ class SharedModel:
         roles: Roles | None = None,
         columns: Sequence[str] = FEATURES,
         scale: bool = True,
-        rows_per_model: int = ROWS_PER_MODEL,
         max_rows: int | None = None,
     ) -> SharedModel:
-        """Learn ``target`` from ``columns``, standardized per ticker.
+        """Learn ``target`` from ``columns``, standardized per ticker, as one model for all tickers.
 
-        Forests and networks are one MLlib model for all tickers. Boosted trees are one model for each
-        cohort of tickers with about ``rows_per_model`` rows, or with ``ONE_MODEL``, far more slowly, one for all.
         Beyond any ``max_rows``, about that many rows are drawn by hash; the scaler still sees them all.
         Without ``scale``, trees see the raw values and can also predict tickers that are new to them.
         """
@@ -97,17 +88,11 @@ class SharedModel:
         training_keys = rows_where(features, roles.fits_model & has_inputs).select(*BAR_KEY)
         n_rows = training_keys.count()
         if max_rows and n_rows > max_rows:
-            drawn = F.pmod(F.xxhash64(F.lit(settings.seed), *BAR_KEY), F.lit(n_rows)) < max_rows
+            drawn = is_drawn(n_rows, max_rows, settings.seed)
             samples, n_rows = samples.where(drawn), training_keys.where(drawn).count()
-        if not n_rows:
-            return unfitted
-        if isinstance(settings, Boosting) and rows_per_model != ONE_MODEL:
-            cohorts = CohortClassifier.fit(settings, samples, cohort_count(n_rows, rows_per_model))
-            return replace(unfitted, classifier=cohorts, n_rows=n_rows, rows_per_model=rows_per_model)
-        if _takes_no_steps(settings):
+        if not n_rows or _takes_no_steps(settings):
             return replace(unfitted, n_rows=n_rows)
-        classifier = _estimator(settings, len(columns), n_rows).fit(training_vectors(samples, n_rows))
-        return replace(unfitted, classifier=classifier, n_rows=n_rows)
+        return replace(unfitted, classifier=_fit_classifier(settings, samples, n_rows, len(columns)), n_rows=n_rows)
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction`` to the rows that the model has inputs for."""
@@ -121,13 +106,14 @@ class SharedModel:
             "settings": describe(self.settings),
             "features": self.columns,
             "scaled": self.scaler is not None,
-            "rows_per_model": self.rows_per_model,
             "n_rows": self.n_rows,
         }
         files.write_text(spark, f"{version}/model.json", json.dumps(manifest, indent=2))
         if self.scaler is not None:
             self.scaler.write.parquet(f"{version}/scaler")
-        if self.classifier is not None:
+        if isinstance(self.classifier, dict):
+            files.write_bytes(spark, f"{version}/classifier", pack(self.classifier))
+        elif self.classifier is not None:
             self.classifier.save(f"{version}/classifier")
         files.write_text(spark, f"{version}/_SUCCESS", "")
 
@@ -152,12 +138,13 @@ class SharedModel:
         manifest = json.loads(files.read_text(spark, part("model.json")))
         settings, n_rows = from_description(manifest["settings"]), manifest["n_rows"]
         scaler = spark.read.parquet(part("scaler")) if manifest["scaled"] else None
-        classifier = None
-        if manifest["rows_per_model"] != ONE_MODEL:
-            classifier = CohortClassifier.load(spark, part("classifier"), settings)
-        elif n_rows and not _takes_no_steps(settings):
+        if not n_rows or _takes_no_steps(settings):
+            classifier = None
+        elif _is_fitted_in_shards(settings):
+            classifier = unpack(files.read_bytes(spark, part("classifier")))
+        else:
             classifier = MODEL_CLASSES[type(settings)].load(part("classifier"))
-        return cls(settings, tuple(manifest["features"]), scaler, classifier, n_rows, manifest["rows_per_model"])
+        return cls(settings, tuple(manifest["features"]), scaler, classifier, n_rows)
 
     def _with_inputs(self, features: DataFrame) -> DataFrame:
         if self.scaler is not None:
@@ -168,8 +155,8 @@ class SharedModel:
     def _score(self, samples: DataFrame) -> DataFrame:
         if self.classifier is None:
             return samples.withColumn("probability", F.lit(EVEN_ODDS))
-        if isinstance(self.classifier, CohortClassifier):
-            return self.classifier.score(samples)
+        if isinstance(self.classifier, dict):
+            return samples.withColumn("probability", probability_of(self.settings, self.classifier))
         scored = self.classifier.transform(samples.withColumn("features", array_to_vector("inputs")))
         return scored.withColumn("probability", vector_to_array("probability")[1])
 
@@ -199,11 +186,20 @@ def _takes_no_steps(settings: Settings) -> bool:
     return isinstance(settings, Boosting) and settings.learning_rate == 0
 
 
-def _estimator(settings: Settings, n_features: int, n_rows: int) -> Estimator:
+def _is_fitted_in_shards(settings: Settings) -> bool:
+    return not isinstance(settings, Forest) and bool(settings.rows_per_shard)
+
+
+def _fit_classifier(settings: Settings, samples: DataFrame, n_rows: int, n_features: int) -> Model | Weights:
+    if not _is_fitted_in_shards(settings):
+        return _estimator(settings).fit(training_vectors(samples, n_rows))
+    shards = Shards.deal(samples, n_rows, settings.rows_per_shard)
     if isinstance(settings, Network):
-        layers = [settings.lookback * n_features, settings.first_layer, settings.second_layer, 2]
-        steps = settings.epochs * min(math.ceil(n_rows / settings.batch_size), settings.max_steps_per_epoch)
-        return MultilayerPerceptronClassifier(layers=layers, maxIter=steps, seed=settings.seed)
+        return train_network(settings, shards, n_rows, settings.lookback * n_features)
+    return boost_in_rounds(settings, shards, n_features)
+
+
+def _estimator(settings: Boosting | Forest) -> Estimator:
     tree = {
         "maxDepth": settings.max_depth,
         "minInstancesPerNode": settings.min_leaf_rows,
@@ -211,6 +207,8 @@ def _estimator(settings: Settings, n_features: int, n_rows: int) -> Estimator:
     }
     if isinstance(settings, Forest):
         return RandomForestClassifier(numTrees=settings.n_trees, featureSubsetStrategy="sqrt", **tree)
+    if settings.max_leaves:
+        raise ValueError("MLlib cannot limit the leaves of a tree; set rows_per_shard as well")
     return GBTClassifier(
         maxIter=settings.n_trees,
         stepSize=settings.learning_rate,

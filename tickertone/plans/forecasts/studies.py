@@ -16,7 +16,7 @@ from tickertone.functions.series import by_date, hit_rate
 from tickertone.models.samples import Roles, rows_where, with_inputs
 from tickertone.models.selection import fit_shared, scored_rows, stack
 from tickertone.models.settings import FAMILIES, Forest, Settings
-from tickertone.models.shared import MAX_TRAINING_ROWS, ONE_MODEL, SharedModel, training_vectors
+from tickertone.models.shared import MAX_TRAINING_ROWS, SharedModel, training_vectors
 from tickertone.operators.relational import distinct_days
 from tickertone.operators.scaling import fit_scaler
 from tickertone.operators.splits import is_last_bar, trains_by_date
@@ -41,7 +41,7 @@ def holdout_select(
 ) -> DataFrame:
     """Train every family on the earlier dates, test all on the same later rows, and save the winner.
 
-    Each family is one MLlib model for all tickers. Their predictions are stored as ``test_predictions``.
+    Each family is one model for all tickers. Their predictions are stored as ``test_predictions``.
     Boosting passes over its rows once per level of every tree. So beyond ``max_training_rows``, about that
     many are drawn by hash over all tickers and training dates. Every test row is always scored.
     """
@@ -50,7 +50,7 @@ def holdout_select(
     trains = F.col("trains")
     warm_up = max(settings.lookback for settings in families.values())
     roles = Roles(trains, trains, is_scored=~trains & (F.col("bar_no") > warm_up))
-    models = fit_shared(families, rows, roles=roles, rows_per_model=ONE_MODEL, max_rows=max_training_rows)
+    models = fit_shared(families, rows, roles=roles, max_rows=max_training_rows)
 
     tested = stack({name: scored_rows(model, rows, roles) for name, model in models.items()})
     predictions = StoredTable(spark, f"{folder}/test_predictions", SIGNAL_KEY).replace(
@@ -77,7 +77,7 @@ def sentiment_ablation(
     commoner_target = int(2 * n_up > n_train)
 
     def tested(columns: Sequence[str]) -> DataFrame:
-        model = SharedModel.fit(settings, rows, Roles.holdout(trains), columns, rows_per_model=ONE_MODEL)
+        model = SharedModel.fit(settings, rows, Roles.holdout(trains), columns)
         return model.predict(rows.where(~trains)).withColumn("n_features", F.lit(len(columns)))
 
     tests = in_parallel(spark, [partial(tested, columns) for columns in FEATURE_SETS.values()])
@@ -94,7 +94,7 @@ def feature_importance(
     spark: SparkSession, data_dir: str, settings: Forest = FAMILIES["forest"]
 ) -> DataFrame:
     """Rank the features by their share of a forest's total impurity reduction."""
-    forest = SharedModel.fit(settings, stored_features(spark, data_dir), rows_per_model=ONE_MODEL)
+    forest = SharedModel.fit(settings, stored_features(spark, data_dir))
     gains = _impurity_reductions(spark, forest) if forest.n_rows else []
     shares = [gain / (sum(gains) or 1) for gain in gains]
     ranked = sorted(zip(FEATURES, shares), key=lambda pair: -pair[1])

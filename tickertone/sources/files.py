@@ -1,4 +1,4 @@
-"""Listings and small text files on any file system that Spark can reach. Nothing here deletes."""
+"""Listings and small files on any file system that Spark can reach. Nothing here deletes."""
 
 from __future__ import annotations
 
@@ -68,21 +68,31 @@ def newest_version(spark: SparkSession, folder: str) -> str | None:
     return f"{folder}/{markers[-1].removesuffix('/_SUCCESS')}" if markers else None
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new small file; an existing one is an error."""
     file_system, location = _open(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     """Read a small file."""
     file_system, location = _open(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file in UTF-8."""
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file in UTF-8."""
+    return read_bytes(spark, path).decode()

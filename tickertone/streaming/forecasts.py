@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickertone.models.settings import FAMILIES, Settings
-from tickertone.models.shared import MAX_TRAINING_ROWS, ONE_MODEL, SharedModel
+from tickertone.models.shared import MAX_TRAINING_ROWS, SharedModel
 from tickertone.operators.bars import is_usable_bar
 from tickertone.operators.features import build_features
 from tickertone.operators.relational import distinct_days, followed
@@ -83,7 +83,7 @@ def stream_predict(
     if "live_model" not in SharedModel.saved_in(spark, folder):
         features = build_features(load_bars(spark, data_dir), moods.read())
         earlier = materialize(features.where(F.col("trade_date") < live_from), "features")
-        fitted = SharedModel.fit(settings, earlier, rows_per_model=ONE_MODEL, max_rows=max_training_rows)
+        fitted = SharedModel.fit(settings, earlier, max_rows=max_training_rows)
         fitted.save(spark, f"{folder}/live_model")
     model = SharedModel.load(spark, f"{folder}/live_model")
     table = StoredTable(spark, f"{folder}/live_forecasts", BAR_KEY, FORECASTS_SCHEMA)
