@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+CANCEL_EVERY_SECONDS = 0.02
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -75,10 +77,30 @@ def materialize(frame: DataFrame, name: str) -> DataFrame:
 
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Submit independent Spark actions side by side and return their results in order.
+
+    If one fails or the caller is interrupted, the others' jobs are cancelled, and that first error is raised
+    as soon as none is left running. The session's other jobs go on, since only these carry the call's tag.
+    """
+    context, tag = spark.sparkContext, f"side-by-side-{uuid.uuid4().hex}"
+
+    def tagged(step: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        running = []
+        try:
+            running.extend(pool.submit(inheritable_thread_target(spark)(tagged), step) for step in steps)
+            for step in as_completed(running):
+                step.result()
+        finally:
+            pool.shutdown(wait=False, cancel_futures=True)
+            # A step that is between two jobs escapes one cancellation, so it is repeated.
+            while unfinished := [step for step in running if not step.done()]:
+                context.cancelJobsWithTag(tag)
+                wait(unfinished, CANCEL_EVERY_SECONDS)
+    return [step.result() for step in running]
 
 
 def task_count(spark: SparkSession) -> int:
