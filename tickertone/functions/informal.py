@@ -1,17 +1,16 @@
 """The five sentiment heuristics together with their special cases for informal text.
 
 Emoji count as the words that describe them, and emoticons keep their punctuation, so both score as
-far as the lexicon lists them. A phrase of up to three words that it lists counts as one word, and each
+far as the lexicon lists them. A phrase that it lists can count as one word, and each
 negator has its own factor. Besides, a few common idioms override a word's own valence, and set phrases
 such as "never so", "without doubt" and "at least" do not negate.
 """
 
 from __future__ import annotations
 
-import json
 import string
 import unicodedata
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from tickertone.functions.sentiment import (
     text_style,
 )
 from tickertone.functions.values import bind
+from tickertone.functions.vocabulary import hashed_lookup, trie_pattern
 
 # Idioms, with the valence that they give to a lexicon word in them or right after them.
 IDIOMS = {
@@ -57,30 +57,25 @@ EMOJI_BLOCKS = ((0x2600, 0x27BF), (0x1F300, 0x1F6FF), (0x1F900, 0x1FAFF))
 PHRASE_WORDS = 3
 
 
-def informal_rules(emoji: Mapping[str, str] | None = None) -> Rules:
+def informal_rules(emoji: Mapping[str, str] | None = None, phrase_words: int = PHRASE_WORDS) -> Rules:
     """The rules, with these descriptions of emoji, or else with the Unicode names of the pictographs."""
     pictographs = (chr(code) for first, last in EMOJI_BLOCKS for code in range(first, last + 1))
     names = emoji or {sign: unicodedata.name(sign, "").lower() for sign in pictographs}
-    return Rules(lambda text: split_informal(spell_out_emoji(text, names)), informal_score, PHRASE_WORDS)
+    return Rules(lambda text: split_informal(spell_out_emoji(text, names)), informal_score, phrase_words)
 
 
 def spell_out_emoji(text: Column, names: Mapping[str, str]) -> Column:
     """``text`` with each listed emoji, the longest one where several begin alike, replaced by its name."""
+    emoji, name_of = trie_pattern(names), hashed_lookup(names, "string")
 
-    def escaped(signs: Iterable[str]) -> str:
-        return "".join(rf"\x{{{ord(sign):X}}}" for sign in signs)
+    def spelled(written: Column) -> Column:
+        pieces = F.split(F.regexp_replace(written, emoji, " $0 "), " ")
+        named = F.array_join(F.transform(pieces, lambda piece: F.coalesce(name_of(piece), piece)), " ")
+        if any(map(str.isascii, names)):
+            return named
+        return F.when(F.octet_length(written) > F.length(written), named).otherwise(written)
 
-    longest_first = sorted(filter(None, names), key=len, reverse=True)
-    # Looking ahead spares plain letters the trial of every emoji.
-    may_begin = rf"(?=[\P{{ASCII}}{escaped({sign[0] for sign in longest_first if sign[0].isascii()})}])"
-    apart = F.regexp_replace(text, f"{may_begin}(?:{'|'.join(map(escaped, longest_first))})", " $0 ")
-    name_of = _lookup(names, "string")
-
-    def spelled(spaced: Column) -> Column:
-        pieces = F.transform(F.split(spaced, " "), lambda piece: F.coalesce(name_of(piece), piece))
-        return F.when(spaced == text, text).otherwise(F.array_join(pieces, " "))
-
-    return bind(apart, spelled)
+    return bind(text, spelled)
 
 
 def split_informal(text: Column) -> Column:
@@ -152,15 +147,10 @@ def _in_context(
 
     own = stress(entries[place]["valence"] * _negation(after_no), words[place], mixed_case)
     modified = F.aggregate(F.lit(list(range(len(BOOSTER_DECAY)))), own, look_back)
-    idiom = _lookup(IDIOMS, "double")
-    meant = F.coalesce(*[idiom(phrase(*span)) for span in IDIOM_SPANS], modified)
+    idiom = hashed_lookup(IDIOMS, "double")
+    meant = F.coalesce(*[bind(phrase(*span), idiom) for span in IDIOM_SPANS], modified)
     return F.when(only_modifies, 0.0).otherwise(meant * _negation(after_least))
 
 
 def _negation(applies: Column) -> Column:
     return F.when(applies, NEGATION_FACTOR).otherwise(1.0)
-
-
-def _lookup(table: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
-    constant = F.from_json(F.lit(json.dumps(table)), f"map<string, {value_type}>")
-    return lambda key: F.try_element_at(constant, key)
