@@ -86,9 +86,9 @@ DEFAULT_START = date(2025, 1, 1)
 DEFAULT_END = date(2025, 8, 30)
 
 
-def require_columns(frame: DataFrame, columns: Iterable[str], what: str) -> None:
-    """Raise ``ValueError`` before any work starts if ``frame`` lacks one of ``columns``."""
-    present = set(frame.columns)
+def require_columns(frame: DataFrame | Iterable[str], columns: Iterable[str], what: str) -> None:
+    """Raise ``ValueError`` before any work starts if a frame, or a list of names, lacks one of ``columns``."""
+    present = set(frame.columns if isinstance(frame, DataFrame) else frame)
     absent = [name for name in columns if name not in present]
     if absent:
         raise ValueError(f"Missing column in {what}: {', '.join(absent)}")

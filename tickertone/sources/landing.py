@@ -1,7 +1,8 @@
 """Read the landed input tables against their declared schemas, at rest or as streams.
 
-A data folder holds ``<table>.parquet`` for each table, as one file or as a folder of files. Where
-that is absent, batch jobs take a table that another job has stored in the folder under the same name.
+A data folder holds ``<table>.parquet``, ``<table>.csv`` or ``<table>.json`` for each table, as one file or as a
+folder of files. Where all are absent, batch jobs take a table that another job has stored in the folder under
+the same name.
 """
 
 from __future__ import annotations
@@ -9,13 +10,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tickertone.schemas import LANDED_SCHEMAS, require_columns
 from tickertone.sources import files
 from tickertone.sources.tables import StoredTable
+from tickertone.sources.text_files import TEXT_FORMATS, read_text_table, text_columns
 
+FORMATS = ("parquet", *TEXT_FORMATS)
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
@@ -23,14 +27,27 @@ MAX_FILES_PER_BATCH = 10_000
 ANY_FILE_AGE = "1000000d"
 
 
-def table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str, file_format: str = "parquet") -> str:
     """Where a landed table lies."""
-    return f"{data_dir}/{name}.parquet"
+    return f"{data_dir}/{name}.{file_format}"
+
+
+def landed_format(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The first of the ``FORMATS`` in which the table has been landed, if any."""
+    return next((kind for kind in FORMATS if files.exists(spark, table_path(data_dir, name, kind))), None)
+
+
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The file or folder that ``read_table`` reads, if there is one."""
+    if file_format := landed_format(spark, data_dir, name):
+        return table_path(data_dir, name, file_format)
+    stored = stored_input(spark, data_dir, name)
+    return stored.path if stored.exists() else None
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the table has been landed or stored at all."""
-    return files.exists(spark, table_path(data_dir, name)) or stored_input(spark, data_dir, name).exists()
+    return table_location(spark, data_dir, name) is not None
 
 
 def stored_input(spark: SparkSession, folder: str, name: str) -> StoredTable:
@@ -45,12 +62,16 @@ def read_table(
 
     A column that the files lack reads as null, unless it is ``required``: then it is an error.
     """
-    path, stored = table_path(data_dir, name), stored_input(spark, data_dir, name)
-    if not files.exists(spark, path) and stored.exists():
+    file_format, stored = landed_format(spark, data_dir, name), stored_input(spark, data_dir, name)
+    if not file_format and stored.exists():
         return stored.read().to(StructType.fromDDL(LANDED_SCHEMAS[name]))
+    file_format = file_format or "parquet"
+    path = table_path(data_dir, name, file_format)
     if required:
-        require_columns(spark.read.parquet(path), required, name)
-    return spark.read.schema(LANDED_SCHEMAS[name]).parquet(path)
+        is_text = file_format in TEXT_FORMATS
+        present = text_columns(spark, path, file_format) if is_text else spark.read.parquet(path).columns
+        require_columns(present or required, required, name)
+    return _load(spark, spark.read, path, file_format, name)
 
 
 def stream_table(
@@ -61,22 +82,30 @@ def stream_table(
     A folder is streamed in place, so files that land later are picked up as well. A single file
     cannot arrive in parts; it is delivered to an inbox under ``work_dir``, and again if it changes.
     """
-    folder = table_path(data_dir, name)
+    file_format = landed_format(spark, data_dir, name) or "parquet"
+    folder = table_path(data_dir, name, file_format)
     if not files.is_folder(spark, folder):
-        folder = f"{work_dir}/inbox/{name}"
-        _deliver_in_parts(spark, data_dir, name, folder, batches)
-    schema = LANDED_SCHEMAS[name]
-    backlog = len(spark.read.schema(schema).parquet(folder).inputFiles())
+        inbox = f"{work_dir}/inbox/{name}"
+        _deliver_in_parts(read_table(spark, data_dir, name), files.modified_at(spark, folder), inbox, batches)
+        folder, file_format = inbox, "parquet"
+    backlog = len(_load(spark, spark.read, folder, file_format, name).inputFiles())
     per_batch = min(math.ceil(backlog / batches) or MAX_FILES_PER_BATCH, MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
-    return reader.parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge=ANY_FILE_AGE)
+    return _load(spark, reader, folder, file_format, name)
+
+
+def _load(
+    spark: SparkSession, reader: DataFrameReader | DataStreamReader, path: str, file_format: str, name: str
+) -> DataFrame:
+    if file_format in TEXT_FORMATS:
+        return read_text_table(spark, path, file_format, LANDED_SCHEMAS[name], reader)
+    return reader.schema(LANDED_SCHEMAS[name]).parquet(path)
 
 
-def _deliver_in_parts(spark: SparkSession, data_dir: str, name: str, inbox: str, parts: int) -> None:
+def _deliver_in_parts(archive: DataFrame, modified_at: int, inbox: str, parts: int) -> None:
     """Copy a table's rows unchanged. A stop may deliver them twice, which no job minds."""
-    receipt = f"{inbox}/_delivered-{files.modified_at(spark, table_path(data_dir, name))}"
+    spark, receipt = archive.sparkSession, f"{inbox}/_delivered-{modified_at}"
     if not files.exists(spark, receipt):
-        archive = read_table(spark, data_dir, name)
         rows_per_file = math.ceil(archive.count() / parts)
         archive.write.option("maxRecordsPerFile", rows_per_file).parquet(inbox, mode="append")
         files.write_text(spark, receipt, "")
