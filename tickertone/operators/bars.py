@@ -15,6 +15,10 @@ from tickertone.sources.price_files import FIELDS
 
 DOWNLOAD_ORDER = ("fetched_at", "bar_id")
 
+MAX_LISTED_TICKERS = 200
+MAX_BROADCAST_BYTES = 32 << 20
+BYTES_PER_SPAN = 64
+
 
 def is_usable_bar() -> Column:
     """Whether a row has a finite, positive adjusted close. Never null."""
@@ -38,6 +42,31 @@ def bar_keys(price_bars: DataFrame) -> DataFrame:
     return price_bars.where(is_usable_bar()).select(*BAR_KEY).distinct()
 
 
+def downloads_for(
+    ranges: DataFrame, price_bars: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """``price_bars`` without most of the rows that no range asks for, before anything is shuffled.
+
+    The ranges' first and last dates become filters that reach the scan, and so does a short list of tickers.
+    If the tickers' own spans fit ``max_broadcast_bytes``, they narrow the rows further. A bar's downloads all
+    have its ticker and date, so they stay or go together.
+    """
+    day, first, stop = F.col("trade_date"), F.col("first"), F.col("stop")
+    wanted = ranges.where("start_date < end_date").groupBy(F.col("ticker").alias("wanted"))
+    spans = wanted.agg(F.min("start_date").alias("first"), F.max("end_date").alias("stop"))
+    extent = [F.count("*"), F.sum(F.octet_length("wanted") + BYTES_PER_SPAN)]
+    n_tickers, n_bytes, *bounds = spans.agg(*extent, F.unix_date(F.min(first)), F.unix_date(F.max(stop))).first()
+    if not n_tickers:
+        return price_bars.limit(0)
+    earliest, end = (F.date_from_unix_date(F.lit(bound)) for bound in bounds)
+    rows = price_bars.where((day >= earliest) & (day < end))
+    if n_bytes > max_broadcast_bytes:
+        return rows
+    if n_tickers <= MAX_LISTED_TICKERS:
+        rows = rows.where(F.col("ticker").isin([span.wanted for span in spans.select("wanted").collect()]))
+    return rows.join(F.broadcast(spans), (F.col("ticker") == F.col("wanted")) & (day >= first) & (day < stop), "semi")
+
+
 def bars_in_ranges(ranges: DataFrame, bars: DataFrame) -> DataFrame:
     """Each range's row with its ticker's bars from ``start_date`` up to but excluding ``end_date``."""
     day = F.col("trade_date")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.operators.bars import audit_history, bars_in_ranges, to_wide
+from tickertone.operators.bars import audit_history, bars_in_ranges, current_bars, downloads_for, to_wide
 from tickertone.operators.stores import BarStore
 from tickertone.plans.inputs import load_bars, load_price_rows, load_requests, on_watchlist
 from tickertone.schemas import BAR_KEY, BAR_VALUES, RANGE_KEY
@@ -28,9 +28,12 @@ def price_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def price_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the current bars that each run request covers; its end date is excluded."""
+    """List the current bars that each run request covers; its end date is excluded.
+
+    Only the requested dates and tickers are read and deduplicated.
+    """
     requests = load_requests(spark, data_dir).select("request_id", *RANGE_KEY)
-    bars = bars_in_ranges(requests, load_bars(spark, data_dir))
+    bars = bars_in_ranges(requests, current_bars(downloads_for(requests, load_price_rows(spark, data_dir))))
     return bars.select("request_id", *BAR_KEY, *BAR_VALUES)
 
 
