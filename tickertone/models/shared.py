@@ -37,6 +37,7 @@ from tickertone.operators.scaling import fit_scaler
 from tickertone.schemas import BAR_KEY, FEATURES, require_columns
 from tickertone.session import checkpointed, materialize
 from tickertone.sources import files
+from tickertone.sources.provenance import combined, content_fingerprint
 
 # The usual bound on the rows of a model that takes hundreds of passes over them.
 MAX_TRAINING_ROWS = 2_000_000
@@ -53,13 +54,17 @@ MODEL_CLASSES = {Boosting: GBTClassificationModel, Forest: RandomForestClassific
 
 @dataclass(frozen=True)
 class SharedModel:
-    """A fitted model. Without training rows or boosting steps it has no classifier and gives even odds."""
+    """A fitted model. Without training rows or boosting steps it has no classifier and gives even odds.
+
+    Its ``fingerprint`` is that of all the feature rows that it was given.
+    """
 
     settings: Settings
     columns: tuple[str, ...]
     scaler: DataFrame | None
     classifier: Model | Weights | None
     n_rows: int
+    fingerprint: str
 
     @classmethod
     def fit(
@@ -78,18 +83,20 @@ class SharedModel:
         """
         if settings.lookback and not scale:
             raise ValueError("A network needs scaled features")
+        require_columns(features, columns, "the features")
         roles = roles or Roles.standard(settings)
         scaler = None
         if scale:
             scaler = materialize(fit_scaler(rows_where(features, roles.fits_scaler), columns), "scaler")
-        unfitted = cls(settings, tuple(columns), scaler, None, 0)
-        samples = unfitted._with_inputs(features.withColumn("trains", roles.fits_model)).where("trains")
         has_inputs = F.row_number().over(by_date()) > settings.lookback if settings.lookback else F.lit(True)
-        training_keys = rows_where(features, roles.fits_model & has_inputs).select(*BAR_KEY)
-        n_rows = training_keys.count()
+        hashed = features.withColumn("_hash", F.xxhash64(*BAR_KEY, *columns, "target"))
+        census = hashed.select(*BAR_KEY, "_hash", (roles.fits_model & has_inputs).alias("trains"))
+        n_rows, fingerprint = census.agg(F.count_if("trains"), combined("_hash")).first()
+        unfitted = cls(settings, tuple(columns), scaler, None, 0, fingerprint)
+        samples = unfitted._with_inputs(features.withColumn("trains", roles.fits_model)).where("trains")
         if max_rows and n_rows > max_rows:
             drawn = is_drawn(n_rows, max_rows, settings.seed)
-            samples, n_rows = samples.where(drawn), training_keys.where(drawn).count()
+            samples, n_rows = samples.where(drawn), census.where(F.col("trains") & drawn).count()
         if not n_rows or _takes_no_steps(settings):
             return replace(unfitted, n_rows=n_rows)
         return replace(unfitted, classifier=_fit_classifier(settings, samples, n_rows, len(columns)), n_rows=n_rows)
@@ -99,6 +106,11 @@ class SharedModel:
         scored = self._score(self._with_inputs(features)).select(*features.columns, "probability")
         return scored.withColumn("prediction", predicts_up(F.col("probability")))
 
+    def is_fitted_on(self, features: DataFrame) -> bool:
+        """Whether these are the very rows that the model was given, with none added, removed or restated."""
+        require_columns(features, [*self.columns, "target"], "the features")
+        return self.fingerprint == content_fingerprint(features.select(*BAR_KEY, *self.columns, "target"))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save as a new version in ``folder``; ``load`` sees it only once all parts are written."""
         version = files.next_version(spark, folder)
@@ -107,6 +119,7 @@ class SharedModel:
             "features": self.columns,
             "scaled": self.scaler is not None,
             "n_rows": self.n_rows,
+            "fingerprint": self.fingerprint,
         }
         files.write_text(spark, f"{version}/model.json", json.dumps(manifest, indent=2))
         if self.scaler is not None:
@@ -144,7 +157,7 @@ class SharedModel:
             classifier = unpack(files.read_bytes(spark, part("classifier")))
         else:
             classifier = MODEL_CLASSES[type(settings)].load(part("classifier"))
-        return cls(settings, tuple(manifest["features"]), scaler, classifier, n_rows)
+        return cls(settings, tuple(manifest["features"]), scaler, classifier, n_rows, manifest["fingerprint"])
 
     def _with_inputs(self, features: DataFrame) -> DataFrame:
         if self.scaler is not None:

@@ -14,12 +14,20 @@ from tickertone.operators.features import build_features, complete_rows
 from tickertone.operators.relational import latest
 from tickertone.operators.stores import FeatureStore
 from tickertone.operators.stories import daily_mood
-from tickertone.plans.inputs import feature_store, load_features, load_price_rows, load_scorer
+from tickertone.plans.inputs import (
+    FEATURE_INPUTS,
+    feature_store,
+    load_features,
+    load_price_rows,
+    load_scorer,
+    pinned_scorer,
+)
 from tickertone.plans.prices.downloads import price_load
 from tickertone.schemas import BAR_KEY, BAR_VALUES, DEFAULT_END, DEFAULT_START, FEATURES
 from tickertone.session import job_folder
 from tickertone.sources.landing import read_table, stored_input
 from tickertone.sources.news_feeds import delivered_items, feed_items
+from tickertone.sources.provenance import landed_record
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 
@@ -31,9 +39,10 @@ def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Store one model-ready row per bar: 19 features, missing ones as 0, and the next direction.
 
     Model jobs that are given ``out_dir`` as their data folder read this table instead of building it again.
+    A fingerprint of its inputs is stored with it, and they refuse it once those have changed.
     """
-    features = load_features(spark, data_dir)
-    return feature_store(spark, job_folder(spark, "feature_table", out_dir)).replace(features)
+    folder, inputs = job_folder(spark, "feature_table", out_dir), landed_record(spark, data_dir, FEATURE_INPUTS)
+    return feature_store(spark, folder, inputs).replace(load_features(spark, data_dir))
 
 
 def download_features(
@@ -50,6 +59,7 @@ def download_features(
     ``price_bars`` and ``feature_table``, so indicator, model and backtest jobs can read its ``out_dir``.
     """
     folder = job_folder(spark, "download_features", out_dir)
+    inputs = landed_record(spark, data_dir, ["price_files", "news_responses", "lexicon"])
     lines = price_load(spark, data_dir, folder, start, end).where(is_usable_bar())
     fetched = read_table(spark, data_dir, "price_files").select("file_id", "fetched_at")
     newest = latest(lines.join(fetched, "file_id"), BAR_KEY, ("fetched_at", "file_id", "line_no"))
@@ -58,7 +68,7 @@ def download_features(
     items = delivered_items(feed_items(read_table(spark, data_dir, "news_responses"), start, end))
     news = load_scorer(spark, data_dir).score(items.where(F.isnotnull("published_at")).distinct())
     features = build_features(bars.select(*BAR_KEY, "file_id", *BAR_VALUES), daily_mood(news))
-    return feature_store(spark, folder).replace(features)
+    return feature_store(spark, folder, inputs).replace(features)
 
 
 def feature_refresh(
@@ -70,7 +80,7 @@ def feature_refresh(
     rows that this first build did not have.
     """
     folder = job_folder(spark, "feature_refresh", out_dir)
-    store = FeatureStore(spark, folder, load_scorer(spark, data_dir))
+    store = FeatureStore(spark, folder, pinned_scorer(spark, data_dir, folder))
     prices, headlines = load_price_rows(spark, data_dir), read_table(spark, data_dir, "headlines")
     is_update = F.col("fetched_at") >= utc_midnight(F.lit(since))
     if not store.features.exists():

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,14 @@ from tickertone.operators.relational import followed
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.signals import current_signals, grade_signals, outcomes
 from tickertone.operators.stories import daily_mood, distinct_stories
-from tickertone.schemas import BAR_KEY, BAR_VALUES, DEFAULT_END, DEFAULT_START
+from tickertone.schemas import BAR_KEY, BAR_VALUES, DEFAULT_END, DEFAULT_START, STORY_KEY
 from tickertone.session import materialize
-from tickertone.sources.landing import has_table, read_table
+from tickertone.sources.landing import has_table, read_table, stored_input
+from tickertone.sources.provenance import changed_tables, content_fingerprint, pin, refuse_stale
 from tickertone.sources.tables import StoredTable
 
+FEATURE_INPUTS = ("price_bars", "headlines", "lexicon")
+
 # Unicode defines fewer than 6,000 emoji, counting all their variants.
 MAX_EMOJI = 20_000
 
@@ -44,25 +48,41 @@ def load_scorer(spark: SparkSession, data_dir: str) -> Scorer:
     return Scorer(read_table(spark, data_dir, "lexicon"))
 
 
-def load_informal_scorer(spark: SparkSession, data_dir: str) -> Scorer:
-    """A scorer with the rules for informal text.
+def pin_lexicon(spark: SparkSession, data_dir: str, folder: str) -> None:
+    """Refuse to add scores to ``folder`` if those that it already holds are from another lexicon."""
+    pin(spark, folder, lexicon=content_fingerprint(read_table(spark, data_dir, "lexicon")))
+
+
+def pinned_scorer(spark: SparkSession, data_dir: str, folder: str) -> Scorer:
+    """The scorer for a job that keeps adding scores to ``folder``; see ``pin_lexicon``."""
+    pin_lexicon(spark, data_dir, folder)
+    return load_scorer(spark, data_dir)
+
+
+def load_full_scorer(spark: SparkSession, data_dir: str) -> Scorer:
+    """A scorer with all special cases, which goes word by word and keeps every entry of the lexicon.
 
-    Where they are landed, ``informal_lexicon`` extends and overrides the lexicon, and ``emoji_names``
-    describes the emoji.
+    Where they are landed, ``informal_lexicon`` adds the emoticons and words that the lexicon lacks, and
+    ``emoji_names`` describes the emoji.
     """
-    lexicon, emoji = read_table(spark, data_dir, "lexicon"), []
-    if has_table(spark, data_dir, "informal_lexicon"):
-        informal = read_table(spark, data_dir, "informal_lexicon")
-        lexicon = informal.unionByName(lexicon.join(informal, "token", "left_anti"))
-    if has_table(spark, data_dir, "emoji_names"):
-        emoji = read_table(spark, data_dir, "emoji_names").where(F.col("emoji") != "").take(MAX_EMOJI + 1)
-    if len(emoji) > MAX_EMOJI:
-        raise ValueError("emoji_names has far more rows than there are emoji")
-    return Scorer(lexicon, informal_rules(dict(emoji)))
+    lexicon, informal = _lexicons(spark, data_dir)
+    return Scorer(_extended(lexicon, informal), informal_rules(_emoji_names(spark, data_dir), phrase_words=1))
+
+
+def load_informal_scorer(spark: SparkSession, data_dir: str) -> Scorer:
+    """The full scorer for message boards: ``informal_lexicon`` overrides the lexicon, and its phrases count too."""
+    lexicon, informal = _lexicons(spark, data_dir)
+    return Scorer(_extended(informal, lexicon), informal_rules(_emoji_names(spark, data_dir)))
 
 
 def load_daily_mood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mood of each ticker's archived stories per day."""
+    """The mood of each ticker's archived stories per day.
+
+    In a folder without a lexicon, stories that a job has stored with their scores keep those.
+    """
+    stored = stored_input(spark, data_dir, "headlines")
+    if not has_table(spark, data_dir, "lexicon") and stored.exists() and "sentiment" in stored.read().columns:
+        return daily_mood(stored.read().dropDuplicates(list(STORY_KEY)))
     stories = distinct_stories(read_table(spark, data_dir, "headlines"))
     return daily_mood(load_scorer(spark, data_dir).score(stories))
 
@@ -73,17 +93,22 @@ def load_features(spark: SparkSession, data_dir: str, fill: bool = True) -> Data
     return build_features(load_bars(spark, data_dir), daily, fill)
 
 
-def feature_store(spark: SparkSession, folder: str) -> StoredTable:
-    """Where jobs keep the feature table in a folder."""
-    return StoredTable(spark, f"{folder}/feature_table", BAR_KEY)
+def feature_store(spark: SparkSession, folder: str, built_from: Mapping | None = None) -> StoredTable:
+    """Where jobs keep the feature table in a folder. To write it, pass the ``landed_record`` of its inputs."""
+    return StoredTable(spark, f"{folder}/feature_table", BAR_KEY, note=built_from and json.dumps(built_from))
 
 
 def stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table that a job has stored in the data folder, or else one computed once for this job."""
+    """The feature table that a job has stored in the data folder, or else one computed once for this job.
+
+    A stored table is refused if the landed files that it was built from have changed.
+    """
     table = feature_store(spark, data_dir)
-    if table.exists():
-        return table.read().drop("file_id")
-    return materialize(load_features(spark, data_dir), "features")
+    if not table.exists():
+        return materialize(load_features(spark, data_dir), "features")
+    if (record := table.stored_note()) and (changed := changed_tables(spark, json.loads(record))):
+        refuse_stale(spark, f"The feature table in {data_dir} was built before {' and '.join(changed)} changed")
+    return table.read().drop("file_id")
 
 
 def on_watchlist(frame: DataFrame, data_dir: str) -> DataFrame:
@@ -115,3 +140,23 @@ def with_default_arguments(requests: DataFrame) -> DataFrame:
 def load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run requests, with all their arguments."""
     return with_default_arguments(read_table(spark, data_dir, "run_requests"))
+
+
+def _lexicons(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    lexicon = read_table(spark, data_dir, "lexicon")
+    if not has_table(spark, data_dir, "informal_lexicon"):
+        return lexicon, lexicon.limit(0)
+    return lexicon, read_table(spark, data_dir, "informal_lexicon")
+
+
+def _extended(lexicon: DataFrame, more: DataFrame) -> DataFrame:
+    return lexicon.unionByName(more.join(lexicon, "token", "left_anti"))
+
+
+def _emoji_names(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    if not has_table(spark, data_dir, "emoji_names"):
+        return {}
+    names = read_table(spark, data_dir, "emoji_names").where(F.col("emoji") != "").take(MAX_EMOJI + 1)
+    if len(names) > MAX_EMOJI:
+        raise ValueError("emoji_names has far more rows than there are emoji")
+    return dict(names)

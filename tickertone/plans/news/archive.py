@@ -10,7 +10,7 @@ from tickertone.functions.times import is_weekend
 from tickertone.operators.bars import bar_keys
 from tickertone.operators.stores import StoryStore
 from tickertone.operators.stories import distinct_stories, first_copies, is_story, news_date, news_in_ranges
-from tickertone.plans.inputs import load_price_rows, load_requests, load_scorer
+from tickertone.plans.inputs import load_price_rows, load_requests, load_scorer, pinned_scorer
 from tickertone.schemas import BAR_KEY, RANGE_KEY, STORY_KEY
 from tickertone.session import job_folder
 from tickertone.sources.landing import read_table, stream_table
@@ -33,7 +33,7 @@ def news_store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     the job takes up only the batches that it has not finished.
     """
     folder = job_folder(spark, "news_store_merge", out_dir)
-    store = StoryStore(spark, folder, load_scorer(spark, data_dir))
+    store = StoryStore(spark, folder, pinned_scorer(spark, data_dir, folder))
     arrivals = stream_table(spark, data_dir, "headlines", folder)
     drain(spark, each_batch(arrivals, store.merge, f"{folder}/progress/news_store_merge"))
     return store.stories.read().drop("news_date")

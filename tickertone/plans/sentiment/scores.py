@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.sentiment import mood_label
 from tickertone.operators.scoring import token_usage
 from tickertone.operators.stories import daily_mood, distinct_stories
-from tickertone.plans.inputs import load_daily_mood, load_informal_scorer, load_scorer, on_watchlist
+from tickertone.plans.inputs import load_daily_mood, load_full_scorer, load_informal_scorer, load_scorer, on_watchlist
 from tickertone.schemas import NEWS_DAY_KEY
 from tickertone.sources.landing import read_table
 
@@ -29,7 +29,7 @@ def sentiment_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_full_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every collected headline, also heeding emoji, emoticons, idioms and set negations."""
     items = read_table(spark, data_dir, "headlines").select("item_id", "headline").distinct()
-    return load_informal_scorer(spark, data_dir).score(items).drop("headline")
+    return load_full_scorer(spark, data_dir).score(items).drop("headline")
 
 
 def forum_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ class StoredTable:
     ``schema`` is enforced on writes and lets a table be read before its first one. A table that is
     ``dated_by`` a date, which its key must determine, is partitioned by month and sorted by that date.
     Reading some days then opens only their months, and each month is compacted on its own. The column
-    names ``version``, ``change`` and ``month`` are reserved.
+    names ``version``, ``change`` and ``month`` are reserved. Any ``note`` is stored with each write.
     """
 
     spark: SparkSession
@@ -38,6 +38,7 @@ class StoredTable:
     schema: StructType | str | None = None
     dated_by: str | None = None
     compact_after: int = 32
+    note: str | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
@@ -47,6 +48,11 @@ class StoredTable:
         """Whether any write has finished."""
         return bool(self._finished_versions())
 
+    def stored_note(self) -> str | None:
+        """The note of the last finished write, if it had one."""
+        notes = [f"{self.path}/{version.split('/')[0]}/_note" for version in self._finished_versions()]
+        return files.read_text(self.spark, notes[-1]) if notes and files.exists(self.spark, notes[-1]) else None
+
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the Parquet scan."""
         return self._read(F.lit(True))
@@ -116,7 +122,10 @@ class StoredTable:
             rows = rows if change == "compact" else rows.hint("rebalance", "month")
             writer = rows.sortWithinPartitions("month", self.dated_by).write.partitionBy("month")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{files.next_version(self.spark, self.path)}/change={change}")
+        version = files.next_version(self.spark, self.path)
+        if self.note:
+            files.write_text(self.spark, f"{version}/_note", self.note)
+        writer.parquet(f"{version}/change={change}")
         self._compact([month for month, own in self._live_versions().items() if len(own) > self.compact_after])
 
     def _compact(self, months: list[int]) -> None:
