@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
@@ -72,6 +73,14 @@ def land(folder: Path, **tables: Iterable[tuple]) -> str:
     return str(folder)
 
 
+def land_file(data_dir: Path, table: str, name: str, rows: Iterable[tuple], days_old: int = 0) -> None:
+    """Add one file to a table that is landed as a folder."""
+    folder = data_dir / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, table), folder / f"{name}.parquet")
+    os.utime(folder / f"{name}.parquet", (time.time() - days_old * 86_400,) * 2)
+
+
 def bar_rows(ticker: str, prices: Sequence[float], first_id: int = 0) -> list[tuple]:
     """``price_bars`` rows on consecutive days."""
     fetched = at("2026-01-01")

@@ -1,15 +1,12 @@
 """Streams end on the batch result, whatever the order of files and wherever they are stopped."""
 
-import os
 import random
-import time
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import TABLES
-from tests.support import arrow_table, assert_same, day, defined, land, stopping_at
+from tests.support import assert_same, day, defined, land, land_file, stopping_at
 from tickertone import jobs
 from tickertone.models.settings import Boosting
 from tickertone.models.shared import SharedModel
@@ -28,13 +25,6 @@ STREAMED_TABLES = {
 }
 
 
-def land_file(data_dir, table, name, rows, days_old=0):
-    folder = data_dir / f"{table}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, table), folder / f"{name}.parquet")
-    os.utime(folder / f"{name}.parquet", (time.time() - days_old * 86_400,) * 2)
-
-
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_late_and_redelivered_rows_in_a_month_old_file_after_a_restart(spark, awkward_dir, tmp_path, name):
     data_dir, job = tmp_path / "data", getattr(jobs, name)
@@ -63,6 +53,7 @@ def test_forecasts_equal_the_saved_models_batch_run_after_a_stop_and_a_month_old
     batch_run = SharedModel.load(spark, f"{tmp_path}/live_model").predict(live)
     assert_same(forecasts, batch_run.select(*forecasts.columns), 0)
     assert len(list(tmp_path.glob("live_model/version=*"))) == 1
+    assert {path.name for path in tmp_path.glob("live_forecasts/*/*/month=*")} == {"month=202501", "month=202502"}
 
 
 @pytest.mark.parametrize(

@@ -36,11 +36,9 @@ def distinct_stories(headlines: DataFrame) -> DataFrame:
     return headlines.where(is_story()).select(*STORY_KEY).distinct()
 
 
-def unseen_stories(headlines: DataFrame) -> DataFrame:
-    """Each story of a stream when it first arrives. The state holds a digest of its text, not the text."""
-    stories = headlines.where(F.isnotnull("published_at") & F.isnotnull("headline")).select(*STORY_KEY)
-    digested = stories.withColumn("digest", F.unhex(F.sha2("headline", 256)))
-    return digested.dropDuplicates(["ticker", "published_at", "digest"]).drop("digest")
+def story_identity() -> Column:
+    """A text that two rows share exactly if they are the same story."""
+    return F.concat_ws(" ", F.unix_micros("published_at"), F.length("ticker"), "ticker", "headline")
 
 
 def first_copies(copies: DataFrame, order: Sequence[str]) -> DataFrame:

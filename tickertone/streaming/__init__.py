@@ -2,6 +2,6 @@
 
 Each ``stream_*`` job works off all that has landed and returns its table. Run again with the same
 ``out_dir``, it goes on where it stopped. For another source or trigger, pass your own stream to the
-same operators and start the writer with ``runner.start``. There are no watermarks, since a row has to
-count however late it comes.
+same operators and start the writer with ``runner.start``. No watermark is on event time, since a row has
+to count however late it comes.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tickertone.models.settings import FAMILIES, Settings
+from tickertone.models.settings import FAMILIES, Settings, describe
 from tickertone.models.shared import MAX_TRAINING_ROWS, SharedModel
 from tickertone.operators.bars import is_usable_bar
 from tickertone.operators.features import build_features
@@ -21,10 +21,11 @@ from tickertone.operators.signals import (
     valid_signals,
 )
 from tickertone.operators.stores import SeriesStore, first_day, merge_latest
-from tickertone.plans.inputs import load_bars, load_closes, load_daily_mood
+from tickertone.plans.inputs import load_bars, load_closes, load_daily_mood, pin_lexicon
 from tickertone.schemas import BAR_KEY, LANDED_SCHEMAS, NEWS_DAY_KEY, SIGNAL_KEY
 from tickertone.session import job_folder, materialize
 from tickertone.sources.landing import stream_table
+from tickertone.sources.provenance import pin
 from tickertone.sources.tables import StoredTable
 from tickertone.streaming.runner import drain, each_batch
 
@@ -44,22 +45,23 @@ def stream_signal_accuracy(
     standing = StoredTable(spark, f"{folder}/signals", SIGNAL_KEY, schema, "trade_date")
     key = ["model_type", "trade_date"]
     table = StoredTable(spark, f"{folder}/live_hit_rates", key, HIT_RATES_SCHEMA)
-    bar_outcomes = materialize(outcomes(load_closes(spark, data_dir)), "outcomes")
+    bar_outcomes = StoredTable(spark, job_folder(spark, "outcomes"), BAR_KEY, dated_by="trade_date")
+    bar_outcomes.replace(outcomes(load_closes(spark, data_dir)))
     arrivals = stream_table(spark, data_dir, "model_signals", folder)
     drain(spark, hit_rates_writer(arrivals, bar_outcomes, standing, table))
     return table.read()
 
 
 def hit_rates_writer(
-    model_signals: DataFrame, bar_outcomes: DataFrame, standing: StoredTable, table: StoredTable
+    model_signals: DataFrame, bar_outcomes: StoredTable, standing: StoredTable, table: StoredTable
 ) -> DataStreamWriter:
     """Merge each batch into the ``standing`` signals and count the days that it touches anew."""
 
     def update(batch: DataFrame) -> None:
         signals = valid_signals(batch)
         merge_latest(standing, signals, SCORING_ORDER)
-        touched = standing.read_days(distinct_days(signals))
-        table.upsert(daily_hit_rates(grade_signals(touched, bar_outcomes)))
+        days = distinct_days(signals)
+        table.upsert(daily_hit_rates(grade_signals(standing.read_days(days), bar_outcomes.read_days(days))))
 
     return each_batch(model_signals, update, f"{table.path}/_progress")
 
@@ -75,9 +77,12 @@ def stream_predict(
     """Keep a forecast for every bar from ``live_from`` on, correcting it when its history changes.
 
     Unless ``out_dir`` already holds a ``live_model``, one is first trained on the earlier bars. If there
-    are more than ``max_training_rows``, about that many are drawn by hash over all tickers and dates.
+    are more than ``max_training_rows``, about that many are drawn by hash over all tickers and dates. A
+    folder that was begun with another lexicon, ``live_from`` or ``settings`` is refused.
     """
     folder = job_folder(spark, "stream_predict", out_dir)
+    pin_lexicon(spark, data_dir, folder)
+    pin(spark, folder, live_from=live_from, settings=describe(settings))
     moods = StoredTable(spark, job_folder(spark, "daily_moods"), NEWS_DAY_KEY, dated_by="news_date")
     moods.replace(load_daily_mood(spark, data_dir))
     if "live_model" not in SharedModel.saved_in(spark, folder):
@@ -86,7 +91,7 @@ def stream_predict(
         fitted = SharedModel.fit(settings, earlier, max_rows=max_training_rows)
         fitted.save(spark, f"{folder}/live_model")
     model = SharedModel.load(spark, f"{folder}/live_model")
-    table = StoredTable(spark, f"{folder}/live_forecasts", BAR_KEY, FORECASTS_SCHEMA)
+    table = StoredTable(spark, f"{folder}/live_forecasts", BAR_KEY, FORECASTS_SCHEMA, "trade_date")
     arrivals = stream_table(spark, data_dir, "price_bars", folder)
     drain(spark, forecasts_writer(arrivals, moods, model, live_from, SeriesStore(spark, folder), table))
     return table.read()

@@ -1,6 +1,7 @@
 """Streaming jobs over provider responses, headlines and posts.
 
-The stream's state only drops repeats. Texts are scored batch by batch, so a lexicon may have any size.
+The stream's state only drops the repeats of the last ``state_seconds``; see ``repeats`` for the older ones. Texts
+are scored batch by batch, so a lexicon may have any size.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from tickertone.functions.sentiment import points_mean, score_points
 from tickertone.functions.times import utc_day
 from tickertone.operators.matching import tagged_posts, watched_symbols
 from tickertone.operators.stores import DATED_STORY, DATED_STORY_KEY, merge_totals
-from tickertone.operators.stories import daily_mood, is_story, news_date, unseen_stories
-from tickertone.plans.inputs import load_scorer
-from tickertone.schemas import DEFAULT_END, DEFAULT_START, NEWS_DAY_KEY
+from tickertone.operators.stories import daily_mood, is_story, news_date, story_identity
+from tickertone.plans.inputs import pinned_scorer
+from tickertone.schemas import DEFAULT_END, DEFAULT_START, NEWS_DAY_KEY, STORY_KEY
 from tickertone.session import job_folder
 from tickertone.sources.landing import read_table, stream_table
 from tickertone.sources.news_feeds import WHOLE_RESPONSE, feed_items, rejected_items, story_items
 from tickertone.sources.tables import StoredTable
+from tickertone.streaming.repeats import STATE_SECONDS, RepeatFilter
 from tickertone.streaming.runner import append_to, drain, each_numbered_batch
 
 DAY_TOTALS = "ticker string, news_date date, n_stories bigint, points bigint, batch_no bigint"
@@ -33,6 +35,7 @@ def stream_news_ingest(
     out_dir: str | None = None,
     start: date = DEFAULT_START,
     end: date = DEFAULT_END,
+    state_seconds: int = STATE_SECONDS,
 ) -> DataFrame:
     """Add each story in the arriving responses once to a scored feed.
 
@@ -40,34 +43,37 @@ def stream_news_ingest(
     """
     folder = job_folder(spark, "stream_news_ingest", out_dir)
     items = feed_items(stream_table(spark, data_dir, "news_responses", folder), start, end)
-    scorer = load_scorer(spark, data_dir)
+    scorer = pinned_scorer(spark, data_dir, folder)
+    repeats = RepeatFilter(spark, f"{folder}/seen_stories", state_seconds)
     feed = StoredTable(spark, f"{folder}/live_feed", DATED_STORY_KEY, f"{DATED_STORY}, sentiment double", "news_date")
 
     def update(stories: DataFrame, _: int) -> None:
         feed.upsert(scorer.score(stories).select("*", news_date()))
 
     unreadable = rejected_items(items).where(F.col("pos") == WHOLE_RESPONSE)
+    stories = without_recent_repeats(story_items(items), repeats)
     drain(
         spark,
-        each_numbered_batch(unseen_stories(story_items(items)), update, feed),
+        each_numbered_batch(stories, repeats.dropping_older(update), feed),
         append_to(unreadable.dropDuplicates(["response_id"]), f"{folder}/unreadable_responses"),
     )
     return feed.read().drop("news_date")
 
 
 def stream_daily_sentiment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, state_seconds: int = STATE_SECONDS
 ) -> DataFrame:
     """Keep each ticker's daily mood current; a late story corrects its own day, a repeated one none."""
     folder = job_folder(spark, "stream_daily_sentiment", out_dir)
-    scorer = load_scorer(spark, data_dir)
+    scorer = pinned_scorer(spark, data_dir, folder)
+    repeats = RepeatFilter(spark, f"{folder}/seen_stories", state_seconds)
     table = StoredTable(spark, f"{folder}/live_daily_sentiment", NEWS_DAY_KEY, DAY_TOTALS, "news_date")
 
     def update(stories: DataFrame, batch_no: int) -> None:
         merge_totals(table, daily_mood(scorer.score(stories)), batch_no, *sums_of("n_stories", "points"))
 
     arrivals = stream_table(spark, data_dir, "headlines", folder).where(is_story())
-    drain(spark, each_numbered_batch(unseen_stories(arrivals), update, table))
+    drain(spark, each_numbered_batch(without_recent_repeats(arrivals, repeats), repeats.dropping_older(update), table))
     return table.read().select(*NEWS_DAY_KEY, "n_stories", stored_mean("n_stories"))
 
 
@@ -77,10 +83,12 @@ def stream_cashtag_windows(
     out_dir: str | None = None,
     length: str = "24 hours",
     slide: str = "6 hours",
+    state_seconds: int = STATE_SECONDS,
 ) -> DataFrame:
     """Track the number and mood of posts about each followed ticker over sliding windows."""
     folder = job_folder(spark, "stream_cashtag_windows", out_dir)
-    scorer, watchlist = load_scorer(spark, data_dir), read_table(spark, data_dir, "watchlist")
+    scorer, watchlist = pinned_scorer(spark, data_dir, folder), read_table(spark, data_dir, "watchlist")
+    repeats = RepeatFilter(spark, f"{folder}/seen_posts", state_seconds)
     key = ["day", "ticker", "window_start"]
     table = StoredTable(spark, f"{folder}/live_cashtag_windows", key, WINDOW_TOTALS, "day")
 
@@ -90,10 +98,17 @@ def stream_cashtag_windows(
         merge_totals(table, dated, batch_no, *sums_of("n_posts", "points"))
 
     arrivals = tagged_posts(stream_table(spark, data_dir, "social_posts", folder)).where(F.isnotnull("created_at"))
-    drain(spark, each_numbered_batch(arrivals.dropDuplicates(["post_id"]), update, table))
+    posts = repeats.drop_recent(arrivals, F.col("post_id").cast("string"), utc_day(F.col("created_at")))
+    drain(spark, each_numbered_batch(posts, repeats.dropping_older(update), table))
     return table.read().select("ticker", "window_start", "n_posts", stored_mean("n_posts"))
 
 
+def without_recent_repeats(headlines: DataFrame, repeats: RepeatFilter) -> DataFrame:
+    """A stream's stories, less those that its state still holds."""
+    stories = headlines.where(F.isnotnull("published_at") & F.isnotnull("headline")).select(*STORY_KEY)
+    return repeats.drop_recent(stories, story_identity(), news_date())
+
+
 def cashtag_windows(scored_posts: DataFrame, watchlist: DataFrame, length: str, slide: str) -> DataFrame:
     """Per followed ticker and window, the number of distinct ``tagged_posts`` and their scores' ``points``.
 

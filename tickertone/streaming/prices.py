@@ -10,13 +10,14 @@ from tickertone.functions.sentiment import score_points
 from tickertone.operators.bars import DOWNLOAD_ORDER, is_usable_bar
 from tickertone.operators.indicators import with_indicators
 from tickertone.operators.stores import SeriesStore, merge_totals
-from tickertone.operators.stories import is_story, news_date, unseen_stories
-from tickertone.plans.inputs import load_scorer
+from tickertone.operators.stories import is_story, news_date
+from tickertone.plans.inputs import pinned_scorer
 from tickertone.schemas import BAR_KEY
 from tickertone.session import job_folder
 from tickertone.sources.landing import stream_table
 from tickertone.sources.tables import StoredTable
-from tickertone.streaming.news import stored_mean, sums_of
+from tickertone.streaming.news import stored_mean, sums_of, without_recent_repeats
+from tickertone.streaming.repeats import STATE_SECONDS, RepeatFilter
 from tickertone.streaming.runner import drain, each_batch, each_numbered_batch
 
 INDICATORS_SCHEMA = (
@@ -49,7 +50,7 @@ def indicators_writer(price_bars: DataFrame, store: SeriesStore, table: StoredTa
 
 
 def stream_sentiment_join(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, state_seconds: int = STATE_SECONDS
 ) -> DataFrame:
     """Keep every bar beside the news of its day, whichever of the two arrives first.
 
@@ -57,7 +58,8 @@ def stream_sentiment_join(
     stored row per ticker and day, which holds the newest bar and the totals of the stories.
     """
     folder = job_folder(spark, "stream_sentiment_join", out_dir)
-    scorer = load_scorer(spark, data_dir)
+    scorer = pinned_scorer(spark, data_dir, folder)
+    repeats = RepeatFilter(spark, f"{folder}/seen_stories", state_seconds)
     table = StoredTable(spark, f"{folder}/live_sentiment_join", BAR_KEY, PRICED_DAY_TOTALS, "trade_date")
 
     def update(arrived: DataFrame, batch_no: int) -> None:
@@ -66,10 +68,10 @@ def stream_sentiment_join(
         merge_totals(table, rows, batch_no, F.max("bar").alias("bar"), *sums_of(*shares))
 
     bars = stream_table(spark, data_dir, "price_bars", folder).where(is_usable_bar())
-    stories = unseen_stories(stream_table(spark, data_dir, "headlines", folder).where(is_story()))
+    stories = without_recent_repeats(stream_table(spark, data_dir, "headlines", folder).where(is_story()), repeats)
     arrivals = bars.select(*BAR_KEY, F.struct(*DOWNLOAD_ORDER, "adj_close").alias("bar")).unionByName(
-        stories.select("ticker", news_date().alias("trade_date"), "headline"), allowMissingColumns=True
+        stories.withColumn("trade_date", news_date()).drop("published_at"), allowMissingColumns=True
     )
-    drain(spark, each_numbered_batch(arrivals, update, table))
+    drain(spark, each_numbered_batch(arrivals, repeats.dropping_older(update), table))
     priced = table.read().where(F.isnotnull("bar"))
     return priced.select(*BAR_KEY, "bar.adj_close", "n_stories", stored_mean("n_stories"))

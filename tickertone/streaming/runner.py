@@ -10,12 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickertone.session import task_count
 from tickertone.sources.tables import StoredTable
 
-# State that no watermark trims has to live on disk, and be checkpointed by its changes alone.
+# A backfill's state can outgrow the heap, so it lives on disk and is checkpointed by its changes alone.
+# Expired state can wait for the next batch that has rows.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
