@@ -36,6 +36,8 @@ BARS_SCHEMA = (
     " close_price double, adj_close double, volume bigint, bar_id bigint, fetched_at timestamp"
 )
 DATED_STORY = "news_date date, ticker string, published_at timestamp, headline string"
+COPIES_SCHEMA = f"{DATED_STORY}, item_id bigint, provider string"
+STORIES_SCHEMA = f"{COPIES_SCHEMA}, n_copies bigint, sentiment double"
 DATED_STORY_KEY = ("news_date", *STORY_KEY)
 FEATURE_FIELDS = ", ".join(f"{name} {'bigint' if name == 'volume' else 'double'}" for name in FEATURES)
 
@@ -150,12 +152,10 @@ class StoryStore:
     """Distinct scored stories, the copies that they were collected as, and a quarantine."""
 
     def __init__(self, spark: SparkSession, folder: str, scorer: Scorer) -> None:
-        copy = f"{DATED_STORY}, item_id bigint, provider string"
-        story = f"{copy}, n_copies bigint, sentiment double"
         self.spark = spark
         self.scorer = scorer
-        self.copies = StoredTable(spark, f"{folder}/copies", ["item_id"], copy, "news_date")
-        self.stories = StoredTable(spark, f"{folder}/stories", DATED_STORY_KEY, story, "news_date")
+        self.copies = StoredTable(spark, f"{folder}/copies", ["item_id"], COPIES_SCHEMA, "news_date")
+        self.stories = StoredTable(spark, f"{folder}/stories", DATED_STORY_KEY, STORIES_SCHEMA, "news_date")
         self.quarantine = StoredTable(
             spark, f"{folder}/refused_headlines", ["item_id"], LANDED_SCHEMAS["headlines"]
         )
