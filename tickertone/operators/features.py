@@ -19,6 +19,8 @@ from tickertone.operators.indicators import with_ema
 from tickertone.operators.stories import with_same_day_mood
 from tickertone.schemas import FEATURES, PRICE_COLUMNS, TICKER_KEY, require_columns
 
+FEATURE_EMA_SPANS = (5, 10)
+
 
 def build_features(
     bars: DataFrame, daily: DataFrame | None = None, fill: bool = True
@@ -63,7 +65,7 @@ def derive_features(
         }
     )
     others = [name for name in bars.columns if name not in (*FEATURES, "target")]
-    features = with_ema(rolled, (5, 10), keys=keys).select(*others, *FEATURES, "target")
+    features = with_ema(rolled, FEATURE_EMA_SPANS, keys=keys).select(*others, *FEATURES, "target")
     return fill_missing(features) if fill else features
 
 
