@@ -5,7 +5,14 @@ import pytest
 from tests.support import assert_same, defined, land
 from tickertone import definitions, jobs
 
-NEED_MORE_ARGUMENTS = {"run_ticker"}
+NEED_MORE_ARGUMENTS = {"load_text_files", "run_ticker"}
+ROWS_OF_ZEROS = {
+    "scorer_evaluation": [
+        (scorer, label, 0, 0, 0, 0, None, None, None)
+        for scorer in ("plain", "full")
+        for label in ("negative", "neutral", "positive")
+    ]
+}
 
 
 @pytest.fixture(scope="module")
@@ -15,5 +22,5 @@ def empty_dir(tmp_path_factory):
 
 @pytest.mark.parametrize("name", sorted(set(jobs.__all__) - NEED_MORE_ARGUMENTS))
 def test_empty_tables(spark, empty_dir, name):
-    expected = defined(empty_dir, name) if name in definitions.FILES else []
+    expected = defined(empty_dir, name) if name in definitions.FILES else ROWS_OF_ZEROS.get(name, [])
     assert_same(getattr(jobs, name)(spark, empty_dir), expected)

@@ -101,6 +101,42 @@ def test_forum_titles_are_scored_with_the_informal_tables(spark, tmp_path):
     assert_same(jobs.forum_sentiment(spark, data_dir), [("AAA", day(0), 2, 0.125, 1, 0)])
 
 
+def test_the_full_rules_keep_the_lexicon_and_go_word_by_word(spark, tmp_path):
+    noon, sums = at("2025-01-01 12:00"), {"good": 2.0, "fine :)": 1.3, "🚀": 2.0, "red cat": 0.0, "not a b c good": 2.0}
+    informal = [("good", "valence", 1.0), (":)", "valence", 1.3), ("red cat", "valence", -1.0), ("a b", "booster", 1.0)]
+    items = [(n, "AAA", "yahoo", noon, text, noon) for n, text in enumerate(sums)]
+    data_dir = land(tmp_path, lexicon=LEXICON, headlines=items, informal_lexicon=informal, emoji_names=[("🚀", "good")])
+    expected = [(n, round(total / math.sqrt(total**2 + 15), 4)) for n, total in enumerate(sums.values())]
+    assert_same(jobs.sentiment_full_rules(spark, data_dir), expected)
+
+
+def test_both_scorers_are_judged_by_each_texts_commonest_verdict(spark, tmp_path):
+    # Made-up verdicts. The second is delivered three times, and the last six do not count.
+    verdicts = [
+        *[("good", "positive"), ("good", "negative"), ("good", "positive"), ("up :)", "positive")],
+        *[("no good", "negative"), ("bad", "negative"), (" ", "neutral")],
+        *[("poor", "negative"), ("poor", "neutral"), ("", "neutral"), (None, "neutral"), ("x", "Neutral"), ("y", None)],
+    ]
+    rows = [(n, *verdict, at("2025-01-01")) for n, verdict in enumerate(verdicts)]
+    tables = {"labelled_headlines": rows + rows[1:2] * 2, "informal_lexicon": [(":)", "valence", 1.3)]}
+    assert_same(
+        jobs.scorer_evaluation(spark, land(tmp_path, lexicon=LEXICON, **tables)),
+        [
+            ("plain", "negative", 2, 1, 0, 1, 0.5, 1.0, 0.6),
+            ("plain", "neutral", 1, 0, 1, 0, 1.0, 0.5, 0.6),
+            ("plain", "positive", 2, 0, 1, 1, 0.5, 0.5, 0.6),
+            ("full", "negative", 2, 2, 0, 0, 1.0, 1.0, 1.0),
+            ("full", "neutral", 1, 0, 1, 0, 1.0, 1.0, 1.0),
+            ("full", "positive", 2, 0, 0, 2, 1.0, 1.0, 1.0),
+        ],
+    )
+
+
+def test_the_plain_scorers_evaluation_equals_its_sql(spark):
+    report = jobs.scorer_evaluation(spark, sample_dir("sf0.01"))
+    assert_same(report.where("scorer = 'plain'"), defined(sample_dir("sf0.01"), "plain_scorer_evaluation"))
+
+
 def test_the_classifier_beats_guessing_on_later_labels_and_survives_a_reload(spark, tmp_path):
     data_dir = sample_dir("sf0.01")
     result = jobs.train_headline_classifier(spark, data_dir, str(tmp_path)).toArrow().to_pandas()

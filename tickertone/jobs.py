@@ -10,6 +10,7 @@ from tickertone.plans.backtests.logged import (
     signal_accuracy,
     threshold_sweep,
 )
+from tickertone.plans.backtests.replay import nightly_replay
 from tickertone.plans.backtests.rules import indicator_strategy_backtest, sentiment_strategy_backtest
 from tickertone.plans.backtests.trained import (
     backtest_sequence_model,
@@ -17,6 +18,7 @@ from tickertone.plans.backtests.trained import (
     backtest_winners,
     walk_forward_backtest,
 )
+from tickertone.plans.exchange import load_text_files, text_file_exchange
 from tickertone.plans.features.datasets import chrono_split, sequence_windows, standardize, time_series_folds
 from tickertone.plans.features.table import (
     approx_feature_quantiles,
@@ -34,6 +36,7 @@ from tickertone.plans.forecasts.studies import (
 )
 from tickertone.plans.forecasts.training import (
     auto_select,
+    model_refresh,
     predict_next_day,
     train_forest,
     train_forest_holdout,
@@ -74,6 +77,7 @@ from tickertone.plans.sentiment.effects import (
     sentiment_join,
     sentiment_return_correlation,
 )
+from tickertone.plans.sentiment.evaluation import scorer_evaluation
 from tickertone.plans.sentiment.scores import (
     daily_sentiment,
     daily_sentiment_leaders,
@@ -117,7 +121,9 @@ __all__ = [
     "indicator_screen",
     "indicator_strategy_backtest",
     "lexicon_coverage",
+    "load_text_files",
     "logistic_baseline",
+    "model_refresh",
     "news_benzinga",
     "news_counts",
     "news_coverage",
@@ -130,6 +136,7 @@ __all__ = [
     "news_twitter",
     "news_union",
     "news_yahoo",
+    "nightly_replay",
     "portfolio_equity",
     "predict_next_day",
     "price_history_audit",
@@ -144,6 +151,7 @@ __all__ = [
     "response_rejects",
     "returns_by_sentiment_label",
     "run_ticker",
+    "scorer_evaluation",
     "select_then_backtest",
     "sentiment_ablation",
     "sentiment_as_of_close",
@@ -164,6 +172,7 @@ __all__ = [
     "stream_sentiment_join",
     "stream_signal_accuracy",
     "technical_indicators",
+    "text_file_exchange",
     "threshold_sweep",
     "time_series_folds",
     "train_forest",
