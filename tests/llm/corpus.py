@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 from collections.abc import Iterable
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.support import frame
+from tests.support import arrow_table, frame
 
 TEXTS = "doc_id long, text string"
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Two WORDS", "É é\u00a0ß İ \u2028 😀\x00 x\x1fy", "a\r\nb\n\nc\n"]
@@ -25,6 +27,13 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, enumerate(texts), TEXTS).repartition(3)
 
 
+def write_table(folder: Path, name: str, rows: Iterable[tuple], columns: str) -> str:
+    """Write one table of a data folder, and return that folder."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(rows, columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def with_extras(docs: DataFrame, *names: str) -> DataFrame:
     """Add columns that hold their own names, and one whose name needs quoting."""
     return docs.withColumns({name: F.lit(name) for name in (*names, "a.b")})

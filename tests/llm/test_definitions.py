@@ -16,11 +16,12 @@ def unigram_likelihoods(spark, data_dir):
         pytest.param(queries.common_line_removal, definitions.COMMON_LINE_REMOVAL, id="common_line_removal"),
         pytest.param(queries.url_verdicts, definitions.URL_VERDICTS, id="url_verdicts"),
         pytest.param(unigram_likelihoods, definitions.UNIGRAM_LIKELIHOODS, id="unigram_likelihoods"),
+        pytest.param(queries.filter_interactions, definitions.FILTER_INTERACTIONS, id="filter_interactions"),
     ],
 )
 def test_a_job_equals_its_sql(spark, job, sql):
     data_dir = sample_dir("sf0.001")
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
+        for name in ("documents", "benchmark", "pages", "labels"):
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         assert_same(job(spark, data_dir), connection.sql(sql).to_arrow_table())

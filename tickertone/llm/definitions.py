@@ -81,3 +81,46 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(n) AS n_known, (SELECT sum(
 FROM tokens LEFT JOIN counts USING (token)
 GROUP BY doc_id, held_out
 """
+
+FILTER_INTERACTIONS = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+judged AS (
+    SELECT part,
+           concat(CASE WHEN len(words) < 100 THEN 'A' END,
+                  CASE WHEN 100 * len(list_distinct(words)) < 80 * len(words) THEN 'B' END,
+                  CASE WHEN 100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body) THEN 'C' END,
+                  CASE WHEN regexp_matches(body, '[#$%&*|]') THEN 'D' END,
+                  CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY body) THEN 'E' END) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+),
+letters AS (SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x),
+steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, unnest([1, 2, 3, 4, 5]) AS step
+    FROM letters a, letters b, letters c, letters d, letters e
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+),
+fates AS (
+    SELECT *, contains(failed, filter_order[step]) AS fails,
+           translate(failed, left(filter_order, step - 1), '') = failed AS arrives
+    FROM (SELECT *, count(*) AS n FROM judged GROUP BY ALL), steps
+),
+counted AS (
+    SELECT part, filter_order, step,
+           sum(if(arrives AND NOT fails, n, 0))::BIGINT AS kept,
+           sum(if(arrives AND fails, n, 0))::BIGINT AS removed,
+           sum(if(fails AND NOT arrives, n, 0))::BIGINT AS redundant,
+           sum(if(failed = filter_order[step], n, 0))::BIGINT AS unique_fails,
+           sum(if(arrives AND fails AND good, n, 0))::BIGINT AS good_lost,
+           sum(if(arrives AND fails AND toxic, n, 0))::BIGINT AS toxic_lost
+    FROM fates
+    GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley, filter_order[step] AS "filter"
+FROM counted
+"""

@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm.addresses import host_name
 from tickertone.llm.decontamination import with_contamination
 from tickertone.llm.embeddings import embedding_groups
+from tickertone.llm.filter_audit import audit_filters
+from tickertone.llm.frames import lookup
 from tickertone.llm.language import identify_languages, train_profiles
 from tickertone.llm.language_model import score_texts, train_ngram_model
 from tickertone.llm.lines import drop_common_lines
 from tickertone.llm.markup import declared_language, page_words
+from tickertone.llm.measures import measure_texts
 from tickertone.llm.packing import pack_pieces, token_pieces
 from tickertone.llm.simhash import near_duplicate_groups
 from tickertone.llm.token_counts import count_tokens, prose_sections
 from tickertone.llm.tokenizing import vocabulary_path
+from tickertone.llm.toxicity import Training, labelled_sample, score_toxicity, train_toxicity
 from tickertone.llm.url_filters import ALLOW, BLOCK, judge_urls, site_rules
+from tickertone.llm.vector_codes import encode_vectors, train_codebooks
 from tickertone.llm.warc import page_chunks, page_records
 from tickertone.llm.warc_files import read_archives, write_archives
-from tickertone.session import job_folder
+from tickertone.session import job_folder, materialize
 from tickertone.sources.files import extent
 from tickertone.sources.landing import table_path
 
@@ -34,6 +41,9 @@ __all__ = [
     "section_token_counts",
     "packed_documents",
     "similar_embeddings",
+    "document_toxicity",
+    "embedding_codes",
+    "filter_interactions",
 ]
 
 SITES = [
@@ -46,6 +56,7 @@ COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
 FOLDS = 10
+TOXIC_FROM = 0.3
 
 ROW_GROUP_BYTES = 128 << 20
 MIN_TASK_BYTES = 1 << 20
@@ -53,7 +64,7 @@ MIN_SPEED_UP = 4
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``pages``, ``benchmark`` or ``embeddings``, with all the columns that it has."""
+    """Read ``documents``, ``pages``, ``benchmark``, ``labels`` or ``embeddings``, with all the columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -114,8 +125,7 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model holds every n-gram of its training documents, also those that are seen only once.
     """
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(False))
-    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    docs = read_texts(spark, data_dir, "documents").select("doc_id", "text", _held_out(0, FOLDS))
     model = train_ngram_model(docs.where(~F.col("held_out")), min_count=1)
     train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
     scored = score_texts(docs, model)
@@ -170,3 +180,59 @@ def packed_documents(spark: SparkSession, data_dir: str, vocabulary_dir: str | N
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings that cosines of 0.9 or more connect, and mark the one of each group to keep."""
     return embedding_groups(read_corpus(spark, data_dir, "embeddings"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, rows_per_label: int = Training.rows_per_label) -> DataFrame:
+    """Score all documents for toxicity, and mark the quarter whose labels are held out from training.
+
+    The model learns from ``rows_per_label`` toxic and as many clean documents at most. A score depends on the
+    text alone, and a document is ``predicted`` to be toxic from 0.3 on.
+    """
+    held_out = _held_out(2, 4)
+    labels = read_corpus(spark, data_dir, "labels").where(~held_out)
+    examples = labelled_sample(read_corpus(spark, data_dir, "documents"), labels, rows_per_label=rows_per_label)
+    model = train_toxicity(examples, training=Training(rows_per_label))
+    scored = score_toxicity(read_texts(spark, data_dir, "documents"), model)
+    predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out, F.col("toxicity").alias("score"), predicted, "worst_word")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress each usable embedding to 16 bytes, and report its error, its label's, and the codebooks' digest.
+
+    Null labels count as one label. Errors are summed per task first and handed back under a salt, so one label
+    may hold any share of the rows.
+    """
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    codebooks = train_codebooks(embeddings)
+    coded = encode_vectors(embeddings, codebooks).select("vec_id", F.struct("label").alias("label"), "code", "error")
+    codes = materialize(coded, "vector-codes")
+    label_errors = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.ravel().tolist())).encode()).hexdigest()
+    return lookup(codes, label_errors, "label", "vec_id").select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per language what five quality filters remove in each of their 120 orders, and what good is lost.
+
+    A document fails A with under 100 words, B if under 80% of its words are distinct, C if over 10% of its code
+    points are A to Z, D with any of ``#$%&*|``, and E if a smaller id has the same text.
+    """
+    failures = {
+        "A": F.col("n_words") < 100,
+        "B": 100 * F.col("n_distinct_words") < 80 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 10 * F.col("n_code_points"),
+        "D": F.col("n_symbols") > 0,
+        "E": F.col("is_repeat"),
+    }
+    marks = [F.bool_or(F.col(name) == 1).alias(name) for name in ("quality", "toxic")]
+    labels = read_corpus(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    docs = measure_texts(read_texts(spark, data_dir, "documents"), ["lang"]).join(labels, "doc_id", "left")
+    return audit_filters(docs, failures, "lang", {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")})
+
+
+def _held_out(fold: int, n_folds: int) -> Column:
+    in_fold = F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
+    return F.coalesce(in_fold, F.lit(False)).alias("held_out")
