@@ -6,10 +6,12 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import prose, with_extras
+from tests.llm.corpus import prose, with_extras, write_table
 from tests.support import assert_same, at, frame, rows_of
+from tickertone.llm import warc_files
+from tickertone.llm.queries import archive_pages
 from tickertone.llm.warc import page_chunks, page_records
-from tickertone.llm.warc_files import in_record_order, read_archives, read_chunks, write_archives
+from tickertone.llm.warc_files import arrow_uri, in_record_order, read_archives, read_chunks, write_archives
 
 PAGES = "page_id long, url string, html string"
 # A made-up page that imitates the end of a record and the start of another.
@@ -46,6 +48,36 @@ def test_pages_come_back_with_their_revisits(spark, tmp_path):
     assert archives.count() > 2 and archives.agg(F.sum("n_records")).first()[0] == len(rows)
 
 
+def test_the_job_brings_back_a_page_with_a_very_long_url(spark, tmp_path):
+    url, html = "http://example.com/" + "a" * 2_000_000, "é" * 50
+    data_dir = write_table(tmp_path, "pages", [(3, url, html), (2, url[:30], html), (1, None, None)], PAGES)
+    assert_same(
+        archive_pages(spark, data_dir),
+        [
+            (1, 0, sha256(b""), "response", None, "about:blank", 1),
+            (2, 100, sha256(html.encode()), "response", None, url[:30], 1),
+            (3, 100, sha256(html.encode()), "revisit", 2, url, 1),
+        ],
+    )
+
+
+def test_a_very_long_http_head_is_no_part_of_the_payload(tmp_path):
+    http_head = b"HTTP/1.1 200 OK\r\nLink: " + b"a" * 2_000_000 + b"\r\n\r\n"
+    head = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n" % (len(http_head) + 4)
+    (tmp_path / "long.warc").write_bytes(head + http_head + b"body\r\n\r\n")
+    [(chunk, _)] = read_chunks((tmp_path / "long.warc").as_uri())
+    assert (chunk["http_head"], chunk["digest_so_far"]) == (http_head, sha256(b"body"))
+
+
+def test_hadoops_schemes_are_translated_and_unknown_ones_fail_before_any_task(spark, monkeypatch):
+    assert arrow_uri("s3a://bucket/s3a://x") == arrow_uri("s3n://bucket/s3a://x") == "s3://bucket/s3a://x"
+    assert arrow_uri("wasbs://box@me.blob.core.windows.net/a.blob.b") == "abfss://box@me.dfs.core.windows.net/a.blob.b"
+    assert arrow_uri("hdfs://host/warc") == "hdfs://host/warc"
+    monkeypatch.setattr(warc_files, "absolute_uri", lambda _, folder: folder)
+    with pytest.raises(ValueError, match="cannot be written to unheard://of/warc"):
+        write_archives(spark.range(1), "unheard://of/warc")
+
+
 def test_records_are_standard_gzip_members_and_revisits_hold_no_payload(spark, tmp_path):
     pages = frame(spark, [(1, "http://example.com/", "y" * 100), (2, "http://example.org/", "y" * 100)], PAGES)
     chunks = page_chunks(pages, at("2025-03-04T05:06:07"), chunk_bytes=30)

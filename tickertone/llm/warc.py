@@ -31,7 +31,8 @@ def page_chunks(
     ``min_revisit_bytes``, the page with the smallest id is the response, and the others are revisits,
     which name it and hold no payload. A page with a null id is always a response. Rows equal in id and
     HTML give records of one type and id. A null or empty URL is written as ``about:blank``, spaces in
-    URLs are escaped and control characters left out. ``captured_at`` defaults to now.
+    URLs are escaped and control characters left out. URLs and HTML may have any length. ``captured_at``
+    defaults to now.
     """
     rows = pages.select("page_id", "url", utf8("html").alias("payload")).withColumn("digest", F.sha2("payload", 256))
     records = rows.join(_revisits(rows, min_revisit_bytes), ["page_id", "digest"], "left")

@@ -2,7 +2,8 @@
 
 A chunk row has its record's ``record_id``, WARC ``headers`` and ``http_head``, its own ``chunk_number``
 from 0, whether it ``is_last``, and a piece of the payload as ``data``. An empty payload is one empty chunk.
-Tasks stream the files through PyArrow, so these must lie on a file system that it can open.
+Tasks stream the files through PyArrow, so these must lie on a file system that it can open: a shared mount,
+HDFS, S3, Google Cloud Storage or Azure. PyArrow takes its credentials from the environment, not from Hadoop.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
+import sys
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,7 +30,7 @@ from tickertone.sources.files import absolute_uri
 CHUNK_BYTES = 64 << 10
 ARCHIVE_BYTES = 256 << 20
 BATCH_BYTES = 4 << 20
-MAX_HEAD_BYTES = 1 << 20
+VERSION_LINE_BYTES = 64
 ROWS_AT_ONCE = 64
 COMPRESSION_LEVEL = 4
 END_OF_RECORD = b"\r\n\r\n"
@@ -50,12 +53,17 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = ARCHIVE_
     Each record is a gzip member of its own, and a new file is begun after ``archive_bytes``. A record's
     chunks must follow each other within a partition and add up to its ``Content-Length``, or it is an error.
     No chunks give no files. Every task attempt writes under new names and nothing is overwritten, so a
-    lost executor may leave a stray file behind: only the listed ones count.
+    lost executor may leave a stray file behind: only the listed ones count. A folder that PyArrow cannot
+    reach is an error before any task starts.
     """
     uri = absolute_uri(chunks.sparkSession, folder)
+    try:
+        FileSystem.get_file_info(*FileSystem.from_uri(arrow_uri(uri)))
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"Archives cannot be written to {folder}: {error}") from error
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = FileSystem.from_uri(uri)
+        file_system, path = FileSystem.from_uri(arrow_uri(uri))
         rows = _rows(batches)
         for opening in rows:
             name, n_records = f"{uuid.uuid4().hex}.warc.gz", 0
@@ -78,7 +86,8 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
     Each chunk also has its ``archive``, and the size and hexadecimal SHA-256 of the payload up to its
     own end as ``bytes_so_far`` and ``digest_so_far``. Header names are in lower case, and of repeated
     headers the last counts. A record that is no HTTP message has an empty ``http_head``. Null URIs are
-    skipped and repeated ones read once. A cut or malformed file is an error that names it.
+    skipped and repeated ones read once. A cut or malformed file is an error that names it. Headers are read
+    whole, however long they are.
     """
     schema = to_arrow_schema(StructType.fromDDL(READ_CHUNK))
 
@@ -99,11 +108,11 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
 def read_chunks(archive: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[dict, int]]:
     """Stream one file's chunk rows, each with its size in bytes."""
-    file_system, path = FileSystem.from_uri(archive)
+    file_system, path = FileSystem.from_uri(arrow_uri(archive))
     with file_system.open_input_stream(path, compression=None) as raw:
         stream = gzip.GzipFile(fileobj=raw, mode="rb") if path.endswith(".gz") else io.BufferedReader(raw)
         try:
-            while version := stream.readline(MAX_HEAD_BYTES):
+            while version := stream.readline(VERSION_LINE_BYTES):
                 if version.startswith(b"WARC/"):
                     yield from _read_record(stream, archive, chunk_bytes)
                 elif version.strip():
@@ -112,6 +121,12 @@ def read_chunks(archive: str, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[
             raise ValueError(f"{archive} is not a whole WARC file: {error}") from error
 
 
+def arrow_uri(uri: str) -> str:
+    """The URI under which PyArrow knows a place that Hadoop's S3 or Azure connectors name in their own way."""
+    uri = re.sub(r"^s3[an]://", "s3://", uri)
+    return re.sub(r"^wasb(s?://[^/.]+)\.blob\.", r"abfs\1.dfs.", uri)
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), ROWS_AT_ONCE):
@@ -139,13 +154,13 @@ def _write_record(sink: pa.NativeFile, first: dict, rest: Iterator[dict]) -> Non
 
 
 def _read_record(stream: io.BufferedIOBase, archive: str, chunk_bytes: int) -> Iterator[tuple[dict, int]]:
-    head = _read_head(stream, MAX_HEAD_BYTES)
+    head = _read_head(stream)
     unfolded = head.decode(errors="replace").replace("\r\n", "\n").replace("\n ", " ").replace("\n\t", " ")
     fields = (line.partition(":") for line in unfolded.split("\n") if line)
     headers = {name.strip().lower(): value.strip(" \t") for name, _, value in fields}
     length = _content_length(headers)
     is_http = headers.get("content-type", "").lower().startswith("application/http")
-    http_head = _read_head(stream, min(length, MAX_HEAD_BYTES)) if is_http else b""
+    http_head = _read_head(stream, length) if is_http else b""
     record_id = headers.get("warc-record-id")
     record = {"archive": archive, "record_id": record_id, "headers": headers, "http_head": http_head}
 
@@ -163,8 +178,8 @@ def _read_record(stream: io.BufferedIOBase, archive: str, chunk_bytes: int) -> I
             return
 
 
-def _read_head(stream: io.BufferedIOBase, limit: int) -> bytes:
-    """Lines up to and with the first blank one, and ``limit`` bytes at most."""
+def _read_head(stream: io.BufferedIOBase, limit: int = sys.maxsize) -> bytes:
+    """Lines up to and with the first blank one, unless their record ends after ``limit`` bytes."""
     lines = []
     while line := stream.readline(limit):
         lines.append(line)
