@@ -3,9 +3,9 @@ from fnmatch import fnmatchcase
 
 import pytest
 
-from tests.llm.corpus import extras_survive, plan_of, with_extras
+from tests.llm.corpus import extras_survive, plan_of, with_extras, write_table
 from tests.support import assert_same, frame, rows_of
-from tickertone.llm.queries import SITES
+from tickertone.llm.queries import SITES, url_verdicts
 from tickertone.llm.url_filters import candidate_rules, judge_urls, site_rules, wildcard_rules
 
 URLS = "page_id long, url string"
@@ -65,6 +65,19 @@ def test_a_rule_is_fetched_only_by_its_rarest_token(spark):
     assert len(candidates) == 100 and all(subject == rule for subject, rule in candidates)
 
 
+def test_the_job_lets_patterns_decide_only_where_no_site_rule_does(spark, tmp_path):
+    cases = {
+        "https://spam-farm.example.org/en/1": (None, "block", "spam-*"),
+        "https://spam-farm.example.org/fr/1": ("org/fr/", "allow", "spam-*"),
+        "https://shop.test/ads/checkout/?a": (None, "block", "*/checkout/*"),
+        "https://shop.test/roads/1": (None, "allow", None),
+        "https://a.net/": ("net/", "block", None),
+        None: (None, "allow", None),
+    }
+    judged = url_verdicts(spark, write_table(tmp_path, "pages", enumerate(cases), URLS))
+    assert_same(judged.drop("host", "path"), [(n, *outcome) for n, outcome in enumerate(cases.values())])
+
+
 def test_empty_tables(spark):
     assert judge_urls(frame(spark, [], URLS), site_rules(frame(spark, SITES, SITE))).collect() == []
     judged = judge_urls(frame(spark, [(1, "a://b/c")], URLS), site_rules(frame(spark, [], SITE)), default="block")

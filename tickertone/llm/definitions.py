@@ -49,6 +49,10 @@ WITH sites (site, prefix, verdict) AS (
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
            ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
 ),
+patterns AS (
+    SELECT unnest(['spam-*', 'casino.*', 'casino-*', '*.casino/*', '*.porn/*', '*.xxx/*', '*/ads/*', '*/cart/*',
+                   '*/checkout/*', '*/login', '*/login/*', '*/wp-admin/*', '*/*.apk', '*/*.exe']) AS pattern
+),
 urls AS (
     SELECT page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
@@ -56,9 +60,13 @@ urls AS (
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 )
-SELECT page_id, host, path, site || prefix AS rule, coalesce(verdict, 'allow') AS verdict
-FROM urls LEFT JOIN sites ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
-QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(site || prefix) DESC) = 1
+SELECT page_id, host, path, site || prefix AS rule,
+       coalesce(verdict, if(pattern IS NULL, 'allow', 'block')) AS verdict, pattern
+FROM urls
+LEFT JOIN sites ON ends_with('.' || host, '.' || site) AND starts_with(path, prefix)
+LEFT JOIN patterns ON host || path LIKE replace(pattern, '*', '%')
+QUALIFY row_number() OVER (
+    PARTITION BY page_id ORDER BY length(site || prefix) DESC, length(pattern) DESC, pattern DESC) = 1
 """
 
 # All of ``document_likelihoods`` but its ``score``, which depends on the filters. DuckDB has no CRC-32,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import hashlib
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from tickertone.llm.simhash import near_duplicate_groups
 from tickertone.llm.token_counts import count_tokens, prose_sections
 from tickertone.llm.tokenizing import vocabulary_path
 from tickertone.llm.toxicity import Training, labelled_sample, score_toxicity, train_toxicity
-from tickertone.llm.url_filters import ALLOW, BLOCK, judge_urls, site_rules
+from tickertone.llm.url_filters import ALLOW, BLOCK, judge_urls, site_rules, wildcard_rules
 from tickertone.llm.vector_codes import encode_vectors, train_codebooks
 from tickertone.llm.warc import page_chunks, page_records
 from tickertone.llm.warc_files import read_archives, write_archives
@@ -52,6 +54,11 @@ SITES = [
     ("example.com", "/de/", BLOCK),
     ("org", "/fr/", ALLOW),
 ]
+# Hosts and paths that seldom lead to prose worth training on.
+BLOCKED_PATTERNS = [
+    *("spam-*", "casino.*", "casino-*", "*.casino/*", "*.porn/*", "*.xxx/*"),
+    *("*/ads/*", "*/cart/*", "*/checkout/*", "*/login", "*/login/*", "*/wp-admin/*", "*/*.apk", "*/*.exe"),
+]
 COUNTING_VOCABULARY = "byte_bpe_50k.tiktoken"
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
@@ -145,11 +152,16 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block each page by the longest of the ``SITES`` rules that fits its URL; without one, allow it."""
-    rows = F.array(*(F.struct(*map(F.lit, site)) for site in SITES))
-    rules = site_rules(spark.range(1, numPartitions=1).select(F.inline(rows)).toDF("host", "path", "verdict"))
-    judged = judge_urls(read_corpus(spark, data_dir, "pages"), rules)
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    """Allow or block each page by the longest of the ``SITES`` rules that fits its URL, or else by its pattern.
+
+    A page without a site ``rule`` is blocked if one of the ``BLOCKED_PATTERNS`` fits, which is shown as ``pattern``.
+    """
+    patterns = wildcard_rules(_listed(spark, [(pattern, BLOCK) for pattern in BLOCKED_PATTERNS], "pattern", "verdict"))
+    screened = judge_urls(read_corpus(spark, data_dir, "pages").select("page_id", "url"), patterns)
+    pages = screened.select("page_id", "url", F.col("rule").alias("pattern"), F.col("verdict").alias("by_pattern"))
+    judged = judge_urls(materialize(pages, "urls"), site_rules(_listed(spark, SITES, "host", "path", "verdict")))
+    verdict = F.when(F.isnull("rule"), F.col("by_pattern")).otherwise(F.col("verdict"))
+    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), "pattern")
 
 
 def section_token_counts(spark: SparkSession, data_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
@@ -233,6 +245,13 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_filters(docs, failures, "lang", {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")})
 
 
+def _listed(spark: SparkSession, rows: Sequence[Sequence[str]], *columns: str) -> DataFrame:
+    """A few rows of texts as a table that needs no Python worker."""
+    row = F.explode(F.from_json(F.lit(json.dumps(rows)), "array<array<string>>")).alias("row")
+    cells = [F.col("row")[place].alias(name) for place, name in enumerate(columns)]
+    return spark.range(1, numPartitions=1).select(row).select(*cells)
+
+
 def _held_out(fold: int, n_folds: int) -> Column:
     in_fold = F.crc32(F.col("doc_id").cast("string")) % n_folds == fold
     return F.coalesce(in_fold, F.lit(False)).alias("held_out")
