@@ -7,10 +7,14 @@ is a histogram, so the work here depends on the capacity and not on the size of
 
 from __future__ import annotations
 
+import itertools
+import logging
 from collections.abc import Callable
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 MAX_CLASSES = 400
 MAX_PRICINGS = 200
 RELATIVE_GAP = 5e-4
@@ -32,7 +36,9 @@ def length_classes(histogram: np.ndarray, max_classes: int = MAX_CLASSES) -> tup
     return sizes, demand
 
 
-def cutting_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
+def cutting_plan(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, max_pricings: int | None = MAX_PRICINGS
+) -> list[tuple[np.ndarray, int]]:
     """Patterns and how often each is used, so that they hold exactly the demanded pieces.
 
     The relaxed solution is rounded down. Then its patterns are used once more, largest fraction first,
@@ -40,7 +46,7 @@ def cutting_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[t
     """
     if not len(sizes):
         return []
-    patterns, amounts = relaxed_plan(sizes, demand, capacity)
+    patterns, amounts = relaxed_plan(sizes, demand, capacity, max_pricings)
     plan, left = [], demand.copy()
 
     def use(pattern: np.ndarray, at_most: float) -> None:
@@ -63,22 +69,29 @@ def cutting_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[t
     return plan
 
 
-def relaxed_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def relaxed_plan(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int, max_pricings: int | None = MAX_PRICINGS
+) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, one per row, and fractional amounts that meet the demand with the fewest sequences.
 
     This is the revised simplex method. It stops when the dual prices prove the plan to be within
-    ``RELATIVE_GAP`` of the optimum, or after ``MAX_PRICINGS``; the plan meets the demand at every step.
+    ``RELATIVE_GAP`` of the optimum. The plan meets the demand at every step, so stopping after any
+    ``max_pricings`` costs only padding; the gap that is then left is logged.
     """
     basis = np.diag(capacity // sizes)
     inverse = np.diag(1 / basis.diagonal())
     amounts, prices = demand * inverse.diagonal(), inverse.sum(axis=0)
     change = np.empty_like(inverse)
-    for _ in range(MAX_PRICINGS):
+    for n_pricings in itertools.count():
         columns = best_patterns(sizes, prices, capacity)
         worth_at = _appraiser(columns)
         least = max(amounts.sum() / worth_at(prices).max(), sizes @ demand / capacity)
         if amounts.sum() <= least * (1 + RELATIVE_GAP):
             break
+        if n_pricings == max_pricings:
+            excess = 100 * (amounts.sum() / least - 1)
+            log.warning("After %d pricings, the plan may need %.2f%% more sequences than the best", n_pricings, excess)
+            break
         for _ in range(len(sizes) // 4 + 1):
             gains = worth_at(prices) - 1
             if gains.max() <= TOLERANCE:
