@@ -1,3 +1,7 @@
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +39,27 @@ def test_the_wording_of_sample_pages_agrees_with_their_markup(spark):
     assert (pages.language == pages.declared_language).mean() > 0.9
 
 
+def test_text_likelihoods_equal_plain_counting_and_survive_saving(spark, tmp_path):
+    def buckets(text):
+        letters = b" %b " % re.sub(rb"[^a-z\x80-\xff]", b" ", text.encode().lower())
+        trigrams = [letters[at - 1 : at + 2] for at in range(len(letters)) if letters[at] != ord(" ")]
+        return [max(int.from_bytes(trigram) * 0x9E3779B1 % 2**32 >> 16, 1) for trigram in trigrams]
+
+    # Made-up examples. The first language has none, and so finds all trigrams equally likely.
+    examples = {"und": "", "de": "Die Größe der Stadt, 12 Tage. " * 9, "en": "The size of the town; then a day. " * 7}
+    train_profiles(frame(spark, examples.items(), "lang string, text string")).save(spark, f"{tmp_path}/saved")
+    profiles = TextProfiles.load(spark, f"{tmp_path}/saved")
+    for text in ["The Tag", "größe of", "xq"]:
+        likelihoods = {}
+        for language, example in examples.items():
+            counts = Counter(buckets(example))
+            chances = [(counts[bucket] + 0.05) / (counts.total() + 0.05 * (2**16 - 1)) for bucket in buckets(text)]
+            likelihoods[language] = math.prod(chances) ** (1 / 3)
+        found = identify_languages(numbered(spark, [text]), profiles).first()
+        assert found.language == max(likelihoods, key=likelihoods.get)
+        assert found.confidence == pytest.approx(likelihoods[found.language] / sum(likelihoods.values()), rel=1e-5)
+
+
 def test_the_posterior_is_the_product_of_the_hints_and_the_smoothed_prior(spark):
     # Profiles under which every text is equally likely in every language.
     languages = ["und", "de", "fr"]

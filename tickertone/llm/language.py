@@ -15,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm.addresses import host_domain, host_suffix
-from tickertone.llm.arrays import as_lists, as_structs, offsets_of
+from tickertone.llm.arrays import as_lists, as_structs, flat_blobs, offsets_of
 from tickertone.llm.frames import hash_fraction, lookup, row_key, spare_name, summed, utf8
 from tickertone.llm.texts import map_texts, text_portions
 from tickertone.session import materialize
@@ -64,6 +64,18 @@ class TextProfiles:
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the profiles as a new table, for use on corpora without labels."""
+        rows = {"language": self.languages, "log_likelihoods": [row.tobytes() for row in self.log_likelihoods]}
+        spark.createDataFrame(pa.table({"place": range(len(self.languages)), **rows})).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TextProfiles:
+        """Read saved profiles."""
+        rows = spark.read.parquet(path).toArrow().sort_by("place")
+        values, _ = flat_blobs(rows["log_likelihoods"], np.float32)
+        return cls(tuple(rows["language"].to_pylist()), values.reshape(len(rows), -1))
+
 
 @dataclass(frozen=True)
 class Trust:
