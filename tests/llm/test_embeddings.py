@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pytest
 
-from tests.llm.corpus import smallest_reachable, with_extras
+from tests.llm.corpus import smallest_reachable, with_extras, write_table
 from tests.support import assert_same, frame, rows_of
 from tickertone.llm.embeddings import embedding_groups, link_recall
+from tickertone.llm.queries import similar_embeddings
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -29,6 +30,13 @@ def test_visiting_every_cell_equals_brute_force_with_copies_and_a_crowd(spark):
     assert_same(found, by_brute_force(points))
 
 
+def test_the_job_groups_clear_near_copies_as_brute_force_does(spark, tmp_path):
+    draw = np.random.default_rng(2)
+    points = draw.normal(size=(100, 64))[draw.integers(100, size=200)] + 0.001 * draw.normal(size=(200, 64))
+    found = similar_embeddings(spark, write_table(tmp_path, "embeddings", enumerate(points), VECTORS))
+    assert_same(found, by_brute_force(points))
+
+
 def test_links_just_above_the_threshold_are_mostly_found_and_none_below_it(spark):
     draw = np.random.default_rng(1)
     points, aside = unit(draw.normal(size=(3000, 64))), draw.normal(size=(3000, 64))

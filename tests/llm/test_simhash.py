@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, plan_of, prose, smallest_reachable, with_extras
+from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, plan_of, prose, smallest_reachable, with_extras, write_table
 from tests.support import configured, frame, rows_of
 from tickertone.llm.pigeonhole import (
     allocate_thresholds,
@@ -16,6 +16,7 @@ from tickertone.llm.pigeonhole import (
     hamming_links,
     probing_costs,
 )
+from tickertone.llm.queries import similar_documents
 from tickertone.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 
 NODES = "node long, fingerprint long"
@@ -43,6 +44,14 @@ def test_a_single_shingle_has_the_hash_that_spark_gives_it(spark):
     assert one.first()[0]
 
 
+def test_the_job_shows_fingerprints_as_sixteen_unsigned_hex_digits(spark, tmp_path):
+    texts = [*ODD_TEXTS, *(prose(seed % 50, 9) for seed in range(60))]
+    prints = list(map(fingerprint_of, texts))
+    assert max(prints) >> 63 and any(0 < value < 1 << 60 for value in prints)
+    found = similar_documents(spark, write_table(tmp_path, "documents", enumerate(texts), TEXTS))
+    assert sorted(rows_of(found)) == [(n, f"{prints[n]:016x}", group) for n, group in groups_of(prints, 2).items()]
+
+
 def test_groups_equal_brute_force(spark):
     base = prose(0, 1500).split()
     edited = [" ".join(base[:at] + ["changed"] * 2 + base[at + 2 :]) for at in range(0, 1500, 40)]

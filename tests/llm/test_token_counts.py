@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import ODD_TEXTS, TEXTS, extras_survive, numbered, plan_of, prose, with_extras
+from tests.llm.corpus import ODD_TEXTS, TEXTS, extras_survive, numbered, plan_of, prose, with_extras, write_table
 from tests.support import frame, rows_of
+from tickertone.llm.queries import section_token_counts
 from tickertone.llm.token_counts import LAYOUT, RULES, count_tokens, joined_fields, prose_sections
 from tickertone.llm.tokenizing import vocabulary_path
 
@@ -92,3 +93,11 @@ def test_an_empty_table_and_an_unknown_rule(spark):
     assert count_tokens(numbered(spark, []), vocabulary_path(RANKS), prose_sections("text")).collect() == []
     with pytest.raises(ValueError, match="rule must be"):
         count_tokens(numbered(spark, []), vocabulary_path(RANKS), prose_sections("text"), rule="split")
+
+
+def test_the_job_gives_every_token_to_exactly_one_section(spark, tokenizer, tmp_path):
+    texts = [*ODD_TEXTS, "A lead. More of it!\n\nGröße 😀 follows.\nLast line", prose(0, 3_000)]
+    for row in section_token_counts(spark, write_table(tmp_path, "documents", enumerate(texts), TEXTS)).collect():
+        layout = [(section.name, 0, section.stop - section.start) for section in row.sections]
+        found = (row.n_tokens, 0, row.n_crossing, [section.asDict() for section in row.sections])
+        assert found == by_brute_force(tokenizer, texts[row.doc_id] or "", layout, RULES[0])
