@@ -1,31 +1,60 @@
 """From raw documents to packed training sequences, with a stored table after every stage.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns that they were given. An empty table stays empty throughout.
+All but the last return the columns that they were given, whatever their names. Every stage reads texts of
+any length whole, and an empty table stays empty throughout.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm.decontamination import drop_contaminated
-from tickertone.llm.language import keep_languages, train_profiles
+from tickertone.llm.language import UNDETERMINED, TextProfiles, keep_languages, train_profiles
 from tickertone.llm.lines import drop_common_lines
-from tickertone.llm.queries import packed_pieces, read_corpus, read_texts
+from tickertone.llm.queries import PACKING_VOCABULARY, packed_pieces, read_corpus, read_texts
 from tickertone.llm.simhash import drop_near_duplicates
+from tickertone.llm.tokenizing import vocabulary_path
 from tickertone.session import job_folder
-from tickertone.sources.files import newest_version, next_version
+from tickertone.sources.files import exists
+from tickertone.sources.landing import table_path
+from tickertone.sources.provenance import built_once, file_fingerprints
+
+log = logging.getLogger(__name__)
+
+# What each stage's result depends on besides its documents. A change rebuilds that stage and those after it.
+SETTINGS = {
+    "language_id": {"min_confidence": 0.65, "require_profiles": False},
+    "line_dedup": {"min_documents": 10},
+    "simhash_near_dedup": {"shingle_words": 3, "max_distance": 2},
+    "decontamination": {"window": 10},
+    "packing": {"vocabulary_dir": None},
+}
+TABLES = {"language_id": ("documents", "language_profiles"), "decontamination": ("benchmark",)}
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are confidently in one of the languages that ``lang`` has examples of.
+    """Keep the documents that are confidently in a known language.
 
-    ``source`` stands for the host. A null ``lang`` or ``source`` does not count against a document.
-    Texts without letters, null and empty ones included, are rejected, and so is everything if no
-    document has a label.
+    The languages are those of a table ``language_profiles`` (see ``TextProfiles.save``), or else those that ``lang``
+    has examples of. ``source`` stands for the host. A null ``lang`` or ``source`` does not count against a document.
+    Texts without letters, null and empty ones included, are rejected. With neither profiles nor labels no other
+    text can be judged, so all those stay, with a warning; under ``require_profiles`` that is an error instead.
     """
-    return keep_languages(docs, train_profiles(docs), host="source")
+    settings, stored = SETTINGS["language_id"], table_path(sf_dir, "language_profiles")
+    profiles = TextProfiles.load(spark, stored) if exists(spark, stored) else train_profiles(docs)
+    known = profiles.languages[1:]
+    if not known and not docs.isEmpty():
+        problem = f"No document has a lang and there is no {stored}, so languages cannot be told apart"
+        if settings["require_profiles"]:
+            raise ValueError(problem)
+        log.warning(problem)
+    return keep_languages(docs, profiles, known or [UNDETERMINED], settings["min_confidence"], host="source")
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,14 +62,15 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Every row stays. A text that is null or loses all its lines becomes empty.
     """
-    cleaned = drop_common_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
+    cleaned = drop_common_lines(wrapped, **SETTINGS["line_dedup"])
     restored = cleaned.select("text", "rest.*").withColumn("n_chars", F.length("text").cast("long"))
     return restored.to(docs.schema.toNullable())
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group, once. All wordless texts are one group."""
-    return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
+    return drop_near_duplicates(docs, **SETTINGS["simhash_near_dedup"])
 
 
 def remove_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +78,7 @@ def remove_benchmark_overlap(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
     Null and empty texts stay, and repeated rows stay or go together.
     """
-    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"), **SETTINGS["decontamination"])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +86,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each piece keeps its token ``ids`` beside its place, so ``padded_sequences`` needs nothing but this table.
     """
-    return packed_pieces(docs)
+    return packed_pieces(docs, **SETTINGS["packing"])
 
 
 STAGES = [
@@ -71,15 +101,23 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all stages on the documents, and return the token ids and the place of each piece of the remaining ones.
 
-    Each stage's result is written under ``out_dir`` and read again by the next. Given the same
-    ``out_dir`` again, the run goes on after the last stage that finished.
+    Each stage's result is written under ``out_dir`` and read again by the next, together with a fingerprint of its
+    inputs and settings. Given the same ``out_dir`` again, the run reuses the stages for which those are unchanged.
     """
-    folder = job_folder(spark, "corpus", out_dir)
-    docs = read_texts(spark, sf_dir, "documents")
+    folder, docs, version = job_folder(spark, "corpus", out_dir), read_texts(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        path = newest_version(spark, f"{folder}/{name}")
-        if path is None:
-            path = next_version(spark, f"{folder}/{name}")
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        record = {"after": version, "settings": SETTINGS.get(name), "inputs": _other_inputs(spark, sf_dir, name)}
+        version = built_once(spark, f"{folder}/{name}", record, partial(_write, stage, docs, sf_dir))
+        docs = spark.read.parquet(version)
     return docs
+
+
+def _other_inputs(spark: SparkSession, sf_dir: str, stage: str) -> dict[str, str | None]:
+    if stage == "packing":
+        return {"vocabulary": vocabulary_path(PACKING_VOCABULARY, SETTINGS[stage]["vocabulary_dir"])}
+    paths = {name: table_path(sf_dir, name) for name in TABLES.get(stage, ())}
+    return file_fingerprints(spark, {name: path for name, path in paths.items() if exists(spark, path)})
+
+
+def _write(stage: Callable[..., DataFrame], docs: DataFrame, sf_dir: str, path: str) -> None:
+    stage(docs.sparkSession, docs, sf_dir).write.parquet(path)
