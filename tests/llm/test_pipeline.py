@@ -4,8 +4,9 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpus import prose
-from tests.support import arrow_table, rows_of
+from tests.llm.corpus import prose, write_table
+from tests.support import arrow_table, frame, rows_of
+from tickertone.llm.language import train_profiles
 from tickertone.llm.packing import padded_sequences
 from tickertone.llm.queries import END_ID, PACKING_VOCABULARY, packing_manifest
 from tickertone.llm.tokenizing import vocabulary_path
@@ -53,6 +54,42 @@ def test_each_stage_takes_effect_and_a_rerun_resumes(spark, tmp_path, monkeypatc
     assert rows_of(corpus_pipeline.run(spark, data_dir, out_dir)) == rows_of(packed)
 
 
+def test_changed_inputs_or_settings_rebuild_their_stage_and_those_after_it(spark, tmp_path, monkeypatch):
+    names, ran = [name for name, _ in corpus_pipeline.STAGES], []
+    stages = [(name, lambda _, docs, __, name=name: ran.append(name) or docs) for name in names]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    rows = [(n, prose(n, 20), "en", "web", None, "", "") for n in range(5)]
+    data_dir = land(tmp_path / "in", rows[:2])
+
+    def rerun():
+        ran.clear()
+        return corpus_pipeline.run(spark, data_dir, str(tmp_path / "out")).count(), ran
+
+    assert rerun() == (2, names) and rerun() == (2, [])
+    write_table(tmp_path / "in", "documents", rows, DOCUMENTS)
+    assert rerun() == (5, names)
+    write_table(tmp_path / "in", "benchmark", [], "item_id long, text string")
+    assert rerun() == (5, names[3:])
+    monkeypatch.setitem(corpus_pipeline.SETTINGS["simhash_near_dedup"], "max_distance", 3)
+    assert rerun() == (5, names[2:]) and rerun() == (5, [])
+
+
+def test_a_corpus_without_labels_uses_stored_profiles_and_is_never_dropped(spark, tmp_path, monkeypatch, caplog):
+    texts = ["the town and the day", "город и день", "12345", None]
+    docs = frame(spark, [(n, text, None, None, None, "", "") for n, text in enumerate(texts)], DOCUMENTS)
+
+    def kept():
+        return sorted(row.doc_id for row in corpus_pipeline.identify_language(spark, docs, str(tmp_path)).collect())
+
+    assert kept() == [0, 1] and "cannot be told apart" in caplog.text
+    monkeypatch.setitem(corpus_pipeline.SETTINGS["language_id"], "require_profiles", True)
+    with pytest.raises(ValueError, match="cannot be told apart"):
+        kept()
+    examples = frame(spark, [("en", "a day in the town and back " * 2_000)], "lang string, text string")
+    train_profiles(examples).save(spark, f"{tmp_path}/language_profiles.parquet")
+    assert kept() == [0]
+
+
 def test_the_stored_sequences_hold_every_token(spark, tmp_path):
     texts = [prose(0, 60), prose(1, 90), prose(2, 5000)]
     data_dir = land(tmp_path / "in", [(n, text, "en", "web", None, "", "") for n, text in enumerate(texts)])
