@@ -56,7 +56,7 @@ def by_exact_counts(rows, training=TRAINING, min_count=2):
 @pytest.fixture(scope="module")
 def roomy_model(spark):
     """So many bits that false positives play no part."""
-    return train_ngram_model(numbered(spark, TRAINING), bits_per_entry=2000)
+    return train_ngram_model(numbered(spark, TRAINING), min_count=2, bits_per_entry=2000)
 
 
 def test_words_share_a_hash_only_if_they_are_equal():

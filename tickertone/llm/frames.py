@@ -10,9 +10,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.session import task_count
+from tickertone.session import materialize, task_count
 
 SALTS_PER_TASK = 8
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def ascii_lower(text: Column) -> Column:
@@ -62,6 +63,20 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str)
     return salted.join(copies, [key, salt], "left").drop(salt)
 
 
+def materialize_and_free(frame: DataFrame, name: str) -> DataFrame:
+    """Store a frame, and have Spark drop its shuffle files right away rather than at some garbage collection.
+
+    Nothing can need them again: a retry reads the stored table.
+    """
+    settings = frame.sparkSession.conf
+    before = settings.get(FREE_SHUFFLES)
+    settings.set(FREE_SHUFFLES, "true")
+    try:
+        return materialize(frame, name)
+    finally:
+        settings.set(FREE_SHUFFLES, before)
+
+
 def summed(frame: DataFrame, add: Callable[[np.ndarray, pa.RecordBatch], None], *shape: int) -> np.ndarray:
     """An integer array of a fixed shape, to which ``add(totals, batch)`` has added every batch of rows."""
 

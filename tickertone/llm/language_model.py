@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import as_blobs, as_structs, flat_blobs, flat_lists, mix, offsets_of, shard_ranges
 from tickertone.llm.bloom import build_filter, quantise, read_levels, typical_count
-from tickertone.llm.frames import spare_name, utf8
+from tickertone.llm.frames import materialize_and_free, spare_name, utf8
 from tickertone.llm.probing import MAX_BROADCAST_BYTES, Ask, Probe, ShardedArrays, ShortKeys, with_probed
 from tickertone.llm.texts import WordSpans, text_portions
-from tickertone.session import materialize
 
 TEXT_BYTES_PER_SHARD = 8 << 20
 MIN_SHARDS = 256
@@ -68,14 +67,14 @@ class Smoothing:
 
 
 def train_ngram_model(
-    docs: DataFrame, text_col: str = "text", order: int = 3, min_count: int = 2, bits_per_entry: int = 12
+    docs: DataFrame, text_col: str = "text", order: int = 3, min_count: int = 1, bits_per_entry: int = 12
 ) -> NgramModel:
     """Count all tokens and all n-grams up to ``order`` of every text, and store the model's shards.
 
-    An n-gram enters its shard's filter if the whole corpus has it ``min_count`` times. The default
-    keeps a training text from vouching for its own wording. Each filter is sized for its entries, so
-    false positives stay near 1% at 12 bits, at any corpus size. Tasks add up their counts before the
-    shuffle, so frequent words make no shard hot. A null or empty text adds just the end token.
+    An n-gram enters its shard's filter if the whole corpus has it ``min_count`` times. From 2 on, the
+    model is far smaller and a training text cannot vouch for its own wording. Each filter is sized for its
+    entries, so false positives stay near 1% at 12 bits, at any corpus size. Tasks add up their counts before
+    the shuffle, so frequent words make no shard hot. A null or empty text adds just the end token.
     """
     texts = docs.select(utf8(text_col).alias("text"))
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -85,7 +84,7 @@ def train_ngram_model(
         return _build_shard(partials, min_count, bits_per_entry)
 
     partials = texts.mapInArrow(lambda batches: _count(batches, order, n_shards), PARTIAL_COUNTS)
-    shards = materialize(partials.groupBy("shard").applyInArrow(build, SHARD), "ngram-model")
+    shards = materialize_and_free(partials.groupBy("shard").applyInArrow(build, SHARD), "ngram-model")
     n_tokens, n_distinct = shards.agg(F.sum("n_tokens"), F.sum(F.size("codes"))).first()
     arrays = ShardedArrays(shards, n_shards, _read, ShortKeys(_is_ngram, _within_shard, _as_ngram))
     return NgramModel(arrays, order, min_count, n_tokens or 0, n_distinct or 0)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tickertone.llm.arrays import as_blobs, as_lists, flat_blobs, scale, shard_ranges, sorted_distinct
+from tickertone.llm.frames import materialize_and_free
 from tickertone.llm.parcels import store_parcels, unpack
 from tickertone.llm.texts import map_texts
 
@@ -24,6 +26,8 @@ MAX_BROADCAST_BYTES = 128 << 20
 # A shard answers at one time for about so much text, and for at most about so many parcels.
 TEXT_BYTES_PER_LANE = 16 << 20
 PARCELS_PER_LANE = 500_000
+# Keys take far more disk than their values, so only one of so many parts of them is shuffled at a time.
+WAVES = 2
 REQUESTS = "shard long, parcel long, long_keys binary, short_keys binary"
 ANSWERS = "shard long, parcel long, long_values binary, short_values binary"
 
@@ -158,10 +162,15 @@ def _with_routed(docs: DataFrame, name: str, arrays: ShardedArrays, probe: Probe
                 for portion, texts in unpack(rows):
                     yield portion.append_column("result", probe.compute(texts, ask))
 
+    def stored_answers(wave: DataFrame) -> DataFrame:
+        found = _answers(wave.mapInArrow(request, REQUESTS), arrays, _lane_count(wave, n_shards))
+        return materialize_and_free(found, "answers")
+
     others = F.struct("*").withField(text_col, F.lit(False))
     wrapped = docs.select(F.col(text_col).alias("text"), others.alias("row"))
     parcels = store_parcels(wrapped)
-    answers = _answers(parcels.mapInArrow(request, REQUESTS), arrays, _lane_count(parcels, n_shards))
+    waves = [parcels.where(F.pmod(F.xxhash64("parcel"), F.lit(WAVES)) == wave) for wave in range(WAVES)]
+    answers = reduce(DataFrame.union, map(stored_answers, waves))
     in_order = F.sort_array(F.collect_list(F.struct("shard", "long_values", "short_values")))
     answered = parcels.join(answers.groupBy("parcel").agg(in_order.alias("answers")).hint("merge"), "parcel", "left")
     schema = StructType([*wrapped.schema, StructField("result", StructType.fromDDL(probe.returns))])
