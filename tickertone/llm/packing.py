@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.llm.arrays import expand, portions
-from tickertone.llm.cutting_stock import MAX_CLASSES, cutting_plan, length_classes
-from tickertone.llm.frames import quoted, utf8
+from tickertone.llm.cutting_stock import MAX_CLASSES, MAX_PRICINGS, cutting_plan, length_classes
+from tickertone.llm.frames import quoted, spare_name, utf8
 from tickertone.llm.tokenizing import ID_BYTES, id_encoder
 from tickertone.session import materialize
 
@@ -66,24 +66,53 @@ def token_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, max_classes: int = MAX_CLASSES, unhashed: Collection[str] = ()
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    max_classes: int = MAX_CLASSES,
+    unhashed: Collection[str] = (),
+    max_pricings: int | None = MAX_PRICINGS,
 ) -> DataFrame:
     """Add each piece's ``sequence_id``, from 0 without gaps, and its ``offset`` there, gapless from 0.
 
     All rows and columns stay; leave the ``ids`` out if you need only the places. A ``length`` that is
     null or outside 1 to ``capacity`` is an error. Pieces of a class are ranked by a hash of their row, so
     neighbours are unrelated and every run gives the same packing. Repeated rows each get their own place.
-    The columns in ``unhashed`` travel along without a say in the places.
+    The columns in ``unhashed`` have no say in the places, and are only joined to them at the end, so name the
+    bulky ones there. For ``max_pricings``, see ``relaxed_plan``.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
+    unplaced, key = pieces.drop("sequence_id", "offset"), spare_name(pieces, "piece_key")
+    if not unhashed:
+        return _placed(materialize(unplaced, "pieces"), capacity, max_classes, max_pricings)
+    stored = materialize(unplaced.withColumn(key, F.monotonically_increasing_id()), "pieces")
+    places = _placed(stored.drop(*unhashed), capacity, max_classes, max_pricings, key)
+    return stored.join(places.select(key, "sequence_id", "offset").hint("shuffle_hash"), key).drop(key)
+
+
+def padded_length(n_tokens: Column, capacity: int = CAPACITY) -> Column:
+    """A sequence is padded to the capacity, unless its length is a power of two."""
+    return F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(capacity)
+
+
+def padded_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
+    """Each sequence's ``n_tokens``, the ``offsets`` of its pieces for attention masks, and its padded ``ids``."""
+    sequences = packed.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
+    )
+    joined = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
+    n_bytes = (ID_BYTES * padded_length(F.col("n_tokens"), capacity)).cast("int")
+    padded = F.rpad(joined, n_bytes, F.lit(_id_bytes(pad_id)))
+    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
+
+
+def _placed(stored: DataFrame, capacity: int, max_classes: int, max_pricings: int | None, *unhashed: str) -> DataFrame:
     sizes, demand = length_classes(_histogram(stored, capacity), max_classes)
     lengths = np.arange(capacity + 1)
     class_of_length = pa.table({"length": lengths, "class": np.searchsorted(sizes, lengths)})
-    slots = _slots(cutting_plan(sizes, demand, capacity))
+    slots = _slots(cutting_plan(sizes, demand, capacity, max_pricings))
 
     def bounded(table: pa.Table) -> DataFrame:
         """Both tables depend on the capacity and the number of classes alone."""
-        return F.broadcast(pieces.sparkSession.createDataFrame(table))
+        return F.broadcast(stored.sparkSession.createDataFrame(table))
 
     hashable = [quoted(name) for name, kind in stored.drop(*unhashed).dtypes if not re.search("map<|variant", kind)]
     rows = stored.select("length", F.xxhash64(*hashable).alias("draw"), F.struct("*").alias("piece"))
@@ -97,22 +126,6 @@ def pack_pieces(
     return placed.select("piece.*", "sequence_id", (F.sum("length").over(so_far) - F.col("length")).alias("offset"))
 
 
-def padded_length(n_tokens: Column, capacity: int = CAPACITY) -> Column:
-    """A sequence is padded to the capacity, unless its length is a power of two."""
-    return F.when(F.bit_count(n_tokens) == 1, n_tokens).otherwise(capacity)
-
-
-def padded_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """Each sequence's ``n_tokens``, the ``offsets`` of its pieces for attention masks, and its padded ``ids``."""
-    sequences = packed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
-    )
-    joined = F.array_join(F.col("pieces.ids").cast("array<string>"), "").cast("binary")
-    n_bytes = (ID_BYTES * padded_length(F.col("n_tokens"), capacity)).cast("int")
-    padded = F.rpad(joined, n_bytes, F.lit(_id_bytes(pad_id)))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
-
-
 def _id_bytes(token_id: int) -> bytes:
     return token_id.to_bytes(ID_BYTES, "little")
 
