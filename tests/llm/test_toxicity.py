@@ -121,7 +121,10 @@ def test_a_text_scores_as_its_worst_span_wherever_that_is(spark, model):
     assert extras_survive(scored, "verdict") and "Exchange" not in plan_of(scored)
 
 
-def test_document_labels_reach_the_right_sentences_despite_near_copies_and_a_wrong_label(spark):
+@pytest.mark.parametrize("max_spans", [1_000, 0], ids=["broadcast", "salted"])
+def test_document_labels_reach_the_right_sentences_despite_near_copies_and_a_wrong_label(spark, monkeypatch, max_spans):
+    monkeypatch.setattr("tickertone.llm.spans.MAX_BROADCAST_SPANS", max_spans)
+
     def document(seed, *extra):
         return " ".join([*map(sentence, range(10 * seed, 10 * seed + 4)), *extra])
 

@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertone.llm.frames import lookup
 from tickertone.llm.texts import map_texts
+from tickertone.session import materialize
 
 MAX_SPAN = 16
 REMEMBERED_WORDS = 300_000
@@ -33,12 +35,18 @@ STEM_CHARACTERS = 5
 LABEL_NOISE = 0.05
 # Besides a toxic text's most telling sentence, those count that have this share of its evidence.
 RUNNER_UP_SHARE = 0.1
+MAX_BROADCAST_SPANS = 500_000
 
 
-def words_of(text: bytes) -> set[bytes]:
-    """The distinct pieces between ASCII white space, and each run of spaced-out letters as one more."""
+def word_line(text: bytes) -> bytes:
+    """The pieces between ASCII white space, then each run of spaced-out letters as one more, between spaces."""
     folded = b" " + text.translate(FOLD)
-    return {*folded.split(), *(letters.replace(b" ", b"") for letters in SPACED_OUT.findall(folded))}
+    return b" ".join([folded, *(letters.replace(b" ", b"") for letters in SPACED_OUT.findall(folded))])
+
+
+def words_of(text: bytes) -> set[bytes]:
+    """The distinct words of a text's ``word_line``."""
+    return set(word_line(text).split())
 
 
 def spans_of(word: bytes) -> list[str]:
@@ -104,8 +112,16 @@ def toxic_sentences(sentences: DataFrame, counts: DataFrame) -> DataFrame:
 
     spans = sentences.where("label = 1").withColumn("span", F.explode(F.split("sentence", " ")))
     best = F.max(F.struct("evidence", F.col("span").alias("witness"))).alias("best")
-    candidates = spans.join(suspects, "span").groupBy("source", "sentence").agg(best).select("*", "best.*")
+    candidates = _with_evidence(spans, suspects).groupBy("source", "sentence").agg(best).select("*", "best.*")
     sizes = spans.groupBy("source").agg(F.sum(F.length("span")).alias("n_stems"))
     enough = F.greatest(F.log("n_stems"), RUNNER_UP_SHARE * F.max("evidence").over(Window.partitionBy("source")))
     toxic = candidates.join(sizes, "source").withColumn("enough", enough).where("evidence >= enough")
     return toxic.select("sentence", "witness").distinct()
+
+
+def _with_evidence(spans: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The rows whose span is a suspect. Common words would skew a plain join, so it is broadcast or salted."""
+    suspects = materialize(suspects, "suspects")
+    if suspects.count() <= MAX_BROADCAST_SPANS:
+        return spans.join(F.broadcast(suspects), "span")
+    return lookup(spans, suspects, "span", "sentence").where(F.isnotnull("evidence"))

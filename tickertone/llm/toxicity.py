@@ -12,13 +12,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import as_structs
 from tickertone.llm.frames import hash_fraction, spare_name, utf8
 from tickertone.llm.nystrom import fit_machine
-from tickertone.llm.spans import REMEMBERED_WORDS, sentences_of, span_counts, spans_of, toxic_sentences, words_of
+from tickertone.llm.spans import REMEMBERED_WORDS, sentences_of, span_counts, spans_of, toxic_sentences, word_line
 from tickertone.llm.subsequences import FILLER, kernel, weight_table, weighted_similarity
 from tickertone.llm.texts import map_texts
 from tickertone.session import materialize
@@ -112,7 +113,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """Add each whole text's ``toxicity`` from 0 to 1 and its ``worst_word``, keeping all rows and columns.
 
     The score rises with the worst span's margin and is 0.5 at margin 0; it is not a calibrated probability. Of
-    equally bad words, the one that sorts last is shown. A text that is null or has no letter or digit scores 0
+    equally bad words, the first is shown. A text that is null or has no letter or digit scores 0
     and has no worst word. Nothing is shuffled, so ids may be null or repeated.
     """
 
@@ -122,14 +123,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
         def score(texts: list[bytes]) -> pa.Array:
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
-            words = list(map(words_of, texts))
-            new = list(set().union(*words).difference(known))
+            lines = pc.split_pattern(pa.array(map(word_line, texts), pa.large_binary()), b" ")
+            words = lines.flatten().dictionary_encode()
+            distinct, numbers = words.dictionary.to_numpy(zero_copy_only=False), words.indices.to_numpy()
+            new = [word for word in distinct if word not in known]
             known.update(zip(new, _word_margins(new, margins_of)))
-            margins, worst = zip(*(max(zip(map(known.get, own), own), default=(-np.inf, b"")) for own in words))
-            shown = [word.decode(errors="replace") for word in worst]
+            margins = np.fromiter(map(known.get, distinct), float)
+            worst = [own[margins[own].argmax()] for own in np.split(numbers, lines.offsets.to_numpy()[1:-1])]
+            shown = [word.decode(errors="replace") for word in distinct[worst]]
             return as_structs(
-                toxicity=0.5 + 0.5 * np.tanh(STEEPNESS / 2 * np.array(margins)),
-                worst_word=pa.array(shown, mask=np.isinf(margins)),
+                toxicity=0.5 + 0.5 * np.tanh(STEEPNESS / 2 * margins[worst]),
+                worst_word=pa.array(shown, pa.string(), mask=np.isinf(margins[worst])),
             )
 
         return score
