@@ -137,6 +137,14 @@ def test_document_labels_reach_the_right_sentences_despite_near_copies_and_a_wro
     assert flagged == [True, True, True, False, False]
 
 
+def test_a_handful_of_sentences_is_enough_to_learn_their_insults(spark):
+    toxic = ["You are an idiot.", "What a moron!", "This is so stupid."]
+    clean = ["You are an artist.", "What a morning!", "This is so kind."]
+    examples = frame(spark, [(text, text in toxic) for text in toxic + clean], "text string, toxic boolean")
+    found = scores(spark, train_toxicity(examples), ["an id-iot", "so stuupid", "you moron", "a kind artist", "what"])
+    assert [score >= TOXIC_FROM for score in found] == [True, True, True, False, False]
+
+
 @pytest.mark.parametrize("rows", [[("idiot", 1)], [("fine", 0)]])
 def test_without_both_labels_nothing_is_toxic(spark, rows):
     assert scores(spark, train_toxicity(frame(spark, rows, "text string, toxic int")), ["idiot"])[0] < TOXIC_FROM

@@ -35,6 +35,8 @@ STEM_CHARACTERS = 5
 LABEL_NOISE = 0.05
 # Besides a toxic text's most telling sentence, those count that have this share of its evidence.
 RUNNER_UP_SHARE = 0.1
+# So many of the toxic texts may turn out to have no toxic sentence.
+DOUBTED_SHARE = 0.25
 MAX_BROADCAST_SPANS = 500_000
 
 
@@ -88,11 +90,30 @@ def span_counts(sentences: DataFrame) -> DataFrame:
 def toxic_sentences(sentences: DataFrame, counts: DataFrame) -> DataFrame:
     """The sentences that make their ``source`` texts toxic, each with its most telling span as ``witness``.
 
-    Most of a toxic text is harmless. A span's evidence is the best log-likelihood ratio, of being an insult
-    against being unrelated to the label, of the span itself or of a family that shares a five-character stem
-    with it. A family's commonest span is left out, so that one insult does not taint words that merely resemble
-    it. A sentence is toxic if its evidence outweighs the odds against any one stem of its text, and is not far
-    behind that text's best. So a text that was labelled toxic by mistake seldom has a toxic sentence.
+    Most of a toxic text is harmless. A sentence is toxic if its ``span_evidence`` outweighs the odds against any
+    one stem of its text, and is not far behind that text's best. With few examples none may, so a text's best
+    sentence also counts unless it is among the weakest of all texts, which is where wrong labels end up. Of
+    equally telling spans, the longest is the witness.
+    """
+    spans = sentences.where("label = 1").withColumn("span", F.explode(F.split("sentence", " ")))
+    best = F.max(F.struct("evidence", F.length("span").alias("length"), F.col("span").alias("witness"))).alias("best")
+    candidates = _with_evidence(spans, span_evidence(counts)).groupBy("source", "sentence").agg(best)
+    sizes = spans.groupBy("source").agg(F.sum(F.length("span")).alias("n_stems"))
+    ranked = candidates.join(sizes, "source").withColumn("top", F.max("best").over(Window.partitionBy("source")))
+    ranked = materialize(ranked, "suspect-sentences")
+    weakest = ranked.select("source", "top.evidence").distinct().agg(F.percentile("evidence", DOUBTED_SHARE)).first()[0]
+
+    evidence = F.col("best.evidence")
+    is_telling = evidence >= F.greatest(F.log("n_stems"), RUNNER_UP_SHARE * F.col("top.evidence"))
+    is_best = (F.col("best") == F.col("top")) & (evidence >= F.lit(weakest))
+    return ranked.where(is_telling | is_best).select("sentence", "best.witness").distinct()
+
+
+def span_evidence(counts: DataFrame) -> DataFrame:
+    """The spans with any ``evidence``: the log-likelihood ratio of being an insult to being unrelated to the label.
+
+    It is the best of the span's own and that of each family of spans that share a five-character stem with it. A
+    family's commonest span is left out, so that one insult does not taint words that merely resemble it.
     """
     n_toxic, n_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     toxic_share = n_toxic / (n_toxic + n_clean) if n_toxic else 1.0
@@ -108,15 +129,7 @@ def toxic_sentences(sentences: DataFrame, counts: DataFrame) -> DataFrame:
     families = stems.groupBy("stem").agg(evidence(F.sum("toxic") - F.max("toxic"), F.sum("clean")))
     inherited = stems.where("toxic > clean").join(families.where("evidence > 0"), "stem").select("span", "evidence")
     own = counts.select("span", evidence(F.col("toxic"), F.col("clean"))).where("evidence > 0")
-    suspects = own.union(inherited).groupBy("span").agg(F.max("evidence").alias("evidence"))
-
-    spans = sentences.where("label = 1").withColumn("span", F.explode(F.split("sentence", " ")))
-    best = F.max(F.struct("evidence", F.col("span").alias("witness"))).alias("best")
-    candidates = _with_evidence(spans, suspects).groupBy("source", "sentence").agg(best).select("*", "best.*")
-    sizes = spans.groupBy("source").agg(F.sum(F.length("span")).alias("n_stems"))
-    enough = F.greatest(F.log("n_stems"), RUNNER_UP_SHARE * F.max("evidence").over(Window.partitionBy("source")))
-    toxic = candidates.join(sizes, "source").withColumn("enough", enough).where("evidence >= enough")
-    return toxic.select("sentence", "witness").distinct()
+    return own.union(inherited).groupBy("span").agg(F.max("evidence").alias("evidence"))
 
 
 def _with_evidence(spans: DataFrame, suspects: DataFrame) -> DataFrame:
