@@ -2,6 +2,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_same, day, frame
+from tickertone.sources import files
 from tickertone.sources.tables import StoredTable
 
 COLUMNS = "name string, amount int"
@@ -32,6 +33,16 @@ def test_an_unfinished_write_is_never_read_and_never_in_the_way(spark, table, tm
     assert_same(table.read(), [("a", 1), ("b", 2)])
 
 
+def test_old_versions_are_listed_only_once_and_later_writes_are_still_seen(spark, table, monkeypatch):
+    table.upsert(frame(spark, [("a", 1)], COLUMNS))
+    StoredTable(spark, table.path, table.key).upsert(frame(spark, [("b", 2)], COLUMNS))
+    patterns, find = [], files.find
+    monkeypatch.setattr(files, "find", lambda *arguments: patterns.append(arguments[-1]) or find(*arguments))
+    table.upsert(frame(spark, [("a", 3)], COLUMNS))
+    assert_same(table.read(), [("a", 3), ("b", 2)])
+    assert set(map(files.version_number, patterns)) == {2, 3}
+
+
 def test_many_versions_are_folded_into_one(spark, table):
     table.compact_after = 2
     for amount, name in enumerate("aba"):

@@ -62,10 +62,20 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def version_name(number: int) -> str:
+    """The name of a version's folder. Names sort as their numbers do."""
+    return f"version={number:09d}"
+
+
+def version_number(name: str) -> int:
+    """The number of the version with which a relative path begins."""
+    return int(VERSION.match(name)[1])
+
+
 def next_version(spark: SparkSession, folder: str) -> str:
     """An unused ``version=N`` path in ``folder``, numbered after all others, finished or not."""
-    numbers = [int(VERSION.match(name)[1]) for name in find(spark, folder, "version=*")]
-    return f"{folder}/version={max(numbers, default=0) + 1:09d}"
+    last = max(map(version_number, find(spark, folder, "version=*")), default=0)
+    return f"{folder}/{version_name(last + 1)}"
 
 
 def newest_version(spark: SparkSession, folder: str) -> str | None:

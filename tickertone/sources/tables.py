@@ -6,6 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import count, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ class StoredTable:
     def __post_init__(self) -> None:
         if isinstance(self.schema, str):
             self.schema = StructType.fromDDL(self.schema)
+        self._finished: dict[str, list[int]] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -104,7 +106,7 @@ class StoredTable:
             reader = reader.schema(self.schema)
         rows = reader.parquet(*[f"{self.path}/{version}" for version in versions]).where(wanted)
         if folded := {month: own[0] for month, own in live.items() if own[0].endswith("compact")}:
-            numbers = [int(files.VERSION.match(version)[1]) for version in folded.values()]
+            numbers = list(map(files.version_number, folded.values()))
             first_live = F.try_element_at(F.map_from_arrays(F.lit(list(folded)), F.lit(numbers)), "month")
             rows = rows.where(F.col("version") >= F.coalesce(first_live, F.lit(0)))
         if any(version.endswith("upsert") for own in live.values() for version in own[1:]):
@@ -122,7 +124,7 @@ class StoredTable:
             rows = rows if change == "compact" else rows.hint("rebalance", "month")
             writer = rows.sortWithinPartitions("month", self.dated_by).write.partitionBy("month")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        version = files.next_version(self.spark, self.path)
+        version = self._next_version()
         if self.note:
             files.write_text(self.spark, f"{version}/_note", self.note)
         writer.parquet(f"{version}/change={change}")
@@ -136,24 +138,41 @@ class StoredTable:
         elif months:
             self.replace(self.read().repartitionByRange(*self.key))
 
-    def _finished_versions(self) -> list[str]:
-        markers = files.find(self.spark, self.path, "version=*/change=*/_SUCCESS")
-        finished = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        replaced = [at for at, version in enumerate(finished) if version.endswith("replace")]
-        return finished[max(replaced, default=0) :]
+    def _finished_versions(self) -> dict[str, list[int]]:
+        """The finished versions from the newest replacement on, oldest first, each with its months.
+
+        They never change, so they are listed once. After that, only the numbers that follow are looked at.
+        """
+        finished = dict(self._finished)
+        for pattern in self._later_versions() if finished else ["version=*"]:
+            markers = files.find(self.spark, self.path, f"{pattern}/change=*/_SUCCESS")
+            finished |= {marker.removesuffix("/_SUCCESS"): [] for marker in markers}
+            for folder in files.find(self.spark, self.path, f"{pattern}/change=*/month=*"):
+                version, month = folder.split("/month=")
+                finished.get(version, []).append(int(month))
+        replaced = max((version for version in finished if version.endswith("replace")), default="")
+        self._finished = {version: months for version, months in finished.items() if version >= replaced}
+        return self._finished
+
+    def _later_versions(self) -> list[str]:
+        """The folders that have been begun after the last version known to be finished."""
+        names = map(files.version_name, count(files.version_number(max(self._finished)) + 1))
+        return list(takewhile(lambda name: files.exists(self.spark, f"{self.path}/{name}"), names))
+
+    def _next_version(self) -> str:
+        if not self._finished:
+            return files.next_version(self.spark, self.path)
+        last = max([*self._finished, *self._later_versions()])
+        return f"{self.path}/{files.version_name(files.version_number(last) + 1)}"
 
     def _live_versions(self) -> dict[int, list[str]]:
         """For each month, as in 202501, the versions that hold its rows, oldest first."""
-        finished = self._finished_versions()
-        folders = files.find(self.spark, self.path, "version=*/change=*/month=*")
-        if not (folders or self.dated_by):
-            return {UNDATED: finished} if finished else {}
-        live, finished = defaultdict(list), set(finished)
-        for folder in folders:
-            version, month = folder.split("/month=")
-            if version in finished:
-                earlier = [] if version.endswith("compact") else live[int(month)]
-                live[int(month)] = [*earlier, version]
+        finished, live = self._finished_versions(), defaultdict(list)
+        if finished and not (self.dated_by or any(finished.values())):
+            return {UNDATED: list(finished)}
+        for version, months in finished.items():
+            for month in months:
+                live[month] = [version] if version.endswith("compact") else [*live[month], version]
         return live
 
     def _empty(self) -> DataFrame:
