@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,13 +35,18 @@ def each_numbered_batch(
 ) -> DataStreamWriter:
     """Pass each batch of a stateful stream, with its number, to a function that updates ``table``.
 
-    The batch is cached, so that using it twice does not load the state twice.
+    The batch is cached, so that using it twice does not load the state twice. A stateful stream's own session
+    has adaptive execution off, which would leave skew unsplit and a small file per task and month. So the batch
+    is handed to the table's session by way of a view.
     """
 
     def apply_cached(batch: DataFrame, number: int) -> None:
+        spark, view = table.spark, f"batch_{uuid.uuid4().hex}"
         try:
-            apply(batch.persist(), number)
+            batch.persist().createGlobalTempView(view)
+            apply(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), number)
         finally:
+            spark.catalog.dropGlobalTempView(view)
             batch.unpersist()
 
     return stream.writeStream.option("checkpointLocation", f"{table.path}/_progress").foreachBatch(apply_cached)
