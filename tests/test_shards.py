@@ -105,3 +105,11 @@ def test_the_leaf_wise_family_keeps_both_of_its_limits(samples):
     cells = learners.cells_of(np.concatenate([inputs for inputs, _ in groups_of(dealt)]), model["cuts"])
     sizes = [np.unique(leaf, return_counts=True)[1] for leaf in learners.leaves_of(model["splits"], cells)]
     assert max(map(len, sizes)) == 31 and min(map(min, sizes)) >= 20
+
+
+def test_missing_inputs_and_oversized_shards_are_errors(samples):
+    dealt = Shards.deal(samples.withColumn("inputs", F.array(F.lit(None).cast("double"))), N_ROWS, N_ROWS)
+    with pytest.raises(Exception, match="no missing inputs"):
+        train_network(Network(lookback=1), dealt, N_ROWS, 1)
+    with pytest.raises(ValueError, match="rows_per_shard must be at most"):
+        boost_in_rounds(Boosting(rows_per_shard=10**6), dealt, 1)

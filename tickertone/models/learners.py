@@ -35,6 +35,8 @@ GROWN_TOGETHER = 16
 # A row count and a sum of responses, each as fine as these allow, together fill one double.
 MAX_ROWS = 2**18
 RESPONSE_STEPS = 2**16
+# A group that is drawn by hash varies in size, so it must aim lower.
+MAX_DRAWN_ROWS = 250_000
 
 
 def fit(settings: Settings, groups: Sequence[Group]) -> list[Weights]:

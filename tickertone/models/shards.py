@@ -50,7 +50,9 @@ class Shards:
         def per_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if held := list(batches):
                 rows = pa.Table.from_batches(held)
-                amounts = compute(input_matrix(rows["inputs"]), rows["target"].to_numpy(), rows["shard"][0].as_py())
+                if np.isnan(inputs := input_matrix(rows["inputs"])).any():
+                    raise ValueError("The samples must have no missing inputs")
+                amounts = compute(inputs, rows["target"].to_numpy(), rows["shard"][0].as_py())
                 slots = np.flatnonzero(amounts)
                 yield pa.record_batch({"slot": slots, "amount": amounts.take(slots).astype(float)})
 
@@ -84,6 +86,8 @@ def boost_in_rounds(settings: Boosting, shards: Shards, n_inputs: int) -> Weight
     The shards take turns at choosing a round's splits, which makes this stochastic gradient boosting on a
     subsample of bounded size. Then all shards fit those trees' leaves, so every row has a say in every value.
     """
+    if (settings.rows_per_shard or 0) > learners.MAX_DRAWN_ROWS:
+        raise ValueError(f"One task chooses the splits, so rows_per_shard must be at most {learners.MAX_DRAWN_ROWS}")
     cuts = shards.total(lambda inputs, *_: learners.binned(inputs)[0], n_inputs, learners.BINS - 1, only=0)
     no_trees = np.zeros((0, 1 << settings.max_depth))
     model = {"cuts": cuts.astype(np.float32), "splits": no_trees.astype(np.int16), "leaves": no_trees}
