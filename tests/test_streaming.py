@@ -12,6 +12,7 @@ from tickertone.models.settings import Boosting
 from tickertone.models.shared import SharedModel
 from tickertone.operators.scoring import MAX_INLINE_TOKENS
 from tickertone.plans.inputs import stored_features
+from tickertone.streaming.news import unreadable_responses
 
 STREAMED_TABLES = {
     "price_upsert": ["price_bars"],
@@ -87,6 +88,6 @@ def test_a_single_file_that_has_grown_is_taken_up_again(spark, awkward_dir, tmp_
 def test_unreadable_responses_are_quarantined_once(spark, awkward_dir, tmp_path):
     jobs.stream_news_ingest(spark, awkward_dir, str(tmp_path))
     assert_same(
-        spark.read.parquet(f"{tmp_path}/unreadable_responses").drop("raw"),
-        jobs.response_rejects(spark, awkward_dir).where("pos = -1"),
+        unreadable_responses(spark, str(tmp_path)).read().drop("raw", "fetch_date"),
+        jobs.response_rejects(spark, awkward_dir).where("pos = -1").drop("pos"),
     )

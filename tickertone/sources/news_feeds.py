@@ -70,6 +70,7 @@ def feed_items(
     end: date = DEFAULT_END,
     cap: int = PAGE_SIZE,
     providers: Sequence[str] = PROVIDERS,
+    details: Sequence[str] = (),
 ) -> DataFrame:
     """Every item of every response, with the ``reason`` why it is no story, if it is none.
 
@@ -77,6 +78,7 @@ def feed_items(
     ``start`` to midnight on ``end``, both included. ``delivered`` marks what counts as the
     provider's answer: the stories, and for an unfiltered feed also items without a time or text.
     ``raw`` is the item's JSON, or the whole payload. A repeated response repeats its rows.
+    ``details`` are further columns of the response to carry along.
     """
     per_feed = partial(_per_feed, providers)
     pos = F.col("pos")
@@ -101,6 +103,7 @@ def feed_items(
         reason.alias("reason"),
         (F.col("is_object") & ~over_cap & (~filtered | reason.isNull())).alias("delivered"),
         F.coalesce("faulty_payload", F.to_json("item")).alias("raw"),
+        *details,
     )
 
 

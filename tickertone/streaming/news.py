@@ -18,13 +18,14 @@ from tickertone.operators.stores import DATED_STORY, DATED_STORY_KEY, merge_tota
 from tickertone.operators.stories import daily_mood, is_story, news_date, story_identity
 from tickertone.plans.inputs import pinned_scorer
 from tickertone.schemas import DEFAULT_END, DEFAULT_START, NEWS_DAY_KEY, STORY_KEY
-from tickertone.session import job_folder
+from tickertone.session import in_parallel, job_folder
 from tickertone.sources.landing import read_table, stream_table
-from tickertone.sources.news_feeds import WHOLE_RESPONSE, feed_items, rejected_items, story_items
+from tickertone.sources.news_feeds import WHOLE_RESPONSE, feed_items
 from tickertone.sources.tables import StoredTable
 from tickertone.streaming.repeats import STATE_SECONDS, RepeatFilter
-from tickertone.streaming.runner import append_to, drain, each_numbered_batch
+from tickertone.streaming.runner import drain, each_numbered_batch
 
+UNREADABLE = "response_id bigint, ticker string, provider string, reason string, raw string, fetch_date date"
 DAY_TOTALS = "ticker string, news_date date, n_stories bigint, points bigint, batch_no bigint"
 WINDOW_TOTALS = "day date, ticker string, window_start timestamp, n_posts bigint, points bigint, batch_no bigint"
 
@@ -39,24 +40,22 @@ def stream_news_ingest(
 ) -> DataFrame:
     """Add each story in the arriving responses once to a scored feed.
 
-    Responses that cannot be read go to ``unreadable_responses`` with their payload.
+    A response that cannot be read goes once to the ``unreadable_responses`` table, with its payload. One stream
+    feeds both tables, so each response is parsed once and both kinds of repeat leave the state in time.
     """
     folder = job_folder(spark, "stream_news_ingest", out_dir)
-    items = feed_items(stream_table(spark, data_dir, "news_responses", folder), start, end)
+    items = feed_items(stream_table(spark, data_dir, "news_responses", folder), start, end, details=["fetched_at"])
     scorer = pinned_scorer(spark, data_dir, folder)
     repeats = RepeatFilter(spark, f"{folder}/seen_stories", state_seconds)
     feed = StoredTable(spark, f"{folder}/live_feed", DATED_STORY_KEY, f"{DATED_STORY}, sentiment double", "news_date")
+    quarantine = unreadable_responses(spark, folder)
 
-    def update(stories: DataFrame, _: int) -> None:
-        feed.upsert(scorer.score(stories).select("*", news_date()))
+    def update(arrivals: DataFrame, _: int) -> None:
+        stories = scorer.score(arrivals.where(F.isnull("unreadable")).select(*STORY_KEY, news_date()))
+        unreadable = arrivals.where(F.isnotnull("unreadable")).select("ticker", "unreadable.*")
+        in_parallel(spark, [lambda: feed.upsert(stories), lambda: quarantine.upsert(unreadable)])
 
-    unreadable = rejected_items(items).where(F.col("pos") == WHOLE_RESPONSE)
-    stories = without_recent_repeats(story_items(items), repeats)
-    drain(
-        spark,
-        each_numbered_batch(stories, repeats.dropping_older(update), feed),
-        append_to(unreadable.dropDuplicates(["response_id"]), f"{folder}/unreadable_responses"),
-    )
+    drain(spark, each_numbered_batch(stories_and_faults(items, repeats), repeats.dropping_older(update), feed))
     return feed.read().drop("news_date")
 
 
@@ -109,6 +108,21 @@ def without_recent_repeats(headlines: DataFrame, repeats: RepeatFilter) -> DataF
     return repeats.drop_recent(stories, story_identity(), news_date())
 
 
+def stories_and_faults(items: DataFrame, repeats: RepeatFilter) -> DataFrame:
+    """The stories and ``unreadable`` responses among ``feed_items``, less those that the state still holds."""
+    is_unreadable = (F.col("pos") == WHOLE_RESPONSE) & F.isnotnull("reason")
+    fault = F.struct("response_id", "provider", "reason", "raw", utc_day(F.col("fetched_at")).alias("fetch_date"))
+    wanted = items.where(is_unreadable | F.col("delivered") & F.isnull("reason"))
+    arrivals = wanted.select(*STORY_KEY, F.when(is_unreadable, fault).alias("unreadable"))
+    identity = F.coalesce(F.col("unreadable.response_id").cast("string"), story_identity())
+    return repeats.drop_recent(arrivals, identity, F.coalesce("unreadable.fetch_date", news_date()))
+
+
+def unreadable_responses(spark: SparkSession, folder: str) -> StoredTable:
+    """The responses that ``stream_news_ingest`` has set aside in its folder, by the day on which they were fetched."""
+    return StoredTable(spark, f"{folder}/unreadable_responses", ["fetch_date", "response_id"], UNREADABLE, "fetch_date")
+
+
 def cashtag_windows(scored_posts: DataFrame, watchlist: DataFrame, length: str, slide: str) -> DataFrame:
     """Per followed ticker and window, the number of distinct ``tagged_posts`` and their scores' ``points``.
 

@@ -52,12 +52,6 @@ def each_numbered_batch(
     return stream.writeStream.option("checkpointLocation", f"{table.path}/_progress").foreachBatch(apply_cached)
 
 
-def append_to(stream: DataFrame, path: str) -> DataStreamWriter:
-    """Add each row exactly once to a Parquet folder."""
-    writer = stream.writeStream.format("parquet")
-    return writer.options(path=path, checkpointLocation=f"{path}/_progress")
-
-
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a query with suitable state settings, where the session does not choose its own."""
     settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}
