@@ -5,11 +5,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, bar_rows, configured, day, land, sample_dir
+from tests.support import LEXICON, assert_same, at, bar_rows, configured, day, frame, land, sample_dir
 from tickertone import jobs
+from tickertone.operators.relational import spread_join
+from tickertone.operators.scoring import Scorer
 from tickertone.session import job_folder, shared_folder
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+FIXED_TASKS = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
 
 # The most shuffles that a job may take when none of its tables is small enough to broadcast.
 SHUFFLES = {
@@ -31,6 +34,10 @@ def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def task_sizes(result):
+    return [task["count"] for task in result.groupBy(F.spark_partition_id()).count().collect()]
+
+
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_few_shuffles_no_python_and_no_single_task(spark, name):
     with configured(spark, NO_BROADCAST):
@@ -59,8 +66,7 @@ def test_requests_for_one_ticker_are_spread_over_tasks(spark, tmp_path):
     requests = [(n, "HOT", day(0), day(50), None, None, at("2025-09-01")) for n in range(2_000)]
     data_dir = land(tmp_path, run_requests=requests, price_bars=bar_rows("HOT", [1.0] * 50))
     with configured(spark, NO_BROADCAST | {"spark.sql.shuffle.partitions": "64"}):
-        tasks = jobs.price_scan(spark, data_dir).groupBy(F.spark_partition_id()).count().collect()
-    sizes = [task["count"] for task in tasks]
+        sizes = task_sizes(jobs.price_scan(spark, data_dir))
     assert sum(sizes) == 2_000 * 50
     assert max(sizes) < sum(sizes) / 10
 
@@ -84,6 +90,23 @@ def test_a_much_mentioned_symbol_is_split_when_the_watchlist_is_large(spark, nam
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("n_rows", [0, 900])
+def test_a_spread_join_equals_a_plain_one_with_hot_null_and_unmatched_keys(spark, how, n_rows):
+    rows = spark.range(n_rows, numPartitions=5).selectExpr("array(1, 1, null, 2, id)[id % 5] word", "id % 7 detail")
+    table = spark.range(1, 1_000, 2).selectExpr("id word", "-id weight")
+    with configured(spark, NO_BROADCAST):
+        assert_same(spread_join(rows, table, "word", how), rows.join(table, "word", how))
+
+
+def test_a_much_copied_text_is_spread_over_tasks_when_the_lexicon_is_large(spark, scorer):
+    texts = spark.range(6_000, numPartitions=16).selectExpr("if(id % 3 = 0, 'very good', 'not bad ' || id) headline")
+    with configured(spark, NO_BROADCAST | FIXED_TASKS):
+        scored = Scorer(frame(spark, LEXICON, "lexicon"), max_inline_tokens=0).score(texts)
+        assert_same(scored, scorer.score(texts))
+        assert max(task_sizes(scored.where("sentiment is not null"))) < 6_000 / 4
+
+
 def test_working_data_goes_to_the_sessions_shared_folder(spark):
     assert job_folder(spark, "job").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -41,6 +41,28 @@ def join_history(ranges: DataFrame, history: DataFrame, within: Column) -> DataF
     return pairs.where(within).drop("_salt")
 
 
+def spread_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Inner- or left-join a ``table`` with one row per ``key``, however many of ``rows`` share a key.
+
+    Adaptive execution cannot split a hot key when the other side is already partitioned by it. So the keys are
+    counted first, which evaluates ``rows`` once more, and each gets a salt for every task's share that it holds.
+    Fewer keys than tasks can hold more than one share, which bounds the broadcast. A row's salt comes from
+    its partition, so even identical rows are spread.
+    """
+    spark, code = rows.sparkSession, F.xxhash64(key)
+    counts = rows.groupBy(code.alias("_code")).count()
+    shares = F.ceil(F.col("count") / counts.agg(F.sum("count")).scalar() * task_count(spark))
+    hot = spark.createDataFrame(counts.select("_code", shares.alias("_salts")).where("_salts > 1").toArrow())
+    n_salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_code", code).join(F.broadcast(hot), "_code", "left")
+        return marked.withColumn("_salt", salt).drop("_code", "_salts")
+
+    copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted(rows, F.spark_partition_id() % n_salts).join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def distinct_days(frame: DataFrame, column: str = "trade_date") -> list[date]:
     """The dates in a column, in order. The calendar bounds their number, whatever the data's size."""
     return sorted(row[0] for row in frame.select(column).dropna().distinct().collect())

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.sentiment import CORE_RULES, Rules
 from tickertone.functions.text import join_phrases, lower_each, phrase_at, split_words
 from tickertone.functions.values import bind
+from tickertone.operators.relational import spread_join
 
 MAX_INLINE_TOKENS = 50_000
 ENTRY_TYPE = "struct<valence: double, boost: double, negates: boolean, factor: double>"
@@ -57,21 +58,20 @@ class Scorer:
     def _score_by_join(self, frame: DataFrame, content: Column) -> DataFrame:
         """Give each distinct text the entries of its own words, and score it from those.
 
-        Common words and much-copied texts skew these joins; adaptive execution splits them.
+        Common words and much-copied texts would skew these joins, so both are spread over many tasks.
         """
         keyed = frame.withColumn("_digest", F.sha2(content, 256))
         texts = keyed.select("_digest", content.alias("text")).distinct()
         tokens = F.array_distinct(bind(lower_each(self._rules.split(F.col("text"))), self._with_phrases))
         own_entries = (
-            texts.select("_digest", F.explode(tokens).alias("token"))
-            .join(self._entries, "token")
+            spread_join(texts.select("_digest", F.explode(tokens).alias("token")), self._entries, "token")
             .groupBy("_digest")
             .agg(F.map_from_entries(F.collect_list(F.struct("token", "entry"))).alias("entries"))
         )
         score = self._apply_rules(F.col("text"), lambda token: F.try_element_at("entries", token))
         scores = texts.join(own_entries, "_digest", "left").select("_digest", score.alias("sentiment"))
         kept = [name for name in frame.columns if name != "sentiment"]
-        return keyed.drop("sentiment").join(scores, "_digest", "left").select(*kept, "sentiment")
+        return spread_join(keyed.drop("sentiment"), scores, "_digest", "left").select(*kept, "sentiment")
 
     def _with_phrases(self, tokens: Column) -> Column:
         """All that a text may look up."""
