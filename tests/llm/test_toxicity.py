@@ -16,7 +16,7 @@ from tickertone.llm.nystrom import BIAS_FEATURE, fit_machine, whitening
 from tickertone.llm.queries import TOXIC_FROM, document_toxicity
 from tickertone.llm.spans import MAX_SPAN, spans_of, words_of
 from tickertone.llm.subsequences import kernel, weight_table, weighted_similarity
-from tickertone.llm.toxicity import STEEPNESS, Training, labelled_sample, score_toxicity, train_toxicity
+from tickertone.llm.toxicity import STEEPNESS, ToxicityModel, Training, labelled_sample, score_toxicity, train_toxicity
 
 INSULTS = ["idiot", "moron", "stupid", "pathetic", "дурак"]
 HARMLESS = (
@@ -95,9 +95,21 @@ def test_spans_see_through_gaps_and_cover_a_run_of_any_length():
     assert all(any(run[start : start + 9] in window for window in windows) for start in range(len(run)))
 
 
+@pytest.mark.parametrize("gap", [" ", "   ", " - ", ". ", "\n", " " * 50_000], ids=lambda gap: repr(gap[:4]))
+@pytest.mark.parametrize("word", ["idiot", "blöd", "дурак"])
+def test_letters_with_equal_gaps_are_joined(gap, word):
+    for text in (gap.join(word), f'so "{gap.join(word)}" then', f"y, o, u {gap.join(word)}{gap}again"):
+        assert word.encode() in words_of(text.encode())
+
+
+def test_a_wider_gap_parts_two_spaced_out_words():
+    assert {word for word in words_of(b"y o u  i d i o t") if len(word) > 1} == {b"you", b"idiot"}
+
+
 def test_garbled_insults_are_caught_and_look_alikes_are_not(spark, model):
     garbled = ["IDIOT", "i d i o t", "i.d.i.o.t", "idxiot", "idiiot", "st*up*id", "stuupid", "mo-ron", "morron"]
     garbled += ["pathettic", "pa.thextic", "idiots", "you,moron", "Дурак", "дуррак"]
+    garbled += ["Д у р а к", "m  o  r  o  n", "s - t - u - p - i - d", "(i. d. i. o. t.)"]
     harmless = ["idiom", "patriot", "morning", "studio", "athletic", "table", "window", "market", "история"]
     found = scores(spark, model, [sentence(1_000 + n, word) for n, word in enumerate(garbled + harmless)])
     assert [word for word, score in zip(garbled + harmless, found) if score >= TOXIC_FROM] == garbled
@@ -150,6 +162,22 @@ def test_without_both_labels_nothing_is_toxic(spark, rows):
     assert scores(spark, train_toxicity(frame(spark, rows, "text string, toxic int")), ["idiot"])[0] < TOXIC_FROM
 
 
+def test_a_saved_model_scores_a_corpus_without_labels_as_it_did_before(spark, model, tmp_path):
+    texts = [*ODD_TEXTS, sentence(1), sentence(2, "id-iot")]
+    model.save(spark, f"{tmp_path}/model")
+    data_dir = write_table(tmp_path, "documents", enumerate(texts), TEXTS)
+    scored = document_toxicity(spark, data_dir, model_from=f"{tmp_path}/model")
+    assert_same(scored.select("doc_id", "score"), enumerate(scores(spark, model, texts)), 0)
+    with pytest.raises(FileNotFoundError):
+        document_toxicity(spark, data_dir, model_from=f"{tmp_path}/elsewhere")
+
+
+def test_the_job_saves_its_model_even_if_that_learnt_nothing(spark, tmp_path):
+    write_table(tmp_path, "labels", [], LABELS)
+    document_toxicity(spark, write_table(tmp_path, "documents", [], TEXTS), model_to=f"{tmp_path}/model")
+    assert scores(spark, ToxicityModel.load(spark, f"{tmp_path}/model"), ["idiot"])[0] < TOXIC_FROM
+
+
 def test_the_sample_is_bounded_for_each_label(spark):
     labels = frame(spark, [(n, 1, int(n < 3)) for n in range(50)] * 2 + [(None, 1, 1), (4, 1, None)], LABELS)
     sample = labelled_sample(with_extras(numbered(spark, map(str, range(60))), "toxic", "id"), labels, rows_per_label=5)

@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import extras_survive, plan_of, with_extras, write_table
 from tests.support import assert_same, frame, rows_of, sample_dir
 from tickertone.llm.gnat import Gnat
 from tickertone.llm.queries import embedding_codes
-from tickertone.llm.vector_codes import decoded, encode_vectors, train_codebooks
+from tickertone.llm.vector_codes import Codebooks, decoded, encode_vectors, train_codebooks
 
 EMBEDDINGS = "vec_id long, embedding array<double>, label int"
 
@@ -87,6 +88,20 @@ def test_codes_decode_to_within_their_error_whatever_the_partitioning(spark):
     assert spark.range(1).select(decoded(F.lit(None).cast("binary"), codebooks)).first()[0] is None
 
 
+def test_saved_codebooks_give_later_vectors_the_codes_of_the_first_run(spark, tmp_path):
+    folder, columns = f"{tmp_path}/codebooks", ["vec_id", "code", "error", "codebooks_sha256"]
+    first_run = embedding_codes(spark, sample_dir("sf0.001"), codebooks_to=folder)
+    later = [row for row in rows_of(pq.read_table(f"{sample_dir('sf0.001')}/embeddings.parquet")) if row[0] % 7 == 0]
+    second_run = embedding_codes(spark, write_table(tmp_path, "embeddings", later, EMBEDDINGS), codebooks_from=folder)
+    assert_same(second_run.select(*columns), first_run.where("vec_id % 7 = 0").select(*columns))
+
+
+def test_codebooks_of_no_vectors_can_be_saved_but_encode_nothing(spark, tmp_path):
+    train_codebooks(frame(spark, [], EMBEDDINGS)).save(spark, str(tmp_path))
+    with pytest.raises(PythonException, match="trained on no vectors"):
+        encode_vectors(frame(spark, [(1, [0.5], 0)], EMBEDDINGS), Codebooks.load(spark, str(tmp_path))).collect()
+
+
 def test_short_vectors_are_padded_null_ids_come_last_and_huge_components_are_clipped(spark):
     rows = [(None, [1e300] * 3, None), (2, [], None), (1, [-1e300] * 3, None)]
     embeddings = frame(spark, rows, EMBEDDINGS)

@@ -23,9 +23,9 @@ from tickertone.llm.packing import pack_pieces, token_pieces
 from tickertone.llm.simhash import near_duplicate_groups
 from tickertone.llm.token_counts import count_tokens, prose_sections
 from tickertone.llm.tokenizing import vocabulary_path
-from tickertone.llm.toxicity import Training, labelled_sample, score_toxicity, train_toxicity
+from tickertone.llm.toxicity import ToxicityModel, Training, labelled_sample, score_toxicity, train_toxicity
 from tickertone.llm.url_filters import ALLOW, BLOCK, judge_urls, site_rules, wildcard_rules
-from tickertone.llm.vector_codes import encode_vectors, train_codebooks
+from tickertone.llm.vector_codes import Codebooks, encode_vectors, train_codebooks
 from tickertone.llm.warc import page_chunks, page_records
 from tickertone.llm.warc_files import read_archives, write_archives
 from tickertone.session import job_folder, materialize
@@ -194,29 +194,46 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_groups(read_corpus(spark, data_dir, "embeddings"))
 
 
-def document_toxicity(spark: SparkSession, data_dir: str, rows_per_label: int = Training.rows_per_label) -> DataFrame:
+def document_toxicity(
+    spark: SparkSession,
+    data_dir: str,
+    rows_per_label: int = Training.rows_per_label,
+    model_from: str | None = None,
+    model_to: str | None = None,
+) -> DataFrame:
     """Score all documents for toxicity, and mark the quarter whose labels are held out from training.
 
     The model learns from ``rows_per_label`` toxic and as many clean documents at most. A score depends on the
-    text alone, and a document is ``predicted`` to be toxic from 0.3 on.
+    text alone, and a document is ``predicted`` to be toxic from 0.3 on. The model is saved in any ``model_to``.
+    With ``model_from``, a saved one is used instead and no labels are needed.
     """
     held_out = _held_out(2, 4)
-    labels = read_corpus(spark, data_dir, "labels").where(~held_out)
-    examples = labelled_sample(read_corpus(spark, data_dir, "documents"), labels, rows_per_label=rows_per_label)
-    model = train_toxicity(examples, training=Training(rows_per_label))
+    if model_from:
+        model = ToxicityModel.load(spark, model_from)
+    else:
+        labels = read_corpus(spark, data_dir, "labels").where(~held_out)
+        examples = labelled_sample(read_corpus(spark, data_dir, "documents"), labels, rows_per_label=rows_per_label)
+        model = train_toxicity(examples, training=Training(rows_per_label))
+    if model_to:
+        model.save(spark, model_to)
     scored = score_toxicity(read_texts(spark, data_dir, "documents"), model)
     predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", held_out, F.col("toxicity").alias("score"), predicted, "worst_word")
 
 
-def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def embedding_codes(
+    spark: SparkSession, data_dir: str, codebooks_from: str | None = None, codebooks_to: str | None = None
+) -> DataFrame:
     """Compress each usable embedding to 16 bytes, and report its error, its label's, and the codebooks' digest.
 
     Null labels count as one label. Errors are summed per task first and handed back under a salt, so one label
-    may hold any share of the rows.
+    may hold any share of the rows. The codebooks are saved in any ``codebooks_to``. With ``codebooks_from``, saved
+    ones are used instead, so that the codes of later vectors agree with the earlier ones.
     """
     embeddings = read_corpus(spark, data_dir, "embeddings")
-    codebooks = train_codebooks(embeddings)
+    codebooks = Codebooks.load(spark, codebooks_from) if codebooks_from else train_codebooks(embeddings)
+    if codebooks_to:
+        codebooks.save(spark, codebooks_to)
     coded = encode_vectors(embeddings, codebooks).select("vec_id", F.struct("label").alias("label"), "code", "error")
     codes = materialize(coded, "vector-codes")
     label_errors = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))

@@ -1,7 +1,8 @@
 """Cut texts into the short spans in which insults are looked for, and find those that labels point to.
 
 A span is a run of letters and digits in folded case. To see through gaps, the runs of a word with inner
-punctuation (``i.d.i.o.t``) also count joined, and so do three or more letters spaced out (``i d i o t``).
+punctuation (``id-iot``) also count joined, and so do three or more letters with the same gap between
+them (``i d i o t``, ``i - d - i - o - t``), in Latin, Greek, Cyrillic and the other two-byte alphabets.
 A run beyond ``MAX_SPAN`` characters is covered by overlapping windows, so no part of a text is skipped.
 """
 
@@ -24,7 +25,8 @@ from tickertone.session import materialize
 MAX_SPAN = 16
 REMEMBERED_WORDS = 300_000
 RUN = re.compile(r"[^\W_]+")
-SPACED_OUT = re.compile(rb" [a-z] [a-z](?: [a-z])+(?![a-z0-9\x80-\xff])")
+LETTER, GAP = rb"(?:[a-z]|[\xc3-\xdf][\x80-\xbf])", rb"[^a-z0-9\x80-\xff]"
+SPACED_OUT = re.compile(rb"%b(%b(%b++)%b(?:\2%b)+)(?=%b|\Z)" % (GAP, LETTER, GAP, LETTER, LETTER, GAP))
 SENTENCE_END = re.compile(rb"[.!?]\s|\n")
 
 # Lower-cases A to Z, and turns all ASCII white space into spaces.
@@ -43,7 +45,7 @@ MAX_BROADCAST_SPANS = 500_000
 def word_line(text: bytes) -> bytes:
     """The pieces between ASCII white space, then each run of spaced-out letters as one more, between spaces."""
     folded = b" " + text.translate(FOLD)
-    return b" ".join([folded, *(letters.replace(b" ", b"") for letters in SPACED_OUT.findall(folded))])
+    return b" ".join([folded, *(letters.replace(gap, b"") for letters, gap in SPACED_OUT.findall(folded))])
 
 
 def words_of(text: bytes) -> set[bytes]:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import as_structs
@@ -23,9 +23,11 @@ from tickertone.llm.spans import REMEMBERED_WORDS, sentences_of, span_counts, sp
 from tickertone.llm.subsequences import FILLER, kernel, weight_table, weighted_similarity
 from tickertone.llm.texts import map_texts
 from tickertone.session import materialize
+from tickertone.sources.tables import StoredTable
 
 # The log-odds per unit of margin, which puts the two edges of the margin at scores of 0.02 and 0.98.
 STEEPNESS = 4.0
+STORED_MODEL = "landmarks array<string>, coefficients array<double>, bias double, decay double"
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,17 @@ class ToxicityModel:
         table = weight_table(self.landmarks, self.coefficients, self.decay)
         return lambda spans: weighted_similarity(spans, table, self.decay) + self.bias
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as the newest version in ``path``, for use on corpora without labels."""
+        row = list(self.landmarks), self.coefficients.tolist(), float(self.bias), float(self.decay)
+        StoredTable(spark, path, []).replace(spark.createDataFrame([row], STORED_MODEL).coalesce(1))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read the model that was last saved in full."""
+        landmarks, coefficients, bias, decay = StoredTable(spark, path, []).read().first()
+        return cls(landmarks, np.array(coefficients), bias, decay)
+
 
 def labelled_sample(
     docs: DataFrame,

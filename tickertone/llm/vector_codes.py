@@ -16,16 +16,18 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import as_blobs, as_structs, expand, flat_blobs, flat_lists
 from tickertone.llm.frames import spare_name, summed
 from tickertone.llm.gnat import Gnat
+from tickertone.sources.tables import StoredTable
 
 MAX_ENTRIES = 256
 COMPONENTS_AT_ONCE = 1 << 20
 LONG_MAX = 2**63 - 1
+STORED_CODEBOOKS = "components array<long>, n_parts int, n_entries int, width int, scale long"
 
 
 @dataclass(frozen=True)
@@ -48,12 +50,25 @@ class Codebooks:
 
     def assign(self, vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For portions of the vectors: their parts, each part's nearest entry, and its squared distance."""
+        if not self.entries.size:
+            raise ValueError("The codebooks were trained on no vectors")
         trees = [Gnat(entries) for entries in self.entries]
         step = COMPONENTS_AT_ONCE // self.entries[:, 0].size + 1
         for start in range(0, len(vectors), step):
             parts = self.parts_of(vectors[start : start + step])
             yield parts, *np.stack([tree.nearest(queries) for tree, queries in zip(trees, parts)], axis=1)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the codebooks as the newest version in ``path``. Codes can be decoded only with their own."""
+        row = self.entries.ravel().tolist(), *self.entries.shape, self.scale
+        StoredTable(spark, path, []).replace(spark.createDataFrame([row], STORED_CODEBOOKS).coalesce(1))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Codebooks:
+        """Read the codebooks that were last saved in full."""
+        components, *shape, scale = StoredTable(spark, path, []).read().first()
+        return cls(np.array(components, np.int64).reshape(shape), scale)
+
 
 def train_codebooks(
     embeddings: DataFrame,
