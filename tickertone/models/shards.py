@@ -80,15 +80,17 @@ def train_network(settings: Network, shards: Shards, n_rows: int, n_inputs: int)
     return {"layers": state[0], "recurrent": np.array(settings.recurrent)}
 
 
-def boost_in_rounds(settings: Boosting, shards: Shards, n_inputs: int) -> Weights:
+def boost_in_rounds(settings: Boosting, shards: Shards, n_inputs: int, cuts: np.ndarray | None = None) -> Weights:
     """Boost one model with two passes for every ``TREES_PER_ROUND`` trees, instead of one for every level.
 
     The shards take turns at choosing a round's splits, which makes this stochastic gradient boosting on a
     subsample of bounded size. Then all shards fit those trees' leaves, so every row has a say in every value.
+    Without given bin ``cuts``, those of the first shard are used.
     """
     if (settings.rows_per_shard or 0) > learners.MAX_DRAWN_ROWS:
         raise ValueError(f"One task chooses the splits, so rows_per_shard must be at most {learners.MAX_DRAWN_ROWS}")
-    cuts = shards.total(lambda inputs, *_: learners.binned(inputs)[0], n_inputs, learners.BINS - 1, only=0)
+    if cuts is None:
+        cuts = shards.total(lambda inputs, *_: learners.binned(inputs)[0], n_inputs, learners.BINS - 1, only=0)
     no_trees = np.zeros((0, 1 << settings.max_depth))
     model = {"cuts": cuts.astype(np.float32), "splits": no_trees.astype(np.int16), "leaves": no_trees}
     for turn, first in enumerate(range(0, settings.n_trees, TREES_PER_ROUND)):
