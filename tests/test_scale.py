@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import LEXICON, assert_same, at, bar_rows, configured, day, frame, land, sample_dir
+from tests.support import LEXICON, assert_same, at, bar_rows, configured, day, defined, frame, land, sample_dir
 from tickertone import jobs
+from tickertone.operators import matching
 from tickertone.operators.relational import spread_join
 from tickertone.operators.scoring import Scorer
 from tickertone.session import job_folder, shared_folder
@@ -90,6 +91,21 @@ def test_a_much_mentioned_symbol_is_split_when_the_watchlist_is_large(spark, nam
         assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("name", ["cashtag_match", "news_ticker_match"])
+def test_salted_matches_equal_their_definition(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(matching, "MAX_PLAIN_TICKERS", 0)
+    with configured(spark, NO_BROADCAST):
+        assert_same(getattr(jobs, name)(spark, awkward_dir), defined(awkward_dir, name))
+
+
+def test_a_much_mentioned_symbol_is_spread_without_adaptive_execution(spark):
+    mentions = spark.range(6_000, numPartitions=16).selectExpr("id", "if(id % 3 = 0, 'T0', 'T' || id) symbol")
+    watchlist = spark.range(-1, matching.MAX_PLAIN_TICKERS).selectExpr("if(id < 0, 't0', 'T' || id) ticker")
+    with configured(spark, NO_BROADCAST | FIXED_TASKS):
+        sizes = task_sizes(matching.with_tickers(mentions, watchlist))
+    assert sum(sizes) == 8_000 and max(sizes) < 8_000 / 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("n_rows", [0, 900])
 def test_a_spread_join_equals_a_plain_one_with_hot_null_and_unmatched_keys(spark, how, n_rows):

@@ -1,8 +1,8 @@
 """Assign posts and articles to tickers.
 
 Texts are cut into candidate symbols, which meet the watchlist in an equi-join. Spark broadcasts the
-watchlist while it is small. Beyond that, no later step relies on the join's partitioning, which
-leaves adaptive execution free to split a much-mentioned symbol over many tasks.
+watchlist while it is small. Beyond that, the mentions are counted first and much-mentioned symbols
+are salted, so no task gets all of one symbol, with or without adaptive execution.
 """
 
 from __future__ import annotations
@@ -11,6 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.text import ascii_upper, cashtags, is_english, symbol_words
+from tickertone.operators.relational import spread_join
+from tickertone.session import materialize
+
+# So many tickers lie well within the size that Spark broadcasts by default.
+MAX_PLAIN_TICKERS = 100_000
 
 
 def watched_symbols(watchlist: DataFrame) -> DataFrame:
@@ -18,6 +23,14 @@ def watched_symbols(watchlist: DataFrame) -> DataFrame:
     return watchlist.select("ticker", ascii_upper(F.col("ticker")).alias("symbol"))
 
 
+def with_tickers(mentions: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Each of ``mentions`` once for every followed ``ticker`` that has its ``symbol``."""
+    symbols = watched_symbols(watchlist)
+    if watchlist.count() <= MAX_PLAIN_TICKERS:
+        return mentions.join(symbols, "symbol")
+    return spread_join(materialize(mentions, "mentions"), symbols, "symbol")
+
+
 def tagged_posts(posts: DataFrame) -> DataFrame:
     """The English posts that are no retweets and may hold cashtags, with those as ``symbols``."""
     is_original = F.isnull("is_retweet") | ~F.col("is_retweet")
@@ -39,7 +52,7 @@ def cashtag_mentions(posts: DataFrame, *details: str) -> DataFrame:
 
 def match_posts(posts: DataFrame, watchlist: DataFrame, *details: str) -> DataFrame:
     """One row per post and followed ticker whose cashtag it holds, in any ASCII case."""
-    matches = cashtag_mentions(posts, *details).join(watched_symbols(watchlist), "symbol")
+    matches = with_tickers(cashtag_mentions(posts, *details), watchlist)
     return matches.select("post_id", "ticker", "created_at", "n_mentions", *details)
 
 
@@ -54,10 +67,9 @@ def match_articles(articles: DataFrame, watchlist: DataFrame, *details: str) ->
 
     keywords = F.when(is_english(F.col("lang")), symbol_words(F.col("title")))
     all_clues = F.concat(clues(F.col("symbols"), is_tag=True), clues(keywords, is_tag=False))
+    named = articles.select("article_id", "published_at", *details, F.inline(all_clues))
     return (
-        articles.select("article_id", "published_at", *details, F.inline(all_clues))
-        .withColumn("symbol", ascii_upper(F.trim("name")))
-        .join(watched_symbols(watchlist), "symbol")
+        with_tickers(named.withColumn("symbol", ascii_upper(F.trim("name"))).drop("name"), watchlist)
         .groupBy("article_id", "ticker", "published_at", *details)
         .agg(F.bool_or("is_tag").alias("by_symbol"), F.bool_or(~F.col("is_tag")).alias("by_keyword"))
     )

@@ -42,7 +42,7 @@ def join_history(ranges: DataFrame, history: DataFrame, within: Column) -> DataF
 
 
 def spread_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Inner- or left-join a ``table`` with one row per ``key``, however many of ``rows`` share a key.
+    """Inner- or left-join a ``table`` with few rows per ``key``, however many of ``rows`` share a key.
 
     Adaptive execution cannot split a hot key when the other side is already partitioned by it. So the keys are
     counted first, which evaluates ``rows`` once more, and each gets a salt for every task's share that it holds.
