@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpus import smallest_reachable, with_extras, write_table
 from tests.support import assert_same, frame, rows_of
+from tickertone.llm.cells import Centroids, fit_cells, nearest_cells
 from tickertone.llm.embeddings import embedding_groups, link_recall
 from tickertone.llm.queries import similar_embeddings
 
@@ -66,6 +67,35 @@ def test_recall_holds_where_links_are_dense(spark, shape):
     assert found.sum() > 0.97 * true_links.sum() > 50_000
 
 
+def test_cosines_on_two_levels_are_those_with_each_sum_of_region_and_offset():
+    draw = np.random.default_rng(3)
+    points, regions, offsets = unit(draw.normal(size=(9, 5))), unit(draw.normal(size=(3, 5))), draw.normal(size=(2, 5))
+    sums = np.array([region + offset for region in regions for offset in (0, *offsets)])
+    assert Centroids.of(regions, *offsets).cosines(points) == pytest.approx(points @ unit(sums).T)
+
+
+def test_cells_keep_growing_in_number_and_stay_even_beyond_the_broadcast_bound(spark):
+    points = np.random.default_rng(4).normal(size=(4096, 32))
+    vectors = frame(spark, enumerate(points), VECTORS).selectExpr("xxhash64(vec_id) digest", "embedding vector")
+    cells = fit_cells(vectors, 0.9, 0.97, max_centroid_values=512)
+    assert cells.centroids.n_cells == 128 and max(array.size for array in cells.centroids) <= 512
+    assert np.bincount(nearest_cells(unit(points), cells.centroids, 1)[:, 0]).max() < 3 * cells.mean_size
+    assert cells.n_visits < 128 / 5
+
+
+def test_recall_holds_on_two_levels_for_weak_links_and_a_crowd(spark):
+    draw = np.random.default_rng(5)
+    points, aside = unit(draw.normal(size=(2000, 32))), draw.normal(size=(2000, 32))
+    aside = unit(aside - (aside * points).sum(axis=1, keepdims=True) * points)
+    crowd = draw.normal(size=32) + 0.1 * draw.normal(size=(100, 32))
+    points = np.vstack([points, 0.9001 * points + math.sqrt(1 - 0.9001**2) * aside, crowd])
+    true_links = (unit(points) @ unit(points).T >= 0.9).sum(axis=1) - 1
+    groups = embedding_groups(frame(spark, enumerate(points), VECTORS), max_centroid_values=512)
+    found = np.array([row[1] for row in sorted(rows_of(groups))])
+    assert (found <= true_links).all()
+    assert found[:4000].sum() >= 0.93 * true_links[:4000].sum() and found[4000:].sum() >= 0.97 * true_links[4000:].sum()
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [

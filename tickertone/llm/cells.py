@@ -7,7 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import expand, flat_lists, mix, scale
@@ -15,30 +16,78 @@ from tickertone.llm.frames import hash_fraction, summed
 from tickertone.session import materialize
 
 CELLS_PER_ROOT = 2
-SAMPLE_PER_CELL = 64
+SAMPLE_PER_CENTROID = 64
 MIN_SAMPLE = 5000
 MAX_CENTROID_VALUES = 2**24
+# Fewer cells in a region would add visits and save hardly any comparison.
+MIN_OFFSETS = 4
 ITERATIONS = 3
 SIMILARITIES_AT_ONCE = 2**21
 # Sums in fixed point do not depend on the order of the rows, so every run finds the same cells.
 FIXED_POINT = 2**24
+# Offsets start so short that the first assignment goes by their directions alone.
+FIRST_OFFSET_LENGTH = 1e-3
+
+
+class Centroids(NamedTuple):
+    """Centroids on two levels: each is the direction of a region plus one of the offsets that all regions share.
+
+    So R regions and K offsets describe R * K cells (Babenko and Lempitsky, CVPR 2016). ``lengths`` has the length
+    of each such sum. The first offset is zero, so that near copies of a region's centre share a cell.
+    """
+
+    regions: np.ndarray
+    offsets: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, regions: np.ndarray, *further_offsets: np.ndarray) -> Centroids:
+        """Unit ``regions``, each with a cell at its centre and one at every further offset."""
+        offsets = np.vstack([np.zeros(regions.shape[1]), *further_offsets])
+        squares = 1 + 2 * regions @ offsets.T + (offsets**2).sum(axis=1)
+        return cls(regions, offsets, np.sqrt(np.maximum(squares, 1e-9)))
+
+    @property
+    def n_cells(self) -> int:
+        """The number of cells in all regions."""
+        return self.lengths.size
+
+    @property
+    def width(self) -> int:
+        """The number of components of a centroid."""
+        return self.regions.shape[1]
+
+    def cosines(self, points: np.ndarray) -> np.ndarray:
+        """The cosine of each unit vector with every cell, region by region."""
+        to_regions = points @ self.regions.T
+        if len(self.offsets) == 1:
+            return to_regions
+        products = to_regions[:, :, None] + (points @ self.offsets.T)[:, None]
+        return (products / self.lengths).reshape(len(points), self.n_cells)
+
+    def broadcast(self, spark: SparkSession) -> Broadcast:
+        """The plain arrays, which an executor can read without this package."""
+        return spark.sparkContext.broadcast(tuple(self))
 
 
 class Cells(NamedTuple):
-    """Unit centroids, their mean number of members, and how many of its nearest cells each vector visits."""
+    """The centroids, their mean number of members, and how many of its nearest cells each vector visits."""
 
-    centroids: np.ndarray
+    centroids: Centroids
     mean_size: int
     n_visits: int
 
 
-def fit_cells(vectors: DataFrame, threshold: float, target_recall: float) -> Cells:
+def fit_cells(
+    vectors: DataFrame, threshold: float, target_recall: float, max_centroid_values: int = MAX_CENTROID_VALUES
+) -> Cells:
     """Fit cells to a stored table of distinct, usable ``vector`` rows, each with a ``digest``.
 
-    There are about twice the square root of the rows as cells, with ``MAX_CENTROID_VALUES`` numbers
-    in all at most, which bounds their broadcast. They are fitted by distributed passes over a hash
-    sample of about ``SAMPLE_PER_CELL`` rows per cell, and no fewer than ``MIN_SAMPLE``. Of centroids that are
-    near-duplicates themselves only one stays, so a large group of near copies is not scattered over many cells.
+    There are about twice the square root of the rows as cells. Each is a region of its own until the regions
+    hold ``max_centroid_values`` numbers. Once ``MIN_OFFSETS`` times as many are wanted, offsets divide the regions.
+    No array of the ``Centroids`` outgrows that bound, which so bounds their broadcast. They are fitted by passes over
+    a hash sample of about ``SAMPLE_PER_CENTROID`` rows per region and offset, and no fewer than ``MIN_SAMPLE``.
+    Of regions that are near-duplicates themselves only one stays, so near copies are not scattered over many cells.
 
     Each sampled vector is then given a made-up neighbour at just the ``threshold``, the hardest
     kind of link. Vectors visit the fewest cells that bring ``target_recall`` of these pairs together.
@@ -46,27 +95,36 @@ def fit_cells(vectors: DataFrame, threshold: float, target_recall: float) -> Cel
     """
     count, width = vectors.agg(F.count("*"), F.mode(F.size("vector"), deterministic=True)).first()
     if not count:
-        return Cells(np.ones((1, 1)), 0, 1)
-    n_cells = max(1, min(CELLS_PER_ROOT * math.isqrt(count), MAX_CENTROID_VALUES // width))
-    drawn = vectors.where(hash_fraction("digest") < max(MIN_SAMPLE, SAMPLE_PER_CELL * n_cells) / count)
+        return Cells(Centroids.of(np.ones((1, 1))), 0, 1)
+    n_cells, most = CELLS_PER_ROOT * math.isqrt(count), max(1, max_centroid_values // width)
+    n_regions = min(n_cells, most)
+    n_offsets = min(n_cells // n_regions, most, max_centroid_values // n_regions)
+    n_further = n_offsets - 1 if n_offsets >= MIN_OFFSETS else 0
+    n_drawn = max(MIN_SAMPLE, SAMPLE_PER_CENTROID * (n_regions + n_further))
+    drawn = vectors.where(hash_fraction("digest") < n_drawn / count)
     sample = materialize(drawn.select("digest", "vector"), "vector-sample")
-    seeds = sample.orderBy("digest").limit(n_cells).toArrow()
-    centroids = directions(seeds["vector"], width)
+    seeds = sample.orderBy("digest").limit(n_regions).toArrow()
+    centroids = Centroids.of(directions(seeds["vector"], width))
     for _ in range(ITERATIONS):
-        centroids = _recentred(sample, centroids)
+        centroids = _with_regions_moved(sample, centroids)
     centroids = _apart(centroids, threshold)
-    n_visits = len(centroids)
+    if n_further:
+        offsets = FIRST_OFFSET_LENGTH * _unit(np.random.default_rng(0).normal(size=(n_further, width)))
+        centroids = Centroids.of(centroids.regions, *offsets)
+        for _ in range(ITERATIONS):
+            centroids = _with_offsets_moved(sample, centroids)
+    n_visits = centroids.n_cells
     if target_recall < 1:
         met = np.cumsum(_visits_needed(sample, centroids, threshold))
         n_visits = int(np.searchsorted(met, target_recall * met[-1])) + 1
-    return Cells(centroids, count // len(centroids), n_visits)
+    return Cells(centroids, count // centroids.n_cells, n_visits)
 
 
-def nearest_cells(points: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
+def nearest_cells(points: np.ndarray, centroids: Centroids, count: int) -> np.ndarray:
     """The ``count`` nearest cells of each unit vector, its own cell first."""
     found = []
     for slab in _slabs(points, centroids):
-        distances = -(slab @ centroids.T)
+        distances = -centroids.cosines(slab)
         near = np.argpartition(distances, count - 1, axis=1)[:, :count]
         found.append(np.take_along_axis(near, np.take_along_axis(distances, near, 1).argsort(axis=1), 1))
     return np.concatenate(found)
@@ -93,51 +151,68 @@ def _unit(points: np.ndarray) -> np.ndarray:
     return points / np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
 
 
-def _slabs(points: np.ndarray, centroids: np.ndarray) -> list[np.ndarray]:
-    return np.array_split(points, len(points) * len(centroids) // SIMILARITIES_AT_ONCE + 1)
+def _slabs(points: np.ndarray, centroids: Centroids) -> list[np.ndarray]:
+    return np.array_split(points, len(points) * centroids.n_cells // SIMILARITIES_AT_ONCE + 1)
 
 
-def _recentred(sample: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    """One step of k-means. A cell without members keeps its centroid."""
-    shared = sample.sparkSession.sparkContext.broadcast(centroids)
+def _with_regions_moved(sample: DataFrame, undivided: Centroids) -> Centroids:
+    """One step of k-means. A region without members keeps its centre."""
+    shared = undivided.broadcast(sample.sparkSession)
 
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
         points = directions(batch["vector"], totals.shape[1])
-        np.add.at(totals, nearest_cells(points, shared.value, 1)[:, 0], (points * FIXED_POINT).astype(np.int64))
+        region = nearest_cells(points, Centroids(*shared.value), 1)[:, 0]
+        np.add.at(totals, region, (points * FIXED_POINT).astype(np.int64))
+
+    sums = summed(sample, add, *undivided.regions.shape)
+    shared.destroy()
+    return Centroids.of(np.where(sums.any(axis=1, keepdims=True), _unit(sums.astype(float)), undivided.regions))
+
+
+def _with_offsets_moved(sample: DataFrame, centroids: Centroids) -> Centroids:
+    """One step of k-means: an offset becomes its members' parts across their regions, over their parts along them."""
+    shared, width = centroids.broadcast(sample.sparkSession), centroids.width
+
+    def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
+        points, known = directions(batch["vector"], width), Centroids(*shared.value)
+        region, offset = np.divmod(nearest_cells(points, known, 1)[:, 0], len(known.offsets))
+        along = (points * known.regions[region]).sum(axis=1, keepdims=True)
+        parts = np.hstack([points - along * known.regions[region], along])
+        np.add.at(totals, offset, (parts * FIXED_POINT).astype(np.int64))
 
-    sums = summed(sample, add, *centroids.shape)
+    across, along = np.split(summed(sample, add, len(centroids.offsets), width + 1), [width], axis=1)
     shared.destroy()
-    return np.where(sums.any(axis=1, keepdims=True), _unit(sums.astype(float)), centroids)
+    return Centroids.of(centroids.regions, *np.where(along > 0, across / np.maximum(along, 1), centroids.offsets)[1:])
 
 
-def _apart(centroids: np.ndarray, threshold: float) -> np.ndarray:
-    """The centroids that no earlier one is similar to."""
-    first_similar = [(slab @ centroids.T >= threshold - 1e-9).argmax(axis=1) for slab in _slabs(centroids, centroids)]
-    return centroids[np.concatenate(first_similar) == np.arange(len(centroids))]
+def _apart(undivided: Centroids, threshold: float) -> Centroids:
+    """The regions that no earlier one is similar to."""
+    slabs = _slabs(undivided.regions, undivided)
+    first_similar = [(undivided.cosines(slab) >= threshold - 1e-9).argmax(axis=1) for slab in slabs]
+    return Centroids.of(undivided.regions[np.concatenate(first_similar) == np.arange(undivided.n_cells)])
 
 
-def _visits_needed(sample: DataFrame, centroids: np.ndarray, threshold: float) -> np.ndarray:
+def _visits_needed(sample: DataFrame, centroids: Centroids, threshold: float) -> np.ndarray:
     """How many made-up pairs first meet with 1, 2, 3 and more visits."""
-    shared = sample.sparkSession.sparkContext.broadcast(centroids)
-    width = centroids.shape[1]
+    shared, width = centroids.broadcast(sample.sparkSession), centroids.width
 
     def rank_of_home(host: np.ndarray, visitor: np.ndarray) -> np.ndarray:
         return (visitor > np.take_along_axis(visitor, host.argmax(axis=1)[:, None], 1)).sum(axis=1)
 
     def add(totals: np.ndarray, batch: pa.RecordBatch) -> None:
-        points = directions(batch["vector"], width)
+        points, known = directions(batch["vector"], width), Centroids(*shared.value)
         digests = batch["digest"].to_numpy().view(np.uint64)
         noise = mix(digests[:, None] + np.arange(width, dtype=np.uint64)) / 2.0**64 - 0.5
         # Real neighbours may differ only in the directions in which the data vary, so half the pairs do.
-        one, other = (shared.value[scale(mix(digests, seed), len(shared.value))] for seed in (1, 2))
+        one, other = (known.regions[scale(mix(digests, seed), len(known.regions))] for seed in (1, 2))
         noise = np.where(digests[:, None] & 1, noise, one - other)
         aside = _unit(noise - (noise * points).sum(axis=1, keepdims=True) * points)
         # Both ends step away from the sampled vector, which lies unusually deep in the cell that it shaped.
         along, across = math.sqrt((1 + threshold) / 2) * points, math.sqrt((1 - threshold) / 2) * aside
-        for ends in zip(_slabs(along + across, shared.value), _slabs(along - across, shared.value)):
-            one, other = (end @ shared.value.T for end in ends)
+        for ends in zip(_slabs(along + across, known), _slabs(along - across, known)):
+            one, other = map(known.cosines, ends)
             np.add.at(totals, np.minimum(rank_of_home(one, other), rank_of_home(other, one)), 1)
 
-    needed = summed(sample, add, len(centroids))
+    needed = summed(sample, add, centroids.n_cells)
     shared.destroy()
     return needed

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.llm.arrays import as_lists, flat_lists
-from tickertone.llm.cells import Cells, directions, fit_cells, nearest_cells, rescaled
+from tickertone.llm.cells import MAX_CENTROID_VALUES, Cells, Centroids, directions, fit_cells, nearest_cells, rescaled
 from tickertone.llm.components import Stars, connected_components
 from tickertone.llm.frames import lookup
 from tickertone.llm.tiles import meet_in_cells
@@ -33,6 +33,7 @@ def embedding_groups(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     block_rows: int = BLOCK_ROWS,
+    max_centroid_values: int = MAX_CENTROID_VALUES,
 ) -> DataFrame:
     """Each row's integer id, ``n_links``, ``component_id`` and whether it is ``kept``.
 
@@ -43,7 +44,7 @@ def embedding_groups(
 
     Copies are merged before the search and always link to each other, repeated rows included. Crowded
     cells are compared in blocks of twice the mean cell, but of ``block_rows`` at least and of
-    ``MAX_BLOCK_VALUES`` numbers at most.
+    ``MAX_BLOCK_VALUES`` numbers at most. For ``max_centroid_values``, see ``fit_cells``.
 
     A vector that is null, empty or zero, or that holds a null or non-finite number, links with nothing; nor
     do vectors of different lengths link. A row with a null id links with nothing, has a null group and is kept.
@@ -52,11 +53,11 @@ def embedding_groups(
     merged = rows.where(F.col("vector").isNotNull()).groupBy("identity", "vector")
     distinct = merged.agg(F.min("id").alias("node"), F.count("*").alias("copies"))
     vectors = materialize(distinct.withColumn("digest", F.col("identity.digest")), "distinct-vectors")
-    cells = fit_cells(vectors, threshold, target_recall)
+    cells = fit_cells(vectors, threshold, target_recall, max_centroid_values)
     placed = materialize(_with_visits(vectors, cells), "placed-vectors")
 
     def block(usual_rows: int, least_rows: int) -> int:
-        return min(max(2 * usual_rows, least_rows), MAX_BLOCK_VALUES // cells.centroids.shape[1] + 1)
+        return min(max(2 * usual_rows, least_rows), MAX_BLOCK_VALUES // cells.centroids.width + 1)
 
     def compare(members: pa.Table, visitors: pa.Table) -> pa.Table:
         return _compare(members, visitors, threshold)
@@ -126,11 +127,12 @@ def _identified(embeddings: DataFrame, id_col: str, vector_col: str) -> DataFram
 
 def _with_visits(vectors: DataFrame, cells: Cells) -> DataFrame:
     """Add the cells that each vector ``visits``, its own first."""
-    shared, n_visits = vectors.sparkSession.sparkContext.broadcast(cells.centroids), cells.n_visits
+    shared, n_visits = cells.centroids.broadcast(vectors.sparkSession), cells.n_visits
 
     @F.arrow_udf("array<long>")
     def visits(batch: pa.Array) -> pa.Array:
-        nearest = nearest_cells(directions(batch, shared.value.shape[1]), shared.value, n_visits)
+        centroids = Centroids(*shared.value)
+        nearest = nearest_cells(directions(batch, centroids.width), centroids, n_visits)
         return as_lists(nearest.ravel(), np.repeat(np.arange(len(batch)), n_visits), len(batch))
 
     return vectors.select("node", "digest", "copies", "vector", visits("vector").alias("visits"))
