@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -15,6 +16,9 @@ from tests.support import arrow_table, frame
 TEXTS = "doc_id long, text string"
 ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Two WORDS", "É é\u00a0ß İ \u2028 😀\x00 x\x1fy", "a\r\nb\n\nc\n"]
 
+# Settings under which nothing but an operator's own salts can spread a hot key.
+UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
     """Random words, a few of them frequent."""
@@ -55,6 +59,12 @@ def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -
     return {node: min(group) for node, group in groups.items()}
 
 
+def largest_share(result: DataFrame) -> float:
+    """The share of the rows that the fullest of the last stage's tasks returns."""
+    tasks = Counter(result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan."""
     return result._jdf.queryExecution().executedPlan().toString()

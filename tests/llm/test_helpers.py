@@ -11,7 +11,7 @@ from tests.llm.corpus import smallest_reachable
 from tests.support import configured, frame, rows_of
 from tickertone.llm import tiles
 from tickertone.llm.components import LINKS, Stars, connected_components
-from tickertone.llm.frames import lookup
+from tickertone.llm.frames import hot_codes, lookup
 
 
 @settings(deadline=None, database=None)
@@ -45,6 +45,12 @@ def test_lookup_is_a_left_join_for_hot_missing_and_null_keys(spark):
     assert sorted(rows_of(found.select("n", "salt", "value"))) == wanted
 
 
+def test_only_much_repeated_codes_are_hot(spark):
+    rows = spark.range(6000).selectExpr("case when id < 1500 then 7 when id < 3000 then -7 else id div 900 end code")
+    assert hot_codes(rows, "code") == [-7, 7]
+    assert hot_codes(rows.limit(0), "code") == []
+
+
 def test_a_crowded_cell_is_tiled_and_every_pair_meets_once(spark, monkeypatch):
     def meet(members, visitors):
         return pa.table({"members": [members["id"].to_numpy()], "visitors": [visitors["id"].to_numpy()]})

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import TEXTS, numbered, with_extras
-from tests.support import frame, rows_of, sample_dir
+from tests.llm.corpus import TEXTS, UNAIDED, largest_share, numbered, with_extras
+from tests.support import configured, frame, rows_of, sample_dir
 from tickertone.llm.addresses import host_domain, host_name, host_suffix
 from tickertone.llm.language import TextProfiles, identify_languages, keep_languages, train_profiles
 from tickertone.llm.markup import declared_language, page_words
@@ -30,6 +30,12 @@ def test_held_out_documents_are_identified(documents, profiles):
     assert found.agg(F.avg((F.col("language") == F.col("lang")).cast("int"))).first()[0] > 0.98
 
 
+def test_a_flood_of_one_row_is_spread_over_tasks(spark, profiles):
+    rows = spark.range(2000).selectExpr("1 doc_id", "'the same' text", "'example.com' host")
+    with configured(spark, UNAIDED):
+        assert largest_share(identify_languages(rows, profiles, host="host")) < 1 / 3
+
+
 def test_the_wording_of_sample_pages_agrees_with_their_markup(spark):
     found = corpus_languages(spark, sample_dir("sf0.001")).toPandas()
     pages = found[found.page_id.notna()]

@@ -6,7 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, plan_of, prose, smallest_reachable, with_extras, write_table
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    TEXTS,
+    UNAIDED,
+    largest_share,
+    numbered,
+    plan_of,
+    prose,
+    smallest_reachable,
+    with_extras,
+    write_table,
+)
 from tests.support import configured, frame, rows_of
 from tickertone.llm.pigeonhole import (
     allocate_thresholds,
@@ -114,5 +125,13 @@ def test_one_row_of_each_group_stays_despite_odd_ids(spark):
     assert rows_of(kept) == [(*row, *extras) for row in [(1, ""), (4, one), (7, two), (None, two)]]
 
 
+def test_floods_of_one_row_are_spread_and_then_dropped(spark):
+    one, two = prose(1, 10), prose(2, 10)
+    docs = with_extras(frame(spark, [(4, one), (9, one)] * 1100 + [(7, two), (8, two)], TEXTS), "serial")
+    with configured(spark, UNAIDED):
+        assert largest_share(near_duplicate_groups(docs)) < 1 / 3
+    assert rows_of(drop_near_duplicates(docs)) == [(4, one, "serial", "a.b"), (7, two, "serial", "a.b")]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(numbered(spark, [])).collect() == []

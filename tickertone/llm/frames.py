@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickertone.session import materialize, task_count
 
 SALTS_PER_TASK = 8
+MAX_HOT_CODES = 1000
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -63,6 +64,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str)
     return salted.join(copies, [key, salt], "left").drop(salt)
 
 
+def materialize_numbered(frame: DataFrame, serial: str, name: str) -> DataFrame:
+    """Store a frame with a ``serial`` number that tells even identical rows apart, alike in every later read."""
+    return materialize(frame.withColumn(serial, F.monotonically_increasing_id()), name)
+
+
+def hot_codes(rows: DataFrame, code: Column | str) -> list[int]:
+    """The values of a 64-bit ``code`` that over one in ``MAX_HOT_CODES`` rows have, and over as many rows, sorted."""
+    counts = rows.select(code).toDF("code").groupBy("code").count()
+    hot = counts.where(F.col("count") > max(MAX_HOT_CODES, rows.count() // MAX_HOT_CODES))
+    return sorted(row.code for row in hot.collect())
+
+
 def materialize_and_free(frame: DataFrame, name: str) -> DataFrame:
     """Store a frame, and have Spark drop its shuffle files right away rather than at some garbage collection.
 

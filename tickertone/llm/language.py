@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tickertone.llm.addresses import host_domain, host_suffix
 from tickertone.llm.arrays import as_lists, as_structs, flat_blobs, offsets_of
-from tickertone.llm.frames import hash_fraction, lookup, row_key, spare_name, summed, utf8
+from tickertone.llm.frames import hash_fraction, lookup, materialize_numbered, row_key, spare_name, summed, utf8
 from tickertone.llm.texts import map_texts, text_portions
 from tickertone.session import materialize
 
@@ -138,12 +138,12 @@ def identify_languages(
     confidence 0, and has no say in any prior. A null or unknown declared code or suffix is no evidence,
     and a null host has the prior of the whole corpus. Ties go to the earlier of ``profiles.languages``.
     Repeated rows each get a result and a vote. Verdicts are summed per host before any shuffle, and
-    handed back under a salt, so one host may hold any share of the rows.
+    handed back under a salt, so one host, or one repeated row, may make up any share of the rows.
     """
     hints = [F.lit(None).cast("string") if hint is None else hint for hint in (declared, host)]
     inputs = rows.select(key, text, *hints)
     weighed = inputs.toDF("key", "text", "declared", "host").withColumn("text", _evidence(rows, profiles, trust))
-    evidence = materialize(weighed.select("key", "declared", "host", "text.*"), "language-evidence")
+    evidence = materialize_numbered(weighed.select("key", "declared", "host", "text.*"), "serial", "language-evidence")
     fused = _with_host_prior(evidence, len(profiles.languages), trust.parent_rows)
 
     def best(scores: Column) -> Column:
@@ -245,4 +245,4 @@ def _with_host_prior(evidence: DataFrame, n_languages: int, parent_rows: float)
     ladder = [F.lit(per_host.agg(total("host_votes")).first()[0]), *levels, F.col("vote")]
     even = F.array_repeat(F.lit(1 / n_languages), n_languages)
     prior = F.aggregate(F.array(*map(between, ladder, ladder[1:])), even, smoothed)
-    return lookup(evidence, hosts.drop("domain", "suffix"), "host", "key").withColumn("prior", prior)
+    return lookup(evidence, hosts.drop("domain", "suffix"), "host", "serial").withColumn("prior", prior)

@@ -19,9 +19,8 @@ from pyspark.sql.types import StructType
 
 from tickertone.llm.arrays import expand, portions
 from tickertone.llm.cutting_stock import MAX_CLASSES, MAX_PRICINGS, cutting_plan, length_classes
-from tickertone.llm.frames import quoted, spare_name, utf8
+from tickertone.llm.frames import hot_codes, materialize_numbered, quoted, spare_name, utf8
 from tickertone.llm.tokenizing import ID_BYTES, id_encoder
-from tickertone.session import materialize
 
 CAPACITY = 4096
 TEXT_BYTES_AT_ONCE = 3 << 20
@@ -81,10 +80,10 @@ def pack_pieces(
     bulky ones there. For ``max_pricings``, see ``relaxed_plan``.
     """
     unplaced, key = pieces.drop("sequence_id", "offset"), spare_name(pieces, "piece_key")
-    if not unhashed:
-        return _placed(materialize(unplaced, "pieces"), capacity, max_classes, max_pricings)
-    stored = materialize(unplaced.withColumn(key, F.monotonically_increasing_id()), "pieces")
+    stored = materialize_numbered(unplaced, key, "pieces")
     places = _placed(stored.drop(*unhashed), capacity, max_classes, max_pricings, key)
+    if not unhashed:
+        return places.drop(key)
     return stored.join(places.select(key, "sequence_id", "offset").hint("shuffle_hash"), key).drop(key)
 
 
@@ -104,7 +103,7 @@ def padded_sequences(packed: DataFrame, pad_id: int, capacity: int = CAPACITY) -
     return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("offsets"), padded.alias("ids"))
 
 
-def _placed(stored: DataFrame, capacity: int, max_classes: int, max_pricings: int | None, *unhashed: str) -> DataFrame:
+def _placed(stored: DataFrame, capacity: int, max_classes: int, max_pricings: int | None, serial: str) -> DataFrame:
     sizes, demand = length_classes(_histogram(stored, capacity), max_classes)
     lengths = np.arange(capacity + 1)
     class_of_length = pa.table({"length": lengths, "class": np.searchsorted(sizes, lengths)})
@@ -114,9 +113,9 @@ def _placed(stored: DataFrame, capacity: int, max_classes: int, max_pricings: in
         """Both tables depend on the capacity and the number of classes alone."""
         return F.broadcast(stored.sparkSession.createDataFrame(table))
 
-    hashable = [quoted(name) for name, kind in stored.drop(*unhashed).dtypes if not re.search("map<|variant", kind)]
+    hashable = [quoted(name) for name, kind in stored.drop(serial).dtypes if not re.search("map<|variant", kind)]
     rows = stored.select("length", F.xxhash64(*hashable).alias("draw"), F.struct("*").alias("piece"))
-    ranked = _with_rank(rows.join(bounded(class_of_length), "length"))
+    ranked = _with_rank(rows.join(bounded(class_of_length), "length"), F.col("piece")[serial], hot_codes(rows, "draw"))
     placed = (
         ranked.join(bounded(slots), "class")
         .where((F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("stop_rank")))
@@ -154,9 +153,17 @@ def _slots(plan: list[tuple[np.ndarray, int]]) -> pa.Table:
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names)
 
 
-def _with_rank(rows: DataFrame) -> DataFrame:
-    """Number each class's rows from 0. They are ranked within salts, so no task gets a whole class."""
-    salted = rows.withColumn("salt", F.pmod("draw", F.lit(RANK_SALTS)))
+def _with_rank(rows: DataFrame, serial: Column, hot_draws: list[int]) -> DataFrame:
+    """Number each class's rows from 0. They are ranked within salts, so no task gets a whole class.
+
+    The repeats of a hot draw are spread by their ``serial`` over salts of their own. Together they thus take the same
+    run of ranks, whatever their serials are.
+    """
+    salt = F.pmod("draw", F.lit(RANK_SALTS))
+    if hot_draws:
+        place = F.array_position(F.lit(hot_draws), F.col("draw"))
+        salt = F.when(place > 0, place * RANK_SALTS + F.pmod(F.xxhash64(serial), F.lit(RANK_SALTS))).otherwise(salt)
+    salted = rows.withColumn("salt", salt)
     before = F.sum("count").over(Window.partitionBy("class").orderBy("salt")) - F.col("count")
     bases = salted.groupBy("class", "salt").count().select("class", "salt", before.alias("base"))
     within = F.row_number().over(Window.partitionBy("class", "salt").orderBy("draw"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tickertone.llm.components import connected_components
-from tickertone.llm.frames import lookup, row_key, spare_name
+from tickertone.llm.frames import hot_codes, lookup, materialize_numbered, row_key, spare_name
 from tickertone.llm.pigeonhole import BITS, hamming_links
 from tickertone.llm.texts import map_texts, word_runs
 from tickertone.session import materialize
@@ -48,7 +48,7 @@ def near_duplicate_groups(
     texts without words form one group, and repeated rows get the same group. A row with a null id
     links nothing and has a null group. Groups whose smallest ids are equal count as one.
     """
-    groups = _groups(docs, shingle_words, max_distance, id_col, text_col)
+    groups = _groups(_fingerprints(docs, shingle_words, id_col, text_col), max_distance)
     return groups.select(F.col("row_key.id").alias(id_col), "fingerprint", "component_id")
 
 
@@ -57,34 +57,42 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each of the ``near_duplicate_groups``, one with its smallest id, columns unchanged.
 
-    Of rows with a null id, one stays for each distinct text.
+    Of rows with a null id, one stays for each distinct text. A row that is repeated very often, id included, is
+    reduced to one copy in each task before the texts are shuffled.
     """
     key, own_id = [spare_name(docs, "id_hash"), spare_name(docs, "text_hash")], F.col("row_key.id")
-    groups = _groups(docs, shingle_words, max_distance, id_col, text_col)
+    prints = _fingerprints(docs, shingle_words, id_col, text_col)
     leaders = (
-        groups.where(own_id.eqNullSafe(F.col("component_id")))
+        _groups(prints, max_distance)
+        .where(own_id.eqNullSafe(F.col("component_id")))
         .groupBy(own_id.alias("id"), F.when(own_id.isNull(), F.col("row_key.text_hash")))
         .agg(F.min("row_key.text_hash").alias("text_hash"))
         .select(F.xxhash64("id"), "text_hash")
     )
     # On plain columns, the join and the removal of repeats share one shuffle of the texts.
     keyed = docs.withColumns(dict(zip(key, [F.xxhash64(id_col), F.xxhash64(text_col)])))
+    if hot := hot_codes(prints, F.xxhash64(F.xxhash64(own_id), "row_key.text_hash")):
+        is_hot = F.xxhash64(*key).isin(hot)
+        keyed = keyed.where(~is_hot).union(keyed.where(is_hot).dropDuplicates(key))
     return keyed.join(leaders.toDF(*key), key, "left_semi").dropDuplicates(key).drop(*key)
 
 
-def _groups(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
-    own_id = F.col("row_key.id").cast("long")
+def _fingerprints(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
     hashed = docs.select(
         row_key(id_col, text_col).alias("row_key"), simhash(text_col, shingle_words).alias("fingerprint")
     )
-    prints = materialize(hashed, "fingerprints")
+    return materialize_numbered(hashed, "serial", "fingerprints")
+
+
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    own_id = F.col("row_key.id").cast("long")
     distinct = prints.where(own_id.isNotNull()).groupBy("fingerprint").agg(F.min(own_id).alias("node"))
     nodes = materialize(distinct, "distinct-fingerprints")
     components = connected_components(hamming_links(nodes, max_distance))
     labels = nodes.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component_id", "node").alias("component_id")
     )
-    labelled = lookup(prints, labels, "fingerprint", "row_key")
+    labelled = lookup(prints, labels, "fingerprint", "serial")
     return labelled.withColumn("component_id", F.when(own_id.isNotNull(), F.col("component_id")))
 
 
