@@ -4,8 +4,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from tests.support import configured
+from tests.support import LEXICON, configured, frame, values
 from tickertone.models.per_series import training_series
+from tickertone.models.refresh import TickerModelStore
 from tickertone.models.settings import Boosting
 
 
@@ -31,3 +32,13 @@ def test_feature_rows_are_shuffled_once_for_their_series_fits(spark, features):
     with shuffles(spark) as counts:
         training_series(features.withColumn("digest", F.xxhash64("ticker")), Boosting()).collect()
     assert counts.count(features.count()) == 1
+
+
+def test_forecasts_shuffle_the_features_once_and_leave_out_stale_models(spark, features, tmp_path):
+    store = TickerModelStore(spark, str(tmp_path), Boosting(n_trees=2), frame(spark, LEXICON, "lexicon"))
+    store.models.fit(features.withColumn("digest", F.xxhash64("ticker")))
+    restated = features.withColumn("digest", F.xxhash64(F.replace("ticker", F.lit("AAA"))))
+    with shuffles(spark) as counts:
+        tickers = [row.ticker for row in store.newest_forecasts(restated).collect()]
+    assert set(tickers) == set(values(features, "ticker")) - {"AAA"}
+    assert sum(count > features.count() / 2 for count in counts if count) == 1

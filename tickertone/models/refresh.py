@@ -16,6 +16,7 @@ from tickertone.functions.series import hit_rate
 from tickertone.models.per_series import SeriesModels, training_series, waves
 from tickertone.models.settings import Settings, describe
 from tickertone.operators.features import build_features
+from tickertone.operators.relational import followed
 from tickertone.operators.scoring import Scorer
 from tickertone.operators.stores import FEATURE_FIELDS
 from tickertone.operators.stories import daily_mood, news_date
@@ -70,9 +71,11 @@ class TickerModelStore:
 
     def newest_forecasts(self, features: DataFrame) -> DataFrame:
         """Each ticker's accuracy and last call, from its stored model unless that was fitted on other inputs."""
-        calls = self.models.predict(features.join(self.models.fitted(), VERSION_KEY, "left_semi"))
         newest = F.max(F.struct("trade_date", "probability", "prediction")).alias("newest")
-        return calls.groupBy("ticker").agg(hit_rate().alias("accuracy"), newest).select("*", "newest.*").drop("newest")
+        calls = self.models.predict(features).groupBy(VERSION_KEY).agg(hit_rate().alias("accuracy"), newest)
+        # Stored first, or the join would be pushed down to the feature rows and shuffle them once more.
+        current = materialize(calls, "calls").join(self.models.fitted(), VERSION_KEY, "left_semi")
+        return current.select("ticker", "accuracy", "newest.*")
 
     def _model_digest(self) -> Column:
         return F.xxhash64("digest", F.lit(json.dumps(describe(self.models.settings))))
@@ -89,8 +92,7 @@ class TickerModelStore:
         outdated = materialize(wanted.join(stored, VERSION_KEY, "left_anti"), "outdated")
         if not outdated.isEmpty():
             own_bars = bars.join(outdated, "ticker")
-            own_news = stories.withColumn("trade_date", news_date()).join(own_bars, list(BAR_KEY), "left_semi")
-            rebuilt = build_features(own_bars, daily_mood(self.scorer.score(own_news)))
+            rebuilt = build_features(own_bars, daily_mood(self.scorer.score(followed(stories, outdated))))
             return self.features.replace(rebuilt.unionByName(stored.join(wanted, VERSION_KEY, "left_semi")))
         return stored.join(wanted, VERSION_KEY, "left_semi")
 
