@@ -4,10 +4,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from tests.support import LEXICON, configured, frame, values
+from tests.support import LEXICON, assert_same, at, configured, day, frame, stopping_at, values
 from tickertone.models.per_series import training_series
 from tickertone.models.refresh import TickerModelStore
 from tickertone.models.settings import Boosting
+from tickertone.operators.stores import StoryStore
+from tickertone.sources.tables import StoredTable
+
+# Made-up headlines: five distinct stories on each of 60 days.
+NEWS = [(n, "AAA", "yahoo", at(f"{day(n // 5)}"), f"good {n}", at("2025-09-01")) for n in range(300)]
 
 
 @contextmanager
@@ -42,3 +47,25 @@ def test_forecasts_shuffle_the_features_once_and_leave_out_stale_models(spark, f
         tickers = [row.ticker for row in store.newest_forecasts(restated).collect()]
     assert set(tickers) == set(values(features, "ticker")) - {"AAA"}
     assert sum(count > features.count() / 2 for count in counts if count) == 1
+
+
+def test_new_stories_are_shuffled_by_item_and_by_story_only(spark, scorer, tmp_path):
+    store = StoryStore(spark, str(tmp_path), scorer)
+    with shuffles(spark) as counts:
+        store.merge(frame(spark, NEWS, "headlines"))
+    assert counts.count(len(NEWS)) == 2
+
+    copy = frame(spark, [(1_000, *NEWS[0][1:])], "headlines")
+    with stopping_at("copies"):
+        store.merge(copy)
+    store.merge(copy)
+    assert_same(store.stories.read().select("item_id", "n_copies"), [(n, 1 + (n == 0)) for n in range(len(NEWS))])
+
+
+def test_rows_of_very_many_months_are_still_gathered_before_they_are_written(spark, tmp_path):
+    days, table = [day(31 * n) for n in range(25)], StoredTable(spark, str(tmp_path), ["day"], dated_by="day")
+    for some, n_shuffled in ((days[:2], 0), (days, len(days))):
+        with shuffles(spark) as counts:
+            table.within(some).upsert(frame(spark, zip(some), "day date"))
+        assert sum(counts) == n_shuffled
+    assert_same(table.read(), list(zip(days)))
