@@ -4,11 +4,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
-from tests.support import LEXICON, assert_same, at, configured, day, frame, stopping_at, values
+from tests.support import LEXICON, assert_same, at, bar_rows, configured, day, frame, stopping_at, values
 from tickertone.models.per_series import training_series
 from tickertone.models.refresh import TickerModelStore
 from tickertone.models.settings import Boosting
-from tickertone.operators.stores import StoryStore
+from tickertone.operators.stores import FeatureStore, StoryStore
 from tickertone.sources.tables import StoredTable
 
 # Made-up headlines: five distinct stories on each of 60 days.
@@ -69,3 +69,12 @@ def test_rows_of_very_many_months_are_still_gathered_before_they_are_written(spa
             table.within(some).upsert(frame(spark, zip(some), "day date"))
         assert sum(counts) == n_shuffled
     assert_same(table.read(), list(zip(days)))
+
+
+def test_a_feature_build_shuffles_its_stories_once(spark, scorer, tmp_path):
+    bars = bar_rows("BBB", [1.0 + n % 7 for n in range(77)])
+    store = FeatureStore(spark, str(tmp_path), scorer)
+    with shuffles(spark) as counts:
+        store.merge(frame(spark, bars, "price_bars"), frame(spark, NEWS, "headlines"))
+    assert counts.count(len(NEWS)) == 1
+    assert store.features.read().count() == len(bars)
