@@ -10,6 +10,7 @@ from tickertone.models.refresh import TickerModelStore
 from tickertone.models.settings import Boosting
 from tickertone.operators.stores import FeatureStore, StoryStore
 from tickertone.sources.tables import StoredTable
+from tickertone.sources.text_files import write_text_table
 
 # Made-up headlines: five distinct stories on each of 60 days.
 NEWS = [(n, "AAA", "yahoo", at(f"{day(n // 5)}"), f"good {n}", at("2025-09-01")) for n in range(300)]
@@ -78,3 +79,10 @@ def test_a_feature_build_shuffles_its_stories_once(spark, scorer, tmp_path):
         store.merge(frame(spark, bars, "price_bars"), frame(spark, NEWS, "headlines"))
     assert counts.count(len(NEWS)) == 1
     assert store.features.read().count() == len(bars)
+
+
+def test_an_export_of_few_months_shuffles_no_rows(spark, tmp_path):
+    with shuffles(spark) as counts:
+        write_text_table(frame(spark, NEWS, "headlines").coalesce(2), f"{tmp_path}/news", "json", "published_at")
+    assert sum(counts) < len(NEWS) / 10
+    assert spark.read.json(f"{tmp_path}/news").count() == len(NEWS)
