@@ -35,3 +35,22 @@ def test_boosting_rates_only_the_drawn_features_of_nodes_that_can_fill_two_leave
     learners.fit(Boosting(n_trees=5, max_depth=8, min_leaf_rows=20, feature_share=0.6), SERIES)
     assert {left.shape[1] for left in rated} == {12 * learners.BINS}
     assert min(np.rint(left[:, -1]).min() for left in rated) >= 40
+
+
+def test_values_get_the_bins_of_a_binary_search_without_one(monkeypatch):
+    inputs = np.tile(np.round(INPUTS, 1), (60, 1))
+    inputs[::3, 0], inputs[::4, 1], inputs[::5, 2], inputs[7] = np.nan, np.inf, -np.inf, np.nan
+    cuts, _ = learners.binned(inputs)
+    bins = np.column_stack([np.searchsorted(edges, values) for edges, values in zip(cuts, inputs.T)])
+    monkeypatch.delattr(np, "searchsorted")
+    assert np.array_equal(learners.cells_of(inputs, cuts), bins + np.arange(19) * learners.BINS)
+
+
+def test_models_with_equal_cuts_bin_their_rows_once(monkeypatch):
+    [(inputs, target)], binnings, cells_of = SERIES, [], learners.cells_of
+    fits = [(2, 165), (9, 165), (5, 165), (5, 100)]
+    models = [learners.fit(Boosting(20, depth), [(inputs[:n], target[:n])])[0] for depth, n in fits]
+    alone = [learners.probability(Boosting(), weights, inputs) for weights in models]
+    monkeypatch.setattr(learners, "cells_of", lambda *given: binnings.append(given) or cells_of(*given))
+    assert np.array_equal(list(learners.boosted_probabilities(models, inputs)), alone)
+    assert len(binnings) == 2
