@@ -1,10 +1,11 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, prose
+from tests.llm.corpus import ODD_TEXTS, TEXTS, numbered, plan_of, prose
 from tests.support import frame, rows_of
 from tickertone.llm import parcels, probing
 from tickertone.llm.arrays import as_blobs, flat_blobs
@@ -58,3 +59,20 @@ def test_columns_of_any_type_and_name_come_through_the_parcels(spark, model):
 
 def test_no_rows_ask_nothing(spark, model):
     assert score_texts(numbered(spark, []), model, max_broadcast_bytes=0).collect() == []
+
+
+def test_a_model_somewhat_beyond_the_broadcast_bound_scores_without_a_shuffle(spark, model, monkeypatch):
+    n_bytes, docs = model.arrays.n_bytes(), numbered(spark, [*TRAINING, *ODD_TEXTS, prose(99, 5000)])
+    scattered = replace(model, arrays=replace(model.arrays, shards=model.arrays.shards.repartition(3)))
+    monkeypatch.setattr(probing, "BYTES_PER_MAPPED_FILE", n_bytes // 3, raising=False)
+    mapped = score_texts(docs, scattered, max_broadcast_bytes=n_bytes // 2)
+    assert plan_of(mapped).count("Exchange") == plan_of(docs).count("Exchange")
+    assert Counter(rows_of(mapped)) == Counter(rows_of(score_texts(docs, model)))
+
+
+def test_keys_travel_if_the_shared_folder_is_not_mounted(spark, model, monkeypatch):
+    monkeypatch.setattr(probing, "absolute_uri", lambda *_: "s3a://bucket/shared")
+    docs = numbered(spark, TRAINING[:2])
+    routed = score_texts(docs, model, max_broadcast_bytes=model.arrays.n_bytes() // 2)
+    assert "Join" in plan_of(routed)
+    assert Counter(rows_of(routed)) == Counter(rows_of(score_texts(docs, model)))

@@ -1,19 +1,23 @@
 """Let documents probe compact arrays that are sharded by key.
 
-Arrays that fit a size bound are broadcast, and documents probe them where they lie. Larger arrays
+Arrays that fit a size bound are broadcast, and documents probe them where they lie. So they do with
+arrays of some times that size, which tasks map into memory from a mounted shared folder. Other arrays
 stay in their shards: each parcel of documents sends each shard one row with its distinct keys, and
-gets back just their values, in the same order. Both ways give the same result.
+gets back just their values, in the same order. All ways give the same result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import os
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -21,8 +25,13 @@ from tickertone.llm.arrays import as_blobs, as_lists, flat_blobs, scale, shard_r
 from tickertone.llm.frames import materialize_and_free
 from tickertone.llm.parcels import store_parcels, unpack
 from tickertone.llm.texts import map_texts
+from tickertone.session import job_folder
+from tickertone.sources.files import absolute_uri
 
 MAX_BROADCAST_BYTES = 128 << 20
+# Every Python worker holds its own copy of a broadcast. A machine's workers, about so many, share a mapped file.
+WORKERS_PER_MACHINE = 8
+BYTES_PER_MAPPED_FILE = 48 << 20
 # A shard answers at one time for about so much text, and for at most about so many parcels.
 TEXT_BYTES_PER_LANE = 16 << 20
 PARCELS_PER_LANE = 500_000
@@ -110,34 +119,72 @@ def with_probed(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add the column ``name``, which ``probe`` computes from each text and the arrays."""
-    if arrays.n_bytes() > max_broadcast_bytes:
+    n_bytes = arrays.n_bytes()
+    if n_bytes <= max_broadcast_bytes:
+        tables = _broadcast(arrays.shards)
+    elif n_bytes <= WORKERS_PER_MACHINE * max_broadcast_bytes and (folder := _mounted_folder(docs.sparkSession)):
+        tables = _mapped(arrays.shards.coalesce(n_bytes // BYTES_PER_MAPPED_FILE + 1), folder)
+    else:
         return _with_routed(docs, name, arrays, probe, text_col)
-    shared = docs.sparkSession.sparkContext.broadcast(_in_shard_order(arrays.shards.toArrow()))
-    pa.default_memory_pool().release_unused()
     n_shards, read, compute = arrays.n_shards, arrays.read, probe.compute
 
     def prepare() -> Callable[[list[bytes]], pa.Array]:
-        ask = _asking(shared.value, n_shards, read)
+        ask = _asking(tables(), n_shards, read)
         return lambda texts: compute(texts, ask)
 
     return docs.withColumn(name, map_texts(prepare, probe.returns, text_col))
 
 
+def _broadcast(shards: DataFrame) -> Callable[[], list[pa.Table]]:
+    """A function that gives a task all shards as one table."""
+    shared = shards.sparkSession.sparkContext.broadcast(_in_shard_order(shards.toArrow()))
+    pa.default_memory_pool().release_unused()
+    return lambda: [shared.value]
+
+
+def _mounted_folder(spark: SparkSession) -> str | None:
+    """A new path in the shared folder, if that is part of each machine's own file system."""
+    location = urlsplit(absolute_uri(spark, job_folder(spark, "mapped-shards")))
+    return unquote(location.path) if location.scheme == "file" else None
+
+
+def _mapped(shards: DataFrame, folder: str) -> Callable[[], list[pa.Table]]:
+    """Write a file per partition, and return a function that maps them all. The driver sees only their names."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            # Each attempt has a name of its own, so a retry never touches a file that is mapped.
+            table, path = _in_shard_order(pa.Table.from_batches(held)), f"{folder}/{uuid.uuid4().hex}.arrow"
+            os.makedirs(folder, exist_ok=True)
+            with pa.OSFile(path, "wb") as sink, pa.ipc.new_file(sink, table.schema) as writer:
+                writer.write_table(table)
+            del held, table
+            pa.default_memory_pool().release_unused()
+            yield pa.record_batch({"path": [path]})
+
+    paths = [row.path for row in shards.mapInArrow(write, "path string").collect()]
+    return lambda: [pa.ipc.open_file(pa.memory_map(path)).read_all() for path in paths]
+
+
 def _in_shard_order(table: pa.Table) -> pa.Table:
     """The table sorted and in one piece. Slices cost nothing, so the arrays are copied only once."""
     rows = [table.slice(row, 1) for row in np.argsort(table["shard"].to_numpy())]
     return pa.concat_tables(rows or [table]).combine_chunks()
 
 
-def _asking(table: pa.Table, n_shards: int, read: ReadShards) -> Ask:
-    """Look up keys in a table of all shards."""
-    row_of = np.full(n_shards, -1, np.int32)
-    row_of[table["shard"].to_numpy()] = np.arange(len(table))
+def _asking(tables: Sequence[pa.Table], n_shards: int, read: ReadShards) -> Ask:
+    """Look up keys in tables that together hold all shards."""
+    table_of, row_of = np.full((2, n_shards), -1, np.int32)
+    for number, table in enumerate(tables):
+        own = table["shard"].to_numpy()
+        table_of[own], row_of[own] = number, np.arange(len(table))
 
     def ask(keys: np.ndarray) -> np.ndarray:
-        rows, values = row_of[scale(keys, n_shards)], np.zeros(len(keys), np.int64)
-        if (held := rows >= 0).any():
-            values[held] = read(table, rows[held], keys[held])
+        shards, values = scale(keys, n_shards), np.zeros(len(keys), np.int64)
+        holders = table_of[shards]
+        for number, table in enumerate(tables):
+            if len(held := np.flatnonzero(holders == number)):
+                values[held] = read(table, row_of[shards[held]], keys[held])
         return values
 
     return ask
