@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.market import LENGTHS
-from tests.support import assert_same
-from tests.test_models import check_report, in_order
+from tests.support import assert_same, defined, rows_of
+from tests.test_models import check_report, check_trades, in_order
 from tickertone import jobs
 from tickertone.models import forests
 from tickertone.models.groups import input_matrix
@@ -111,3 +111,11 @@ def test_it_learns_the_signal_and_survives_a_reload(spark, market_dir, features,
     model = SharedModel.load(spark, f"{tmp_path}/forest")
     assert (model.settings, model.n_rows, model.classifier["splits"].shape) == (SMALL, sum(LENGTHS.values()), (20, 64))
     assert_same(model.predict(features).select(*BAR_KEY, "probability"), report.select(*BAR_KEY, "probability"), 0)
+
+
+def test_walking_forward_with_it_trades_exactly_the_test_rows(spark, market_dir):
+    trades = in_order(jobs.walk_forward_backtest(spark, market_dir, ShardedForest(n_trees=50, min_leaf_rows=20)))
+    check_trades(trades)
+    tested = {row[:3] for row in rows_of(defined(market_dir, "time_series_folds")) if row[3] == "test"}
+    assert sorted(zip(trades.fold, trades.ticker, trades.trade_date)) == sorted(tested)
+    assert (trades.prediction == trades.target).mean() > 0.75
